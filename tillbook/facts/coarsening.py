@@ -1,0 +1,47 @@
+"""Shrink a cube by merging its articles or stores. Every total stays the same; only detail goes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.facts.cube import Cube
+from tillbook.functions.money import total
+from tillbook.functions.text import Sql
+from tillbook.storage.workspace import for_each, materialize_all
+
+FULL_DETAIL = "store and article"
+
+# Ever coarser levels: the detail that remains, the dimension that is merged, and what into. The last
+# level has a few rows per calendar day, however large the input.
+_LEVELS = (
+    ("store and category", "article", "category"),
+    ("region and category", "store", "region"),
+    ("region", "article", "'All articles'"),
+    ("day", "store", "'All stores'"),
+)
+
+
+def fit_into(cube: Cube, max_rows: int) -> tuple[Cube, str]:
+    """The most detailed form of `cube` that has at most `max_rows` rows, and that level's name."""
+    detail = FULL_DETAIL
+    for coarser, noun, label in _LEVELS:
+        if sum(for_each(cube, lambda _, rows: rows.count()).values()) <= max_rows:
+            break
+        cube, detail = merge_members(cube, noun, label), coarser
+    return cube, detail
+
+
+def merge_members(cube: Cube, noun: str, label: Sql) -> Cube:
+    """A cube of the same shape in which all stores, or all articles, with one `label` are one."""
+    key, master = f"{noun}_id", cube[f"{noun}s"]
+    labels = master.selectExpr(key, f"{label} AS label")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        if rows is master:
+            return labels.selectExpr(*[f"label AS {name}" for name in master.columns]).distinct()
+        sums = {"double": total, "bigint": F.sum}
+        grain = [name for name, kind in rows.dtypes if kind not in sums]
+        measures = [sums[kind](name).alias(name) for name, kind in rows.dtypes if kind in sums]
+        return rows.join(labels, key).withColumn(key, F.col("label")).groupBy(*grain).agg(*measures)
+
+    affected = {name: merged(rows) for name, rows in cube.items() if key in rows.columns}
+    return {**cube, **materialize_all(affected)}
