@@ -28,6 +28,9 @@ PAGE_FILE = "report.html"
 # About 12 MB of page, which a browser filters without a noticeable pause.
 MAX_EMBEDDED_ROWS = 250_000
 
+# JSON for "<", so that no value can close the script tag that holds it.
+_ESCAPED_BRACKET = r"\u003c"
+
 
 def write_page(report: Report, folder: str, max_rows: int = MAX_EMBEDDED_ROWS) -> list[str]:
     """Write `report.html`. Its headline and data-quality figures also show without scripts."""
@@ -52,7 +55,7 @@ def _json_lines(name: str, rows: DataFrame) -> DataFrame:
         F.regexp_replace(F.to_json(F.array(column)), r"\A\[|\]\z", "") for column in rows.columns
     ]
     line = F.concat(F.lit(f'["{name}",'), F.concat_ws(",", *values), F.lit("]"))
-    return rows.select(F.replace(line, F.lit("<"), F.lit(r"<")).alias("line"))
+    return rows.select(F.replace(line, F.lit("<"), F.lit(_ESCAPED_BRACKET)).alias("line"))
 
 
 def _frame(report: Report, detail: str, columns: dict[str, list[str]]) -> list[str]:
@@ -66,7 +69,7 @@ def _frame(report: Report, detail: str, columns: dict[str, list[str]]) -> list[s
         "tiles": _tiles(report),
         "row_counts": _table(report.accounts.tables, ["table_name", "raw", "clean", "rejected"]),
         **_findings(report.accounts.rules),
-        "options": json.dumps(options).replace("<", r"<"),
+        "options": json.dumps(options).replace("<", _ESCAPED_BRACKET),
         "script": assets.joinpath("page.js").read_text(encoding="utf-8"),
     }
     halves = assets.joinpath("page.html").read_text(encoding="utf-8").split("$rows\n")
