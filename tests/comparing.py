@@ -49,7 +49,7 @@ def assert_same_rows(actual, expected):
 
 
 def _agree(found, wanted):
-    if isinstance(found, float) and isinstance(wanted, float):
+    if found is not None and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
 

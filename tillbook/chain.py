@@ -1,7 +1,8 @@
 """A store chain's data folder, validated on demand: the starting point of every batch job."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from tillbook.functions.money import line_value
 from tillbook.functions.parsing import parse_integer
 from tillbook.functions.text import Sql
 from tillbook.operators.sizing import BROADCAST_BYTES, stored_within
-from tillbook.schemas import ARTICLES, INVENTORY, MASTERS, STORES, TRANSACTIONS, Table
+from tillbook.schemas import ARTICLES, INVENTORY, MASTERS, STORES, TABLES, TRANSACTIONS, Table
 from tillbook.selection import at_selected_stores, check_selection
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.tables import read_raw
-from tillbook.storage.workspace import concurrently
+from tillbook.sources.tables import land
+from tillbook.storage.workspace import side_by_side
 from tillbook.validation.engine import validate
 from tillbook.validation.ledger import Ledger
 from tillbook.validation.rule import IN_PLAY, Rule, from_master
 from tillbook.validation.rulebook import rules_through, standard_rules
+from tillbook.validation.structure_rules import KnownIn
 from tillbook.validation.trade_rules import QuantityNotPositive
 
 
@@ -44,25 +46,33 @@ class Chain:
         self.rules = standard_rules(settings) if rules is None else list(rules)
         self._raw: dict[Table, DataFrame] = {}
         self._ledgers: dict[Table, Ledger] = {}
+        self._locks = {table: RLock() for table in TABLES}
         if settings.stores or settings.regions:
             check_selection(self.ledger(STORES).clean(), settings)
 
     def raw(self, table: Table) -> DataFrame:
         """A table as delivered."""
-        if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.data_dir, table)
-        return self._raw[table]
+        with self._locks[table]:
+            if table not in self._raw:
+                self._raw[table] = land(self.spark, self.data_dir, table)
+            return self._raw[table]
 
     def ledger(self, table: Table) -> Ledger:
         """The outcome of every row of a table."""
-        if table not in self._ledgers:
-            self._ledgers[table] = validate(self.raw(table), table, self.rules, self.master)
-        return self._ledgers[table]
+        return self.open(table)._ledgers[table]
+
+    def open(self, *tables: Table) -> "Chain":
+        """Open and plan `tables` and their masters side by side, which is quicker than in turn."""
+        masters = [rule.master for rule in self.rules if isinstance(rule, KnownIn) and rule.table in tables]
+        pending = [table for table in dict.fromkeys([*masters, *tables]) if table not in self._ledgers]
+        side_by_side(self.spark, *[partial(self._plan, table) for table in pending])
+        return self
 
     def keep(self, *tables: Table) -> "Chain":
         """Validate `tables` now, once, and serve their views from the shared work folder."""
-        pending = {table: self.ledger(table).stored for table in tables}
-        self._ledgers.update(concurrently(self.spark, pending))
+        self.open(*tables)
+        stored = side_by_side(self.spark, *[self._ledgers[table].stored for table in tables])
+        self._ledgers.update(zip(tables, stored))
         return self
 
     def master(self, table: Table) -> DataFrame:
@@ -108,6 +118,11 @@ class Chain:
         inside = whole_week_in_range("snapshot_date", self.settings.date_from, self.settings.date_to)
         return self.snapshots_of_all_dates.where(inside)
 
+    def _plan(self, table: Table) -> None:
+        with self._locks[table]:
+            if table not in self._ledgers:
+                self._ledgers[table] = validate(self.raw(table), table, self.rules, self.master)
+
     @cached_property
     def _ledger_for_returns(self) -> Ledger:
         """Under the standard rules, only lines without a positive quantity need to be shuffled."""

@@ -9,7 +9,7 @@ from tillbook.functions.calendar import month_label, week_start
 from tillbook.operators.ordering import with_positions
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
-from tillbook.storage.workspace import concurrently, materialize, output_folder, save_all
+from tillbook.storage.workspace import materialize, output_folder, save_all, side_by_side
 
 
 def encode(cube: Cube) -> Cube:
@@ -18,21 +18,19 @@ def encode(cube: Cube) -> Cube:
     `stores` and `articles` become dictionaries that number the ids from 0 in code point order.
     Measures are left untouched.
     """
-    keys = concurrently(
+    stores, articles, bounds = side_by_side(
         cube["sales"].sparkSession,
-        {
-            "stores": lambda: _dictionary(cube["stores"], "store"),
-            "articles": lambda: _dictionary(cube["articles"], "article"),
-            "bounds": lambda: materialize(date_bounds(cube)),
-        },
+        lambda: _dictionary(cube["stores"], "store"),
+        lambda: _dictionary(cube["articles"], "article"),
+        lambda: materialize(date_bounds(cube)),
     )
-    origin = F.lit(keys["bounds"].first().origin).cast("date")
+    origin = F.lit(bounds.first().origin).cast("date")
 
     def offset(day: Column | str) -> Column:
         return F.datediff(day, origin)
 
     def by_store(name: str, date_column: str) -> DataFrame:
-        rows = cube[name].join(keys["stores"].select("store_id", "store_index"), "store_id")
+        rows = cube[name].join(stores.select("store_id", "store_index"), "store_id")
         others = [column for column in cube[name].columns if column not in ("store_id", date_column)]
         return rows.select("store_index", offset(date_column).alias(f"{date_column}_offset"), *others)
 
@@ -41,9 +39,11 @@ def encode(cube: Cube) -> Cube:
         offset(week_start("day")).alias("week_offset"),
         month_label("day").alias("month"),
     ]
-    sales = cube["sales"].join(keys["stores"], "store_id").join(keys["articles"], "article_id")
+    sales = cube["sales"].join(stores, "store_id").join(articles, "article_id")
     return {
-        **keys,
+        "stores": stores,
+        "articles": articles,
+        "bounds": bounds,
         "periods_by_day": cube["periods_by_day"].select(*periods),
         "sales": sales.select(
             "store_index", "article_index", *periods, "units", "revenue", "cost", "transactions"

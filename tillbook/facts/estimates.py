@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.facts.requery import day_is_selected
-from tillbook.facts.requests import Selections, read_requests
+from tillbook.facts.requests import Selections, saved_selections
 from tillbook.functions.calendar import week_start
 from tillbook.functions.parsing import parse_date
 from tillbook.schemas import TRANSACTIONS
@@ -13,7 +13,7 @@ from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_text
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
-from tillbook.storage.workspace import output_folder
+from tillbook.storage.workspace import output_folder, side_by_side
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -63,8 +63,10 @@ def approx_customers_per_request(
     """Save customer sketches, and estimate each valid request's distinct customers from them."""
     chain = Chain(spark, data_dir, settings)
     path = files.join(output_folder(spark, "cube", output_dir), "facts", "customers")
-    sketches = StoredTable(spark, path, ("store_id", "day")).replace(customer_sketches(chain.sales))
-    selections = Selections(read_requests(spark, data_dir), chain.stores, settings)
+    table = StoredTable(spark, path, ("store_id", "day"))
+    sketches, selections = side_by_side(
+        spark, lambda: table.replace(customer_sketches(chain.sales)), lambda: saved_selections(chain)
+    )
     return customers_per_request(sketches, selections)
 
 

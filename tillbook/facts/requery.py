@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.facts.cube import Cube, build_cube
-from tillbook.facts.requests import Selections, read_requests
+from tillbook.facts.requests import Selections, saved_selections
 from tillbook.functions.calendar import in_range, whole_week_in_range
 from tillbook.functions.money import total
 from tillbook.kpis.inventory import turnover
@@ -18,7 +18,7 @@ from tillbook.kpis.rankings import SHORT_ENTRY, rank_articles
 from tillbook.kpis.sales import MEASURES, add_up, additive_measures, by_period, measures, summarise
 from tillbook.operators.stacking import stack
 from tillbook.settings import STANDARD, Settings
-from tillbook.storage.workspace import concurrently, materialize
+from tillbook.storage.workspace import materialize, side_by_side
 
 
 def day_is_selected() -> Column:
@@ -84,15 +84,10 @@ def reconciliations(cube: Cube, selections: Selections) -> DataFrame:
 
 
 def _save_facts(chain: Chain, folder: str | None, names: Sequence[str]) -> tuple[Cube, Selections]:
-    requests, stores = read_requests(chain.spark, chain.data_dir), chain.stores
-    ready = concurrently(
-        chain.spark,
-        {
-            "cube": lambda: build_cube(chain, folder, names),
-            "selections": lambda: Selections(requests, stores, chain.settings),
-        },
+    cube, selections = side_by_side(
+        chain.spark, lambda: build_cube(chain, folder, names), lambda: saved_selections(chain)
     )
-    return ready["cube"], ready["selections"]
+    return cube, selections
 
 
 def requery_headlines(

@@ -92,6 +92,11 @@ class Selections:
         return wanted.groupBy("scope", *by).agg(*measures).join(self._scopes, "scope")
 
 
+def saved_selections(chain: Chain) -> Selections:
+    """The valid requests of a chain's data folder."""
+    return Selections(read_requests(chain.spark, chain.data_dir), chain.stores, chain.settings)
+
+
 def _in_scopes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({_CHAIN_SCOPE}, {_REGION_SCOPE}, {_STORE_SCOPE})) AS scope")
 

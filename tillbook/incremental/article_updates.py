@@ -14,7 +14,7 @@ from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_feed
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
-from tillbook.storage.workspace import concurrently, output_folder
+from tillbook.storage.workspace import output_folder, side_by_side
 
 UPDATES = "article_updates"
 
@@ -78,14 +78,15 @@ def upsert_article_master(
     history = StoredTable(spark, files.join(folder, "clean", UPDATES), ["update_id"])
     quarantine = StoredTable(spark, files.join(folder, "quarantine", UPDATES), ["update_id"])
 
-    valid, invalid = split_updates(read_feed(spark, data_dir, UPDATES))
-    steps = {"history": lambda: history.upsert(valid), "quarantine": lambda: quarantine.upsert(invalid)}
-    if not master.exists():
-        articles = Chain(spark, data_dir, settings).articles
-        start = articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id")
-        steps["master"] = lambda: master.replace(start)
-    concurrently(spark, steps)
+    def start_master() -> None:
+        if not master.exists():
+            articles = Chain(spark, data_dir, settings).articles
+            master.replace(articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id"))
 
+    valid, invalid = split_updates(read_feed(spark, data_dir, UPDATES))
+    side_by_side(
+        spark, start_master, lambda: history.upsert(valid), lambda: quarantine.upsert(invalid)
+    )
     of_touched_articles = history.read().join(valid, "article_id", "left_semi")
     master.upsert(updated_articles(master.read(), of_touched_articles))
     return master.read()

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.functions.calendar import month_label
 from tillbook.functions.money import line_value, total
-from tillbook.incremental.sales_store import ID, SalesStore
+from tillbook.incremental.sales_store import ID, SalesStore, as_raw_rows
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.tables import as_text, read_feed
+from tillbook.sources.tables import read_feed
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
 from tillbook.storage.workspace import materialize, output_folder
@@ -37,9 +37,7 @@ def apply_corrections(store: SalesStore, corrections: DataFrame) -> DataFrame:
     content = F.struct("decision", *TRANSACTIONS.columns)
     latest = F.max_by(content, F.struct("reviewed_at", "correction_id")).alias("latest")
     decisions = materialize(judged.where("reason IS NULL").groupBy(ID).agg(latest).select("latest.*"))
-    replacements = as_text(decisions.where("decision = 'replace'").drop("decision"))
-    rows = replacements.withColumn("file_id", F.lit(None).cast("bigint"))
-    store.commit(store.revise(decisions, rows))
+    store.revise(decisions, as_raw_rows(decisions.where("decision = 'replace'")))
     return decisions
 
 

@@ -3,59 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.chain import Chain, with_money_and_periods
-from tillbook.facts.cube import fact_table, sales_facts
+from tillbook.chain import Chain
 from tillbook.incremental.sales_store import ID, Revision, SalesStore
-from tillbook.schemas import ARTICLES
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.till_files import TILL_FILES, inspect_folder, records_of, refused_files
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
-from tillbook.storage.workspace import concurrently, materialize, output_folder
-
-_STORE_DAY = ["store_id", "day"]
+from tillbook.storage.workspace import materialize, output_folder, side_by_side
 
 
 def take_in_files(store: SalesStore, inspected: DataFrame) -> Revision:
-    """Add the records of sound files to the store's raw rows, and quarantine the broken files.
+    """Add the records of sound files to the store, and quarantine the broken files.
 
     A file that was taken in before replaces its own rows, so it is never counted twice.
     """
-    spark = inspected.sparkSession
-    refused = StoredTable(spark, files.join(store.folder, "quarantine", TILL_FILES), ["file_id"])
-    late = concurrently(
-        spark,
-        {
-            "refused": lambda: refused.upsert(refused_files(inspected)),
-            "late": lambda: materialize(records_of(inspected).drop("record_number")),
-        },
-    )["late"]
+    path = files.join(store.folder, "quarantine", TILL_FILES)
+    late, _ = side_by_side(
+        store.spark,
+        lambda: materialize(records_of(inspected).drop("record_number")),
+        lambda: StoredTable(store.spark, path, ["file_id"]).upsert(refused_files(inspected)),
+    )
     ids, file_ids = late.select(ID).distinct(), late.select("file_id").distinct()
     others = store.raw.read().join(ids, ID, "left_semi").join(file_ids, "file_id", "left_anti")
     return store.revise(ids, others.unionByName(late))
 
 
-def refresh_sales_facts(facts: StoredTable, store: SalesStore, revision: Revision) -> DataFrame:
-    """Rebuild the fact rows of the store-days that a revision changes, and return those store-days.
-
-    They are summed afresh and not adjusted, so a repeated refresh counts nothing twice. Refresh
-    before committing the revision: a job that dies in between then finds the same changes again.
-    """
-    store_days = materialize(
-        revision.changes.selectExpr("inline(array_compact(array(before, after)))")
-        .selectExpr("store_id", "sale_date AS day")
-        .distinct()
-    )
-    sales = _costed(revision.applied_to(store.clean.read()), store.chain)
-    facts.upsert(sales_facts(sales.join(store_days, _STORE_DAY, "left_semi")), cleared=store_days)
-    return store_days
-
-
-def _costed(clean: DataFrame, chain: Chain) -> DataFrame:
-    prices = chain.master(ARTICLES).select("article_id", "purchase_price")
-    return with_money_and_periods(clean.join(prices, "article_id"))
-
-
 def merge_late_sales(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,14 +36,15 @@ def merge_late_sales(
     The `change` is `inserted`, `updated`, `unchanged` or `removed`; a sale is removed when a second
     valid version of its id turns up. The store under `output_dir` is created on first use.
     """
-    store = SalesStore.open(Chain(spark, data_dir, settings), output_folder(spark, "sales", output_dir))
-    revision = take_in_files(store, inspect_folder(spark, data_dir))
-    store.commit(revision)
+    folder = output_folder(spark, "sales", output_dir)
+    store = SalesStore.open(Chain(spark, data_dir, settings), folder)
+    changes = take_in_files(store, inspect_folder(spark, data_dir)).changes
 
+    present = store.clean.read().join(changes.select(ID, "change"), ID, "left")
+    removed = changes.where("after IS NULL").select("before.*", "change")
     values = ["sale_date", "store_id", "article_id", "quantity", "selling_price", "discount_pct"]
-    present = store.clean.read().join(revision.changes.select(ID, "change"), ID, "left")
-    removed = revision.changes.where("after IS NULL").select("before.*", "change")
-    return present.unionByName(removed).select(ID, "change", *values).fillna({"change": "unchanged"})
+    both = present.fillna({"change": "unchanged"}).unionByName(removed)
+    return both.select(ID, "change", *values)
 
 
 def refresh_facts_incrementally(
@@ -81,14 +54,12 @@ def refresh_facts_incrementally(
 
     `refreshed` marks the rows of the store-days that were rebuilt; no other row is written again.
     """
-    store = SalesStore.open(Chain(spark, data_dir, settings), output_folder(spark, "sales", output_dir))
-    facts = fact_table(spark, store.folder, "sales")
-    if not facts.exists():
-        facts.replace(sales_facts(_costed(store.clean.read(), store.chain)))
-    revision = take_in_files(store, inspect_folder(spark, data_dir))
-    rebuilt = refresh_sales_facts(facts, store, revision).withColumn("refreshed", F.lit(True))
-    store.commit(revision)
-
-    saved = facts.read()
-    marked = saved.join(rebuilt, _STORE_DAY, "left").fillna({"refreshed": False})
-    return marked.select(*saved.columns, "refreshed")
+    folder = output_folder(spark, "sales", output_dir)
+    store = SalesStore.open(Chain(spark, data_dir, settings), folder)
+    if not store.facts.exists():
+        store.save_facts()
+    store_days = take_in_files(store, inspect_folder(spark, data_dir)).store_days
+
+    facts = store.facts.read()
+    marked = facts.join(store_days.withColumn("refreshed", F.lit(True)), store_days.columns, "left")
+    return marked.select(*facts.columns, "refreshed").fillna({"refreshed": False})

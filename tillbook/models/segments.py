@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +9,20 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.errors import FitError
-from tillbook.functions.text import Sql, literal
+from tillbook.models.parameters import as_constant
 from tillbook.operators.ordering import with_positions
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
-from tillbook.storage.workspace import concurrently, materialize, output_folder, save
+from tillbook.storage.workspace import materialize, output_folder, save, side_by_side
 
 SEGMENTS = 4
 
 # K-means finds a local optimum, so it is started several times and the tightest split is kept.
-_STARTS = 4
-_MAX_STARTS = 24
+_STARTS = 6
+_MAX_STARTS = 30
+
+Centres = list[list[float]]
+_CENTRES_TYPE = "array<array<double>>"
 
 
 def segment_stores(sales: DataFrame, segments: int = SEGMENTS) -> tuple[DataFrame, DataFrame]:
@@ -31,27 +33,21 @@ def segment_stores(sales: DataFrame, segments: int = SEGMENTS) -> tuple[DataFram
     counts = materialize(sales.groupBy("store_id", "category").count())
     categories = with_positions(counts.select("category").distinct(), {"axis": ["category"]})
     profiles = materialize(_profiles(counts, categories))
-    centres = _stable_centres(profiles, segments)
-
-    nearest = f"least({', '.join(_distances(centres))})"
-    assigned = profiles.selectExpr("store_id", "transactions", f"inline(array({nearest}))")
-    firsts = assigned.groupBy("centre").agg(F.min("store_id").alias("first")).orderBy("first").take(segments)
-    order = [row.centre for row in firsts]
-    number = f"int(array_position(CAST(array({', '.join(map(str, order))}) AS ARRAY<INT>), centre))"
-
-    shares = pa.table({"shares": pa.array([[centres[at] for at in order]], pa.list_(pa.list_(pa.float64())))})
-    described = (
-        sales.sparkSession.createDataFrame(shares)
-        .selectExpr("posexplode(shares) AS (place, centre)")
-        .selectExpr("place + 1 AS segment", "posexplode(centre) AS (at, share)")
-        .join(categories, F.expr("axis = at + 1"))
-        .select("segment", "category", "share")
-    )
-    return assigned.selectExpr("store_id", "transactions", f"{number} AS segment", "distance"), described
+
+    found = _stable_centres(profiles, segments)
+    first_stores = _assign(profiles, found).groupBy("segment").agg(F.min("store_id").alias("first"))
+    centres = [found[row.segment - 1] for row in first_stores.orderBy("first").take(segments)]
+
+    shares = categories.select(
+        "*", F.posexplode(as_constant(centres, _CENTRES_TYPE)).alias("at", "centre")
+    ).selectExpr("at + 1 AS segment", "category", "centre[axis - 1] AS share")
+    return _assign(profiles, centres), shares
 
 
 def _profiles(counts: DataFrame, categories: DataFrame) -> DataFrame:
-    shares = f"transform(sequence(1, {categories.count()}), axis -> coalesce(lines[axis], 0) / transactions)"
+    """Per store, the share of its lines in each category, as an array in the order of `axis`."""
+    axes = f"sequence(1, {categories.count()})"
+    profile = f"transform({axes}, axis -> coalesce(lines[axis], 0) / transactions) AS profile"
     return (
         counts.join(categories, "category")
         .groupBy("store_id")
@@ -59,26 +55,25 @@ def _profiles(counts: DataFrame, categories: DataFrame) -> DataFrame:
             F.expr("sum(count) AS transactions"),
             F.expr("map_from_entries(collect_list(struct(axis, count))) AS lines"),
         )
-        .selectExpr("store_id", "transactions", f"{shares} AS profile")
+        .selectExpr("store_id", "transactions", profile)
     )
 
 
-def _stable_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+def _stable_centres(profiles: DataFrame, segments: int) -> Centres:
     """Centres that are the means of the profiles nearest to them, none of them without a store."""
     distinct = profiles.select("profile").distinct().take(segments + 1)
     if len(distinct) <= segments:
         return [row.profile for row in distinct]
 
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    for first_seed in range(0, _MAX_STARTS, _STARTS):
-        seeds = range(first_seed, first_seed + _STARTS)
-        fits = concurrently(points.sparkSession, {seed: partial(_fit, points, segments, seed) for seed in seeds})
-        if usable := [fit for fit in fits.values() if fit]:
-            return min(usable)[1]
+    for first in range(0, _MAX_STARTS, _STARTS):
+        starts = [partial(_fit, points, segments, seed) for seed in range(first, first + _STARTS)]
+        if fits := list(filter(None, side_by_side(points.sparkSession, *starts))):
+            return min(fits)[1]
     raise FitError(f"Found no stable split of the stores into {segments} segments")
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]] | None:
+def _fit(points: DataFrame, segments: int, seed: int) -> tuple[float, Centres] | None:
     model = KMeans(k=segments, seed=seed, tol=1e-10, maxIter=500).fit(points)
     summary = model.summary
     filled = sum(size > 0 for size in summary.clusterSizes)
@@ -87,14 +82,19 @@ def _fit(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[
     return summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _distances(centres: list[list[float]]) -> list[Sql]:
-    def to(centre: list[float]) -> Sql:
-        gaps = f"zip_with(profile, array({', '.join(map(literal, centre))}), (a, b) -> a - b)"
-        return f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))"
-
-    nowhere = "struct(double('inf') AS distance, -1 AS centre)"
-    candidates = [f"struct({to(centre)} AS distance, {at} AS centre)" for at, centre in enumerate(centres)]
-    return [*candidates, nowhere, nowhere]
+def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+    gaps = "zip_with(profile, centre, (own, mean) -> own - mean)"
+    distance = f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))"
+    return (
+        profiles.withColumn("centres", as_constant(centres, _CENTRES_TYPE))
+        .withColumn("distances", F.expr(f"transform(centres, centre -> {distance})"))
+        .selectExpr(
+            "store_id",
+            "transactions",
+            "int(array_position(distances, array_min(distances))) AS segment",
+            "array_min(distances) AS distance",
+        )
+    )
 
 
 def store_segments(

@@ -8,8 +8,7 @@ Only the day factors, one number per calendar day, leave the cluster. Store fact
 them inside each pass, and stores that trade on the same days are fitted as one row.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.errors import FitError
+from tillbook.models.parameters import as_constant
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize
 
@@ -66,8 +66,8 @@ def _store_factors_per_day(patterns: DataFrame, day_factors: np.ndarray) -> np.n
     return np.array([total for _, total in sorted(sums.collect())])
 
 
-def _as_array(values: Sequence[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+def _as_array(values: np.ndarray) -> Column:
+    return as_constant(values.tolist(), "array<double>")
 
 
 def _solve(correction: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:

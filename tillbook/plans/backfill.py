@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.functions.calendar import month_label, week_end
+from tillbook.functions.checksums import checksum
 from tillbook.kpis.inventory import inventory_weeks, turnover
 from tillbook.kpis.sales import summarise
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.fingerprints import input_fingerprints
 from tillbook.storage import files
+from tillbook.storage.journal import Journal
 from tillbook.storage.stored_table import StoredTable
 from tillbook.storage.workspace import output_folder
 
@@ -54,10 +56,8 @@ def backfill_months(chain: Chain, folder: str, max_months: int | None = None) ->
         stored.replace(monthly_store_figures(chain).sortWithinPartitions("month"))
     figures = stored.read()
 
-    checksum = F.sum(F.xxhash64(*figures.columns).cast("decimal(20,0)")).cast("string")
-    checksums = dict(sorted(figures.groupBy("month").agg(checksum).collect()))
-    attempt = len(_attempts(spark, folder)) + 1
-    files.write_json(spark, files.join(folder, "attempts", f"{attempt:06d}.json"), list(checksums))
+    checksums = dict(sorted(figures.groupBy("month").agg(checksum(*figures.columns)).collect()))
+    attempt = _attempts(spark, folder).add(list(checksums))
 
     def is_current(month: str) -> bool:
         path = _finished_report(spark, folder, month)
@@ -75,15 +75,13 @@ def backfill_months(chain: Chain, folder: str, max_months: int | None = None) ->
 
 def read_monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The latest finished report of each month that the last attempt knew of."""
-    attempts = _attempts(spark, folder)
-    months = files.read_json(spark, attempts[-1]) if attempts else []
+    months = _attempts(spark, folder).latest() or []
     paths = filter(None, (_finished_report(spark, folder, month) for month in months))
     return spark.read.schema(_REPORT_SCHEMA).parquet(*map(files.literal_pattern, paths))
 
 
-def _attempts(spark: SparkSession, folder: str) -> list[str]:
-    names = files.children(spark, files.join(folder, "attempts"))
-    return [files.join(folder, "attempts", name) for name in names if name.endswith(".json")]
+def _attempts(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, files.join(folder, "attempts"))
 
 
 def _finished_report(spark: SparkSession, folder: str, month: str) -> str | None:
@@ -95,9 +93,9 @@ def _finished_report(spark: SparkSession, folder: str, month: str) -> str | None
 
 def _input_digest(chain: Chain) -> str:
     """Identifies the bytes of all input files together with the settings."""
-    per_file = F.xxhash64("table_name", "sha256").cast("decimal(20,0)")
-    combined = input_fingerprints(chain.spark, chain.data_dir).agg(F.sum(per_file)).first()[0]
-    described = json.dumps([str(combined), chain.settings.to_mapping(), repr(chain.rules)])
+    fingerprints = input_fingerprints(chain.spark, chain.data_dir)
+    (combined,) = fingerprints.agg(checksum("table_name", "sha256")).first()
+    described = json.dumps([combined, chain.settings.to_mapping(), repr(chain.rules)])
     return hashlib.sha256(described.encode()).hexdigest()
 
 

@@ -20,10 +20,10 @@ from tillbook.report.run_log import LOG_FILE, RunLog, read_log
 from tillbook.report.writers import Writer, write_csv_tables
 from tillbook.schemas import TABLES, TRANSACTIONS
 from tillbook.settings import STANDARD, WINTER_REVIEW, Settings
-from tillbook.sources.csv_files import scan_csv
+from tillbook.sources.csv_files import read_csv
 from tillbook.sources.fingerprints import input_fingerprints
 from tillbook.storage import files
-from tillbook.storage.workspace import concurrently, materialize, output_folder
+from tillbook.storage.workspace import materialize, output_folder, side_by_side
 from tillbook.validation.accounts import Accounts
 from tillbook.validation.review import review_tables
 
@@ -51,26 +51,25 @@ def run_report(
     folder = output_folder(spark, "report", output_dir)
     if {LOG_FILE, "facts"} & set(files.children(spark, folder)):
         raise SettingsError(f"{folder} already holds a run; choose another output folder")
-    for table in TABLES:
-        chain.raw(table)
+    chain.open(*TABLES)
 
     with RunLog(spark, folder) as log:
         chain.keep(*TABLES)
-        steps = {
-            "quality": lambda: _quality(chain),
-            "figures": lambda: _figures(chain, folder),
-            "inputs": lambda: materialize(input_fingerprints(spark, chain.data_dir)),
-        }
-        done = concurrently(spark, steps)
-        report = Report(spark, chain.settings, started_at, *done["quality"], *done["figures"])
+        quality, figures, inputs = side_by_side(
+            spark,
+            lambda: _quality(chain),
+            lambda: _figures(chain, folder),
+            lambda: materialize(input_fingerprints(spark, chain.data_dir)),
+        )
+        report = Report(spark, chain.settings, started_at, *quality, *figures)
 
         log.count_validation(report.accounts)
         selected = report.facts["sales"].agg(F.sum("transactions")).first()[0] or 0
         log.count("filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS)["clean"], selected)
 
-        written = concurrently(spark, {at: partial(write, report, folder) for at, write in enumerate(writers)})
-        outputs = [path for paths in written.values() for path in paths]
-        write_manifest(report, folder, chain.data_dir, done["inputs"], outputs)
+        written = side_by_side(spark, *[partial(write, report, folder) for write in writers])
+        outputs = [path for paths in written for path in paths]
+        write_manifest(report, folder, chain.data_dir, inputs, outputs)
         log.note("write", f"Wrote {len(outputs)} outputs to {folder}", outputs=outputs)
     return Run(folder, report, outputs)
 
@@ -94,7 +93,7 @@ def full_report_run(
 
     def read_back(path: str) -> DataFrame:
         name = path.removesuffix(".csv")
-        records = scan_csv(spark, files.join(run.folder, path), tables[name].columns)
+        records = read_csv(spark, files.join(run.folder, path), tables[name].columns)
         return records.select(F.lit(name).alias("output_name"))
 
     return stack(map(read_back, run.outputs)).groupBy("output_name").agg(F.expr("count(*) AS row_count"))

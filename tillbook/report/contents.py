@@ -14,7 +14,7 @@ from tillbook.kpis import sales as sales_kpis
 from tillbook.kpis.inventory import turnover
 from tillbook.kpis.rankings import LISTS, ranking_lists
 from tillbook.settings import Settings
-from tillbook.storage.workspace import concurrently, materialize
+from tillbook.storage.workspace import materialize, side_by_side
 from tillbook.validation.accounts import Accounts
 
 
@@ -50,21 +50,19 @@ class Report:
 def kpi_tables(facts: Cube, settings: Settings) -> dict[str, DataFrame]:
     """The 15 KPI tables in reading order, summed from the facts and not from the sale lines."""
     sales, stores = facts["sales"], facts["stores"]
-    base = concurrently(
+    by_store, article_tables, periods = side_by_side(
         sales.sparkSession,
-        {
-            "stores": lambda: sales_kpis.by_store(sales, stores),
-            "articles": lambda: _article_tables(sales, facts["articles"], settings),
-            "periods": lambda: materialize(sales_kpis.by_period(sales)),
-        },
+        lambda: sales_kpis.by_store(sales, stores),
+        lambda: _article_tables(sales, facts["articles"], settings),
+        lambda: materialize(sales_kpis.by_period(sales)),
     )
     weeks = facts["inventory"].where(whole_week_in_range("week", settings.date_from, settings.date_to))
     turnovers = sales_kpis.with_labels(turnover(weeks), stores, sales_kpis.STORE_LABELS)
     return {
-        "summary": sales_kpis.summarise(base["periods"].where("grain = 'day'")),
-        "sales_by_store": base["stores"].orderBy("revenue_rank"),
-        **{f"sales_by_{grain}": _trend(base["periods"], grain) for grain in ("month", "week", "day")},
-        **base["articles"],
+        "summary": sales_kpis.summarise(periods.where("grain = 'day'")),
+        "sales_by_store": by_store.orderBy("revenue_rank"),
+        **{f"sales_by_{grain}": _trend(periods, grain) for grain in ("month", "week", "day")},
+        **article_tables,
         "inventory_turnover_by_store": turnovers.orderBy(F.desc("turnover"), "store_id"),
         "sales_vs_inventory": facts["reconcile"].orderBy("store_id", "week"),
         "possible_returns": facts["returns"].agg(

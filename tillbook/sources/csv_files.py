@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.text import quoted
+from tillbook.operators.sizing import MEBIBYTE
 from tillbook.storage import files
 
+# Files of this mean size are worth a look ahead, to see whether several tasks can share each.
+SPLIT_BYTES = 32 * MEBIBYTE
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,8 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-_SURPLUS = "_surplus_field"
+_UNEVEN = "_uneven_record"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -23,27 +26,34 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The data records of a CSV file or folder, as text columns named by position.
+def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
+    """Read a CSV file or folder as text. No value is null, and short records are padded.
 
-    A quoted value may hold line breaks, so a file cannot be split: each is read by one task.
-    Large exports should come as a folder of files.
+    The job fails on a file whose header is not `header`, which by default is that of the first
+    file, and on a record with more fields than that, whose values have probably slipped.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.options(**_DIALECT, multiLine=True).schema(schema)
-    return reader.csv(files.literal_pattern(path))
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder as text, named by its header. No value is null.
-
-    A short record is padded with empty text. A record with a value beyond the last column fails
-    the job, since its other values have probably slipped too.
+    pattern = files.literal_pattern(path)
+    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord=_UNEVEN)
+    header = header or reader.csv(pattern).columns
+    schema = StructType([StructField(name, StringType()) for name in [*header, _UNEVEN]])
+    records = reader.csv(pattern, schema, enforceSchema=False)
+    if _can_be_split(spark, path, len(records.inputFiles())):
+        records = reader.csv(pattern, multiLine=False)
+
+    values = [F.coalesce(quoted(name), F.lit("")).alias(name) for name in header]
+    commas = F.length(F.regexp_replace(_UNEVEN, '"[^"]*+"|[^,]', ""))
+    complaint = F.lit(f"A record in {path} has more fields than the header:")
+    fits = F.assert_true(commas < len(header), F.concat_ws(" ", complaint, *values)).isNull()
+    return records.where(F.isnull(_UNEVEN) | fits).select(*values)
+
+
+def _can_be_split(spark: SparkSession, path: str, file_count: int) -> bool:
+    """Whether the files are large and every line is a whole record.
+
+    Only a line break inside quotes forces one task to read a file from its start, and it leaves a
+    line with an odd number of quotes.
     """
-    header = spark.read.options(**_DIALECT, multiLine=True).csv(files.literal_pattern(path)).columns
-    records = scan_csv(spark, path, [*header, _SURPLUS])
-    complaint = F.lit(f"A record in {path} has more fields than the header")
-    fits = F.assert_true(F.col(_SURPLUS).isNull(), complaint).isNull()
-    return records.where(fits).select(
-        *[F.coalesce(quoted(name), F.lit("")).alias(name) for name in header]
-    )
+    if files.size(spark, path) <= SPLIT_BYTES * file_count:
+        return False
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(files.literal_pattern(path)).where(quotes % 2 == 1).isEmpty()

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -33,8 +34,9 @@ def _hash_in_blocks(listed: DataFrame) -> DataFrame:
     def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = []
-            for uri in batch["path"].to_pylist():
-                system, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            for path in batch["path"].to_pylist():
+                uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+                system, name = pyarrow.fs.FileSystem.from_uri(uri)
                 digest = hashlib.sha256()
                 with system.open_input_stream(name, compression=None) as stream:
                     while block := stream.read(8 * MEBIBYTE):

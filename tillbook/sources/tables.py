@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tillbook.operators.stacking import stack
 from tillbook.schemas import TABLES, Table
 from tillbook.sources.csv_files import read_csv
 from tillbook.storage import files
+from tillbook.storage.workspace import materialize
 
 
 def locate(spark: SparkSession, data_dir: str, *names: str) -> str:
@@ -36,6 +38,17 @@ def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return conform(read_feed(spark, data_dir, table.name, table.label), table)
 
 
+def land(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """As `read_raw`, for callers that scan the table several times: CSV is parsed only once."""
+    rows = read_raw(spark, data_dir, table)
+    if not locate(spark, data_dir, table.name, table.label).endswith(".csv"):
+        return rows
+    try:
+        return materialize(rows)
+    except SparkRuntimeException as error:
+        raise InputError(f"Table {table.name} is not valid CSV: {error.getMessage()}") from error
+
+
 def read_text(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The declared columns of an input table, with null read as empty text."""
     return as_text(read_raw(spark, data_dir, table).select(*table.columns))

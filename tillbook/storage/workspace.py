@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -81,20 +81,16 @@ def materialize_all(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
 def for_each(
     tables: Mapping[Key, DataFrame], action: Callable[[Key, DataFrame], Result]
 ) -> dict[Key, Result]:
-    """Run `action(name, rows)` for all tables side by side."""
+    """Run `action(name, rows)` for all tables side by side, and return the results by name."""
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, {name: partial(action, name, rows) for name, rows in tables.items()})
+    actions = [partial(action, name, rows) for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *actions)))
 
 
-def concurrently(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
-    """Run independent Spark actions side by side, so that small ones leave no executor idle."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

@@ -13,13 +13,14 @@ from tillbook.operators.stacking import stack
 from tillbook.schemas import TABLES, Table
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
-from tillbook.storage.workspace import concurrently, output_folder, save
+from tillbook.storage.workspace import output_folder, save, side_by_side
 
 _FOUND_SOMETHING = "fixed + rejected + flagged > 0"
 
 
 def outcomes_of(chain: Chain, tables: Sequence[Table] = TABLES) -> DataFrame:
     """One row per rule of `tables`, numbered by `position`, with all of its counts."""
+    chain.open(*tables)
     frames, earlier_rules = [], 0
     for table in tables:
         ledger = chain.ledger(table)
@@ -54,10 +55,10 @@ class Accounts:
     @classmethod
     def of(cls, chain: Chain, tables: Sequence[Table] = TABLES) -> "Accounts":
         """Count the outcomes in the ledgers and, separately, the rows in the raw tables."""
-        actions = {table.name: chain.raw(table).count for table in tables}
-        counted = concurrently(chain.spark, {"rules": outcomes_of(chain, tables).collect, **actions})
-        rules = sorted((row.asDict() for row in counted["rules"]), key=lambda rule: rule["position"])
-        return cls(rules, [_table_counts(table.name, counted[table.name], rules) for table in tables])
+        collect = outcomes_of(chain, tables).collect
+        outcomes, *raw = side_by_side(chain.spark, collect, *[chain.raw(table).count for table in tables])
+        rules = sorted((row.asDict() for row in outcomes), key=lambda rule: rule["position"])
+        return cls(rules, [_table_counts(table.name, rows, rules) for table, rows in zip(tables, raw)])
 
     def rows(self, table: Table) -> dict:
         """The `raw`, `clean` and `rejected` rows of a table."""
