@@ -15,7 +15,14 @@ BAD_DATES = [None, "", "2025-02-29", "12-25-2024", "2024-3-5", " 2024-12-01", "0
 
 SALE_FAULTS = {
     "transaction_id": [None, "", "TX-PENDING", "TX-" + "9" * 25],
-    "sale_date": [*BAD_DATES, "2024-12-01\n", "2026-09-19", "2027-05-01", "01-01-2031", "9999-12-31"],
+    "sale_date": [
+        *BAD_DATES,
+        "2024-12-01\n",
+        "2026-09-19",
+        "2027-05-01",
+        "01-01-2031",
+        "9999-12-31",
+    ],
     "store_id": [None, "s1", "S1 ", "S-KIOSK", "S-TWICE"],
     "article_id": [None, "a1", "A-FREE", "A-TWICE"],
     "quantity": [*BAD_INTEGERS, "0", "-0", "-1", "-1", "-2", "-2", " +2\t", "007"],
@@ -51,7 +58,9 @@ def awkward_tables(seed=0):
 
 
 def _spoil(dice, row, faults, share):
-    spoiled = {name: dice.choice(values) for name, values in faults.items() if dice.random() < share}
+    spoiled = {
+        name: dice.choice(values) for name, values in faults.items() if dice.random() < share
+    }
     return row | spoiled
 
 
@@ -111,7 +120,9 @@ def _sales(dice, numbers):
             selling_price=f"{kurus}.0" if in_kurus else f"{kurus / 100:.2f}",
             currency="KRS" if in_kurus else "TRY",
             discount_pct=dice.choice(["0", "0.0", "0", "10", "12.5", "100"]),
-            customer_id=dice.choice(["C1", "C1", "C2", "c1", "-", None, " n/a", "\u00a0", "None\t"]),
+            customer_id=dice.choice(
+                ["C1", "C1", "C2", "c1", "-", None, " n/a", "\u00a0", "None\t"]
+            ),
         )
         rows.append(_spoil(dice, row, SALE_FAULTS, 0.05))
     return rows
@@ -193,7 +204,9 @@ def _requests(dice):
             "request_id": at,
             "store_ids": dice.choice(stores),
             "regions": dice.choice(regions),
-            "date_from": dice.choice([None] * 4 + ["2024-12-04", "2025-01-06"] * 3 + ["04-12-2024"]),
+            "date_from": dice.choice(
+                [None] * 4 + ["2024-12-04", "2025-01-06"] * 3 + ["04-12-2024"]
+            ),
             "date_to": dice.choice([None] * 6 + ["2024-12-08", "2025-01-12"] * 2 + [""]),
             "top_n": dice.choice([None] * 5 + [1, 3, 2**40, 0]),
             "min_units_for_margin_pct": dice.choice([None] * 5 + [0, 0, 3, -1]),

@@ -114,7 +114,12 @@ def as_csv(rows, **dialect):
 def till_file(file_id, content, received_at=datetime(2024, 3, 10, 12)):
     """A delivery whose content is either its text or a list of sales."""
     text = content if isinstance(content, str) else as_csv(content)
-    return {"file_id": file_id, "file_name": "till.csv", "received_at": received_at, "csv_text": text}
+    return {
+        "file_id": file_id,
+        "file_name": "till.csv",
+        "received_at": received_at,
+        "csv_text": text,
+    }
 
 
 def deliver(folder, **tables):

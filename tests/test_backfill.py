@@ -20,7 +20,9 @@ def folder(tmp_path):
     return data_folder(tmp_path, pos_transactions=sales)
 
 
-def test_a_half_written_month_is_replaced_without_validating_again(spark, folder, tmp_path, monkeypatch):
+def test_a_half_written_month_is_replaced_without_validating_again(
+    spark, folder, tmp_path, monkeypatch
+):
     out, write_json = f"{tmp_path}/out", backfill.files.write_json
 
     def die_in_february(spark, path, value):
@@ -36,7 +38,8 @@ def test_a_half_written_month_is_replaced_without_validating_again(spark, folder
     monkeypatch.delattr(backfill, "monthly_store_figures")
     assert backfill_months(Chain(spark, folder), out) == MONTHS[1:]
     assert backfill_months(Chain(spark, folder), out) == []
-    assert tuples(read_monthly_reports(spark, out), "month", "attempt") == list(zip(MONTHS, [1, 2, 2]))
+    reports = read_monthly_reports(spark, out)
+    assert tuples(reports, "month", "attempt") == list(zip(MONTHS, [1, 2, 2]))
 
 
 def test_changed_input_or_settings_outdate_finished_months(spark, folder, tmp_path):
@@ -47,5 +50,6 @@ def test_changed_input_or_settings_outdate_finished_months(spark, folder, tmp_pa
     deliver(folder, pos_transactions=[sale("T11", "2024-02-16"), sale("T20", "2024-03-16")])
 
     assert backfill_months(Chain(spark, folder), out) == ["2024-02"]
-    assert tuples(read_monthly_reports(spark, out), "month", "transactions") == list(zip(MONTHS, [1, 2]))
+    reports = read_monthly_reports(spark, out)
+    assert tuples(reports, "month", "transactions") == list(zip(MONTHS, [1, 2]))
     assert backfill_months(Chain(spark, folder, replace(STANDARD, top_n=3)), out) == MONTHS[:2]

@@ -46,7 +46,9 @@ def test_the_run_date_is_today_unless_given():
 
 def test_flags_override_the_settings_file(folder, tmp_path, capsys):
     config = tmp_path / "settings.yaml"
-    config.write_text(f"data_dir: {folder}\nstores: [S1]\ntop_n: 3\ndate_from: 2024-01-01\nas_of:\n")
+    config.write_text(
+        f"data_dir: {folder}\nstores: [S1]\ntop_n: 3\ndate_from: 2024-01-01\nas_of:\n"
+    )
     out = tmp_path / "out"
 
     assert main(["run", "--config", str(config), "--output-dir", str(out), "--store", "S2"]) == 0
@@ -78,7 +80,8 @@ def test_any_job_can_be_run_by_name(spark, folder, tmp_path):
 
 
 def test_a_backfill_can_be_limited(folder, tmp_path, capsys):
-    assert main(["backfill", "--data-dir", folder, "--output-dir", str(tmp_path), "--max-months", "1"]) == 0
+    flags = ["--data-dir", folder, "--output-dir", str(tmp_path), "--max-months", "1"]
+    assert main(["backfill", *flags]) == 0
     assert capsys.readouterr().out.strip().endswith(": 2024-03")
 
 

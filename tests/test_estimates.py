@@ -23,7 +23,9 @@ def test_customers_per_request(spark, request, tables):
     folder = request.getfixturevalue(tables)
     found = {row["request_id"]: row for row in records(approx_customers_per_request(spark, folder))}
     exact = by_definition(folder, "exact_customers_per_request")
-    assert found == {row["request_id"]: row | {"customers": near(row["customers"])} for row in exact}
+    assert found == {
+        row["request_id"]: row | {"customers": near(row["customers"])} for row in exact
+    }
 
 
 def test_line_quantiles(spark, request, tables):
@@ -46,7 +48,12 @@ def test_line_quantiles(spark, request, tables):
 def test_fact_sizes(spark, request, tables):
     folder = request.getfixturevalue(tables)
     lines = [
-        {"store": row["store_id"], "article": row["article_id"], "day": day, "week": day.isocalendar()[:2]}
+        {
+            "store": row["store_id"],
+            "article": row["article_id"],
+            "day": day,
+            "week": day.isocalendar()[:2],
+        }
         for row in by_definition(folder, "parsed_transactions")
         if (day := row["written_day"])
     ]

@@ -38,7 +38,9 @@ def clean_by_id(folder):
 def assert_store_matches(spark, output_dir, folder):
     stored = SalesStore(Chain(spark, folder), str(output_dir))
     assert_same_rows(records(stored.clean.read()), by_definition(folder, "validate_transactions"))
-    assert_same_rows(by_definition(folder, "quarantine_transactions"), records(stored.quarantine.read()))
+    assert_same_rows(
+        by_definition(folder, "quarantine_transactions"), records(stored.quarantine.read())
+    )
 
 
 @on_all_tables
@@ -53,7 +55,9 @@ def test_merge_equals_validating_everything_again(spark, request, tmp_path, tabl
         return "removed" if key in before else "inserted"
 
     expected = [row | {"change": change(key)} for key, row in (before | after).items()]
-    assert_same_rows(expected, records(merge_late_sales(spark, folder, output_dir=tmp_path / "out")))
+    assert_same_rows(
+        expected, records(merge_late_sales(spark, folder, output_dir=tmp_path / "out"))
+    )
     assert_store_matches(spark, tmp_path / "out", merged)
 
 
@@ -77,56 +81,88 @@ def test_refreshed_facts_equal_facts_built_afresh(spark, request, tmp_path, tabl
 @on_all_tables
 def test_corrections_equal_validating_the_corrected_rows(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
-    log = "FROM transaction_corrections WHERE decision IN ('replace', 'void') AND transaction_id != ''"
-    decided = {row["transaction_id"]: row for row in run_sql(folder, f"{log} ORDER BY reviewed_at, correction_id")}
-    rows = [row for row in run_sql(folder, "FROM pos_transactions") if row["transaction_id"] not in decided]
+    counting = "decision IN ('replace', 'void') AND transaction_id != ''"
+    log = f"FROM transaction_corrections WHERE {counting}"
+    decided = {
+        row["transaction_id"]: row
+        for row in run_sql(folder, f"{log} ORDER BY reviewed_at, correction_id")
+    }
+    rows = [
+        row
+        for row in run_sql(folder, "FROM pos_transactions")
+        if row["transaction_id"] not in decided
+    ]
     rows += [row for row in decided.values() if row["decision"] == "replace"]
     corrected = with_transactions(folder, tmp_path, rows)
 
-    nothing = dict.fromkeys(["transactions_before", "transactions_after", "corrected_transactions"], 0)
+    nothing = dict.fromkeys(
+        ["transactions_before", "transactions_after", "corrected_transactions"], 0
+    )
     months = defaultdict(lambda: nothing | {"revenue_before": 0.0, "revenue_after": 0.0})
     for side, source in (("before", folder), ("after", corrected)):
         for line in by_definition(source, "enrich_sales"):
             figures = months[line["store_id"], line["month"]]
             figures[f"transactions_{side}"] += 1
             figures[f"revenue_{side}"] += line["revenue"]
-            figures["corrected_transactions"] += side == "after" and line["transaction_id"] in decided
+            if side == "after" and line["transaction_id"] in decided:
+                figures["corrected_transactions"] += 1
     expected = [{"store_id": key[0], "month": key[1]} | figures for key, figures in months.items()]
 
-    assert_same_rows(records(replay_corrections(spark, folder, output_dir=tmp_path / "out")), expected)
+    assert_same_rows(
+        records(replay_corrections(spark, folder, output_dir=tmp_path / "out")), expected
+    )
     assert_store_matches(spark, tmp_path / "out", corrected)
 
 
 def test_successive_deliveries_move_repairs_and_repeats_change_nothing(spark, tmp_path):
     rows = [sale("T1", "2024-03-01"), sale("T5", "2030-01-01"), sale("T7", "2024-03-07")]
     late = [sale("T3", "2024-03-03"), rows[0], rows[2] | {"quantity": "2"}]
-    folder = data_folder(tmp_path, pos_transactions=rows, till_files=[till_file(1, late), till_file(2, '"')])
+    folder = data_folder(
+        tmp_path, pos_transactions=rows, till_files=[till_file(1, late), till_file(2, '"')]
+    )
     out = tmp_path / "out"
 
     def refresh():
         facts = refresh_facts_incrementally(spark, folder, output_dir=out)
-        return [(day.day, *rest) for day, *rest in tuples(facts, "day", "transactions", "refreshed")]
+        return [
+            (day.day, *rest) for day, *rest in tuples(facts, "day", "transactions", "refreshed")
+        ]
 
     assert refresh() == [(1, 1, True), (3, 2, True)]
     assert refresh() == [(1, 1, False), (3, 2, False)]
     assert_store_matches(spark, out, with_files_added(folder, tmp_path / "first"))
-    assert column(StoredTable(spark, f"{out}/quarantine/till_files", ["file_id"]).read(), "file_id") == [2]
+    refused = StoredTable(spark, f"{out}/quarantine/till_files", ["file_id"])
+    assert column(refused.read(), "file_id") == [2]
 
     # This sale breaks the order of the ids, so the repaired one loses its proof.
     deliver(folder, till_files=[till_file(3, [sale("T9", "2024-03-02")])])
     changes = tuples(merge_late_sales(spark, folder, output_dir=out), "transaction_id", "change")
-    assert changes == [("T1", "unchanged"), ("T3", "unchanged"), ("T5", "removed"), ("T9", "inserted")]
+    assert changes == [
+        ("T1", "unchanged"),
+        ("T3", "unchanged"),
+        ("T5", "removed"),
+        ("T9", "inserted"),
+    ]
     assert refresh() == [(1, 1, False), (2, 1, False), (3, 1, False)]
 
 
 def test_replaying_corrections_changes_nothing(spark, tmp_path):
     decided = {"correction_id": 1, "reviewed_at": datetime(2024, 4, 1), "decision": "replace"}
-    corrections = [sale(quantity="2") | decided, sale() | decided | {"correction_id": 2, "decision": "maybe"}]
-    folder = data_folder(tmp_path, pos_transactions=[sale(quantity="x")], transaction_corrections=corrections)
+    corrections = [
+        sale(quantity="2") | decided,
+        sale() | decided | {"correction_id": 2, "decision": "maybe"},
+    ]
+    folder = data_folder(
+        tmp_path, pos_transactions=[sale(quantity="x")], transaction_corrections=corrections
+    )
     out = tmp_path / "out"
 
-    assert tuples(replay_corrections(spark, folder, output_dir=out)) == [("S1", "2024-03", 0, 1, 1, 0, 200)]
-    assert tuples(replay_corrections(spark, folder, output_dir=out)) == [("S1", "2024-03", 1, 1, 1, 200, 200)]
+    assert tuples(replay_corrections(spark, folder, output_dir=out)) == [
+        ("S1", "2024-03", 0, 1, 1, 0, 200)
+    ]
+    assert tuples(replay_corrections(spark, folder, output_dir=out)) == [
+        ("S1", "2024-03", 1, 1, 1, 200, 200)
+    ]
     ignored = StoredTable(spark, f"{out}/quarantine/transaction_corrections", ["correction_id"])
     assert column(ignored.read(), "decision") == ["maybe"]
 
@@ -154,13 +190,25 @@ def test_a_repair_is_undone_once_its_date_is_no_longer_in_the_future(spark, tmp_
 def test_an_article_update_from_a_later_feed_takes_its_place_in_time(spark, tmp_path):
     def update(update_id, day, price, **changes):
         prices = {"purchase_price": price, "recommended_selling_price": "90"}
-        return {"update_id": update_id, "changed_at": datetime(2024, 3, day), "article_id": "A1", **prices, **changes}
+        return {
+            "update_id": update_id,
+            "changed_at": datetime(2024, 3, day),
+            "article_id": "A1",
+            **prices,
+            **changes,
+        }
 
     def apply(name, feed):
-        master = upsert_article_master(spark, data_folder(tmp_path / name, article_updates=feed), output_dir=tmp_path)
-        return tuples(master, "article_name", "brand", "purchase_price", "updates", "last_update_id")
-
-    newer, older = update(1, 9, "70", brand="New"), update(2, 5, "65", brand="Old", article_name="Tea")
+        master = upsert_article_master(
+            spark, data_folder(tmp_path / name, article_updates=feed), output_dir=tmp_path
+        )
+        return tuples(
+            master, "article_name", "brand", "purchase_price", "updates", "last_update_id"
+        )
+
+    newer, older = update(1, 9, "70", brand="New"), update(
+        2, 5, "65", brand="Old", article_name="Tea"
+    )
     assert apply("first", [newer, update(3, 20, "0")]) == [("Green Tea", "New", 70, 1, 1)]
     assert apply("second", [older]) == [("Tea", "New", 70, 2, 1)]
     assert apply("again", [older, newer, newer]) == [("Tea", "New", 70, 2, 1)]

@@ -22,12 +22,18 @@ def shop(tmp_path_factory):
     return data_folder(
         tmp_path_factory.mktemp("shop"),
         stores=[store("S1"), store("S2", region="South")],
-        articles=[article("A1"), article("A2", purchase_price="5"), article("A3", purchase_price="1")],
+        articles=[
+            article("A1"), article("A2", purchase_price="5"), article("A3", purchase_price="1")
+        ],
         pos_transactions=[
             sale("T1", "2024-12-30", quantity="2", discount_pct="10"),
             sale("T2", "2025-01-05", article_id="A2", selling_price="50"),
-            sale("T3", "2025-01-06", store_id="S2", quantity="3", selling_price="500", currency="KRS"),
-            sale("T4", "2025-01-07", store_id="S2", article_id="A3", quantity="5", discount_pct="100"),
+            sale(
+                "T3", "2025-01-06", store_id="S2", quantity="3", selling_price="500", currency="KRS"
+            ),
+            sale(
+                "T4", "2025-01-07", store_id="S2", article_id="A3", quantity="5", discount_pct="100"
+            ),
             sale("T5", "2025-01-08", quantity="-2", discount_pct="10"),
             sale("T6", "2025-01-09", quantity="-1", selling_price="50", article_id="A9"),
             sale("T7", "2025-01-09", quantity="-4", store_id="S9"),
@@ -42,7 +48,8 @@ def shop(tmp_path_factory):
 
 
 def test_lines_get_their_money_and_their_monday(spark, shop):
-    assert tuples(enrich_sales(spark, shop), "transaction_id", "revenue", "cost", "week", "month") == [
+    enriched = enrich_sales(spark, shop)
+    assert tuples(enriched, "transaction_id", "revenue", "cost", "week", "month") == [
         ("T1", 180, 120, date(2024, 12, 30), "2024-12"),
         ("T2", 50, 5, date(2024, 12, 30), "2025-01"),
         ("T3", 15, 180, date(2025, 1, 6), "2025-01"),
@@ -86,7 +93,9 @@ def test_turnover_averages_stock_over_weeks_and_not_over_rows(spark, shop):
     [("2025-01-12", [(300, date(2025, 1, 6), date(2025, 1, 12))]), ("2025-01-11", [])],
 )
 def test_turnover_uses_only_whole_weeks(spark, shop, last_day, expected):
-    found = turnover_whole_weeks(spark, shop, replace(STANDARD, date_from="2024-12-31", date_to=last_day))
+    found = turnover_whole_weeks(
+        spark, shop, replace(STANDARD, date_from="2024-12-31", date_to=last_day)
+    )
     assert tuples(found, "cogs", "period_start", "period_end") == expected
 
 
@@ -101,7 +110,10 @@ def test_stock_is_compared_with_the_sales_of_its_own_articles_and_monday(spark,
 def test_returns_count_at_known_stores_whatever_their_article(spark, shop):
     assert tuples(possible_returns(spark, shop)) == [(2, 3, 230)]
     matched = returns_matched_to_sales(spark, shop)
-    assert tuples(matched, "return_id", "sale_id", "days_since_sale") == [("T5", "T1", 9), ("T6", None, None)]
+    assert tuples(matched, "return_id", "sale_id", "days_since_sale") == [
+        ("T5", "T1", 9),
+        ("T6", None, None),
+    ]
 
 
 @pytest.mark.parametrize(

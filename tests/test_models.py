@@ -44,8 +44,12 @@ def test_expected_store_days(spark, request, tables):
 def test_store_day_factors_settle_when_stores_barely_overlap(spark):
     dice = random.Random(7)
     cells = [(f"S{at}", at + step) for at in range(25) for step in range(3)] + [("apart", 90)]
-    rows = [(name, date(2024, 1, 1) + timedelta(day), dice.choice([1, 5, 400])) for name, day in cells]
-    store_days = spark.createDataFrame(pd.DataFrame(rows, columns=["store_id", "day", "transactions"]))
+    rows = [
+        (name, date(2024, 1, 1) + timedelta(day), dice.choice([1, 5, 400])) for name, day in cells
+    ]
+    store_days = spark.createDataFrame(
+        pd.DataFrame(rows, columns=["store_id", "day", "transactions"])
+    )
     assert_totals_are_met_by_a_product(with_expected(store_days).toPandas())
 
 
@@ -55,16 +59,22 @@ def test_segments_are_stable_and_tight(spark, request, tmp_path, tables, unexpla
     sales = defined(folder, "enrich_sales")
     profiles = pd.crosstab(sales.store_id, sales.category, normalize="index")
 
-    found = store_segments(spark, folder, output_dir=tmp_path).toPandas().set_index("store_id").sort_index()
+    found = store_segments(spark, folder, output_dir=tmp_path).toPandas()
+    found = found.set_index("store_id").sort_index()
 
     assert found.transactions.to_dict() == sales.groupby("store_id").size().to_dict()
     assert list(found.segment.unique()) == [1, 2, 3, 4]
     centres = profiles.groupby(found.segment).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.segment - 1], atol=1e-9)
+    np.testing.assert_allclose(
+        found.distance, distances[range(len(found)), found.segment - 1], atol=1e-9
+    )
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=1e-9)
-    assert (found.distance**2).sum() <= unexplained * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    saved = pd.read_parquet(tmp_path / "segment_centres").pivot(index="segment", columns="category", values="share")
+    total_spread = ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert (found.distance**2).sum() <= unexplained * total_spread
+    saved = pd.read_parquet(tmp_path / "segment_centres").pivot(
+        index="segment", columns="category", values="share"
+    )
     np.testing.assert_allclose(saved, centres, atol=1e-9)
 
 
@@ -74,9 +84,15 @@ def test_few_distinct_profiles_give_as_many_segments(spark, tmp_path):
         tmp_path,
         stores=map(store, ["S1", "S2", "S3"]),
         articles=[article(), article("A2", category="Toys")],
-        pos_transactions=[sale(f"T{at}", store_id=shop, article_id=item) for at, (shop, item) in enumerate(bought)],
+        pos_transactions=[
+            sale(f"T{at}", store_id=shop, article_id=item) for at, (shop, item) in enumerate(bought)
+        ],
     )
-    assert tuples(store_segments(spark, folder)) == [("S1", 1, 1, 0), ("S2", 1, 2, 0), ("S3", 2, 1, 0)]
+    assert tuples(store_segments(spark, folder)) == [
+        ("S1", 1, 1, 0),
+        ("S2", 1, 2, 0),
+        ("S3", 2, 1, 0),
+    ]
 
 
 def test_forecast_beats_the_daily_mean(spark, large_sample_dir):
@@ -85,19 +101,28 @@ def test_forecast_beats_the_daily_mean(spark, large_sample_dir):
     sales = defined(large_sample_dir, "enrich_sales")
     test_start = sales.day.max() - timedelta(27)
     earlier = sales[sales.day < test_start].groupby("store_id")
-    baseline = earlier.quantity.sum() / earlier.day.min().map(lambda first: (test_start - first).days)
+    baseline = earlier.quantity.sum() / earlier.day.min().map(
+        lambda first: (test_start - first).days
+    )
     actual = sales.groupby(["store_id", "day"]).quantity.sum()
     assert len(found) == 28 * len(baseline)
     np.testing.assert_allclose(found.baseline_units, baseline[found.store_id])
-    assert list(found.actual_units) == [actual.get(key, 0) for key in zip(found.store_id, found.day)]
-    errors = found[["forecast_units", "baseline_units"]].sub(found.actual_units, axis=0).pow(2).sum()
+    assert list(found.actual_units) == [
+        actual.get(key, 0) for key in zip(found.store_id, found.day)
+    ]
+    misses = found[["forecast_units", "baseline_units"]].sub(found.actual_units, axis=0)
+    errors = misses.pow(2).sum()
     assert found.forecast_units.ge(0).all()
     assert errors.forecast_units <= 0.9 * errors.baseline_units
 
 
 def test_forecast_does_not_see_the_test_period(spark, tmp_path):
     def forecast(last_quantity):
-        rows = [sale("T1", "2024-01-01"), sale("T2", "2024-01-10"), sale("T3", "2024-03-01", quantity=last_quantity)]
+        rows = [
+            sale("T1", "2024-01-01"),
+            sale("T2", "2024-01-10"),
+            sale("T3", "2024-03-01", quantity=last_quantity),
+        ]
         folder = data_folder(tmp_path / last_quantity, pos_transactions=rows)
         return tuples(daily_units_forecast(spark, folder), "day", "forecast_units")
 
@@ -123,10 +148,15 @@ def test_return_model_ranks_held_out_sales_and_is_calibrated(spark, large_sample
 def test_return_model_does_not_see_held_out_labels(spark, tmp_path):
     def probabilities(name, extra):
         rows = [sale(f"T{at}", customer_id=f"C{at}") for at in range(1, 7)] + extra
-        return column(return_likelihood(spark, data_folder(tmp_path / name, pos_transactions=rows)), "probability")
+        return column(
+            return_likelihood(spark, data_folder(tmp_path / name, pos_transactions=rows)),
+            "probability",
+        )
 
     without = probabilities("without", [])
-    assert without == pytest.approx(probabilities("with", [sale("T9", customer_id="C5", quantity="-1")]))
+    assert without == pytest.approx(
+        probabilities("with", [sale("T9", customer_id="C5", quantity="-1")])
+    )
     assert all(0 <= probability < 0.5 for probability in without)
 
 
@@ -141,17 +171,29 @@ def test_categories_are_predicted_for_held_out_articles(spark, sample_dir, tmp_p
 
 def test_category_model_learns_only_from_training_articles(spark, tmp_path):
     strange = {"brand": "?", "purchase_price": "1e-9", "recommended_selling_price": "1e9"}
-    untrained = [article("A5", category="Secret"), article("A6", category=None, article_name="", **strange)]
+    untrained = [
+        article("A5", category="Secret"),
+        article("A6", category=None, article_name="", **strange),
+    ]
 
     alone = fill_missing_category(spark, data_folder(tmp_path / "alone", articles=untrained))
-    taught = fill_missing_category(spark, data_folder(tmp_path / "taught", articles=[article(), *untrained]))
+    taught = fill_missing_category(
+        spark, data_folder(tmp_path / "taught", articles=[article(), *untrained])
+    )
 
     assert tuples(alone, "role", "predicted_category") == [("missing", None), ("test", None)]
     assert column(taught, "predicted_category") == ["Drinks"] * 3
 
 
 def test_degenerate_discount_lines(spark, tmp_path):
-    lines = [("A1", "0", "1"), ("A1", "10", "3"), ("A2", "0.1", "1"), ("A2", "0.1", "2"), ("A3", "0", "2"), ("A3", "5", "2")]
+    lines = [
+        ("A1", "0", "1"),
+        ("A1", "10", "3"),
+        ("A2", "0.1", "1"),
+        ("A2", "0.1", "2"),
+        ("A3", "0", "2"),
+        ("A3", "5", "2"),
+    ]
     folder = data_folder(
         tmp_path,
         articles=[article(name, category=name) for name in ("A1", "A2", "A3")],
@@ -175,18 +217,32 @@ def test_injected_runs_are_found_but_a_dull_day_is_not(spark, tmp_path):
         if 1200 <= number < 1220:
             return sale(f"T{number}", day, weather_condition="Snow", discount_pct="40")
         if number >= 2000:
-            return sale(f"T{number}", day, weather_condition="Fog", discount_pct=dice.choice("0" * 19 + "5"))
+            return sale(
+                f"T{number}", day, weather_condition="Fog", discount_pct=dice.choice("0" * 19 + "5")
+            )
         weather = dice.choice(["Clear", "Rain", "Gale"])
         return sale(f"T{number}", day, weather_condition=weather, discount_pct=dice.choice("005"))
 
-    found = injected_batch_detection(spark, data_folder(tmp_path, pos_transactions=map(line, range(2500))))
+    found = injected_batch_detection(
+        spark, data_folder(tmp_path, pos_transactions=map(line, range(2500)))
+    )
 
-    assert tuples(found, "first_number", "last_number", "in_future") == [(700, 714, True), (1200, 1219, False)]
+    assert tuples(found, "first_number", "last_number", "in_future") == [
+        (700, 714, True),
+        (1200, 1219, False),
+    ]
 
 
 @pytest.mark.parametrize(
     "job",
-    [expected_store_days, store_segments, daily_units_forecast, return_likelihood, fill_missing_category, injected_batch_detection],
+    [
+        expected_store_days,
+        store_segments,
+        daily_units_forecast,
+        return_likelihood,
+        fill_missing_category,
+        injected_batch_detection,
+    ],
 )
 def test_no_data_gives_no_rows(spark, empty_dir, job):
     assert records(job(spark, empty_dir)) == []

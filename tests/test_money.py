@@ -19,7 +19,11 @@ def doubles(spark, **columns):
 def test_total_is_the_exact_sum_however_the_rows_are_spread(spark):
     dice = random.Random(1)
     lines = [
-        (dice.randrange(1, 9), Decimal(dice.randrange(1, 99999)) / 100, Decimal(dice.randrange(999)) / 10)
+        (
+            dice.randrange(1, 9),
+            Decimal(dice.randrange(1, 99999)) / 100,
+            Decimal(dice.randrange(999)) / 10,
+        )
         for _ in range(5000)
     ]
     exact = sum(quantity * price * (1 - discount / 100) for quantity, price, discount in lines)
@@ -30,7 +34,9 @@ def test_total_is_the_exact_sum_however_the_rows_are_spread(spark):
     assert totals == {float(exact)}
 
 
-@pytest.mark.parametrize("amounts", [[1e-12, 3e-12], [1e300, 1e300], [0.1234567890123, 5], [1e11, 0.01]])
+@pytest.mark.parametrize(
+    "amounts", [[1e-12, 3e-12], [1e300, 1e300], [0.1234567890123, 5], [1e11, 0.01]]
+)
 def test_amounts_outside_the_decimal_range_are_neither_lost_nor_fatal(spark, amounts):
     summed = doubles(spark, amount=amounts).agg(total("amount")).first()[0]
     assert summed == pytest.approx(sum(amounts), rel=1e-15, abs=0)
@@ -42,7 +48,9 @@ def test_total_of_nothing_is_zero(spark):
 
 def test_equal_ratios_are_identical_doubles(spark):
     factors = range(1, 200)
-    rows = doubles(spark, key=factors, part=[k / 10 for k in factors], whole=[k * 3 / 10 for k in factors])
+    rows = doubles(
+        spark, key=factors, part=[k / 10 for k in factors], whole=[k * 3 / 10 for k in factors]
+    )
     shares = rows.groupBy("key").agg(Total.of("part").share_of(Total.of("whole")).alias("share"))
     assert len(set(column(shares, "share"))) == 1
 

@@ -49,12 +49,16 @@ def test_positions_follow_each_order(spark, monkeypatch, single_task_bytes):
 
 
 def test_top_per_group_takes_a_length_from_each_group(spark):
-    rows = spark.range(900).selectExpr("id", "id % 3 AS team", "id % 3 * 40 AS n", "id % 5 AS score")
+    rows = spark.range(900).selectExpr(
+        "id", "id % 3 AS team", "id % 3 * 40 AS n", "id % 5 AS score"
+    )
     found = ordering.top_per_group(rows, ["team"], [F.desc("score")], "id", F.col("n"))
     expected = [
         (team, rank + 1, id)
         for team in range(3)
-        for rank, id in enumerate(sorted(range(team, 900, 3), key=lambda id: -(id % 5))[: team * 40])
+        for rank, id in enumerate(
+            sorted(range(team, 900, 3), key=lambda id: -(id % 5))[: team * 40]
+        )
     ]
     assert tuples(found, "team", "rank", "id") == expected
 
@@ -73,12 +77,14 @@ def test_medians_are_exact(spark):
 
     found = tuples(exact_medians(rows, ["name"], "value"), "name", "lines", "median")
 
-    assert found == sorted((name, len(values), statistics.median(values)) for name, values in groups.items())
+    assert found == sorted(
+        (name, len(values), statistics.median(values)) for name, values in groups.items()
+    )
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """A third are copies of one row, a third are distinct rows of one key, the rest come in pairs."""
+    """A third are copies of one row, a third are distinct rows of one key, the rest are pairs."""
     rows = spark.range(90_000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'copied' WHEN 1 THEN 'shared' ELSE string(id div 6) END AS key",
         "IF(id % 3 = 1, string(id), '') AS payload",
@@ -89,7 +95,9 @@ def skewed(spark):
 
 
 def test_crowded_keys_are_counted_in_full(skewed):
-    kinds = skewed.groupBy(F.regexp_replace("key", "[0-9]+", "pair").alias("kind"), "surplus", "versions")
+    kinds = skewed.groupBy(
+        F.regexp_replace("key", "[0-9]+", "pair").alias("kind"), "surplus", "versions"
+    )
     assert tuples(kinds.agg(F.sum(key_groups.LINES).alias("lines"))) == [
         ("copied", False, 1, 1),
         ("copied", True, 1, 29_999),
@@ -102,7 +110,9 @@ def test_crowded_keys_are_counted_in_full(skewed):
 def test_crowded_keys_do_not_gather_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(80_000).selectExpr("'' AS key", "IF(id % 2 = 0, '', string(id)) AS payload")
+    rows = session.range(80_000).selectExpr(
+        "'' AS key", "IF(id % 2 = 0, '', string(id)) AS payload"
+    )
     assert largest_partition(key_groups.gather_by_key(rows, ["key"])) < 6_000
 
 

@@ -34,7 +34,9 @@ def plain_number(kind, alphabet, text):
         value = kind(core) if set(core) <= set(alphabet) else None
     except ValueError:
         return None
-    fits = value is not None and (math.isfinite(value) if kind is float else -(2**63) <= value < 2**63)
+    fits = value is not None and (
+        math.isfinite(value) if kind is float else -(2**63) <= value < 2**63
+    )
     return value if fits else None
 
 
@@ -88,12 +90,24 @@ def test_id_number_is_the_trailing_digits(spark):
 
 
 def test_missing_spellings_ignore_case_and_unicode_padding(spark):
-    missing = [None, "", "N/A", "n/a", "NULL", "NA", "\tnOnE ", "\N{NO-BREAK SPACE}", "\N{EM SPACE}na"]
+    missing = [
+        None,
+        "",
+        "N/A",
+        "n/a",
+        "NULL",
+        "NA",
+        "\tnOnE ",
+        "\N{NO-BREAK SPACE}",
+        "\N{EM SPACE}na",
+    ]
     present = ["C1", "-", "guest", "N / A", "NANA", "\N{ZERO WIDTH SPACE}"]
     assert all(evaluate(spark, parsing.is_missing, missing))
     assert not any(evaluate(spark, parsing.is_missing, present))
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME} 100%", re.escape("a.b"), 1e-7, 3])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${env:HOME} 100%", re.escape("a.b"), 1e-7, 3]
+)
 def test_literals_survive_being_written_as_sql(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tests.comparing import assert_same_rows, by_definition, records
-from tillbook import chain as chain_module
 from tillbook.catalog import JOBS
 from tillbook.chain import Chain
+from tillbook.operators import lookup
 
 
 @pytest.fixture
@@ -20,7 +20,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_validation_shuffles_each_table_once_and_joins_each_master_once(spark, awkward_dir, plan_of):
+def test_validation_shuffles_each_table_once_and_joins_each_master_once(
+    spark, awkward_dir, plan_of
+):
     plan = plan_of(Chain(spark, awkward_dir).sales)
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["_group"] * 3 + ["day"]
     assert re.findall(r"\w*Join|Cartesian|Python", plan) == ["BroadcastHashJoin"] * 3
@@ -37,17 +39,21 @@ def test_rankings_are_trimmed_before_their_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["requery_rankings", "check_report_requests", "repair_future_dates"])
+@pytest.mark.parametrize(
+    "name", ["requery_rankings", "check_report_requests", "repair_future_dates"]
+)
 def test_lookups_by_range_or_list_are_equi_joins(spark, awkward_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(JOBS[name](spark, awkward_dir)))
 
 
-def test_masters_beyond_the_size_limit_are_joined_by_shuffle(spark, awkward_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(chain_module, "BROADCAST_BYTES", 0)
+def test_masters_beyond_the_size_limit_are_joined_with_salt(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     enriched = JOBS["enrich_sales"](session, awkward_dir)
 
-    assert plan_of(enriched).count("SortMergeJoin") == 2
+    assert len(re.findall("SortMergeJoin.*_salt", plan_of(enriched))) == 2
     assert_same_rows(records(enriched), by_definition(awkward_dir, "enrich_sales"))

@@ -78,7 +78,8 @@ def test_rankings_and_trends_are_in_reading_order(full_run, awkward_dir):
     periods = by_definition(awkward_dir, "sales_by_period")
     for grain in ("day", "week", "month"):
         expected = sorted((row["period"], row["units"]) for row in periods if row["grain"] == grain)
-        assert [(row[grain], row["units"]) for row in records(kpis[f"sales_by_{grain}"])] == expected
+        trend = records(kpis[f"sales_by_{grain}"])
+        assert [(row[grain], row["units"]) for row in trend] == expected
 
 
 def test_the_manifest_is_enough_to_repeat_the_run(full_run, awkward_dir):
@@ -90,7 +91,10 @@ def test_the_manifest_is_enough_to_repeat_the_run(full_run, awkward_dir):
     assert len(manifest["input_files"]) == 4
     for entry in manifest["input_files"]:
         content = Path(entry["path"].removeprefix("file:")).read_bytes()
-        assert (entry["size_bytes"], entry["sha256"]) == (len(content), hashlib.sha256(content).hexdigest())
+        assert (entry["size_bytes"], entry["sha256"]) == (
+            len(content),
+            hashlib.sha256(content).hexdigest(),
+        )
 
 
 def test_the_log_has_one_flat_json_object_per_event(full_run):
@@ -122,8 +126,13 @@ def test_a_failing_writer_leaves_a_log_but_no_manifest(spark, tmp_path):
 
 
 def test_a_second_cube_replaces_the_first(spark, tmp_path):
-    for name, sales in (("first", [sale("T1"), sale("T2", "2024-03-05")]), ("second", [sale("T3")])):
-        fact_cube_build(spark, data_folder(tmp_path / name, pos_transactions=sales), output_dir=tmp_path)
+    for name, sales in (
+        ("first", [sale("T1"), sale("T2", "2024-03-05")]),
+        ("second", [sale("T3")]),
+    ):
+        fact_cube_build(
+            spark, data_folder(tmp_path / name, pos_transactions=sales), output_dir=tmp_path
+        )
     assert tuples(load_cube(spark, tmp_path)["sales"], "revenue") == [(100,)]
 
 
@@ -134,7 +143,8 @@ def test_a_second_cube_replaces_the_first(spark, tmp_path):
 def test_encoded_facts_decode_to_the_facts(full_run, name, date_column):
     facts = full_run.report.facts
     encoded = encode(facts)
-    day = f"date_add(DATE '{encoded['bounds'].first().origin}', {date_column}_offset) AS {date_column}"
+    origin = encoded["bounds"].first().origin
+    day = f"date_add(DATE '{origin}', {date_column}_offset) AS {date_column}"
     decoded = encoded[name].join(encoded["stores"], "store_index").selectExpr("*", day)
     if name == "sales":
         decoded = decoded.join(encoded["articles"], "article_index")
@@ -185,7 +195,11 @@ def test_the_script_renders_the_same_headline_as_the_static_page(full_run):
 
 @needs_node
 def test_a_page_over_budget_loses_detail_but_no_revenue(full_run, regional_run, tmp_path):
-    write_page(full_run.report, str(tmp_path), max_rows=sum(rows.count() for rows in full_run.report.facts.values()) - 1)
+    write_page(
+        full_run.report,
+        str(tmp_path),
+        max_rows=sum(rows.count() for rows in full_run.report.facts.values()) - 1,
+    )
     shown = ask_page(tmp_path)
     assert_same_rows([shown["total"]], records(regional_run.report.kpis["summary"]))
     assert_same_rows(shown["top"], records(full_run.report.kpis["top_by_revenue"]))
@@ -194,6 +208,12 @@ def test_a_page_over_budget_loses_detail_but_no_revenue(full_run, regional_run,
 
 def test_a_selection_without_sales_still_gets_a_page(spark, tmp_path):
     folder = data_folder(tmp_path, pos_transactions=[sale()])
-    embedded = stakeholder_report_page(spark, folder, replace(STANDARD, date_to="2020-01-01"), tmp_path)
-    assert tuples(embedded, "embedded_table", "row_count") == [("articles", 1), ("bounds", 1), ("stores", 1)]
+    embedded = stakeholder_report_page(
+        spark, folder, replace(STANDARD, date_to="2020-01-01"), tmp_path
+    )
+    assert tuples(embedded, "embedded_table", "row_count") == [
+        ("articles", 1),
+        ("bounds", 1),
+        ("stores", 1),
+    ]
     assert '<dl id="tiles"><p>There are no sales' in (tmp_path / "report.html").read_text()

@@ -20,11 +20,15 @@ def test_rejected_and_flagged_rows_are_written(spark, tmp_path):
     rows = [sale("T1"), sale("T2", "2030-01-01"), sale("T3", quantity=" 0")]
     out = tmp_path / "out"
 
-    clean = validate_transactions(spark, data_folder(tmp_path, pos_transactions=rows), output_dir=out)
+    clean = validate_transactions(
+        spark, data_folder(tmp_path, pos_transactions=rows), output_dir=out
+    )
 
     assert column(clean, "transaction_id") == ["T1", "T2"]
     quarantine = spark.read.parquet(f"{out}/quarantine/pos_transactions")
-    assert tuples(quarantine, "quantity", "rule_id") == [(" 0", "TRANSACTIONS_QUANTITY_NOT_POSITIVE")]
+    assert tuples(quarantine, "quantity", "rule_id") == [
+        (" 0", "TRANSACTIONS_QUANTITY_NOT_POSITIVE")
+    ]
     issues = spark.read.parquet(f"{out}/issues/pos_transactions")
     assert [str(day) for day in column(issues, "original_date")] == ["2030-01-01"]
 
@@ -44,8 +48,11 @@ def test_the_sample_has_fifty_of_each_rules_rows_or_all(spark, sample_dir, tmp_p
     sample = records(quarantine_review_sample(spark, sample_dir, output_dir=tmp_path))
 
     sizes = Counter(row["rule_id"] for row in quarantine)
-    expected = [(rule, draw + 1, size) for rule, size in sizes.items() for draw in range(min(size, 50))]
-    assert sorted((row["rule_id"], row["draw"], row["rule_rows"]) for row in sample) == sorted(expected)
+    expected = [
+        (rule, draw + 1, size) for rule, size in sizes.items() for draw in range(min(size, 50))
+    ]
+    draws = [(row["rule_id"], row["draw"], row["rule_rows"]) for row in sample]
+    assert sorted(draws) == sorted(expected)
     assert Counter(map(identity, sample)) <= Counter(map(identity, quarantine))
     assert "reason" in spark.read.parquet(f"{tmp_path}/review_sample").columns
 

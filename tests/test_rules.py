@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import article, data_folder, frame, sale, snapshot, store
 from tests.comparing import assert_same_rows, by_definition, column, records, tuples
+from tillbook.audits.transaction_ids import repair_future_dates
 from tillbook.catalog import JOBS
 from tillbook.chain import Chain
 from tillbook.errors import AccountingError, InputError
@@ -64,7 +65,8 @@ def test_each_row_check_says_what_is_wrong(spark):
     }
     rows = [sale(f"T{at}", **changes) for at, changes in enumerate(faults.values())]
     ledger = check_sales(spark, [*rows, sale("T9", discount_pct="100")])
-    assert [reason for _, reason in tuples(ledger.quarantine(), "transaction_id", "reason")] == list(faults)
+    rejected = tuples(ledger.quarantine(), "transaction_id", "reason")
+    assert [reason for _, reason in rejected] == list(faults)
     assert column(ledger.clean(), "transaction_id") == ["T9"]
 
 
@@ -84,7 +86,7 @@ def test_fixes_are_applied_and_counted_even_if_the_row_is_rejected_later(spark):
     }
 
 
-def test_future_dates_take_the_date_of_the_closest_smaller_number(spark):
+def test_future_dates_take_the_date_of_the_closest_smaller_number(spark, tmp_path):
     rows = [
         sale("T8", "2024-03-01"),
         sale("T10", "2027-01-15", selling_price="5000", currency="KRS"),
@@ -95,11 +97,21 @@ def test_future_dates_take_the_date_of_the_closest_smaller_number(spark):
         sale("T12", "2027-02-01", currency="EUR"),
     ]
     issues = check_sales(spark, rows).issues()
-    words = "future date replaced with the date of preceding transaction"
-    assert tuples(issues, "transaction_id", "sale_date", "original_date", "currency", "reason") == [
-        ("T10", date(2024, 3, 2), date(2027, 1, 15), "KRS", f"{words} T9"),
-        ("T12", date(2024, 3, 4), date(2027, 2, 1), "EUR", f"{words} U11"),
-        ("V11", date(2024, 3, 2), date(2031, 1, 1), "TRY", f"{words} T9"),
+    assert tuples(issues, "transaction_id", "sale_date", "original_date", "currency") == [
+        ("T10", date(2024, 3, 2), date(2027, 1, 15), "KRS"),
+        ("T12", date(2024, 3, 4), date(2027, 2, 1), "EUR"),
+        ("V11", date(2024, 3, 2), date(2031, 1, 1), "TRY"),
+    ]
+    assert column(issues, "reason")[0] == (
+        "future date 2027-01-15 replaced with 2024-03-02, the date of the preceding transaction"
+    )
+    repairs = repair_future_dates(
+        spark, data_folder(tmp_path, pos_transactions=rows), [STANDARD.as_of]
+    )
+    assert tuples(repairs, "transaction_id", "donor_id") == [
+        ("T10", "T9"),
+        ("T12", "U11"),
+        ("V11", "T9"),
     ]
 
 
@@ -114,7 +126,11 @@ def test_future_dates_take_the_date_of_the_closest_smaller_number(spark):
     ],
 )
 def test_future_dates_are_rejected_without_proof(spark, donors, obstacle):
-    rows = [sale("T5", "2026-09-19"), sale("PENDING", "2027-01-01"), *map(sale, donors, donors.values())]
+    rows = [
+        sale("T5", "2026-09-19"),
+        sale("PENDING", "2027-01-01"),
+        *map(sale, donors, donors.values()),
+    ]
     reasons = column(check_sales(spark, rows).quarantine(), "reason")
     assert [obstacle in reason for reason in reasons] == [True, True]
 
@@ -124,7 +140,9 @@ def test_flags_keep_the_row_and_show_its_values(spark, tmp_path):
         tmp_path,
         stores=[store(opening_date="2026-09-18"), store("S2", opening_date="2026-09-19")],
         articles=[article(), article("A2", purchase_price="120")],
-        pos_transactions=[sale(f"T{price}", selling_price=str(price)) for price in (40, 50, 150, 250)],
+        pos_transactions=[
+            sale(f"T{price}", selling_price=str(price)) for price in (40, 50, 150, 250)
+        ],
         inventory=[
             snapshot(),
             snapshot(store_id="S2", closing_stock="14"),
@@ -157,7 +175,8 @@ def test_rejecting_a_master_row_cascades(spark, tmp_path):
     )
     chain = Chain(spark, folder)
     assert tuples(chain.ledger(TRANSACTIONS).quarantine(), "rule_id", "reason") == [
-        ("TRANSACTIONS_STORE_ID_UNKNOWN", f"store_id '{name}' not found in stores") for name in ("S2", "S9")
+        ("TRANSACTIONS_STORE_ID_UNKNOWN", f"store_id '{name}' not found in stores")
+        for name in ("S2", "S9")
     ]
     counts = Accounts.of(chain, [TRANSACTIONS]).rows(TRANSACTIONS)
     assert (counts["raw"], counts["clean"], counts["rejected"]) == (3, 1, 2)
@@ -172,7 +191,9 @@ def test_a_missing_column_stops_validation(spark):
 def test_extra_columns_pass_through_and_tell_copies_apart(spark):
     raw = frame(spark, STORES.name, [store()]).selectExpr("*", "explode(array('a', 'b')) AS `x.y`")
     quarantine = validate(raw, STORES, RULES).stored().quarantine()
-    assert tuples(quarantine, "`x.y`", "rule_id") == [(note, "STORES_KEY_CONFLICT") for note in "ab"]
+    assert tuples(quarantine, "`x.y`", "rule_id") == [
+        (note, "STORES_KEY_CONFLICT") for note in "ab"
+    ]
 
 
 class BulkSale(Rule):
@@ -191,7 +212,9 @@ class LosesRows(BulkSale):
 
 def test_a_rule_of_ones_own_takes_part_in_every_view(spark, tmp_path):
     rows = [sale("T1"), sale("T2", quantity="51"), sale("T3", quantity="-1")]
-    chain = Chain(spark, data_folder(tmp_path, pos_transactions=rows), rules=[*RULES, BulkSale(TRANSACTIONS)])
+    chain = Chain(
+        spark, data_folder(tmp_path, pos_transactions=rows), rules=[*RULES, BulkSale(TRANSACTIONS)]
+    )
     issues = chain.ledger(TRANSACTIONS).issues()
     assert tuples(issues, "transaction_id", "rule_id") == [("T2", "TRANSACTIONS_BULK_SALE")]
     assert Accounts.of(chain, [TRANSACTIONS]).total(TRANSACTIONS, "flagged") == 1
@@ -206,7 +229,13 @@ def test_a_rule_that_loses_rows_is_caught(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["quarantine_transactions", "quarantine_masters_and_stock", "rule_outcomes", "revenue_bridge", "repeated_id_diagnosis"],
+    [
+        "quarantine_transactions",
+        "quarantine_masters_and_stock",
+        "rule_outcomes",
+        "revenue_bridge",
+        "repeated_id_diagnosis",
+    ],
 )
 def test_the_route_for_crowded_keys_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(key_groups, "stored_within", lambda table, limit: False)

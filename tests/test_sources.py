@@ -18,7 +18,17 @@ from tillbook.sources.tables import read_raw
 
 ODD_TEXTS = [
     *["", "007", " padded ", "\t", "N/A", "NULL", "a,b", '"', '""', 'say "hi"', '"start', 'end"'],
-    *["back\\slash", "end\\", '\\"', "one\ntwo", "one\r\ntwo", "lone\rreturn", "\n", "\r", "#comment"],
+    *[
+        "back\\slash",
+        "end\\",
+        '\\"',
+        "one\ntwo",
+        "one\r\ntwo",
+        "lone\rreturn",
+        "\n",
+        "\r",
+        "#comment",
+    ],
     *["e\N{COMBINING ACUTE ACCENT}", "\N{CONVENIENCE STORE}", "nul\0byte", "long " * 4000],
 ]
 
@@ -30,7 +40,9 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
 
     loaded = read_raw(spark, tmp_path, STORES)
 
-    assert tuples(loaded) == sorted(tuple(row[name] or "" for name in STORES.columns) for row in rows)
+    assert tuples(loaded) == sorted(
+        tuple(row[name] or "" for name in STORES.columns) for row in rows
+    )
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -42,7 +54,8 @@ def test_a_source_export_runs_as_it_is(spark, tmp_path, line_end):
         "inventory.csv": [snapshot()],
     }
     for name, rows in exports.items():
-        text = as_csv(rows, lineterminator=line_end).replace("sale_date", "date").replace("snapshot_date", "date")
+        text = as_csv(rows, lineterminator=line_end)
+        text = text.replace("sale_date", "date").replace("snapshot_date", "date")
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     assert tuples(sales_summary(spark, tmp_path)) == [(2, 3, 300, 180, 120, 0.4)]
 
@@ -62,7 +75,9 @@ def test_broken_csv_stops_validation_with_a_message(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('"Quoted", name', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, monkeypatch, name, is_split):
+def test_a_large_file_is_split_unless_values_span_lines(
+    spark, tmp_path, monkeypatch, name, is_split
+):
     monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
@@ -101,7 +116,8 @@ def test_every_input_file_is_fingerprinted(spark, tmp_path):
         for name in ("articles", "inventory", "pos_transactions", "stores")
         for path in folder.glob(f"{name}.parquet/*")
     ]
-    assert tuples(input_fingerprints(spark, folder), "table_name", "size_bytes", "sha256") == expected
+    found = input_fingerprints(spark, folder)
+    assert tuples(found, "table_name", "size_bytes", "sha256") == expected
 
 
 def test_large_files_are_hashed_in_blocks(spark, tmp_path):
@@ -109,4 +125,6 @@ def test_large_files_are_hashed_in_blocks(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = tuples(fingerprint(spark, str(tmp_path), in_memory_bytes=100), "size_bytes", "sha256")
-    assert found == [(len(content), hashlib.sha256(content).hexdigest()) for content in contents.values()]
+    assert found == [
+        (len(content), hashlib.sha256(content).hexdigest()) for content in contents.values()
+    ]

@@ -25,7 +25,9 @@ CASES = [
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The jobs of all selected cases. They are small, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
 
     def run(name, data_dir):
         return records(JOBS[name](spark, data_dir))

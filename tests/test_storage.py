@@ -15,7 +15,9 @@ from tillbook.storage.workspace import materialize, shared_folder
 
 def pairs(spark, rows):
     schema = pa.schema([("key", pa.string()), ("value", pa.int64())])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    )
 
 
 def session_on(master, folder):

@@ -94,14 +94,19 @@ def test_each_file_is_taken_in_once(spark, tmp_path, monkeypatch):
 
 
 def test_late_sales_resolve_a_mismatch(spark, tmp_path):
-    folder = data_folder(tmp_path, inventory=[snapshot(sold_qty="3")], pos_transactions=[sale("T1")])
-    assert column(stream_sales_vs_inventory(spark, folder, output_dir=tmp_path), "difference") == [-2]
+    folder = data_folder(
+        tmp_path, inventory=[snapshot(sold_qty="3")], pos_transactions=[sale("T1")]
+    )
+    early = stream_sales_vs_inventory(spark, folder, output_dir=tmp_path)
+    assert column(early, "difference") == [-2]
     deliver(folder, pos_transactions=[sale("T1"), sale("T2", "2024-03-10", quantity="2")])
     assert column(stream_sales_vs_inventory(spark, folder, output_dir=tmp_path), "difference") == []
 
 
 def test_unusable_snapshots_are_quarantined(spark, tmp_path):
-    stream_latest_stock(spark, data_folder(tmp_path, inventory=[snapshot(sold_qty="-1")]), output_dir=tmp_path)
+    stream_latest_stock(
+        spark, data_folder(tmp_path, inventory=[snapshot(sold_qty="-1")]), output_dir=tmp_path
+    )
     quarantine = StoredTable(spark, f"{tmp_path}/quarantine/inventory").read()
     assert column(quarantine, "rule_id") == ["INVENTORY_SOLD_QTY_RANGE"]
 
@@ -116,6 +121,8 @@ def test_stream_starts_before_any_file_has_arrived(spark, tmp_path, name):
 
 def test_a_missing_column_stops_a_stream(spark, tmp_path):
     deliver(tmp_path, stores=[store()], articles=[article()])
-    frame(spark, "pos_transactions", [sale()]).drop("currency").write.parquet(f"{tmp_path}/pos_transactions.parquet")
+    frame(spark, "pos_transactions", [sale()]).drop("currency").write.parquet(
+        f"{tmp_path}/pos_transactions.parquet"
+    )
     with pytest.raises(InputError, match="currency"):
         stream_row_checks(spark, tmp_path)

@@ -37,7 +37,9 @@ STATUS_OF = {
 def broken_dir(tmp_path_factory):
     dice = random.Random(4)
     pieces = ['"', '""', '"a"', ",", ",", "\n", "\r\n", "\r", "x", " ", "\\", "\N{LINE SEPARATOR}"]
-    scrambled = [f"{HEADER}\n{''.join(dice.choices(pieces, k=dice.randrange(9)))}" for _ in range(1500)]
+    scrambled = [
+        f"{HEADER}\n{''.join(dice.choices(pieces, k=dice.randrange(9)))}" for _ in range(1500)
+    ]
     deliveries = [till_file(at, text) for at, text in enumerate([*STATUS_OF, *scrambled])]
     return data_folder(tmp_path_factory.mktemp("files"), till_files=deliveries)
 
@@ -79,4 +81,5 @@ def test_records_and_quarantine(spark, request, tmp_path, tables):
         refused += [] if status == "ok" else [delivery["csv_text"]]
 
     assert_same_rows(records(read_till_files(spark, folder, tmp_path)), expected)
-    assert column(spark.read.parquet(f"{tmp_path}/quarantine/till_files"), "csv_text") == sorted(refused)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/till_files")
+    assert column(quarantine, "csv_text") == sorted(refused)

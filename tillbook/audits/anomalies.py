@@ -45,15 +45,18 @@ def price_zscore_outliers(
         F.stddev_samp("selling_price").alias("price_stddev"),
         F.expr("min(selling_price) < max(selling_price) AS varies"),
     )
+    # Once written, the spreads have a known size, and Spark can send them to the sales unshuffled.
     z_score = "try_divide(selling_price - mean_price, price_stddev) AS z_score"
     return (
-        prices.join(spreads.where("varies"), "article_id")
+        prices.join(materialize(spreads.where("varies")), "article_id")
         .selectExpr(*prices.columns, "mean_price", "price_stddev", z_score)
         .where((F.abs("z_score") > Z_LIMIT + _Z_NOISE) & ~F.isnan("z_score"))
     )
 
 
-def below_cost_sales(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def below_cost_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Per article, the money lost on sales below cost, by the first thing that explains it."""
     cost_plus_discount = "purchase_price + selling_price * (discount_pct / 100)"
     cause = f"""CASE
@@ -111,7 +114,9 @@ def missing_store_days(
     )
 
 
-def stock_imbalances(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def stock_imbalances(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The snapshots whose stock movement does not add up, with the arithmetic."""
     rule = StockImbalance(INVENTORY)
     snapshots = Chain(spark, data_dir, settings).snapshots

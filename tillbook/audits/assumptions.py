@@ -7,7 +7,7 @@ from tillbook.chain import Chain
 from tillbook.functions.money import KURUS, LIRA, Total
 from tillbook.functions.parsing import DAY_FIRST_SHAPE, has_shape, parse_decimal
 from tillbook.operators.medians import exact_medians
-from tillbook.schemas import TRANSACTIONS
+from tillbook.schemas import TABLES, TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_text
 
@@ -33,12 +33,14 @@ def day_first_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_unit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per article sold in both currencies, the ratio of its median prices. It should be near 100."""
+    """Per article sold in both currencies, the ratio of its median prices: near 100 if sound."""
     rows = read_text(spark, data_dir, TRANSACTIONS).where(F.col("currency").isin(LIRA, KURUS))
     priced = rows.distinct().withColumn("price", F.expr(parse_decimal("selling_price")))
     medians = exact_medians(priced.where("price > 0"), ["article_id", "currency"], "price")
     side_by_side = [
-        F.max(F.when(F.col("currency") == currency, F.col(name))).alias(f"{currency.lower()}_{name}")
+        F.max(F.when(F.col("currency") == currency, F.col(name))).alias(
+            f"{currency.lower()}_{name}"
+        )
         for name in ("lines", "median")
         for currency in (LIRA, KURUS)
     ]
@@ -77,7 +79,7 @@ def inventory_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """Per store, how much of its range and revenue the sampled stock snapshots cover."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
     pair = ["store_id", "article_id"]
     sightings = chain.sales.selectExpr(*pair, "revenue", "true AS is_sale").union(
         chain.snapshots.selectExpr(*pair, "0D", "false")

@@ -8,78 +8,94 @@ are alike, so a run is judged by how unlikely it is, not by its length alone.
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.audits.transaction_ids import numbered_lines
-from tillbook.functions.text import literal
+from tillbook.functions.text import Sql, literal
 from tillbook.operators.ordering import with_greatest_before
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize
 
-MIN_RUN_IDS = 8
+MIN_RUN_IDS = 4
 MAX_RUN_DATES = 3
 
 # How many runs chance alone may be expected to bring into the report, over the whole table.
 EXPECTED_FALSE_ALARMS = 0.01
 
-# A day's own lines are blended with this many typical ones, which steadies quiet days.
+# A rate seen in few lines is blended with this many lines of the next wider rate.
 _PRIOR_LINES = 20
 
 
 def suspicious_runs(lines: DataFrame, as_of: date) -> DataFrame:
     """The uniform runs among `numbered_lines` that chance does not explain.
 
-    `surprise` is minus the decimal logarithm of the probability that so many lines in a row share
-    this weather and discount, given how common the pair is among the other lines of their day. A
-    future day has no real weather, so there the whole table is the yardstick.
+    `surprise` is minus the decimal logarithm of the probability that a run gets this long.
     """
     run_days = materialize(_runs_by_day(lines, as_of))
-    all_ids = run_days.agg(F.sum("ids")).first()[0] or 1
-    like_days = run_days.groupBy("look", "day").agg(F.sum("ids").alias("alike_that_day"))
-    days = like_days.groupBy("day").agg(F.sum("alike_that_day").alias("that_day"))
-    looks = like_days.groupBy("look").agg((F.sum("alike_that_day") / all_ids).alias("usual"))
-    chance = f"""IF(
-        day > {literal(as_of)},
-        usual,
-        (alike_that_day - ids + {_PRIOR_LINES} * usual) / (that_day - ids + {_PRIOR_LINES})
-    )"""
-    long_runs = run_days.groupBy("first_number").agg(F.sum("ids").alias("length"))
+    overall = run_days.selectExpr(
+        "coalesce(sum(ids), 1) AS ids",
+        "(coalesce(sum(repeats), 0) + 1) / (coalesce(sum(ids), 0) + 2) AS repeat_rate",
+        "coalesce(sum(IF(look.in_future, ids, 0)) / sum(ids), 0) AS future_rate",
+    ).first()
     return (
-        run_days.join(long_runs.where(F.col("length") >= MIN_RUN_IDS), "first_number", "left_semi")
-        .join(like_days, ["look", "day"])
-        .join(days, "day")
-        .join(looks, "look")
-        .groupBy("first_number", "look.weather_condition", "look.discount_pct")
+        _long_runs_with_chance(run_days, overall)
+        .groupBy("first_number", "look.weather_condition", "look.discount_pct", "look.in_future")
         .agg(
             F.expr("max(last_number) AS last_number"),
             F.expr("sum(ids) AS ids"),
             F.expr("count(*) AS dates"),
             F.expr("min(day) AS first_date"),
             F.expr("max(day) AS last_date"),
-            F.expr(f"min(day) > {literal(as_of)} AS in_future"),
-            F.expr(f"-sum(ids * log10({chance})) AS surprise"),
+            F.expr("-sum(repeats * log10(chance)) AS surprise"),
         )
         .where(F.col("dates") <= MAX_RUN_DATES)
-        .where(F.col("surprise") > math.log10(all_ids / EXPECTED_FALSE_ALARMS))
+        .where(F.col("surprise") > math.log10(overall.ids / EXPECTED_FALSE_ALARMS))
     )
 
 
 def _runs_by_day(lines: DataFrame, as_of: date) -> DataFrame:
-    """Per run and day, the number of ids. A run ends where the look or being in the future does."""
-    numbers = (
-        lines.groupBy("id_number")
-        .agg(F.expr("min(struct(day, struct(weather_condition, discount_pct) AS look)) AS line"))
-        .selectExpr("id_number", "struct(id_number, line.day, line.look) AS line")
-    )
-    same_side = f"(line.day > {literal(as_of)}) = (previous.day > {literal(as_of)})"
+    """Per run of one `look` and day: its `ids`, and the `repeats`, which are all but the first."""
+    look = f"struct(weather_condition, discount_pct, day > {literal(as_of)} AS in_future) AS look"
+    numbers = lines.groupBy("id_number").agg(F.expr(f"min(struct(id_number, day, {look})) AS line"))
     starts = with_greatest_before(numbers, "id_number", "line", "previous").selectExpr(
-        "line.*", f"IF(line.look = previous.look AND {same_side}, NULL, id_number) AS start"
+        "line.*", "IF(line.look = previous.look, NULL, id_number) AS start"
     )
     return (
         with_greatest_before(starts, "id_number", "start", "earlier_start")
         .groupBy(F.coalesce("start", "earlier_start").alias("first_number"), "look", "day")
-        .agg(F.expr("count(*) AS ids"), F.expr("max(id_number) AS last_number"))
+        .agg(
+            F.expr("count(*) AS ids"),
+            F.expr("count_if(start IS NULL) AS repeats"),
+            F.expr("max(id_number) AS last_number"),
+        )
+    )
+
+
+def _long_runs_with_chance(run_days: DataFrame, overall: Row) -> DataFrame:
+    """Add the `chance` that such a run goes on for one more line, as judged by the other runs.
+
+    On a real day those are the runs with the same look that day. A future date is a slip, so there
+    each further line must also happen to slip.
+    """
+
+    def sums(name: str, *keys: str) -> DataFrame:
+        totals = F.expr(f"struct(sum(ids) AS ids, sum(repeats) AS repeats) AS {name}")
+        return run_days.groupBy(*keys).agg(totals)
+
+    def rate_of_others(name: str, wider: Sql) -> Sql:
+        repeats = f"{name}.repeats - repeats + {_PRIOR_LINES} * {wider}"
+        return f"({repeats}) / ({name}.ids - ids + {_PRIOR_LINES})"
+
+    usual = rate_of_others("same_look", literal(overall.repeat_rate))
+    slipped = f"{usual} * {literal(overall.future_rate)}"
+    lengths = sums("run", "first_number").where(F.col("run.ids") >= MIN_RUN_IDS)
+    chance = f"IF(look.in_future, {slipped}, {rate_of_others('same_day', usual)})"
+    return (
+        run_days.join(lengths, "first_number", "left_semi")
+        .join(sums("same_day", "look", "day"), ["look", "day"])
+        .join(sums("same_look", "look"), "look")
+        .withColumn("chance", F.expr(chance))
     )
 
 

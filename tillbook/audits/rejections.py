@@ -42,7 +42,9 @@ def revenue_bridge(spark: SparkSession, data_dir: str, settings: Settings = STAN
     )
 
 
-def quality_by_store(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def quality_by_store(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Per raw store id, what became of its transactions and which rule rejected most of them."""
     ledger = Chain(spark, data_dir, settings).ledger(TRANSACTIONS)
     known_store = F.expr(f"{_KNOWN_STORE} AS known_store")
@@ -69,7 +71,7 @@ def unknown_references(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """The store and article ids that cost rows, and whether the master lacks or rejected them."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
     lost = stack(_lost_to_masters(chain.ledger(table)) for table in (TRANSACTIONS, INVENTORY))
     delivered = stack(_delivered_ids(chain.raw(master), master) for master in MASTERS)
     cause = "IF(delivered, 'rejected_master', 'absent') AS cause"
@@ -98,7 +100,7 @@ def _delivered_ids(raw: DataFrame, master: Table) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The keys of any table that were lost because several valid `versions` disagree."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
 
     def conflicts(table: Table) -> DataFrame:
         ledger = chain.ledger(table)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from tillbook.operators.sizing import spread
 from tillbook.operators.stacking import stack
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.tables import read_raw, read_text
-from tillbook.storage.workspace import materialize
+from tillbook.sources.tables import land, read_text
+from tillbook.storage.workspace import materialize, side_by_side
 from tillbook.validation.engine import validate
 from tillbook.validation.future_dates import DONOR_ID, INFERRED_DATE, UNORDERED, RepairFutureDate
-from tillbook.validation.ledger import Ledger, lines_where
+from tillbook.validation.ledger import lines_where
 from tillbook.validation.rule import IN_PLAY, REJECTED_AT, Rule
 from tillbook.validation.rulebook import rules_through, standard_rules
 from tillbook.validation.structure_rules import ExactCopy, KeyConflict
@@ -28,13 +29,6 @@ from tillbook.validation.value_rules import DateFormat
 RUN_DATES = (STANDARD.as_of, date(2027, 12, 31))
 
 
-def _validated_through(
-    kind: type[Rule], spark: SparkSession, data_dir: str, settings: Settings
-) -> Ledger:
-    rules = rules_through(kind, TRANSACTIONS, standard_rules(settings))
-    return validate(read_raw(spark, data_dir, TRANSACTIONS), TRANSACTIONS, rules)
-
-
 def repair_future_dates(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
@@ -42,16 +36,33 @@ def repair_future_dates(
 
     The outcome is `repaired`, `no_earlier_id`, or `unordered` if ids are not in date order.
     """
-    ledger = _validated_through(DateFormat, spark, data_dir, STANDARD)
-    dated = materialize(ledger.rows.select("transaction_id", "sale_date", REJECTED_AT))
-    return stack(_repairs(dated, RepairFutureDate(TRANSACTIONS, as_of)) for as_of in run_dates)
+    raw = land(spark, data_dir, TRANSACTIONS)
+    rules = rules_through(DateFormat, TRANSACTIONS, standard_rules(STANDARD))
+    row_rules = [rule for rule in rules if not rule.compares_rows]
+    ever_future = raw.where(f"{parse_date('string(sale_date)')} > {literal(min(run_dates))}")
+
+    def dated(rows: DataFrame, checks: list[Rule]) -> DataFrame:
+        ledger = validate(rows, TRANSACTIONS, checks)
+        return materialize(ledger.rows.select("transaction_id", "sale_date", REJECTED_AT))
+
+    # Copies make no difference among donors, so only the future rows are shuffled to drop them.
+    future, everything = side_by_side(
+        spark, lambda: dated(ever_future, rules), lambda: dated(raw, row_rules)
+    )
+    repairs = [partial(_repairs, future.where(IN_PLAY), everything, as_of) for as_of in run_dates]
+    return stack(side_by_side(spark, *repairs))
 
 
-def _repairs(dated: DataFrame, rule: RepairFutureDate) -> DataFrame:
-    future = dated.where(f"{IN_PLAY} AND {rule.is_future}")
+def _repairs(candidates: DataFrame, everything: DataFrame, as_of: date) -> DataFrame:
+    rule = RepairFutureDate(TRANSACTIONS, as_of)
+    future = materialize(rule.with_inferred_date(candidates.where(rule.is_future), everything))
     repaired = f"{INFERRED_DATE} IS NOT NULL"
-    return rule.with_donor_id(rule.with_inferred_date(future, dated), dated).selectExpr(
-        f"{literal(rule.as_of)} AS as_of",
+    if future.where(repaired).isEmpty():
+        future = future.withColumn(DONOR_ID, F.lit(None).cast("string"))
+    else:
+        future = rule.with_donor_id(future, everything)
+    return future.selectExpr(
+        f"{literal(as_of)} AS as_of",
         "transaction_id",
         "sale_date AS original_date",
         f"IF({repaired}, 'repaired', IF({UNORDERED}, 'unordered', 'no_earlier_id')) AS outcome",
@@ -96,7 +107,8 @@ def repeated_id_diagnosis(
 
     An id survives validation if exactly one of its `valid_versions` remains.
     """
-    ledger = _validated_through(KeyConflict, spark, data_dir, settings)
+    rules = rules_through(KeyConflict, TRANSACTIONS, standard_rules(settings))
+    ledger = validate(land(spark, data_dir, TRANSACTIONS), TRANSACTIONS, rules)
     repeated = with_key_total(ledger.rows, TRANSACTIONS.key, "true", "lines").where("lines > 1")
     varying = ", ".join(
         f"IF(min({ledger.raw_text(name)}) < max({ledger.raw_text(name)}), '{name}', NULL)"

@@ -11,7 +11,7 @@ from tillbook.functions.calendar import in_range, month_label, week_start, whole
 from tillbook.functions.money import line_value
 from tillbook.functions.parsing import parse_integer
 from tillbook.functions.text import Sql
-from tillbook.operators.sizing import BROADCAST_BYTES, stored_within
+from tillbook.operators.lookup import Lookup
 from tillbook.schemas import ARTICLES, INVENTORY, MASTERS, STORES, TABLES, TRANSACTIONS, Table
 from tillbook.selection import at_selected_stores, check_selection
 from tillbook.settings import STANDARD, Settings
@@ -63,8 +63,12 @@ class Chain:
 
     def open(self, *tables: Table) -> "Chain":
         """Open and plan `tables` and their masters side by side, which is quicker than in turn."""
-        masters = [rule.master for rule in self.rules if isinstance(rule, KnownIn) and rule.table in tables]
-        pending = [table for table in dict.fromkeys([*masters, *tables]) if table not in self._ledgers]
+        masters = [
+            rule.master for rule in self.rules if isinstance(rule, KnownIn) and rule.table in tables
+        ]
+        pending = [
+            table for table in dict.fromkeys([*masters, *tables]) if table not in self._ledgers
+        ]
         side_by_side(self.spark, *[partial(self._plan, table) for table in pending])
         return self
 
@@ -75,10 +79,10 @@ class Chain:
         self._ledgers.update(zip(tables, stored))
         return self
 
-    def master(self, table: Table) -> DataFrame:
-        """A master's clean rows, ready to join: broadcast only if its files are small enough."""
-        clean = self.ledger(table).clean()
-        return F.broadcast(clean) if stored_within(self.raw(table), BROADCAST_BYTES) else clean
+    def master(self, table: Table) -> Lookup:
+        """A master's clean rows, ready to be attached to lines."""
+        clean = self.ledger(table).clean().select(*table.columns)
+        return Lookup.measured(clean, table.key[0], source=self.raw(table))
 
     @property
     def stores(self) -> DataFrame:
@@ -95,7 +99,7 @@ class Chain:
     def sales(self) -> DataFrame:
         """The selected clean sales with their store, article, money and calendar columns."""
         sales = with_masters(self.ledger(TRANSACTIONS), IN_PLAY, *MASTERS)
-        return with_money_and_periods(self._selected_days(sales))
+        return with_money_and_periods(self.select_lines(sales))
 
     @property
     def returns(self) -> DataFrame:
@@ -104,7 +108,7 @@ class Chain:
         if ledger is None or not ledger.is_stored:
             ledger = self._ledger_for_returns
         lines = with_masters(ledger, ledger.rejected_by(QuantityNotPositive), STORES)
-        return self._selected_days(lines)
+        return self.select_lines(lines)
 
     @property
     def snapshots_of_all_dates(self) -> DataFrame:
@@ -115,8 +119,18 @@ class Chain:
     @property
     def snapshots(self) -> DataFrame:
         """Those of them whose seven days lie wholly inside the selected range."""
-        inside = whole_week_in_range("snapshot_date", self.settings.date_from, self.settings.date_to)
-        return self.snapshots_of_all_dates.where(inside)
+        return self.select_snapshots(with_masters(self.ledger(INVENTORY), IN_PLAY, *MASTERS))
+
+    def select_lines(self, lines: DataFrame) -> DataFrame:
+        """Those till lines, given with their `region`, that lie inside the selection."""
+        inside = in_range("sale_date", self.settings.date_from, self.settings.date_to)
+        return lines.where(inside & at_selected_stores(self.settings))
+
+    def select_snapshots(self, snapshots: DataFrame) -> DataFrame:
+        """Likewise for snapshots, all seven of whose days must lie inside the dates."""
+        settings = self.settings
+        inside = whole_week_in_range("snapshot_date", settings.date_from, settings.date_to)
+        return snapshots.where(inside & at_selected_stores(settings))
 
     def _plan(self, table: Table) -> None:
         with self._locks[table]:
@@ -133,13 +147,11 @@ class Chain:
         rules = rules_through(QuantityNotPositive, TRANSACTIONS, self.rules)
         return validate(candidates, TRANSACTIONS, rules, self.master, whole_table=raw)
 
-    def _selected_days(self, lines: DataFrame) -> DataFrame:
-        inside = in_range("sale_date", self.settings.date_from, self.settings.date_to)
-        return lines.where(inside & at_selected_stores(self.settings))
-
 
-def with_masters(ledger: Ledger, condition: Sql, *masters: Table, extra: Sequence[Sql] = ()) -> DataFrame:
-    """The ledger's rows that meet `condition` and have clean `masters`, with the masters' columns."""
+def with_masters(
+    ledger: Ledger, condition: Sql, *masters: Table, extra: Sequence[Sql] = ()
+) -> DataFrame:
+    """The ledger's rows that meet `condition` and have clean `masters`, with their columns."""
     rows, attributes = ledger.rows.where(condition), []
     for master in masters:
         rows = ledger.context.with_master(rows, master)

@@ -1,9 +1,9 @@
 """The command line: `python -m tillbook run | backfill | job | jobs`."""
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -41,7 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         values = _read_settings_file(given.config)
-        values |= {name: vars(given)[name] for name in _SETTING_NAMES if vars(given)[name] is not None}
+        values |= {
+            name: vars(given)[name] for name in _SETTING_NAMES if vars(given)[name] is not None
+        }
         data_dir = str(values.pop("data_dir", "data"))
         output_dir = str(values.pop("output_dir", f"output/{_timestamp()}"))
         settings = Settings.from_mapping(values)
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: argparse.Namespace
+    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: Namespace
 ) -> str:
     writers = [WRITERS[name] for name in dict.fromkeys(given.writers or ["csv", "html"])]
     run = run_report(Chain(spark, data_dir, settings), output_dir, writers)
@@ -61,14 +63,14 @@ def _run(
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: argparse.Namespace
+    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: Namespace
 ) -> str:
     months = backfill_months(Chain(spark, data_dir, settings), output_dir, given.max_months)
     return f"Months written to {output_dir}: {', '.join(months) or 'none'}"
 
 
 def _job(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: argparse.Namespace
+    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, given: Namespace
 ) -> str:
     job = JOBS[given.name]
     offered = {"settings": settings, "output_dir": output_dir}
@@ -95,8 +97,8 @@ def _read_settings_file(path: Path | None) -> dict[str, Any]:
     return {name: value for name, value in (values or {}).items() if value is not None}
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
     flag = shared.add_argument
     flag("--config", type=Path, help=f"YAML settings (default: {DEFAULT_SETTINGS_FILE}); flags win")
     flag("--data-dir", help="folder of the input tables (default: data)")
@@ -106,14 +108,18 @@ def _parser() -> argparse.ArgumentParser:
     flag("--from", dest="date_from", help="first day to analyse, as YYYY-MM-DD")
     flag("--to", dest="date_to", help="last day to analyse, as YYYY-MM-DD")
     flag("--as-of", help="the run date; later dates are in the future (default: today)")
-    flag("--price-tolerance", type=float, help="fraction by which a price may be off the list price")
+    flag(
+        "--price-tolerance", type=float, help="fraction by which a price may be off the list price"
+    )
     flag("--top-n", type=int, help="length of the article rankings")
     flag("--min-units-for-margin-pct", type=int, help="units needed for a margin share ranking")
 
-    parser = argparse.ArgumentParser(prog="tillbook", description="Store chain analytics on Spark.")
+    parser = ArgumentParser(prog="tillbook", description="Store chain analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("run", parents=[shared], help="validate and write the report")
-    run.add_argument("--writer", dest="writers", action="append", choices=WRITERS, help="repeatable")
+    run.add_argument(
+        "--writer", dest="writers", action="append", choices=WRITERS, help="repeatable"
+    )
     run.set_defaults(action=_run)
     backfill = commands.add_parser("backfill", parents=[shared], help="write the missing months")
     backfill.add_argument("--max-months", type=int, help="stop after writing this many")

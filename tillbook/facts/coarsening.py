@@ -10,8 +10,8 @@ from tillbook.storage.workspace import for_each, materialize_all
 
 FULL_DETAIL = "store and article"
 
-# Ever coarser levels: the detail that remains, the dimension that is merged, and what into. The last
-# level has a few rows per calendar day, however large the input.
+# Ever coarser levels: the detail that remains, the dimension that is merged, and what into.
+# The last level has a few rows per calendar day, however large the input.
 _LEVELS = (
     ("store and category", "article", "category"),
     ("region and category", "store", "region"),

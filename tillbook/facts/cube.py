@@ -60,7 +60,9 @@ _FROM_CHAIN: dict[str, Callable[[Chain], DataFrame]] = {
     # Sorted so that a reader of a few days can skip most row groups.
     "sales": lambda chain: sales_facts(chain.sales).sortWithinPartitions("day"),
     "inventory": lambda chain: inventory_weeks(chain.snapshots_of_all_dates),
-    "returns": lambda chain: summarise_returns(chain.returns, "store_id", F.expr("sale_date AS day")),
+    "returns": lambda chain: summarise_returns(
+        chain.returns, "store_id", F.expr("sale_date AS day")
+    ),
     "stores": lambda chain: chain.stores.select(*STORE_LABELS),
     "articles": lambda chain: chain.articles.select(*ARTICLE_LABELS),
 }
@@ -84,7 +86,9 @@ def build_cube(chain: Chain, folder: str | None = None, names: Sequence[str] = F
     derived = [name for name in names if name in _FROM_SALES_FACTS]
     direct = [name for name in _FROM_CHAIN if name in names or (name == "sales" and derived)]
     cube = for_each({name: _FROM_CHAIN[name](chain) for name in direct}, save)
-    cube |= for_each({name: _FROM_SALES_FACTS[name](chain, cube["sales"]) for name in derived}, save)
+    cube |= for_each(
+        {name: _FROM_SALES_FACTS[name](chain, cube["sales"]) for name in derived}, save
+    )
     return cube
 
 
@@ -111,7 +115,9 @@ def date_bounds(cube: Cube) -> DataFrame:
         "first_day": F.min("first"),
         "last_day": F.max("last"),
     }
-    return covered.agg(*[F.when(F.count("sold") > 0, day).alias(name) for name, day in bounds.items()])
+    return covered.agg(
+        *[F.when(F.count("sold") > 0, day).alias(name) for name, day in bounds.items()]
+    )
 
 
 def fact_cube_build(

@@ -31,8 +31,12 @@ def encode(cube: Cube) -> Cube:
 
     def by_store(name: str, date_column: str) -> DataFrame:
         rows = cube[name].join(stores.select("store_id", "store_index"), "store_id")
-        others = [column for column in cube[name].columns if column not in ("store_id", date_column)]
-        return rows.select("store_index", offset(date_column).alias(f"{date_column}_offset"), *others)
+        others = [
+            column for column in cube[name].columns if column not in ("store_id", date_column)
+        ]
+        return rows.select(
+            "store_index", offset(date_column).alias(f"{date_column}_offset"), *others
+        )
 
     periods = [
         offset("day").alias("day_offset"),

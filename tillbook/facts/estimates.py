@@ -65,7 +65,9 @@ def approx_customers_per_request(
     path = files.join(output_folder(spark, "cube", output_dir), "facts", "customers")
     table = StoredTable(spark, path, ("store_id", "day"))
     sketches, selections = side_by_side(
-        spark, lambda: table.replace(customer_sketches(chain.sales)), lambda: saved_selections(chain)
+        spark,
+        lambda: table.replace(customer_sketches(chain.sales)),
+        lambda: saved_selections(chain),
     )
     return customers_per_request(sketches, selections)
 
@@ -95,7 +97,9 @@ def approx_fact_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("day IS NOT NULL")
         .withColumn("week", week_start("day"))
     )
-    hashed = dated.select(*[F.xxhash64(*parts).alias(name) for name, parts in CANDIDATE_GRAINS.items()])
+    hashed = dated.select(
+        *[F.xxhash64(*parts).alias(name) for name, parts in CANDIDATE_GRAINS.items()]
+    )
     sizes = [
         F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(name)
         for name in CANDIDATE_GRAINS

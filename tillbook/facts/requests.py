@@ -25,7 +25,9 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "report_requests")
 
 
-def check_requests(requests: DataFrame, stores: DataFrame, defaults: Settings = STANDARD) -> DataFrame:
+def check_requests(
+    requests: DataFrame, stores: DataFrame, defaults: Settings = STANDARD
+) -> DataFrame:
     """Every request with defaults filled in, parsed dates, a `status` and any `unknown_value`."""
     filled = requests.selectExpr(
         "request_id",
@@ -62,7 +64,8 @@ def _first_unknown_values(requests: DataFrame, stores: DataFrame) -> DataFrame:
         requests.selectExpr("request_id", f"posexplode({listed}) AS (place, {column})")
         .join(stores, column, "left_anti")
         .selectExpr(
-            "request_id", f"struct({turn} AS turn, place, '{fault}' AS fault, {column} AS value) AS stray"
+            "request_id",
+            f"struct({turn} AS turn, place, '{fault}' AS fault, {column} AS value) AS stray",
         )
         for turn, (listed, column, fault) in enumerate(lists)
     )
@@ -72,7 +75,9 @@ def _first_unknown_values(requests: DataFrame, stores: DataFrame) -> DataFrame:
 class Selections:
     """The valid ones among some requests, ready to be matched to facts."""
 
-    def __init__(self, requests: DataFrame, stores: DataFrame, defaults: Settings = STANDARD) -> None:
+    def __init__(
+        self, requests: DataFrame, stores: DataFrame, defaults: Settings = STANDARD
+    ) -> None:
         self._regions = stores.select("store_id", "region")
         valid = materialize(check_requests(requests, stores, defaults).where("status = 'ok'"))
         self.ids = valid.select("request_id")
@@ -98,7 +103,9 @@ def saved_selections(chain: Chain) -> Selections:
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"explode(array({_CHAIN_SCOPE}, {_REGION_SCOPE}, {_STORE_SCOPE})) AS scope")
+    return rows.selectExpr(
+        "*", f"explode(array({_CHAIN_SCOPE}, {_REGION_SCOPE}, {_STORE_SCOPE})) AS scope"
+    )
 
 
 def _scopes_of(requests: DataFrame, stores: DataFrame) -> DataFrame:

@@ -24,11 +24,13 @@ _EFFECTIVE_ORDER = "struct(changed_at, update_id)"
 
 
 def split_updates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid updates with typed prices, and the invalid ones with a `reason`; each of them once."""
+    """The valid updates with typed prices, and the invalid ones with a `reason`; each once."""
     bad_prices = " ".join(
-        f"WHEN ({parse_decimal(name)} > 0) IS NOT TRUE THEN {_price_complaint(name)}" for name in _PRICES
+        f"WHEN ({parse_decimal(name)} > 0) IS NOT TRUE THEN {_price_complaint(name)}"
+        for name in _PRICES
     )
-    reason = f"CASE WHEN coalesce(article_id, '') = '' THEN 'article_id is missing' {bad_prices} END"
+    no_id = "WHEN coalesce(article_id, '') = '' THEN 'article_id is missing'"
+    reason = f"CASE {no_id} {bad_prices} END"
     judged = feed.distinct().withColumn("reason", F.expr(reason))
     typed = {name: F.expr(parse_decimal(name)) for name in _PRICES}
     valid = judged.where("reason IS NULL").drop("reason").withColumns(typed)
@@ -81,7 +83,9 @@ def upsert_article_master(
     def start_master() -> None:
         if not master.exists():
             articles = Chain(spark, data_dir, settings).articles
-            master.replace(articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id"))
+            master.replace(
+                articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id")
+            )
 
     valid, invalid = split_updates(read_feed(spark, data_dir, UPDATES))
     side_by_side(
@@ -101,7 +105,9 @@ def recost(sales: DataFrame, updates: DataFrame) -> DataFrame:
     prices = updates.groupBy("article_id", takes_effect).agg(
         F.expr(f"max_by(purchase_price, {_EFFECTIVE_ORDER}) AS price")
     )
-    timeline = add_up(sales, "article_id", "category", "day").unionByName(prices, allowMissingColumns=True)
+    timeline = add_up(sales, "article_id", "category", "day").unionByName(
+        prices, allowMissingColumns=True
+    )
     prices_first = Window.partitionBy("article_id").orderBy("day", F.isnull("price"))
     in_force = F.last("price", ignorenulls=True).over(prices_first)
     return timeline.withColumn("price", in_force).where("transactions IS NOT NULL")
@@ -110,7 +116,7 @@ def recost(sales: DataFrame, updates: DataFrame) -> DataFrame:
 def margin_at_historical_cost(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Per category and month, the margin if each sale is costed at the purchase price of its day."""
+    """Per category and month, the margin with each sale costed at its day's purchase price."""
     valid, _ = split_updates(read_feed(spark, data_dir, UPDATES))
     revenue, historical = Total.of("revenue"), Total.of("coalesce(units * price, cost)")
     return (

@@ -36,14 +36,17 @@ def apply_corrections(store: SalesStore, corrections: DataFrame) -> DataFrame:
 
     content = F.struct("decision", *TRANSACTIONS.columns)
     latest = F.max_by(content, F.struct("reviewed_at", "correction_id")).alias("latest")
-    decisions = materialize(judged.where("reason IS NULL").groupBy(ID).agg(latest).select("latest.*"))
+    decisions = materialize(
+        judged.where("reason IS NULL").groupBy(ID).agg(latest).select("latest.*")
+    )
     store.revise(decisions, as_raw_rows(decisions.where("decision = 'replace'")))
     return decisions
 
 
 def restatement(before: DataFrame, after: DataFrame, decisions: DataFrame) -> DataFrame:
     """Lines and revenue per store and month, before and after the corrections."""
-    marked = after.join(decisions.select(ID, "decision"), ID, "left").withColumn("is_after", F.lit(True))
+    decided = decisions.select(ID, "decision")
+    marked = after.join(decided, ID, "left").withColumn("is_after", F.lit(True))
     both = marked.unionByName(before.withColumn("is_after", F.lit(False)), allowMissingColumns=True)
     return (
         both.withColumn("revenue", F.expr(line_value()))
@@ -65,7 +68,9 @@ def replay_corrections(
 
     The store under `output_dir` is created on first use. A second replay moves nothing.
     """
-    store = SalesStore.open(Chain(spark, data_dir, settings), output_folder(spark, "sales", output_dir))
+    store = SalesStore.open(
+        Chain(spark, data_dir, settings), output_folder(spark, "sales", output_dir)
+    )
     before = store.clean.read()
     decisions = apply_corrections(store, read_feed(spark, data_dir, CORRECTIONS))
     return restatement(before, store.clean.read(), decisions)

@@ -14,7 +14,7 @@ from tillbook.chain import Chain
 from tillbook.functions.calendar import week_end, week_start
 from tillbook.functions.money import total
 from tillbook.kpis.sales import STORE_LABELS, with_labels
-from tillbook.schemas import STORES
+from tillbook.schemas import TABLES
 from tillbook.settings import STANDARD, WINTER_REVIEW, Settings
 from tillbook.storage.workspace import materialize
 
@@ -75,7 +75,7 @@ def inventory_turnover_by_store(
 ) -> DataFrame:
     """How fast each store turns its stock; null for a store that holds none."""
     chain = Chain(spark, data_dir, settings)
-    return with_labels(turnover(inventory_weeks(chain.snapshots)), chain.master(STORES), STORE_LABELS)
+    return with_labels(turnover(inventory_weeks(chain.snapshots)), chain.stores, STORE_LABELS)
 
 
 def turnover_whole_weeks(
@@ -97,7 +97,7 @@ def sales_vs_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """Units sold according to the stock snapshots and to the tills, like for like."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
     return reconcile(chain.snapshots, chain.sales)
 
 
@@ -106,7 +106,7 @@ def unsold_stock(spark: SparkSession, data_dir: str, settings: Settings = STANDA
 
     Bottom lists miss it, because they only hold articles that sold.
     """
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
     pair = ["store_id", "article_id"]
     on_hand = (
         chain.snapshots.groupBy(*pair)

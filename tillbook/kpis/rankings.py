@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.kpis.sales import ARTICLE_LABELS, MEASURES, by_article, summarise
 from tillbook.operators.ordering import top_per_group
-from tillbook.schemas import ARTICLES
 from tillbook.settings import STANDARD, Settings
 
 # Each list, with the value whose ascending order it follows.
@@ -21,7 +20,15 @@ LISTS = {
     "bottom_by_margin_pct": "gross_margin_pct",
 }
 
-SHORT_ENTRY = ("list_name", "rank", "article_id", "units", "revenue", "gross_margin", "gross_margin_pct")
+SHORT_ENTRY = (
+    "list_name",
+    "rank",
+    "article_id",
+    "units",
+    "revenue",
+    "gross_margin",
+    "gross_margin_pct",
+)
 
 
 def rank_articles(
@@ -37,7 +44,9 @@ def rank_articles(
     candidates = totals.selectExpr("*", f"stack({len(LISTS)}, {entries}) AS (list_name, score)")
     admitted = ~F.col("list_name").endswith("margin_pct") | (F.col("units") >= min_units)
     order = [F.asc_nulls_last("score"), F.desc("revenue")]
-    ranked = top_per_group(candidates.where(admitted), [*per, "list_name"], order, "article_id", top_n)
+    ranked = top_per_group(
+        candidates.where(admitted), [*per, "list_name"], order, "article_id", top_n
+    )
     return ranked.drop("score")
 
 
@@ -47,10 +56,12 @@ def ranking_lists(article_totals: DataFrame, settings: Settings) -> DataFrame:
     return ranked.select("list_name", "rank", *ARTICLE_LABELS, *MEASURES)
 
 
-def article_rankings(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def article_rankings(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The six top and bottom lists of the whole selection."""
     chain = Chain(spark, data_dir, settings)
-    return ranking_lists(by_article(chain.sales, chain.master(ARTICLES)), settings)
+    return ranking_lists(by_article(chain.sales, chain.articles), settings)
 
 
 def article_rankings_per_store(

@@ -38,7 +38,9 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.expr("max(transaction_id) AS id"), F.expr("any(transaction_id IS NULL) AS asked"))
     )
     sale = F.expr("IF(id IS NULL, NULL, struct(id, sale_date AS day))")
-    latest = F.last(sale, ignorenulls=True).over(Window.partitionBy(*_PURCHASE).orderBy("sale_date"))
+    latest = F.last(sale, ignorenulls=True).over(
+        Window.partitionBy(*_PURCHASE).orderBy("sale_date")
+    )
     matches = days.withColumn("sale", latest).where("asked")
     return returns.join(matches, on_day, "left").selectExpr(
         "transaction_id AS return_id",
@@ -51,7 +53,9 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def possible_returns(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def possible_returns(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """One row that totals the possible returns at clean stores."""
     return summarise_returns(Chain(spark, data_dir, settings).returns)
 

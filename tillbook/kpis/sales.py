@@ -11,7 +11,7 @@ from tillbook.chain import Chain
 from tillbook.functions.calendar import month_label, week_start
 from tillbook.functions.money import Total, total
 from tillbook.operators.ordering import with_positions
-from tillbook.schemas import ARTICLES, STORES, TRANSACTIONS
+from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, WINTER_REVIEW, Settings
 
 ADDITIVE = ("transactions", "units", "revenue", "cost")
@@ -85,12 +85,14 @@ def by_period(sales: DataFrame, *dimensions: str) -> DataFrame:
         F.lit("month"),
         month_label("day"),
     )
-    days = add_up(sales, *dimensions, "day").select("*", F.explode(periods).alias("grain", "period"))
+    days = add_up(sales, *dimensions, "day").select(
+        "*", F.explode(periods).alias("grain", "period")
+    )
     return summarise(days, *dimensions, "grain", "period")
 
 
 def enrich_sales(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
-    """Every clean sale with its money, its calendar periods and its store and article attributes."""
+    """Every clean sale with its money, calendar periods, and store and article attributes."""
     return Chain(spark, data_dir, settings).sales.selectExpr(
         "transaction_id",
         *STORE_LABELS,
@@ -122,7 +124,7 @@ def sales_summary(spark: SparkSession, data_dir: str, settings: Settings = STAND
 def sales_by_store(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The stores that sold something, ranked by revenue and by margin share."""
     chain = Chain(spark, data_dir, settings)
-    return by_store(chain.sales, chain.master(STORES))
+    return by_store(chain.sales, chain.stores)
 
 
 def sales_by_category(
@@ -137,10 +139,12 @@ def sales_by_period(spark: SparkSession, data_dir: str, settings: Settings = STA
     return by_period(Chain(spark, data_dir, settings).sales)
 
 
-def sales_by_article(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def sales_by_article(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Revenue and margin of every article sold: the table behind all rankings."""
     chain = Chain(spark, data_dir, settings)
-    return by_article(chain.sales, chain.master(ARTICLES))
+    return by_article(chain.sales, chain.articles)
 
 
 def weekly_store_trend(
@@ -151,12 +155,16 @@ def weekly_store_trend(
     A week without sales between a store's first and last counts as 0.
     """
     sales = Chain(spark, data_dir, settings).sales
-    trading = sales.groupBy("store_id", F.col("week").alias("traded")).agg(total("revenue").alias("sum"))
+    trading = sales.groupBy("store_id", F.col("week").alias("traded")).agg(
+        total("revenue").alias("sum")
+    )
     next_traded = F.lead("traded").over(Window.partitionBy("store_id").orderBy("traded"))
     weeks = (
         trading.withColumn("until", F.coalesce(F.date_sub(next_traded, 7), "traded"))
         .selectExpr("*", "explode(sequence(0, datediff(until, traded), 7)) AS later")
-        .selectExpr("store_id", "date_add(traded, later) AS week", "IF(later = 0, sum, 0) AS revenue")
+        .selectExpr(
+            "store_id", "date_add(traded, later) AS week", "IF(later = 0, sum, 0) AS revenue"
+        )
     )
     in_order = Window.partitionBy("store_id").orderBy("week")
     previous = F.lag("revenue").over(in_order)

@@ -21,7 +21,9 @@ def store_scorecard(spark: SparkSession, data_dir: str, settings: Settings = STA
     card = chain.stores.select("store_id", "region", "store_type", "area_sqft")
     for figures in (
         summarise(sales, "store_id").select("store_id", "revenue", "gross_margin_pct"),
-        summarise_returns(chain.returns, "store_id").selectExpr("store_id", "value AS return_value"),
+        summarise_returns(chain.returns, "store_id").selectExpr(
+            "store_id", "value AS return_value"
+        ),
         turnover(inventory_weeks(snapshots)).select("store_id", "turnover"),
         differences.agg(F.sum("difference").alias("stock_difference")),
     ):

@@ -30,6 +30,8 @@ def fit_discount_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def discount_response(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def discount_response(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Per category, how many more units a sale line holds for each point of discount."""
     return fit_discount_lines(Chain(spark, data_dir, settings).sales)

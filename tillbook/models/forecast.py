@@ -32,7 +32,9 @@ def fit_forecast(store_days: DataFrame, last_day: date) -> dict[str, DataFrame]:
         .selectExpr("weekday", "mean / avg(mean) OVER () AS factor")
     )
     # What a store of level 1 would have sold, weighted, had it traded from each day on.
-    from_then_on = F.sum(F.expr(f"{weight} * coalesce(factor, 0)")).over(Window.orderBy(F.desc("day")))
+    from_then_on = F.sum(F.expr(f"{weight} * coalesce(factor, 0)")).over(
+        Window.orderBy(F.desc("day"))
+    )
     one_row_per_day = (
         chain_days.agg(F.min("day").alias("first"))
         .selectExpr(f"explode(sequence(0, datediff({end}, first))) AS age")
@@ -60,7 +62,9 @@ def predict(model: dict[str, DataFrame], last_day: date, days: int = HORIZON_DAY
         .selectExpr("*", f"explode(sequence(1, {days})) AS ahead")
         .withColumn("day", F.date_add(F.lit(last_day), "ahead"))
         .join(F.broadcast(model["weekday_factors"]), F.expr("weekday(day) = weekday"), "left")
-        .selectExpr("store_id", "day", "baseline_units", "level * coalesce(factor, 1) AS forecast_units")
+        .selectExpr(
+            "store_id", "day", "baseline_units", "level * coalesce(factor, 1) AS forecast_units"
+        )
     )
 
 
@@ -72,9 +76,17 @@ def daily_units_forecast(
     store_days = materialize(sales.groupBy("store_id", "day").agg(F.sum("units").alias("units")))
     latest = store_days.agg(F.max("day")).first()[0] or settings.as_of
     last_known = latest - timedelta(days=HORIZON_DAYS)
-    model = save_all(fit_forecast(store_days, last_known), output_folder(spark, "models", output_dir))
+    model = save_all(
+        fit_forecast(store_days, last_known), output_folder(spark, "models", output_dir)
+    )
     return (
         predict(model, last_known)
         .join(store_days, ["store_id", "day"], "left")
-        .selectExpr("store_id", "day", "coalesce(units, 0) AS actual_units", "baseline_units", "forecast_units")
+        .selectExpr(
+            "store_id",
+            "day",
+            "coalesce(units, 0) AS actual_units",
+            "baseline_units",
+            "forecast_units",
+        )
     )

@@ -27,8 +27,9 @@ TRAITS = {
 
 def labelled_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Each sale's `TRAITS`, whether it was `returned`, and whether it is `held_out` of training."""
-    reversed_sales = match_returns(returns, sales).selectExpr("sale_id AS transaction_id").distinct()
-    return sales.join(reversed_sales.withColumn("matched", F.lit(True)), "transaction_id", "left").selectExpr(
+    matches = match_returns(returns, sales)
+    ids = materialize(matches.selectExpr("sale_id AS transaction_id", "true AS matched").distinct())
+    return sales.join(ids, "transaction_id", "left").selectExpr(
         "transaction_id",
         "right(transaction_id, 1) IN ('0', '5') AS held_out",
         "matched IS NOT NULL AS returned",
@@ -44,12 +45,16 @@ def fit_return_model(training: DataFrame) -> PipelineModel:
     sale of each label keeps the model defined when there are few returns or none.
     """
     cells = training.groupBy(*TRAITS, F.expr("double(returned) AS label")).count()
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
+    prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", "0.5D AS count"
+    )
     stages = [
         FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(materialize(cells.unionByName(prior, allowMissingColumns=True)))
+    return Pipeline(stages=stages).fit(
+        materialize(cells.unionByName(prior, allowMissingColumns=True))
+    )
 
 
 def score_sales(model: PipelineModel, labelled: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def score_sales(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 def return_likelihood(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a model of returns and score every sale. Ids ending in 0 or 5 are held out to test it."""
+    """Save a model of returns and score every sale. Ids ending in 0 or 5 are held out."""
     chain = Chain(spark, data_dir, settings).keep(TRANSACTIONS)
     labelled = materialize(labelled_sales(chain.sales, chain.returns))
     model = fit_return_model(labelled.where("NOT held_out"))

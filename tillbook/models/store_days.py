@@ -11,6 +11,7 @@ them inside each pass, and stores that trade on the same days are fitted as one
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,22 +31,23 @@ _REMEMBERED_PASSES = 40
 def with_expected(store_days: DataFrame) -> DataFrame:
     """Add `expected` and `ratio` to rows of `store_id`, `day` and positive `transactions`."""
     store_days = materialize(store_days)
-    calendar = materialize(
-        store_days.groupBy("day")
-        .agg(F.sum("transactions").alias("day_total"))
-        .withColumn("place", F.row_number().over(Window.orderBy("day")) - 1)
-    )
-    day_totals = np.array([total for _, total in sorted(calendar.select("place", "day_total").collect())])
-    placed = store_days.join(F.broadcast(calendar), "day")
+    per_day = store_days.groupBy("day").agg(F.sum("transactions").alias("total")).toArrow()
+    calendar, day_totals = per_day.select(["day"]), per_day["total"].to_numpy()
+    calendar = calendar.append_column("place", pa.array(range(len(calendar)), pa.int32()))
+    placed = store_days.join(F.broadcast(store_days.sparkSession.createDataFrame(calendar)), "day")
     patterns = materialize(
         placed.groupBy("store_id")
-        .agg(F.expr("sort_array(collect_list(place)) AS places"), F.expr("sum(transactions) AS total"))
+        .agg(
+            F.expr("sort_array(collect_list(place)) AS places"),
+            F.expr("sum(transactions) AS total"),
+        )
         .groupBy("places")
         .agg(F.sum("total").alias("total"))
     )
 
     def misfit(log_factors: np.ndarray) -> np.ndarray:
-        return np.log(day_totals / _store_factors_per_day(patterns, np.exp(log_factors))) - log_factors
+        store_factors = _store_factors_per_day(patterns, np.exp(log_factors))
+        return np.log(day_totals / store_factors) - log_factors
 
     factor = _as_array(np.exp(_solve(misfit, np.zeros(len(day_totals)))))[F.col("place")]
     whole_store = Window.partitionBy("store_id")
@@ -58,7 +60,9 @@ def _store_factors_per_day(patterns: DataFrame, day_factors: np.ndarray) -> np.n
     """Fit the stores to the day factors, and sum the factors of those that trade on each day."""
     sums = (
         patterns.withColumn("factors", _as_array(day_factors))
-        .selectExpr("places", "total / aggregate(places, 0D, (sum, at) -> sum + factors[at]) AS factor")
+        .selectExpr(
+            "places", "total / aggregate(places, 0D, (sum, at) -> sum + factors[at]) AS factor"
+        )
         .selectExpr("explode(places) AS place", "factor")
         .groupBy("place")
         .agg(F.sum("factor"))

@@ -69,10 +69,14 @@ def with_surplus_mark(gathered: DataFrame, columns: Sequence[str], name: str) ->
 def with_key_total(gathered: DataFrame, key: Sequence[str], counted: Sql, name: str) -> DataFrame:
     """Add column `name`: how many lines with the row's key satisfy `counted`."""
     lines = f"sum(IF({counted}, {LINES}, 0))"
-    local = gathered.withColumn(name, F.expr(f"{lines} OVER (PARTITION BY {_within(gathered, key)})"))
+    local = gathered.withColumn(
+        name, F.expr(f"{lines} OVER (PARTITION BY {_within(gathered, key)})")
+    )
     if _CROWDED not in gathered.columns:
         return local
-    one_row_per_crowded_key = gathered.where(_CROWDED).groupBy(*key).agg(F.expr(f"{lines} AS _total"))
+    one_row_per_crowded_key = gathered.where(_CROWDED).groupBy(*key).agg(
+        F.expr(f"{lines} AS _total")
+    )
     return (
         local.join(F.broadcast(one_row_per_crowded_key), list(key), "left")
         .withColumn(name, F.coalesce("_total", name))
@@ -85,6 +89,11 @@ def _within(gathered: DataFrame, columns: Sequence[str]) -> Sql:
     return ", ".join(map(quoted, [*placement, *columns]))
 
 
+def without_grouping(gathered: DataFrame) -> DataFrame:
+    """Drop the column that only serves the windows above. It is costly to store."""
+    return gathered.drop(_GROUP)
+
+
 def one_row_per_line(gathered: DataFrame, *columns: Sql) -> DataFrame:
     """Select `columns`, and repeat each row as often as its `LINES` says.
 

@@ -11,6 +11,7 @@ from tillbook.storage.workspace import materialize
 # A table up to this size is ranked by one task; a larger one by ranges.
 SINGLE_TASK_BYTES = 2 * MEBIBYTE
 
+_RANGE = "_range"
 _NUMBER_BITS = 63
 _BLOCK_BITS = 16
 _TOP_SALTS = 32
@@ -49,28 +50,31 @@ def _greatest_before(rows: DataFrame, number: str, value: str, name: str, bits:
 def with_positions(rows: DataFrame, orders: Mapping[str, Sequence[Column | str]]) -> DataFrame:
     """Add one column per entry of `orders` that numbers all rows from 1 in that total order."""
     rows = materialize(rows)
-    small = stored_within(rows, SINGLE_TASK_BYTES)
+    if stored_within(rows, SINGLE_TASK_BYTES):
+        one_range = rows.coalesce(1).withColumn(_RANGE, F.spark_partition_id())
+        places = {name: _place_in_range(order) for name, order in orders.items()}
+        return one_range.withColumns(places).drop(_RANGE)
     for name, order in orders.items():
-        if small:
-            rows = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-        else:
-            rows = _number_by_ranges(rows, order, name)
+        rows = _number_by_ranges(rows, order, name)
     return rows
 
 
 def _number_by_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     # Range bounds come from a sample, so they are fixed on storage before two branches use them.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    one_row_per_range = ranged.groupBy("_range").count().select("_range", rows_before.alias(name))
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    rows_before = F.sum("count").over(Window.orderBy(_RANGE)) - F.col("count")
+    one_row_per_range = ranged.groupBy(_RANGE).count().select(_RANGE, rows_before.alias(name))
     return (
-        ranged.join(F.broadcast(one_row_per_range), "_range")
-        .withColumn(name, (F.col(name) + in_range).cast("int"))
-        .drop("_range")
+        ranged.join(F.broadcast(one_row_per_range), _RANGE)
+        .withColumn(name, (F.col(name) + _place_in_range(order)).cast("int"))
+        .drop(_RANGE)
     )
 
 
+def _place_in_range(order: Sequence[Column | str]) -> Column:
+    return F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], identity: str, n: Column | int
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Choices that depend on how large a table is on storage. None of them runs a Spark job."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -8,24 +9,30 @@ from tillbook.storage import files
 
 MEBIBYTE = 1 << 20
 
-# Compressed size up to which a master table is broadcast. Larger ones are joined by shuffle.
-BROADCAST_BYTES = 16 * MEBIBYTE
+_MAX_FILES_TO_MEASURE = 256
+_SPLIT_BYTES_PER_CORE = 2 * MEBIBYTE
 
-_MAX_FILES_TO_MEASURE = 64
+
+def scanned_files(table: DataFrame) -> Sequence[str]:
+    """The files behind `table`. The list can be very long, so it stays in the JVM."""
+    return table._jdf.inputFiles()
 
 
 def stored_within(table: DataFrame, limit: int) -> bool:
     """Whether the files that `table` scans are known to hold at most `limit` bytes."""
-    paths = table.inputFiles()
+    paths = scanned_files(table)
     if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
         return False
     return sum(files.size(table.sparkSession, unquote(path)) for path in paths) <= limit
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, stored_bytes: int | None = None) -> DataFrame:
     """Give every core a share of a table that is too small for its scan to be split that far.
 
-    Meant to precede heavy per-row work. A large table is returned as it is.
+    Meant to precede heavy per-row work. A large table is returned as it is. A stream cannot be
+    measured, so its caller states `stored_bytes`.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if stored_within(table, cores * 4 * MEBIBYTE) else table
+    limit = cores * _SPLIT_BYTES_PER_CORE
+    is_small = stored_within(table, limit) if stored_bytes is None else stored_bytes <= limit
+    return table.repartition(cores) if is_small else table

@@ -65,7 +65,9 @@ def run_report(
 
         log.count_validation(report.accounts)
         selected = report.facts["sales"].agg(F.sum("transactions")).first()[0] or 0
-        log.count("filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS)["clean"], selected)
+        log.count(
+            "filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS)["clean"], selected
+        )
 
         written = side_by_side(spark, *[partial(write, report, folder) for write in writers])
         outputs = [path for paths in written for path in paths]
@@ -87,16 +89,17 @@ def _figures(chain: Chain, folder: str) -> tuple[dict[str, DataFrame], Cube]:
 def full_report_run(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the report folder as CSV, and return the number of records read back from each table."""
+    """Write the report folder as CSV, and count the records read back from each table."""
     run = run_report(Chain(spark, data_dir, settings), output_dir, [write_csv_tables])
     tables = run.report.tables()
 
     def read_back(path: str) -> DataFrame:
         name = path.removesuffix(".csv")
-        records = read_csv(spark, files.join(run.folder, path), tables[name].columns)
-        return records.select(F.lit(name).alias("output_name"))
+        written = read_csv(spark, files.join(run.folder, path), tables[name].columns)
+        return written.select(F.lit(name).alias("output_name"))
 
-    return stack(map(read_back, run.outputs)).groupBy("output_name").agg(F.expr("count(*) AS row_count"))
+    records = stack(side_by_side(spark, *[partial(read_back, path) for path in run.outputs]))
+    return records.groupBy("output_name").agg(F.expr("count(*) AS row_count"))
 
 
 def selected_report_run(

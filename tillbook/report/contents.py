@@ -56,7 +56,9 @@ def kpi_tables(facts: Cube, settings: Settings) -> dict[str, DataFrame]:
         lambda: _article_tables(sales, facts["articles"], settings),
         lambda: materialize(sales_kpis.by_period(sales)),
     )
-    weeks = facts["inventory"].where(whole_week_in_range("week", settings.date_from, settings.date_to))
+    weeks = facts["inventory"].where(
+        whole_week_in_range("week", settings.date_from, settings.date_to)
+    )
     turnovers = sales_kpis.with_labels(turnover(weeks), stores, sales_kpis.STORE_LABELS)
     return {
         "summary": sales_kpis.summarise(periods.where("grain = 'day'")),
@@ -73,7 +75,9 @@ def kpi_tables(facts: Cube, settings: Settings) -> dict[str, DataFrame]:
     }
 
 
-def _article_tables(sales: DataFrame, articles: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+def _article_tables(
+    sales: DataFrame, articles: DataFrame, settings: Settings
+) -> dict[str, DataFrame]:
     totals = materialize(sales_kpis.by_article(sales, articles))
     ranked = materialize(ranking_lists(totals, settings))
     lists = {name: ranked.where(F.col("list_name") == name).drop("list_name") for name in LISTS}

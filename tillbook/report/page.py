@@ -50,7 +50,7 @@ def write_page(report: Report, folder: str, max_rows: int = MAX_EMBEDDED_ROWS) -
 
 
 def _json_lines(name: str, rows: DataFrame) -> DataFrame:
-    """Each row as a JSON array that starts with the table's name and is safe inside a script tag."""
+    """Each row as a JSON array that starts with the table's name."""
     values = [
         F.regexp_replace(F.to_json(F.array(column)), r"\A\[|\]\z", "") for column in rows.columns
     ]
@@ -110,8 +110,12 @@ def _findings(rules: Sequence[dict]) -> dict[str, str]:
 
 def _table(records: Iterable[dict], columns: Sequence[str]) -> str:
     def cell(value: object) -> str:
-        return f'<td class="number">{value:,}</td>' if isinstance(value, int) else f"<td>{escape(str(value))}</td>"
+        if isinstance(value, int):
+            return f'<td class="number">{value:,}</td>'
+        return f"<td>{escape(str(value))}</td>"
 
     head = "".join(f"<th>{name.replace('_', ' ').capitalize()}</th>" for name in columns)
-    body = "".join(f"<tr>{''.join(cell(record[name]) for name in columns)}</tr>" for record in records)
+    body = "".join(
+        f"<tr>{''.join(cell(record[name]) for name in columns)}</tr>" for record in records
+    )
     return f"<table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"

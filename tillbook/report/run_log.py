@@ -42,14 +42,24 @@ class RunLog:
     def note(self, stage: str, message: str, level: int = logging.INFO, **fields: Any) -> None:
         """Record an event. `fields` become top-level keys."""
         _logger.log(level, message)
-        stamp = {"timestamp": datetime.now(timezone.utc).isoformat(), "level": logging.getLevelName(level)}
+        stamp = {
+            "timestamp": datetime.now(timezone.utc).isoformat(),
+            "level": logging.getLevelName(level),
+        }
         self._events.append({**stamp, "message": message, "stage": stage, **fields})
 
     def count(self, stage: str, subject: str, rows_in: int, rows_out: int, **fields: Any) -> None:
         """Record how many rows entered and left a step. Such events are numbered by `position`."""
         position = 1 + sum("position" in event for event in self._events)
-        counts = {"position": position, "subject": subject, "rows_in": rows_in, "rows_out": rows_out}
-        self.note(stage, f"{stage} {subject}: {rows_in} rows in, {rows_out} out", **counts, **fields)
+        counts = {
+            "position": position,
+            "subject": subject,
+            "rows_in": rows_in,
+            "rows_out": rows_out,
+        }
+        self.note(
+            stage, f"{stage} {subject}: {rows_in} rows in, {rows_out} out", **counts, **fields
+        )
 
     def count_validation(self, accounts: Accounts) -> None:
         for table in accounts.tables:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.text import quoted
-from tillbook.operators.sizing import MEBIBYTE
+from tillbook.functions.text import literal, quoted
+from tillbook.operators.sizing import MEBIBYTE, scanned_files
 from tillbook.storage import files
 
 # Files of this mean size are worth a look ahead, to see whether several tasks can share each.
@@ -37,14 +37,15 @@ def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) ->
     header = header or reader.csv(pattern).columns
     schema = StructType([StructField(name, StringType()) for name in [*header, _UNEVEN]])
     records = reader.csv(pattern, schema, enforceSchema=False)
-    if _can_be_split(spark, path, len(records.inputFiles())):
+    if _can_be_split(spark, path, len(scanned_files(records))):
         records = reader.csv(pattern, multiLine=False)
 
-    values = [F.coalesce(quoted(name), F.lit("")).alias(name) for name in header]
-    commas = F.length(F.regexp_replace(_UNEVEN, '"[^"]*+"|[^,]', ""))
-    complaint = F.lit(f"A record in {path} has more fields than the header:")
-    fits = F.assert_true(commas < len(header), F.concat_ws(" ", complaint, *values)).isNull()
-    return records.where(F.isnull(_UNEVEN) | fits).select(*values)
+    names = [quoted(name) for name in header]
+    commas = f"""length(regexp_replace({_UNEVEN}, '"[^"]*+"|[^,]', ''))"""
+    complaint = literal(f"A record in {path} has more fields than the header:")
+    fits = f"assert_true({commas} < {len(header)}, concat_ws(' ', {complaint}, {', '.join(names)}))"
+    checked = records.where(f"{_UNEVEN} IS NULL OR {fits} IS NULL")
+    return checked.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in names])
 
 
 def _can_be_split(spark: SparkSession, path: str, file_count: int) -> bool:

@@ -19,7 +19,9 @@ from tillbook.storage import files
 IN_MEMORY_BYTES = 256 * MEBIBYTE
 
 
-def fingerprint(spark: SparkSession, path: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
+def fingerprint(
+    spark: SparkSession, path: str, in_memory_bytes: int = IN_MEMORY_BYTES
+) -> DataFrame:
     """`path`, `size_bytes` and `sha256` of a file or of each data file in a folder."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.load(files.literal_pattern(path)).withColumnRenamed("length", "size_bytes")

@@ -1,8 +1,8 @@
 """CSV files from tills that were offline, delivered as rows of a table.
 
 Every file has its own header and quoting, and a broken file must be refused whole, which Spark's
-CSV reader cannot do. So the text is cut up by regular expressions, row by row and without a shuffle.
-All their repetitions are possessive: matching takes linear time and no stack, whatever a file holds.
+CSV reader cannot do. So each text is cut up by regular expressions, without a shuffle. All their
+repetitions are possessive: matching takes linear time and no stack, whatever a file holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,8 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     `missing_column` or `ok`. Extra columns and short records are fine.
     """
     body = f"IF(startswith(csv_text, {literal(_BYTE_ORDER_MARK)}), substr(csv_text, 2), csv_text)"
-    lines = f"transform(regexp_extract_all(body, {literal(_RECORD)}, 0), line -> {_fields_of('line')})"
+    written = f"regexp_extract_all(body, {literal(_RECORD)}, 0)"
+    lines = f"transform({written}, line -> {_fields_of('line')})"
     required = f"array({', '.join(map(literal, TRANSACTIONS.columns))})"
     status = f"""CASE
         WHEN header IS NULL THEN 'empty'
@@ -66,14 +67,18 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
 
 def records_of(inspected: DataFrame) -> DataFrame:
     """The records of the sound files as raw transactions, with `file_id` and `record_number`."""
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in TRANSACTIONS.columns)
+    places = ", ".join(
+        f"int(array_position(header, '{name}')) - 1" for name in TRANSACTIONS.columns
+    )
     values = [
         f"coalesce(get(record, places[{place}]), '') AS {name}"
         for place, name in enumerate(TRANSACTIONS.columns)
     ]
     return (
         inspected.selectExpr("file_id", "status", "records", f"array({places}) AS places")
-        .selectExpr("file_id", "places", "posexplode(IF(status = 'ok', records, NULL)) AS (at, record)")
+        .selectExpr(
+            "file_id", "places", "posexplode(IF(status = 'ok', records, NULL)) AS (at, record)"
+        )
         .selectExpr("file_id", "at + 1L AS record_number", *values)
     )
 
@@ -88,7 +93,9 @@ def inspect_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_files(spread(read_feed(spark, data_dir, TILL_FILES).select(*DELIVERY_COLUMNS)))
 
 
-def till_file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def till_file_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fingerprint and check every delivered file, and write that as JSON with the file names.
 
     `duplicate_of` is the first file with the same bytes.

@@ -73,7 +73,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_around(spark: SparkSession, path: str, before: str, parts: str, after: str) -> None:
-    """Write one file: `before`, then the part files of the folder `parts`, streamed, then `after`."""
+    """Write one file: `before`, the part files of the folder `parts` as a stream, and `after`."""
     with _new_file(spark, path) as stream:
         stream.write(before.encode("utf-8"))
         for name in children(spark, parts):
@@ -92,6 +92,15 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value, indent=2, ensure_ascii=False, default=str) + "\n")
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Move `source` to the unused path `target`, if one file system holds both. Says if it did."""
+    system, origin = _locate(spark, source)
+    target_system, destination = _locate(spark, target)
+    if not system.getUri().equals(target_system.getUri()) or system.exists(destination):
+        return False
+    return system.mkdirs(destination.getParent()) and system.rename(origin, destination)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder under `parent` that lasts as long as the application."""
     path = join(parent, uuid.uuid4().hex)

@@ -45,7 +45,23 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
+    if files.exists(rows.sparkSession, path):
+        raise SettingsError(f"{path} already exists; choose another output folder")
     rows.write.parquet(path)
+    return _saved(rows, path)
+
+
+def save_unless_empty(rows: DataFrame, path: str) -> DataFrame:
+    """As `save`, but without rows nothing appears at `path`. They are computed only once."""
+    draft = scratch_path(rows.sparkSession)
+    computed = save(rows, draft)
+    if computed.isEmpty():
+        return computed
+    moved = files.move(rows.sparkSession, draft, path)
+    return _saved(rows, path) if moved else save(computed, path)
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
 

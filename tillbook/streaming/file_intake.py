@@ -20,6 +20,7 @@ _DELIVERY_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz,
 def receipts(inspected: DataFrame) -> DataFrame:
     """One row per file: its status, and how many of its records there are, undated and late."""
     texts = "transform(IF(status = 'ok', records, array()), record -> get(record, date_place))"
+    is_late = f"datediff(received_day, day) > {LATE_AFTER_DAYS}"
     return (
         inspected.withColumn("date_place", F.expr("int(array_position(header, 'sale_date')) - 1"))
         .withColumn("received_day", F.to_date("received_at"))
@@ -30,12 +31,14 @@ def receipts(inspected: DataFrame) -> DataFrame:
             "status",
             "size(days) AS records",
             "size(filter(days, day -> day IS NULL)) AS undated_records",
-            f"size(filter(days, day -> datediff(received_day, day) > {LATE_AFTER_DAYS})) AS late_records",
+            f"size(filter(days, day -> {is_late})) AS late_records",
         )
     )
 
 
-def stream_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take in each delivered file once, and report per day what was refused and what came late.
 
     Records of sound files are appended to the table `raw`, and broken files to a quarantine.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import InputError
-from tillbook.operators.sizing import MEBIBYTE
+from tillbook.operators.sizing import MEBIBYTE, spread
 from tillbook.sources.tables import locate, read_feed, require_columns
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
@@ -32,14 +32,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTyp
     path = locate(spark, data_dir, name)
     if not path.endswith(".parquet"):
         raise InputError(f"Streams read Parquet, but the table {name} is {path}")
-    if files.size(spark, path):
+    stored_bytes = files.size(spark, path)
+    if stored_bytes:
         require_columns(read_feed(spark, data_dir, name), schema.names, name)
     pattern = files.literal_pattern(path)
     if not files.is_folder(spark, path):
         # A stream takes a single file only as the match of a wildcard.
         pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return spread(reader.parquet(pattern), stored_bytes)
 
 
 def catch_up(folder: str, streams: Mapping[str, tuple[DataFrame, BatchHandler]]) -> None:
@@ -50,9 +52,10 @@ def catch_up(folder: str, streams: Mapping[str, tuple[DataFrame, BatchHandler]])
     queries = []
     try:
         for name, (rows, handle) in streams.items():
-            writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+            writer = rows.writeStream.outputMode("update").trigger(availableNow=True)
+            writer = writer.option("checkpointLocation", files.join(folder, "checkpoints", name))
             with _state_defaults(rows.sparkSession):
-                queries.append(writer.start(checkpointLocation=files.join(folder, "checkpoints", name)))
+                queries.append(writer.foreachBatch(handle).start())
         for query in queries:
             query.awaitTermination()
     finally:

@@ -53,7 +53,9 @@ def stream_price_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of the sliding seven-day windows in which a store had a price outlier."""
-    outlier = is_price_outlier("selling_price", "recommended_selling_price", settings.price_tolerance)
+    outlier = is_price_outlier(
+        "selling_price", "recommended_selling_price", settings.price_tolerance
+    )
     starts = F.array(*[F.date_sub("day", back) for back in range(ALERT_WINDOW_DAYS)])
     key = ["store_id", "window_start"]
     alerts = (
@@ -65,4 +67,6 @@ def stream_price_alerts(
         .where("outliers > 0")
         .withColumn("outlier_share", F.expr("outliers / lines"))
     )
-    return keep_current(alerts, output_folder(spark, "price_alerts", output_dir), "price_alerts", key)
+    return keep_current(
+        alerts, output_folder(spark, "price_alerts", output_dir), "price_alerts", key
+    )

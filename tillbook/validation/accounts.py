@@ -56,9 +56,13 @@ class Accounts:
     def of(cls, chain: Chain, tables: Sequence[Table] = TABLES) -> "Accounts":
         """Count the outcomes in the ledgers and, separately, the rows in the raw tables."""
         collect = outcomes_of(chain, tables).collect
-        outcomes, *raw = side_by_side(chain.spark, collect, *[chain.raw(table).count for table in tables])
+        outcomes, *raw = side_by_side(
+            chain.spark, collect, *[chain.raw(table).count for table in tables]
+        )
         rules = sorted((row.asDict() for row in outcomes), key=lambda rule: rule["position"])
-        return cls(rules, [_table_counts(table.name, rows, rules) for table, rows in zip(tables, raw)])
+        return cls(
+            rules, [_table_counts(table.name, rows, rules) for table, rows in zip(tables, raw)]
+        )
 
     def rows(self, table: Table) -> dict:
         """The `raw`, `clean` and `rejected` rows of a table."""
@@ -127,7 +131,9 @@ def quality_summary(spark: SparkSession, data_dir: str, settings: Settings = STA
     )
 
 
-def quality_findings(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def quality_findings(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """The rules that found something, with the share of the rows reaching them that they reject."""
     found = outcomes_of(Chain(spark, data_dir, settings)).where(_FOUND_SOMETHING)
     return found.withColumn("reject_rate", F.expr("rejected / rows_in")).drop("description")

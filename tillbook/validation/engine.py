@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.errors import InputError
+from tillbook.errors import InputError, SettingsError
 from tillbook.functions.parsing import parse_as
 from tillbook.functions.text import Sql
 from tillbook.operators.key_groups import LINES, gather_by_key
+from tillbook.operators.lookup import Lookup
 from tillbook.schemas import Table
 from tillbook.sources.tables import as_text, conform
 from tillbook.validation.ledger import Ledger, fixed_at, flagged_at
@@ -20,7 +21,7 @@ from tillbook.validation.rule import IN_PLAY, REJECTED_AT, Context, Rule, as_del
 from tillbook.validation.structure_rules import ExactCopy
 
 
-def _no_master(table: Table) -> DataFrame:
+def _no_master(table: Table) -> Lookup:
     raise InputError(f"A rule needs the clean rows of {table.name}, but none were given")
 
 
@@ -28,7 +29,7 @@ def validate(
     raw: DataFrame,
     table: Table,
     rules: Sequence[Rule],
-    master: Callable[[Table], DataFrame] = _no_master,
+    master: Callable[[Table], Lookup] = _no_master,
     whole_table: DataFrame | None = None,
 ) -> Ledger:
     """Apply those of `rules` that belong to `table` to its raw rows.
@@ -44,6 +45,8 @@ def validate(
     raw = conform(raw, table)
     everything = raw if whole_table is None else conform(whole_table, table)
     own_rules = tuple(rule for rule in rules if rule.table is table)
+    if not own_rules:
+        raise SettingsError(f"There are no rules for the table {table.name}")
 
     def population(rule: Rule) -> DataFrame:
         earlier = own_rules[: own_rules.index(rule)]

@@ -65,15 +65,13 @@ class RepairFutureDate(Rule):
         )
 
     def explain_flags(self, flagged: DataFrame, context: Context) -> DataFrame:
-        template = "future date replaced with the date of preceding transaction %s"
-        return self.with_donor_id(flagged, context.population(self)).selectExpr(
-            "*",
-            f"{parse_date(as_delivered('sale_date'))} AS original_date",
-            f"{message(template, DONOR_ID)} AS reason",
-        )
+        template = "future date %s replaced with %s, the date of the preceding transaction"
+        reason = message(template, "string(original_date)", "string(sale_date)")
+        original = F.expr(parse_date(as_delivered("sale_date")))
+        return flagged.withColumn("original_date", original).withColumn("reason", F.expr(reason))
 
     def with_inferred_date(self, rows: DataFrame, population: DataFrame) -> DataFrame:
-        """Add `INFERRED_DATE` and `UNORDERED` to the future rows, from the donors in `population`."""
+        """Add `INFERRED_DATE` and `UNORDERED` to future rows, from the donors in `population`."""
         # No number lies below 0, so an id without a number fares exactly like the number 0.
         asking = F.expr(f"IF({self.is_future}, coalesce({_NUMBER}, 0), NULL)")
         covers = F.expr(f"{_cell('_number')} = _cell AND _number > _above AND _number <= _upto")
@@ -116,26 +114,20 @@ def _number_ranges(donors: DataFrame) -> DataFrame:
     A range is listed once per cell that it touches, which makes the lookup an equi-join. The result
     is bounded by the calendar, not by the data: a row per day, plus 63 * 256 for the cells.
     """
-    spans = (
-        donors.groupBy("day")
-        .agg(F.expr("min(number) AS lowest"), F.expr("max(number) AS highest"))
-        .where("lowest IS NOT NULL")
-    )
-    in_order = "OVER (ORDER BY lowest, day)"
-    neighbours = spans.selectExpr(
-        "*",
-        f"lead(lowest, 1, {_LARGEST_NUMBER}) {in_order} AS next_lowest",
-        f"coalesce(lead(day) {in_order}, day) AS next_day",
-        f"row_number() {in_order} = 1 AS is_first",
-    )
-    judged = neighbours.selectExpr(
-        "*", f"max(highest > next_lowest OR day > next_day) OVER () AS {UNORDERED}"
+    spans = donors.groupBy("day").agg(F.expr("min(number) AS low"), F.expr("max(number) AS high"))
+    calendar = spans.where("low IS NOT NULL").selectExpr(
+        "sort_array(collect_list(struct(low, day, high))) AS spans"
     )
-    own_range = f"lowest, next_lowest, IF({UNORDERED}, NULL, day)"
-    range_before_all = "IF(is_first, -1L, NULL), lowest, NULL"
-    ranges = f"stack(2, {own_range}, {range_before_all}) AS (_above, _upto, {INFERRED_DATE})"
+    following = "get(spans, at + 1)"
+    clash = f"(span, at) -> span.high > {following}.low OR span.day > {following}.day"
+    ranges = f"""transform(sequence(-1, size(spans) - 1), at -> struct(
+        coalesce(get(spans, at).low, -1) AS _above,
+        coalesce({following}.low, {_LARGEST_NUMBER}) AS _upto,
+        IF({UNORDERED}, NULL, get(spans, at).day) AS {INFERRED_DATE}
+    ))"""
     return (
-        judged.selectExpr(UNORDERED, ranges)
+        calendar.withColumn(UNORDERED, F.expr(f"size(filter(spans, {clash})) > 0"))
+        .selectExpr(UNORDERED, f"inline({ranges})")
         .where("_above < _upto")
         .selectExpr("*", f"explode(sequence({_cell('_above + 1')}, {_cell('_upto')})) AS _cell")
     )

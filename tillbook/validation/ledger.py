@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import Sql, literal, quoted
-from tillbook.operators.key_groups import LINES, one_row_per_line
+from tillbook.operators.key_groups import LINES, one_row_per_line, without_grouping
 from tillbook.operators.stacking import stack
 from tillbook.schemas import MASTERS, Table
 from tillbook.storage.workspace import materialize
@@ -81,7 +81,8 @@ class Ledger:
     def outcomes(self) -> DataFrame:
         """One row per rule, numbered by `step`: the raw rows it saw, kept, fixed and flagged."""
         counts = [self._counts_at(position) for position in range(len(self.rules))]
-        return self.rows.selectExpr(f"array({', '.join(counts)}) AS rules").selectExpr("inline(rules)")
+        one_row = self.rows.selectExpr(f"array({', '.join(counts)}) AS rules")
+        return one_row.selectExpr("inline(rules)")
 
     def slimmed(self) -> "Ledger":
         """This ledger without master records, and with raw text only where a view can show it."""
@@ -89,7 +90,7 @@ class Ledger:
         raw_texts = set(map(as_delivered, self.context.columns)) & set(self.rows.columns)
         looked_up = [from_master(master, name) for master in MASTERS for name in master.columns]
         trimmed = {name: F.expr(f"IF({shown}, {name}, NULL)") for name in raw_texts}
-        return replace(self, rows=self.rows.drop(*looked_up).withColumns(trimmed))
+        return replace(self, rows=without_grouping(self.rows).drop(*looked_up).withColumns(trimmed))
 
     def stored(self) -> "Ledger":
         """This ledger `slimmed` and computed once, for callers that take several views of it."""
@@ -121,7 +122,9 @@ class Ledger:
         return _any(map(fixed_at, self._positions_with(fixed_at, kind)))
 
     def flagged_by(self, kind: type[Rule]) -> Sql:
-        return _any(f"{flagged_at(at)} IS NOT NULL" for at in self._positions_with(flagged_at, kind))
+        return _any(
+            f"{flagged_at(at)} IS NOT NULL" for at in self._positions_with(flagged_at, kind)
+        )
 
     def _positions_of(self, kind: type[Rule]) -> list[int]:
         return [position for position, rule in enumerate(self.rules) if isinstance(rule, kind)]
@@ -137,11 +140,13 @@ class Ledger:
         explained = rule.explain_flags(as_flagged, self.context)
         source = self.context.columns
         added = [name for name in explained.columns if name not in source and name[0] != "_"]
-        return explained.selectExpr(*map(quoted, source + added), f"{literal(rule.rule_id)} AS rule_id")
+        return explained.selectExpr(
+            *map(quoted, source + added), f"{literal(rule.rule_id)} AS rule_id"
+        )
 
     def _counts_at(self, position: int) -> Sql:
         rule = self.rules[position]
-        verdict = rule.verdict()
+        verdict, is_flagged = rule.verdict(), f"{flagged_at(position)} IS NOT NULL"
         return f"""named_struct(
             'table_name', {literal(self.table.name)},
             'step', {position + 1},
@@ -151,7 +156,7 @@ class Ledger:
             'rows_in', {lines_where(_reached(position))},
             'rows_out', {lines_where(_reached(position + 1))},
             'fixed', {lines_where(fixed_at(position)) if verdict.fix else "0L"},
-            'flagged', {lines_where(f"{flagged_at(position)} IS NOT NULL") if verdict.flag else "0L"}
+            'flagged', {lines_where(is_flagged) if verdict.flag else "0L"}
         )"""
 
 

@@ -13,7 +13,7 @@ from tillbook.schemas import ARTICLES, DATE, INVENTORY, STORES, TABLES, TRANSACT
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import as_fields
 from tillbook.storage import files
-from tillbook.storage.workspace import materialize, materialize_all, output_folder, save, save_all
+from tillbook.storage.workspace import for_each, materialize, output_folder, save, save_unless_empty
 from tillbook.validation.accounts import Accounts
 from tillbook.validation.trade_rules import KurusToLira
 from tillbook.validation.value_rules import DateFormat
@@ -21,7 +21,9 @@ from tillbook.validation.value_rules import DateFormat
 SAMPLE_SIZE = 50
 
 
-def review_tables(chain: Chain, accounts: Accounts, tables: Sequence[Table]) -> dict[str, DataFrame]:
+def review_tables(
+    chain: Chain, accounts: Accounts, tables: Sequence[Table]
+) -> dict[str, DataFrame]:
     """`quarantine/<table>` and `issues/<table>` for each of `tables`, except the empty ones."""
     outputs = {}
     for table in tables:
@@ -51,7 +53,7 @@ def quarantine_masters_and_stock(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Write the rejected store, article and stock rows per table, and return them as one list."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(INVENTORY)
     rejected = {table: chain.ledger(table).quarantine() for table in (STORES, ARTICLES, INVENTORY)}
     published = _publish(spark, "quarantine", rejected, output_dir)
     return stack(as_fields(rows, table, "rule_id", "reason") for table, rows in published.items())
@@ -61,7 +63,7 @@ def review_issues(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Write the flagged rows per table, and return one list with a row per flag."""
-    chain = Chain(spark, data_dir, settings).keep(TRANSACTIONS)
+    chain = Chain(spark, data_dir, settings).open(*TABLES).keep(TRANSACTIONS)
     flagged = {table: chain.ledger(table).issues() for table in TABLES}
     dated = [
         rows.select("*", F.lit(table.name).alias("table_name")).withColumnsRenamed(
@@ -76,11 +78,11 @@ def review_issues(
 def _publish(
     spark: SparkSession, kind: str, tables: Mapping[Table, DataFrame], output_dir: str | None
 ) -> dict[Table, DataFrame]:
-    """Compute `tables` once, and write those that have rows to `<kind>/<table>`."""
-    computed = materialize_all(tables)
-    filled = {f"{kind}/{table.name}": rows for table, rows in computed.items() if not rows.isEmpty()}
-    save_all(filled, output_folder(spark, kind, output_dir))
-    return computed
+    """Write those of `tables` that have rows to `<kind>/<table>`, and return all of them."""
+    folder = files.join(output_folder(spark, kind, output_dir), kind)
+    return for_each(
+        tables, lambda table, rows: save_unless_empty(rows, files.join(folder, table.name))
+    )
 
 
 def sample_per_rule(quarantine: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -94,7 +96,8 @@ def sample_per_rule(quarantine: DataFrame, size: int = SAMPLE_SIZE, seed: int =
     content = F.struct(*map(quoted, quarantine.columns)).alias("content")
     distinct = materialize(quarantine.groupBy("rule_id", content).count())
     uniform = f"(shiftrightunsigned(xxhash64(content, step, {seed}), 11) + 1) / pow(2, 53)"
-    wait = f"aggregate(sequence(1, nth), 0D, (sum, step) -> sum - ln({uniform}) / (count - step + 1))"
+    gap = f"-ln({uniform}) / (count - step + 1)"
+    wait = f"aggregate(sequence(1, nth), 0D, (sum, step) -> sum + {gap})"
     candidates = distinct.selectExpr("*", f"explode(sequence(1, least(count, {size}))) AS nth")
     drawn = top_per_group(
         candidates.withColumn("wait", F.expr(wait)), ["rule_id"], [F.col("wait")], "content", size

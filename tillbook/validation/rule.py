@@ -8,7 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import Sql, literal
+from tillbook.functions.text import Sql, literal, quoted
+from tillbook.operators.lookup import Lookup
 from tillbook.schemas import Table
 
 FIX, REJECT, FLAG = "fix", "reject", "flag"
@@ -58,18 +59,15 @@ class Context:
     """
 
     columns: list[str]
-    master: Callable[[Table], DataFrame]
+    master: Callable[[Table], Lookup]
     population: Callable[["Rule"], DataFrame]
 
     def with_master(self, rows: DataFrame, master: Table) -> DataFrame:
         """Attach each row's master record (see `from_master`). All callers share one join."""
-        (key,) = master.key
-        if from_master(master, key) in rows.columns:
+        if from_master(master, master.key[0]) in rows.columns:
             return rows
-        records = self.master(master).selectExpr(
-            *[f"{column} AS {from_master(master, column)}" for column in master.columns]
-        )
-        return rows.join(records, F.expr(f"{key} = {from_master(master, key)}"), "left")
+        whole_row = [quoted(column) for column in self.columns]
+        return self.master(master).attach(rows, from_master(master, ""), salt_by=whole_row)
 
 
 @dataclass(frozen=True)
