@@ -179,7 +179,7 @@ def test_rejecting_a_master_row_cascades(spark, tmp_path):
         for name in ("S2", "S9")
     ]
     counts = Accounts.of(chain, [TRANSACTIONS]).rows(TRANSACTIONS)
-    assert (counts["raw"], counts["clean"], counts["rejected"]) == (3, 1, 2)
+    assert (counts.raw, counts.clean, counts.rejected) == (3, 1, 2)
 
 
 def test_a_missing_column_stops_validation(spark):
@@ -196,6 +196,12 @@ def test_extra_columns_pass_through_and_tell_copies_apart(spark):
     ]
 
 
+def test_a_quarantine_can_be_fed_back_in(spark):
+    first = validate(frame(spark, STORES.name, [store(area_sqft="0")]), STORES, RULES).quarantine()
+    second = validate(first, STORES, RULES).quarantine()
+    assert tuples(second, "source_rule_id", "rule_id") == [("STORES_AREA_SQFT_RANGE",) * 2]
+
+
 class BulkSale(Rule):
     name = "bulk_sale"
     description = "More than 50 units on one line."
@@ -217,7 +223,7 @@ def test_a_rule_of_ones_own_takes_part_in_every_view(spark, tmp_path):
     )
     issues = chain.ledger(TRANSACTIONS).issues()
     assert tuples(issues, "transaction_id", "rule_id") == [("T2", "TRANSACTIONS_BULK_SALE")]
-    assert Accounts.of(chain, [TRANSACTIONS]).total(TRANSACTIONS, "flagged") == 1
+    assert Accounts.of(chain, [TRANSACTIONS]).flags(TRANSACTIONS) == 1
     assert column(chain.returns, "transaction_id") == ["T3"]
 
 

@@ -68,9 +68,21 @@ def test_a_short_record_is_padded_and_a_long_one_stops_the_job(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/long.csv").count()
 
 
-def test_broken_csv_stops_validation_with_a_message(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text(as_csv([store()]) + ",,,,,,,surplus\n")
-    with pytest.raises(InputError, match="stores is not valid CSV"):
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [as_csv([store()]) + ",,,,,,,surplus\n"],
+        [as_csv([store()]), as_csv([dict(reversed(store().items()))])],
+        [as_csv([store()]), as_csv([store(extra="x")])],
+        [""],
+    ],
+    ids=["long record", "other order", "other width", "no header"],
+)
+def test_broken_csv_stops_validation_with_a_message(spark, tmp_path, parts):
+    (tmp_path / "stores.csv").mkdir()
+    for number, text in enumerate(parts):
+        (tmp_path / f"stores.csv/{number}.csv").write_text(text)
+    with pytest.raises(InputError, match="stores is not valid CSV|stores.csv is empty"):
         Chain(spark, tmp_path).ledger(STORES)
 
 

@@ -10,27 +10,47 @@ from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize
 from tillbook.validation.trade_rules import EXPECTED_CLOSING, StockImbalance, is_price_outlier
 
+CANDIDATE_TOLERANCES = (0.05, 0.1, 0.25, 0.5, 1.0)
 Z_LIMIT = 3
 
+_PRICES = ("selling_price", "recommended_selling_price")
+
 # A z-score that is exactly at the limit must not cross it through the order of summation.
 _Z_NOISE = 1e-10
 
 
 def price_outliers(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The sales priced further from the recommended price than the tolerance allows."""
-    prices = ["selling_price", "recommended_selling_price"]
     sales = Chain(spark, data_dir, settings).sales
-    return sales.where(is_price_outlier(*prices, settings.price_tolerance)).selectExpr(
+    return sales.where(is_price_outlier(*_PRICES, settings.price_tolerance)).selectExpr(
         "transaction_id",
         "sale_date",
         "store_id",
         "article_id",
-        *prices,
+        *_PRICES,
         "selling_price / recommended_selling_price - 1 AS deviation",
         "IF(selling_price > recommended_selling_price, 'above', 'below') AS direction",
     )
 
 
+def price_tolerance_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
+    """Per category, the sales that each candidate price tolerance would flag, from one pass."""
+    trials = []
+    for tolerance in CANDIDATE_TOLERANCES:
+        outlier = is_price_outlier(*_PRICES, tolerance)
+        figures = {
+            "tolerance": F.lit(tolerance),
+            "flagged": F.expr(f"count_if({outlier})"),
+            "flagged_share": F.expr(f"count_if({outlier}) / count(*)"),
+            "flagged_revenue": total(f"IF({outlier}, revenue, 0)"),
+        }
+        trials.append(F.struct(*[value.alias(name) for name, value in figures.items()]))
+    by_category = Chain(spark, data_dir, settings).sales.groupBy("category")
+    return by_category.agg(F.array(*trials).alias("trials")).select("category", F.inline("trials"))
+
+
 def price_zscore_outliers(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:

@@ -37,16 +37,14 @@ def currency_unit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_text(spark, data_dir, TRANSACTIONS).where(F.col("currency").isin(LIRA, KURUS))
     priced = rows.distinct().withColumn("price", F.expr(parse_decimal("selling_price")))
     medians = exact_medians(priced.where("price > 0"), ["article_id", "currency"], "price")
-    side_by_side = [
-        F.max(F.when(F.col("currency") == currency, F.col(name))).alias(
-            f"{currency.lower()}_{name}"
-        )
+    per_currency = [
+        F.expr(f"max({name}) FILTER (WHERE currency = '{currency}') AS {currency.lower()}_{name}")
         for name in ("lines", "median")
         for currency in (LIRA, KURUS)
     ]
     return (
         medians.groupBy("article_id")
-        .agg(*side_by_side)
+        .agg(*per_currency)
         .withColumn("ratio", F.expr("krs_median / try_median"))
         .where("ratio IS NOT NULL")
     )

@@ -104,7 +104,7 @@ def key_conflicts(spark: SparkSession, data_dir: str, settings: Settings = STAND
 
     def conflicts(table: Table) -> DataFrame:
         ledger = chain.ledger(table)
-        key = F.array(*[F.col(column).cast("string") for column in table.key]).alias("key_values")
+        key = F.expr(ledger.key_values).alias("key_values")
         return (
             ledger.rows.where(ledger.rejected_by(KeyConflict))
             .groupBy(F.lit(table.name).alias("table_name"), key)

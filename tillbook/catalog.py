@@ -8,6 +8,7 @@ from tillbook.audits.anomalies import (
     below_cost_sales,
     missing_store_days,
     price_outliers,
+    price_tolerance_sweep,
     price_zscore_outliers,
     sales_before_opening,
     stock_imbalances,
@@ -66,6 +67,7 @@ from tillbook.incremental.late_files import merge_late_sales, refresh_facts_incr
 from tillbook.kpis.inventory import (
     inventory_turnover_by_store,
     sales_vs_inventory,
+    turnover_weeks,
     turnover_whole_weeks,
     unsold_stock,
 )
@@ -122,6 +124,7 @@ from tillbook.validation.review import (
     quarantine_masters_and_stock,
     quarantine_review_sample,
     quarantine_transactions,
+    repair_log,
     review_issues,
 )
 
@@ -146,12 +149,14 @@ _JOBS = (
     quarantine_masters_and_stock,
     review_issues,
     quarantine_review_sample,
+    repair_log,
     price_outliers,
     stock_imbalances,
     below_cost_sales,
     sales_before_opening,
     missing_store_days,
     price_zscore_outliers,
+    price_tolerance_sweep,
     day_first_evidence,
     currency_unit_evidence,
     stock_carryover_audit,
@@ -174,6 +179,7 @@ _JOBS = (
     turnover_whole_weeks,
     sales_vs_inventory,
     unsold_stock,
+    turnover_weeks,
     article_rankings,
     article_rankings_per_store,
     possible_returns,

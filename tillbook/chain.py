@@ -63,12 +63,9 @@ class Chain:
 
     def open(self, *tables: Table) -> "Chain":
         """Open and plan `tables` and their masters side by side, which is quicker than in turn."""
-        masters = [
-            rule.master for rule in self.rules if isinstance(rule, KnownIn) and rule.table in tables
-        ]
-        pending = [
-            table for table in dict.fromkeys([*masters, *tables]) if table not in self._ledgers
-        ]
+        lookups = [rule for rule in self.rules if isinstance(rule, KnownIn)]
+        masters = [rule.master for rule in lookups if rule.table in tables]
+        pending = [table for table in {*masters, *tables} if table not in self._ledgers]
         side_by_side(self.spark, *[partial(self._plan, table) for table in pending])
         return self
 

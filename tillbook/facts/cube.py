@@ -5,6 +5,7 @@ figures of a run with that selection.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tillbook.kpis.inventory import inventory_weeks, reconcile
 from tillbook.kpis.returns import summarise_returns
 from tillbook.kpis.sales import ARTICLE_LABELS, STORE_LABELS, add_up
 from tillbook.operators.stacking import stack
+from tillbook.schemas import TABLES
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
-from tillbook.storage.workspace import for_each, output_folder
+from tillbook.storage.workspace import output_folder, side_by_side
 
 # Fact tables by name.
 Cube = Mapping[str, DataFrame]
@@ -56,20 +58,23 @@ def periods_by_day(sales: DataFrame) -> DataFrame:
     return days.withColumns({"week": week_start("day"), "month": month_label("day")})
 
 
-_FROM_CHAIN: dict[str, Callable[[Chain], DataFrame]] = {
+def returns_facts(returns: DataFrame) -> DataFrame:
+    """Possible returns per store and day."""
+    return summarise_returns(returns, "store_id", F.col("sale_date").alias("day"))
+
+
+# How each table is built from the chain and from the tables that are saved before it.
+_RECIPES: dict[str, Callable[[Chain, Cube], DataFrame]] = {
     # Sorted so that a reader of a few days can skip most row groups.
-    "sales": lambda chain: sales_facts(chain.sales).sortWithinPartitions("day"),
-    "inventory": lambda chain: inventory_weeks(chain.snapshots_of_all_dates),
-    "returns": lambda chain: summarise_returns(
-        chain.returns, "store_id", F.expr("sale_date AS day")
-    ),
-    "stores": lambda chain: chain.stores.select(*STORE_LABELS),
-    "articles": lambda chain: chain.articles.select(*ARTICLE_LABELS),
-}
-_FROM_SALES_FACTS: dict[str, Callable[[Chain, DataFrame], DataFrame]] = {
-    "periods_by_day": lambda chain, sales: periods_by_day(sales),
-    "reconcile": lambda chain, sales: reconcile(chain.snapshots, sales),
+    "sales": lambda chain, _: sales_facts(chain.sales).sortWithinPartitions("day"),
+    "periods_by_day": lambda _, saved: periods_by_day(saved["sales"]),
+    "inventory": lambda chain, _: inventory_weeks(chain.snapshots_of_all_dates),
+    "reconcile": lambda chain, saved: reconcile(chain.snapshots, saved["sales"]),
+    "returns": lambda chain, _: returns_facts(chain.returns),
+    "stores": lambda chain, _: chain.stores.select(*STORE_LABELS),
+    "articles": lambda chain, _: chain.articles.select(*ARTICLE_LABELS),
 }
+_BUILT_ON_SALES = {"periods_by_day", "reconcile"}
 
 
 def fact_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
@@ -79,17 +84,15 @@ def fact_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
 def build_cube(chain: Chain, folder: str | None = None, names: Sequence[str] = FACT_NAMES) -> Cube:
     """Save the named fact tables under `folder`/facts, replacing earlier ones, and return them."""
     folder = output_folder(chain.spark, "cube", folder)
+    saved: dict[str, DataFrame] = {}
 
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        return fact_table(chain.spark, folder, name).replace(rows)
+    def build(name: str) -> DataFrame:
+        return fact_table(chain.spark, folder, name).replace(_RECIPES[name](chain, saved))
 
-    derived = [name for name in names if name in _FROM_SALES_FACTS]
-    direct = [name for name in _FROM_CHAIN if name in names or (name == "sales" and derived)]
-    cube = for_each({name: _FROM_CHAIN[name](chain) for name in direct}, save)
-    cube |= for_each(
-        {name: _FROM_SALES_FACTS[name](chain, cube["sales"]) for name in derived}, save
-    )
-    return cube
+    first = {"sales" if name in _BUILT_ON_SALES else name for name in names}
+    for wave in (sorted(first), sorted(_BUILT_ON_SALES.intersection(names))):
+        saved.update(zip(wave, side_by_side(chain.spark, *[partial(build, name) for name in wave])))
+    return saved
 
 
 def load_cube(spark: SparkSession, folder: str, names: Sequence[str] = FACT_NAMES) -> Cube:
@@ -115,9 +118,8 @@ def date_bounds(cube: Cube) -> DataFrame:
         "first_day": F.min("first"),
         "last_day": F.max("last"),
     }
-    return covered.agg(
-        *[F.when(F.count("sold") > 0, day).alias(name) for name, day in bounds.items()]
-    )
+    has_sales = F.count("sold") > 0
+    return covered.agg(*[F.when(has_sales, day).alias(name) for name, day in bounds.items()])
 
 
 def fact_cube_build(
@@ -167,7 +169,7 @@ def facts_date_bounds(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """The `date_bounds` of the facts, found without building them."""
-    chain = Chain(spark, data_dir, settings)
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
     return date_bounds(
         {
             "sales": chain.sales,

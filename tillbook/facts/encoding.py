@@ -29,14 +29,10 @@ def encode(cube: Cube) -> Cube:
     def offset(day: Column | str) -> Column:
         return F.datediff(day, origin)
 
-    def by_store(name: str, date_column: str) -> DataFrame:
-        rows = cube[name].join(stores.select("store_id", "store_index"), "store_id")
-        others = [
-            column for column in cube[name].columns if column not in ("store_id", date_column)
-        ]
-        return rows.select(
-            "store_index", offset(date_column).alias(f"{date_column}_offset"), *others
-        )
+    def by_store(name: str, period: str) -> DataFrame:
+        measures = cube[name].drop("store_id", period).columns
+        indexed = cube[name].join(stores, "store_id")
+        return indexed.select("store_index", offset(period).alias(f"{period}_offset"), *measures)
 
     periods = [
         offset("day").alias("day_offset"),

@@ -103,9 +103,8 @@ def saved_selections(chain: Chain) -> Selections:
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*", f"explode(array({_CHAIN_SCOPE}, {_REGION_SCOPE}, {_STORE_SCOPE})) AS scope"
-    )
+    scopes = f"array({_CHAIN_SCOPE}, {_REGION_SCOPE}, {_STORE_SCOPE})"
+    return rows.withColumn("scope", F.explode(F.expr(scopes)))
 
 
 def _scopes_of(requests: DataFrame, stores: DataFrame) -> DataFrame:

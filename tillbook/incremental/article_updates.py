@@ -9,6 +9,7 @@ from tillbook.functions.money import Total
 from tillbook.functions.parsing import parse_decimal
 from tillbook.functions.text import Sql, message
 from tillbook.kpis.sales import add_up
+from tillbook.operators.stacking import stack
 from tillbook.schemas import ARTICLES, DECIMAL
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_feed
@@ -83,9 +84,8 @@ def upsert_article_master(
     def start_master() -> None:
         if not master.exists():
             articles = Chain(spark, data_dir, settings).articles
-            master.replace(
-                articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id")
-            )
+            untouched = articles.selectExpr("*", "0L AS updates", "bigint(NULL) AS last_update_id")
+            master.replace(untouched)
 
     valid, invalid = split_updates(read_feed(spark, data_dir, UPDATES))
     side_by_side(
@@ -105,9 +105,8 @@ def recost(sales: DataFrame, updates: DataFrame) -> DataFrame:
     prices = updates.groupBy("article_id", takes_effect).agg(
         F.expr(f"max_by(purchase_price, {_EFFECTIVE_ORDER}) AS price")
     )
-    timeline = add_up(sales, "article_id", "category", "day").unionByName(
-        prices, allowMissingColumns=True
-    )
+    article_days = add_up(sales, "article_id", "category", "day")
+    timeline = stack([article_days, prices])
     prices_first = Window.partitionBy("article_id").orderBy("day", F.isnull("price"))
     in_force = F.last("price", ignorenulls=True).over(prices_first)
     return timeline.withColumn("price", in_force).where("transactions IS NOT NULL")

@@ -36,9 +36,8 @@ def apply_corrections(store: SalesStore, corrections: DataFrame) -> DataFrame:
 
     content = F.struct("decision", *TRANSACTIONS.columns)
     latest = F.max_by(content, F.struct("reviewed_at", "correction_id")).alias("latest")
-    decisions = materialize(
-        judged.where("reason IS NULL").groupBy(ID).agg(latest).select("latest.*")
-    )
+    counting = judged.where("reason IS NULL")
+    decisions = materialize(counting.groupBy(ID).agg(latest).select("latest.*"))
     store.revise(decisions, as_raw_rows(decisions.where("decision = 'replace'")))
     return decisions
 
@@ -68,9 +67,8 @@ def replay_corrections(
 
     The store under `output_dir` is created on first use. A second replay moves nothing.
     """
-    store = SalesStore.open(
-        Chain(spark, data_dir, settings), output_folder(spark, "sales", output_dir)
-    )
+    folder = output_folder(spark, "sales", output_dir)
+    store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     before = store.clean.read()
     decisions = apply_corrections(store, read_feed(spark, data_dir, CORRECTIONS))
     return restatement(before, store.clean.read(), decisions)

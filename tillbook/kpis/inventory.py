@@ -93,6 +93,17 @@ def turnover_whole_weeks(
     )
 
 
+def turnover_weeks(
+    spark: SparkSession, data_dir: str, settings: Settings = WINTER_ALL_STORES
+) -> DataFrame:
+    """The whole weeks on which a range's turnover rests, and how much was counted in each."""
+    snapshots = Chain(spark, data_dir, settings).snapshots
+    period = [F.col("snapshot_date").alias("week"), week_end("snapshot_date").alias("week_end")]
+    return snapshots.groupBy(*period).agg(
+        F.expr("count(DISTINCT store_id) AS stores"), F.expr("count(*) AS snapshots")
+    )
+
+
 def sales_vs_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:

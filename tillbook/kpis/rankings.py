@@ -41,13 +41,11 @@ def rank_articles(
     the smaller id, in top and bottom lists alike.
     """
     entries = ", ".join(f"'{name}', {value}" for name, value in LISTS.items())
-    candidates = totals.selectExpr("*", f"stack({len(LISTS)}, {entries}) AS (list_name, score)")
-    admitted = ~F.col("list_name").endswith("margin_pct") | (F.col("units") >= min_units)
+    listed = totals.selectExpr("*", f"stack({len(LISTS)}, {entries}) AS (list_name, score)")
+    by_share = F.col("list_name").endswith("margin_pct")
+    admitted = listed.where(~by_share | (F.col("units") >= min_units))
     order = [F.asc_nulls_last("score"), F.desc("revenue")]
-    ranked = top_per_group(
-        candidates.where(admitted), [*per, "list_name"], order, "article_id", top_n
-    )
-    return ranked.drop("score")
+    return top_per_group(admitted, [*per, "list_name"], order, "article_id", top_n).drop("score")
 
 
 def ranking_lists(article_totals: DataFrame, settings: Settings) -> DataFrame:

@@ -38,10 +38,8 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.expr("max(transaction_id) AS id"), F.expr("any(transaction_id IS NULL) AS asked"))
     )
     sale = F.expr("IF(id IS NULL, NULL, struct(id, sale_date AS day))")
-    latest = F.last(sale, ignorenulls=True).over(
-        Window.partitionBy(*_PURCHASE).orderBy("sale_date")
-    )
-    matches = days.withColumn("sale", latest).where("asked")
+    by_day = Window.partitionBy(*_PURCHASE).orderBy("sale_date")
+    matches = days.withColumn("sale", F.last(sale, ignorenulls=True).over(by_day)).where("asked")
     return returns.join(matches, on_day, "left").selectExpr(
         "transaction_id AS return_id",
         "sale_date AS return_date",

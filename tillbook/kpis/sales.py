@@ -85,10 +85,9 @@ def by_period(sales: DataFrame, *dimensions: str) -> DataFrame:
         F.lit("month"),
         month_label("day"),
     )
-    days = add_up(sales, *dimensions, "day").select(
-        "*", F.explode(periods).alias("grain", "period")
-    )
-    return summarise(days, *dimensions, "grain", "period")
+    days = add_up(sales, *dimensions, "day")
+    in_periods = days.select("*", F.explode(periods).alias("grain", "period"))
+    return summarise(in_periods, *dimensions, "grain", "period")
 
 
 def enrich_sales(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -155,18 +154,14 @@ def weekly_store_trend(
     A week without sales between a store's first and last counts as 0.
     """
     sales = Chain(spark, data_dir, settings).sales
-    trading = sales.groupBy("store_id", F.col("week").alias("traded")).agg(
-        total("revenue").alias("sum")
-    )
-    next_traded = F.lead("traded").over(Window.partitionBy("store_id").orderBy("traded"))
+    traded = sales.groupBy("store_id", "week").agg(total("revenue").alias("revenue"))
+    in_order = Window.partitionBy("store_id").orderBy("week")
     weeks = (
-        trading.withColumn("until", F.coalesce(F.date_sub(next_traded, 7), "traded"))
-        .selectExpr("*", "explode(sequence(0, datediff(until, traded), 7)) AS later")
-        .selectExpr(
-            "store_id", "date_add(traded, later) AS week", "IF(later = 0, sum, 0) AS revenue"
-        )
+        traded.withColumn("days_to_next", F.datediff(F.lead("week").over(in_order), "week"))
+        .withColumn("later", F.expr("explode(sequence(0, coalesce(days_to_next, 7) - 7, 7))"))
+        .withColumn("week", F.date_add("week", "later"))
+        .selectExpr("store_id", "week", "IF(later = 0, revenue, 0) AS revenue")
     )
-    in_order = Window.partitionBy("store_id").orderBy("week")
     previous = F.lag("revenue").over(in_order)
     return weeks.withColumns(
         {

@@ -17,13 +17,12 @@ def store_scorecard(spark: SparkSession, data_dir: str, settings: Settings = STA
     """Sales, floor-space yield, returns, turnover and stock agreement of every clean store."""
     chain = Chain(spark, data_dir, settings).keep(TRANSACTIONS, INVENTORY)
     sales, snapshots = chain.sales, chain.snapshots
+    returned = summarise_returns(chain.returns, "store_id")
     differences = reconcile(snapshots, sales).groupBy("store_id")
     card = chain.stores.select("store_id", "region", "store_type", "area_sqft")
     for figures in (
         summarise(sales, "store_id").select("store_id", "revenue", "gross_margin_pct"),
-        summarise_returns(chain.returns, "store_id").selectExpr(
-            "store_id", "value AS return_value"
-        ),
+        returned.select("store_id", F.col("value").alias("return_value")),
         turnover(inventory_weeks(snapshots)).select("store_id", "turnover"),
         differences.agg(F.sum("difference").alias("stock_difference")),
     ):

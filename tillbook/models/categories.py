@@ -70,12 +70,10 @@ def fill_missing_category(
         WHEN right(article_id, 1) IN ('0', '5') THEN 'test'
         ELSE 'train'
     END"""
-    articles = materialize(
-        Chain(spark, data_dir, settings).articles.withColumn("role", F.expr(role))
-    )
+    clean = Chain(spark, data_dir, settings).articles
+    articles = materialize(clean.withColumn("role", F.expr(role)))
     predicted = materialize(predict_categories(articles.where("role = 'train'"), articles))
     suggestions = predicted.where("role = 'missing'").drop("role", "category")
-    save(
-        suggestions, files.join(output_folder(spark, "models", output_dir), "category_suggestions")
-    )
+    folder = output_folder(spark, "models", output_dir)
+    save(suggestions, files.join(folder, "category_suggestions"))
     return predicted.select("article_id", "role", "category", "predicted_category")

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
@@ -32,9 +32,7 @@ def fit_forecast(store_days: DataFrame, last_day: date) -> dict[str, DataFrame]:
         .selectExpr("weekday", "mean / avg(mean) OVER () AS factor")
     )
     # What a store of level 1 would have sold, weighted, had it traded from each day on.
-    from_then_on = F.sum(F.expr(f"{weight} * coalesce(factor, 0)")).over(
-        Window.orderBy(F.desc("day"))
-    )
+    from_then_on = F.expr(f"sum({weight} * coalesce(factor, 0)) OVER (ORDER BY day DESC)")
     one_row_per_day = (
         chain_days.agg(F.min("day").alias("first"))
         .selectExpr(f"explode(sequence(0, datediff({end}, first))) AS age")
@@ -76,9 +74,8 @@ def daily_units_forecast(
     store_days = materialize(sales.groupBy("store_id", "day").agg(F.sum("units").alias("units")))
     latest = store_days.agg(F.max("day")).first()[0] or settings.as_of
     last_known = latest - timedelta(days=HORIZON_DAYS)
-    model = save_all(
-        fit_forecast(store_days, last_known), output_folder(spark, "models", output_dir)
-    )
+    folder = output_folder(spark, "models", output_dir)
+    model = save_all(fit_forecast(store_days, last_known), folder)
     return (
         predict(model, last_known)
         .join(store_days, ["store_id", "day"], "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.kpis.returns import match_returns
+from tillbook.operators.stacking import stack
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
@@ -45,16 +46,13 @@ def fit_return_model(training: DataFrame) -> PipelineModel:
     sale of each label keeps the model defined when there are few returns or none.
     """
     cells = training.groupBy(*TRAITS, F.expr("double(returned) AS label")).count()
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "0.5D AS count"
-    )
+    labels = training.sparkSession.range(2, numPartitions=1)
+    imaginary = labels.selectExpr("double(id) AS label", "0.5D AS count")
     stages = [
         FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(
-        materialize(cells.unionByName(prior, allowMissingColumns=True))
-    )
+    return Pipeline(stages=stages).fit(materialize(stack([cells, imaginary])))
 
 
 def score_sales(model: PipelineModel, labelled: DataFrame) -> DataFrame:

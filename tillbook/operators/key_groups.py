@@ -69,14 +69,12 @@ def with_surplus_mark(gathered: DataFrame, columns: Sequence[str], name: str) ->
 def with_key_total(gathered: DataFrame, key: Sequence[str], counted: Sql, name: str) -> DataFrame:
     """Add column `name`: how many lines with the row's key satisfy `counted`."""
     lines = f"sum(IF({counted}, {LINES}, 0))"
-    local = gathered.withColumn(
-        name, F.expr(f"{lines} OVER (PARTITION BY {_within(gathered, key)})")
-    )
+    in_partition = F.expr(f"{lines} OVER (PARTITION BY {_within(gathered, key)})")
+    local = gathered.withColumn(name, in_partition)
     if _CROWDED not in gathered.columns:
         return local
-    one_row_per_crowded_key = gathered.where(_CROWDED).groupBy(*key).agg(
-        F.expr(f"{lines} AS _total")
-    )
+    crowded_keys = gathered.where(_CROWDED).groupBy(*key)
+    one_row_per_crowded_key = crowded_keys.agg(F.expr(f"{lines} AS _total"))
     return (
         local.join(F.broadcast(one_row_per_crowded_key), list(key), "left")
         .withColumn(name, F.coalesce("_total", name))

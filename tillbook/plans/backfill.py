@@ -41,9 +41,8 @@ def monthly_store_figures(chain: Chain) -> DataFrame:
     weeks = inventory_weeks(chain.snapshots).withColumn("month", month_label("week"))
     inside = weeks.where(F.col("month") == month_label(week_end("week")))
     turnovers = turnover(inside, "month").select("month", "store_id", "turnover")
-    return summarise(chain.sales, "month", "store_id").join(
-        turnovers, ["month", "store_id"], "left"
-    )
+    sales = summarise(chain.sales, "month", "store_id")
+    return sales.join(turnovers, ["month", "store_id"], "left")
 
 
 def backfill_months(chain: Chain, folder: str, max_months: int | None = None) -> list[str]:
@@ -71,10 +70,8 @@ def backfill_months(chain: Chain, folder: str, max_months: int | None = None) ->
         path = files.join(folder, month, f"attempt-{attempt:06d}")
         report = figures.where(F.col("month") == month).withColumn("attempt", F.lit(attempt))
         report.write.parquet(path)
-        manifest = {"month": month, "attempt": attempt, "inputs": digest, "settings": settings}
-        files.write_json(
-            spark, files.join(path, MONTH_MANIFEST), {**manifest, "checksum": checksums[month]}
-        )
+        manifest = {"inputs": digest, "settings": settings, "checksum": checksums[month]}
+        files.write_json(spark, files.join(path, MONTH_MANIFEST), {"month": month, **manifest})
     return due
 
 

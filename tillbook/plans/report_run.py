@@ -65,9 +65,7 @@ def run_report(
 
         log.count_validation(report.accounts)
         selected = report.facts["sales"].agg(F.sum("transactions")).first()[0] or 0
-        log.count(
-            "filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS)["clean"], selected
-        )
+        log.count("filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS).clean, selected)
 
         written = side_by_side(spark, *[partial(write, report, folder) for write in writers])
         outputs = [path for paths in written for path in paths]

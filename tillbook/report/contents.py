@@ -56,9 +56,8 @@ def kpi_tables(facts: Cube, settings: Settings) -> dict[str, DataFrame]:
         lambda: _article_tables(sales, facts["articles"], settings),
         lambda: materialize(sales_kpis.by_period(sales)),
     )
-    weeks = facts["inventory"].where(
-        whole_week_in_range("week", settings.date_from, settings.date_to)
-    )
+    inside = whole_week_in_range("week", settings.date_from, settings.date_to)
+    weeks = facts["inventory"].where(inside)
     turnovers = sales_kpis.with_labels(turnover(weeks), stores, sales_kpis.STORE_LABELS)
     return {
         "summary": sales_kpis.summarise(periods.where("grain = 'day'")),
@@ -83,7 +82,7 @@ def _article_tables(
     lists = {name: ranked.where(F.col("list_name") == name).drop("list_name") for name in LISTS}
     return {
         "sales_by_category": sales_kpis.by_category(totals).orderBy("revenue_rank"),
-        **{name: entries.orderBy("rank").limit(settings.top_n) for name, entries in lists.items()},
+        **{name: entries.orderBy("rank") for name, entries in lists.items()},
     }
 
 

@@ -29,7 +29,7 @@ def write_manifest(
         "started_at": report.started_at.isoformat(timespec="seconds"),
         "settings": {"data_dir": data_dir, "output_dir": folder, **report.settings.to_mapping()},
         **inputs,
-        "row_counts": report.accounts.tables,
+        "row_counts": [counts._asdict() for counts in report.accounts.tables],
         "outputs": sorted(outputs),
     }
     files.write_json(report.spark, files.join(folder, MANIFEST_FILE), manifest)

@@ -22,6 +22,7 @@ from tillbook.report.contents import Report
 from tillbook.settings import Settings
 from tillbook.storage import files
 from tillbook.storage.workspace import scratch_path
+from tillbook.validation.accounts import RowCounts, RuleCounts
 
 PAGE_FILE = "report.html"
 
@@ -67,7 +68,7 @@ def _frame(report: Report, detail: str, columns: dict[str, list[str]]) -> list[s
         "started_at": f"{report.started_at:%Y-%m-%d %H:%M} UTC",
         "detail": detail,
         "tiles": _tiles(report),
-        "row_counts": _table(report.accounts.tables, ["table_name", "raw", "clean", "rejected"]),
+        "row_counts": _table(report.accounts.tables, RowCounts._fields),
         **_findings(report.accounts.rules),
         "options": json.dumps(options).replace("<", _ESCAPED_BRACKET),
         "script": assets.joinpath("page.js").read_text(encoding="utf-8"),
@@ -99,23 +100,20 @@ def _tiles(report: Report) -> str:
     return "".join(f"<div><dt>{label}</dt><dd>{text}</dd></div>" for label, text in figures.items())
 
 
-def _findings(rules: Sequence[dict]) -> dict[str, str]:
-    counts = ["fixed", "rejected", "flagged"]
-    found = [rule for rule in rules if any(rule[name] for name in counts)]
+def _findings(rules: Sequence[RuleCounts]) -> dict[str, str]:
+    found = [rule for rule in rules if rule.fixed or rule.rejected or rule.flagged]
     return {
-        "findings": _table(found, ["rule_id", "description", *counts]),
+        "findings": _table(found, ["rule_id", "description", "fixed", "rejected", "flagged"]),
         "quiet_checks": str(len(rules) - len(found)),
     }
 
 
-def _table(records: Iterable[dict], columns: Sequence[str]) -> str:
-    def cell(value: object) -> str:
-        if isinstance(value, int):
-            return f'<td class="number">{value:,}</td>'
-        return f"<td>{escape(str(value))}</td>"
-
+def _table(records: Iterable[RuleCounts | RowCounts], columns: Sequence[str]) -> str:
     head = "".join(f"<th>{name.replace('_', ' ').capitalize()}</th>" for name in columns)
-    body = "".join(
-        f"<tr>{''.join(cell(record[name]) for name in columns)}</tr>" for record in records
-    )
-    return f"<table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"
+    rows = ["".join(_cell(getattr(record, name)) for name in columns) for record in records]
+    body = "".join(f"<tr>{cells}</tr>" for cells in rows)
+    return f'<table class="counts"><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>'
+
+
+def _cell(value: int | str) -> str:
+    return f"<td>{value:,}</td>" if isinstance(value, int) else f"<td>{escape(value)}</td>"

@@ -62,11 +62,12 @@ class RunLog:
         )
 
     def count_validation(self, accounts: Accounts) -> None:
+        """Record the loading of each table, and then the work of each rule."""
         for table in accounts.tables:
-            self.count("load", table["table_name"], table["raw"], table["raw"])
+            self.count("load", table.table_name, table.raw, table.raw)
         for rule in accounts.rules:
-            details = {name: rule[name] for name in ("table_name", "fixed", "rejected", "flagged")}
-            self.count("validate", rule["rule_id"], rule["rows_in"], rule["rows_out"], **details)
+            details = {"fixed": rule.fixed, "rejected": rule.rejected, "flagged": rule.flagged}
+            self.count("validate", rule.rule_id, rule.rows_in, rule.rows_out, **details)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,3 +24,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole application lives in one process, as in tests."""
+    return spark.sparkContext.master.split("[")[0] == "local"

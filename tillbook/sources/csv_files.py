@@ -1,5 +1,7 @@
 """RFC 4180 CSV in and out, with every value kept exactly as written."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +21,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _UNEVEN = "_uneven_record"
+_COMPLAINT = re.compile("(A record in|CSV header does not|Number of column in CSV header) .*")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -48,6 +51,12 @@ def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) ->
     return checked.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in names])
 
 
+def csv_fault(error: Exception) -> str | None:
+    """What a failure of `read_csv` says about the files; None if they are not to blame."""
+    found = _COMPLAINT.search(str(error))
+    return found and found.group()
+
+
 def _can_be_split(spark: SparkSession, path: str, file_count: int) -> bool:
     """Whether the files are large and every line is a whole record.
 

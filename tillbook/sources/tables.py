@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +11,13 @@ from tillbook.errors import InputError
 from tillbook.functions.text import quoted
 from tillbook.operators.stacking import stack
 from tillbook.schemas import TABLES, Table
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import csv_fault, read_csv
 from tillbook.storage import files
 from tillbook.storage.workspace import materialize
 
+# Validation adds columns of these names, so an extra input column of the same name is renamed.
+_RESERVED_NAMES = {"table_name", "rule_id", "reason", "original_date", "known_date", "price_try"}
+
 
 def locate(spark: SparkSession, data_dir: str, *names: str) -> str:
     """The file or folder that holds a table known under any of `names`."""
@@ -28,6 +32,8 @@ def locate(spark: SparkSession, data_dir: str, *names: str) -> str:
 def read_feed(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """A table of the data folder with the columns and types that it was stored with."""
     path = locate(spark, data_dir, *names)
+    if not files.size(spark, path):
+        raise InputError(f"{path} is empty, so it has none of the columns that are needed")
     if path.endswith(".csv"):
         return read_csv(spark, path)
     return spark.read.parquet(files.literal_pattern(path))
@@ -45,8 +51,10 @@ def land(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
         return rows
     try:
         return materialize(rows)
-    except SparkRuntimeException as error:
-        raise InputError(f"Table {table.name} is not valid CSV: {error.getMessage()}") from error
+    except (PySparkException, Py4JJavaError) as error:
+        if fault := csv_fault(error):
+            raise InputError(f"Table {table.name} is not valid CSV: {fault}") from error
+        raise
 
 
 def read_text(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -59,8 +67,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     if table.dated_by and table.dated_by not in rows.columns:
         rows = rows.withColumnRenamed(table.export_header(table.dated_by), table.dated_by)
     require_columns(rows, table.columns, table.name)
-    order = table.columns + [name for name in rows.columns if name not in table.types]
-    return rows if rows.columns == order else rows.select(*map(quoted, order))
+    if rows.columns == table.columns:
+        return rows
+    extras = [name for name in rows.columns if name not in table.types]
+    kept = rows.select(*table.columns, *map(quoted, extras))
+    taken = [name for name in extras if name.startswith("_") or name.lower() in _RESERVED_NAMES]
+    return kept.withColumnsRenamed({name: f"source_{name}" for name in taken})
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table_name: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import InputError
 from tillbook.operators.sizing import MEBIBYTE, spread
+from tillbook.session import runs_locally
 from tillbook.sources.tables import locate, read_feed, require_columns
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
@@ -77,9 +78,13 @@ def contents(table: StoredTable, schema: StructType | str) -> DataFrame:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if runs_locally(spark):
+        # Each partition is a state store, and they are never coalesced. 200 overwhelm one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

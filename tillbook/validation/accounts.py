@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,77 +19,83 @@ from tillbook.storage.workspace import output_folder, save, side_by_side
 _FOUND_SOMETHING = "fixed + rejected + flagged > 0"
 
 
+class RuleCounts(NamedTuple):
+    """What one rule did to the raw rows that reached it."""
+
+    rule_id: str
+    position: int
+    table_name: str
+    severity: str
+    description: str
+    fixed: int
+    rejected: int
+    flagged: int
+    rows_in: int
+    rows_out: int
+
+
+class RowCounts(NamedTuple):
+    """What became of the raw rows of one table."""
+
+    table_name: str
+    raw: int
+    clean: int
+    rejected: int
+
+
 def outcomes_of(chain: Chain, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """One row per rule of `tables`, numbered by `position`, with all of its counts."""
+    """The `RuleCounts` of all rules of `tables`, numbered from 1 by `position`."""
     chain.open(*tables)
     frames, earlier_rules = [], 0
     for table in tables:
         ledger = chain.ledger(table)
         frames.append(ledger.outcomes().withColumn("position", F.col("step") + earlier_rules))
         earlier_rules += len(ledger.rules)
-    return stack(frames).selectExpr(
-        "rule_id",
-        "position",
-        "table_name",
-        "severity",
-        "description",
-        "fixed",
-        "rows_in - rows_out AS rejected",
-        "flagged",
-        "rows_in",
-        "rows_out",
-    )
+    counted = stack(frames).withColumn("rejected", F.expr("rows_in - rows_out"))
+    return counted.select(*RuleCounts._fields)
 
 
 @dataclass(frozen=True)
 class Accounts:
-    """The counts of a validation: one record per rule and one per table. They always balance."""
+    """The counts of a validation, per rule and per table. They cannot exist out of balance."""
 
-    rules: list[dict]
-    tables: list[dict]
+    rules: list[RuleCounts]
+    tables: list[RowCounts]
 
     def __post_init__(self) -> None:
         for counts in self.tables:
-            if counts["raw"] != counts["clean"] + counts["rejected"]:
+            if counts.raw != counts.clean + counts.rejected:
                 raise AccountingError(f"Rows are unaccounted for: {counts}")
 
     @classmethod
     def of(cls, chain: Chain, tables: Sequence[Table] = TABLES) -> "Accounts":
         """Count the outcomes in the ledgers and, separately, the rows in the raw tables."""
-        collect = outcomes_of(chain, tables).collect
-        outcomes, *raw = side_by_side(
-            chain.spark, collect, *[chain.raw(table).count for table in tables]
-        )
-        rules = sorted((row.asDict() for row in outcomes), key=lambda rule: rule["position"])
-        return cls(
-            rules, [_table_counts(table.name, rows, rules) for table, rows in zip(tables, raw)]
-        )
-
-    def rows(self, table: Table) -> dict:
-        """The `raw`, `clean` and `rejected` rows of a table."""
-        return next(counts for counts in self.tables if counts["table_name"] == table.name)
-
-    def total(self, table: Table, count: str) -> int:
-        """The sum of `fixed`, `rejected` or `flagged` over a table's rules."""
-        return sum(rule[count] for rule in self.rules if rule["table_name"] == table.name)
+        count_raw = [chain.raw(table).count for table in tables]
+        outcomes, *raw = side_by_side(chain.spark, outcomes_of(chain, tables).collect, *count_raw)
+        rules = sorted(map(RuleCounts._make, outcomes), key=lambda rule: rule.position)
+        return cls(rules, [_row_counts(table, rows, rules) for table, rows in zip(tables, raw)])
+
+    def rows(self, table: Table) -> RowCounts:
+        return next(counts for counts in self.tables if counts.table_name == table.name)
+
+    def flags(self, table: Table) -> int:
+        return sum(rule.flagged for rule in self.rules if rule.table_name == table.name)
 
     def rule_table(self, spark: SparkSession) -> DataFrame:
-        return _as_table(spark, self.rules).drop("rows_in", "rows_out").withColumn(
-            "position", F.col("position").cast("int")
-        )
+        return _as_table(spark, self.rules).drop("rows_in", "rows_out")
 
     def row_table(self, spark: SparkSession) -> DataFrame:
         return _as_table(spark, self.tables)
 
 
-def _table_counts(name: str, raw: int, rules: list[dict]) -> dict:
-    own = [rule for rule in rules if rule["table_name"] == name]
-    rejected = sum(rule["rejected"] for rule in own)
-    return {"table_name": name, "raw": raw, "clean": own[-1]["rows_out"], "rejected": rejected}
+def _row_counts(table: Table, raw: int, rules: list[RuleCounts]) -> RowCounts:
+    own = [rule for rule in rules if rule.table_name == table.name]
+    return RowCounts(table.name, raw, own[-1].rows_out, sum(rule.rejected for rule in own))
 
 
-def _as_table(spark: SparkSession, records: list[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
+def _as_table(spark: SparkSession, records: Sequence[RuleCounts | RowCounts]) -> DataFrame:
+    content = pa.Table.from_pylist([record._asdict() for record in records])
+    return spark.createDataFrame(content).coalesce(1)
 
 
 def rule_outcomes(

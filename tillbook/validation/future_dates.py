@@ -42,6 +42,7 @@ class RepairFutureDate(Rule):
         "It is rejected if there is no such id or if ids are not in date order."
     )
     severity = FIX
+    column = "sale_date"
 
     @property
     def is_future(self) -> Sql:

@@ -102,6 +102,11 @@ class Ledger:
         """A source column as it was delivered."""
         return quoted(raw_text_column(self.rows, column))
 
+    @property
+    def key_values(self) -> Sql:
+        """The row's key as an array of text."""
+        return f"array({', '.join(f'string({column})' for column in self.table.key)})"
+
     @property
     def rejecting_rule(self) -> Sql:
         """The id of the rule that rejected the row; null for a clean row."""

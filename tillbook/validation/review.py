@@ -1,4 +1,4 @@
-"""The rejected and the flagged rows, laid out for the people who must look at them."""
+"""The rejected, flagged and repaired rows, laid out for the people who must look at them."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
-from tillbook.functions.text import quoted
+from tillbook.functions.text import literal, quoted
 from tillbook.operators.ordering import top_per_group
 from tillbook.operators.stacking import stack
 from tillbook.schemas import ARTICLES, DATE, INVENTORY, STORES, TABLES, TRANSACTIONS, Table
@@ -15,6 +15,8 @@ from tillbook.sources.tables import as_fields
 from tillbook.storage import files
 from tillbook.storage.workspace import for_each, materialize, output_folder, save, save_unless_empty
 from tillbook.validation.accounts import Accounts
+from tillbook.validation.ledger import Ledger, fixed_at
+from tillbook.validation.rule import IN_PLAY
 from tillbook.validation.trade_rules import KurusToLira
 from tillbook.validation.value_rules import DateFormat
 
@@ -27,9 +29,9 @@ def review_tables(
     """`quarantine/<table>` and `issues/<table>` for each of `tables`, except the empty ones."""
     outputs = {}
     for table in tables:
-        if accounts.total(table, "rejected"):
+        if accounts.rows(table).rejected:
             outputs[f"quarantine/{table.name}"] = chain.ledger(table).quarantine()
-        if accounts.total(table, "flagged"):
+        if accounts.flags(table):
             outputs[f"issues/{table.name}"] = chain.ledger(table).issues()
     return outputs
 
@@ -75,6 +77,32 @@ def review_issues(
     return stack(dated).select("table_name", "rule_id", *ids, "row_date", "original_date", "reason")
 
 
+def repair_log(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """One row per fix: the value as delivered, what it ended as, and whether the row was kept."""
+    chain = Chain(spark, data_dir, settings).open(*TABLES)
+    fixable = dict.fromkeys(rule.table for rule in chain.rules if rule.verdict().fix)
+    return stack(_fixes(chain.ledger(table)) for table in fixable)
+
+
+def _fixes(ledger: Ledger) -> DataFrame:
+    entries = [
+        f"""IF({fixed_at(position)}, named_struct(
+            'rule_id', {literal(rule.rule_id)},
+            'column_name', {literal(rule.column)},
+            'raw_value', {ledger.raw_text(rule.column)},
+            'final_value', string({rule.column})
+        ), NULL)"""
+        for position, rule in enumerate(ledger.rules)
+        if rule.verdict().fix
+    ]
+    return ledger.rows.selectExpr(
+        f"{literal(ledger.table.name)} AS table_name",
+        f"{ledger.key_values} AS key_values",
+        f"inline(array({', '.join(entries)}))",
+        f"{IN_PLAY} AS kept",
+    ).where("rule_id IS NOT NULL")
+
+
 def _publish(
     spark: SparkSession, kind: str, tables: Mapping[Table, DataFrame], output_dir: str | None
 ) -> dict[Table, DataFrame]:

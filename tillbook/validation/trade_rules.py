@@ -29,6 +29,7 @@ class KurusToLira(Rule):
     name = "krs_to_try"
     description = "A price in KRS is divided by 100 and labelled TRY."
     severity = FIX
+    column = "selling_price"
 
     def verdict(self) -> Verdict:
         in_lira = {"selling_price": kurus_to_lira("selling_price"), "currency": literal(LIRA)}
