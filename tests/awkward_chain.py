@@ -32,7 +32,7 @@ SALE_FAULTS = {
     "weather_condition": [None, 'Rain, then "sleet"', "line\nbreak", "back\\slash\\", "a\r\nb\rc"],
 }
 STOCK_FAULTS = {
-    "snapshot_date": [*BAD_DATES, "2024-12-03", "02-12-2024", "2027-01-04"],
+    "snapshot_date": [*BAD_DATES, "2024-12-03", "02-12-2024", "2027-01-04", "0999-12-30"],
     "store_id": [None, "S-KIOSK", "S9"],
     "article_id": [None, "A-FREE", "A99"],
     "opening_stock": [*BAD_INTEGERS, "-1"],

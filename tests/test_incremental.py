@@ -167,6 +167,19 @@ def test_replaying_corrections_changes_nothing(spark, tmp_path):
     assert column(ignored.read(), "decision") == ["maybe"]
 
 
+def test_voiding_the_first_sale_of_a_day_moves_the_repairs_around_it(spark, tmp_path):
+    days = {1: "2024-03-01", 3: "2024-03-02", 5: "2024-03-02", 7: "2024-03-02", 8: "2024-03-02"}
+    rows = [sale(f"T{at}", days.get(at, "2030-01-01")) for at in range(1, 9)]
+    void = {"correction_id": 1, "reviewed_at": datetime(2024, 4, 1), "decision": "void"}
+    corrections = [void | {"transaction_id": "T3"}]
+    folder = data_folder(tmp_path, pos_transactions=rows, transaction_corrections=corrections)
+
+    replay_corrections(spark, folder, output_dir=tmp_path / "out")
+
+    without = with_transactions(folder, tmp_path / "without", rows[:2] + rows[3:])
+    assert_store_matches(spark, tmp_path / "out", without)
+
+
 def test_a_store_follows_a_change_of_masters(spark, tmp_path):
     folder = data_folder(tmp_path, pos_transactions=[sale(store_id="S2")])
     SalesStore.open(Chain(spark, folder), f"{tmp_path}/out").save_facts()
@@ -178,13 +191,15 @@ def test_a_store_follows_a_change_of_masters(spark, tmp_path):
     assert column(reopened.facts.read(), "store_id") == ["S2"]
 
 
-def test_a_repair_is_undone_once_its_date_is_no_longer_in_the_future(spark, tmp_path):
+def test_repairs_follow_the_run_date_in_both_directions(spark, tmp_path):
     folder = data_folder(tmp_path, pos_transactions=[sale("T1"), sale("T2", "2026-10-01")])
     SalesStore.open(Chain(spark, folder), f"{tmp_path}/out")
 
     merged = merge_late_sales(spark, folder, Settings(as_of="2026-10-02"), f"{tmp_path}/out")
 
     assert tuples(merged.where("change = 'updated'"), "sale_date") == [(date(2026, 10, 1),)]
+    SalesStore.open(Chain(spark, folder), f"{tmp_path}/out")
+    assert_store_matches(spark, tmp_path / "out", folder)
 
 
 def test_an_article_update_from_a_later_feed_takes_its_place_in_time(spark, tmp_path):

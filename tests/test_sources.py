@@ -14,7 +14,7 @@ from tillbook.schemas import STORES
 from tillbook.sources import csv_files
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.fingerprints import fingerprint, input_fingerprints
-from tillbook.sources.tables import read_raw
+from tillbook.sources.tables import list_records, read_raw
 
 ODD_TEXTS = [
     *["", "007", " padded ", "\t", "N/A", "NULL", "a,b", '"', '""', 'say "hi"', '"start', 'end"'],
@@ -58,6 +58,8 @@ def test_a_source_export_runs_as_it_is(spark, tmp_path, line_end):
         text = text.replace("sale_date", "date").replace("snapshot_date", "date")
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     assert tuples(sales_summary(spark, tmp_path)) == [(2, 3, 300, 180, 120, 0.4)]
+    listed = [fields for _, fields in tuples(list_records(spark, tmp_path))]
+    assert sorted(listed) == sorted(list(row.values()) for rows in exports.values() for row in rows)
 
 
 def test_a_short_record_is_padded_and_a_long_one_stops_the_job(spark, tmp_path):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
+from tillbook.functions.calendar import as_day
 from tillbook.functions.money import Total, exceeds, total
 from tillbook.schemas import INVENTORY
 from tillbook.settings import STANDARD, Settings
@@ -120,7 +121,7 @@ def missing_store_days(
 ) -> DataFrame:
     """Runs of days without a sale, between a store's first sale and the chain's last one."""
     days = materialize(Chain(spark, data_dir, settings).sales.select("store_id", "day").distinct())
-    last_day = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    last_day = as_day(days.agg(F.max("day")).first()[0])
     next_day = F.lead("day").over(Window.partitionBy("store_id").orderBy("day"))
     return (
         days.select(

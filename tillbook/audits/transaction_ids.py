@@ -74,9 +74,10 @@ def _repairs(candidates: DataFrame, everything: DataFrame, as_of: date) -> DataF
 def numbered_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`id_number`, `day` and `columns` of every raw line. The number is null unless both parse."""
     rows = read_text(spark, data_dir, TRANSACTIONS).select("transaction_id", "sale_date", *columns)
-    dated = spread(rows).withColumn("day", F.expr(parse_date("sale_date")))
-    number = f"IF(day IS NULL, NULL, {id_number('transaction_id')}) AS id_number"
-    return dated.selectExpr(number, "day", *columns)
+    parsed = spread(rows).selectExpr(
+        "*", f"{id_number('transaction_id')} AS number", f"{parse_date('sale_date')} AS day"
+    )
+    return parsed.selectExpr("IF(day IS NULL, NULL, number) AS id_number", "day", *columns)
 
 
 def id_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

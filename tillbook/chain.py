@@ -44,6 +44,7 @@ class Chain:
         self.data_dir = str(data_dir)
         self.settings = settings
         self.rules = standard_rules(settings) if rules is None else list(rules)
+        self.has_standard_rules = self.rules == standard_rules(settings)
         self._raw: dict[Table, DataFrame] = {}
         self._ledgers: dict[Table, Ledger] = {}
         self._locks = {table: RLock() for table in TABLES}
@@ -137,7 +138,7 @@ class Chain:
     @cached_property
     def _ledger_for_returns(self) -> Ledger:
         """Under the standard rules, only lines without a positive quantity need to be shuffled."""
-        if self.rules != standard_rules(self.settings):
+        if not self.has_standard_rules:
             return self.ledger(TRANSACTIONS)
         raw = self.raw(TRANSACTIONS)
         candidates = raw.where(f"{parse_integer('string(quantity)')} <= 0")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.facts.cube import Cube, build_cube, date_bounds
-from tillbook.functions.calendar import month_label, week_start
+from tillbook.functions.calendar import as_day, month_label, week_start
 from tillbook.operators.ordering import with_positions
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
@@ -24,7 +24,7 @@ def encode(cube: Cube) -> Cube:
         lambda: _dictionary(cube["articles"], "article"),
         lambda: materialize(date_bounds(cube)),
     )
-    origin = F.lit(bounds.first().origin).cast("date")
+    origin = as_day(bounds.select("origin").first().origin)
 
     def offset(day: Column | str) -> Column:
         return F.datediff(day, origin)

@@ -56,7 +56,7 @@ def breakdowns(cube: Cube, selections: Selections) -> DataFrame:
         day_is_selected()
     )
     parts = [
-        summarise(store_days, "request_id", F.lit("store"), "store_id"),
+        summarise(store_days, "request_id", F.lit("store").alias("dimension"), "store_id"),
         summarise(category_days, "request_id", F.lit("category").alias("dimension"), "category"),
         by_period(category_days, "request_id"),
     ]

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 Bound = Column | date | None
 
 
+def as_day(value: Bound) -> Column:
+    """A Python date, or None, as a column. Unlike `lit`, this copes with years before 1000."""
+    return value if isinstance(value, Column) else F.lit(value and value.isoformat()).cast("date")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before `day`."""
     return F.date_sub(day, F.weekday(day))
@@ -35,5 +40,5 @@ def whole_week_in_range(first_day: str, first: Bound, last: Bound) -> Column:
 
 
 def _inside(start: Column, end: Column, first: Bound, last: Bound) -> Column:
-    first, last = F.lit(first), F.lit(last)
+    first, last = as_day(first), as_day(last)
     return (first.isNull() | (start >= first)) & (last.isNull() | (end <= last))

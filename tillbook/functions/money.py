@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import Sql
 
+# The currency labels that tills use: Turkish lira and its hundredth, the kurus.
 LIRA = "TRY"
 KURUS = "KRS"
 KURUS_PER_LIRA = 100

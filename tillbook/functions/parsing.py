@@ -61,12 +61,9 @@ def parse_as(kind: str, text: Sql) -> Sql:
 
 def id_number(identifier: Sql) -> Sql:
     """The digits that end an id, as an integer; null without any or beyond 64 bits."""
-    digits = literal(r"(?<![0-9])[0-9]++\z")
-    return f"""IF(
-        substr({identifier}, -1) >= '0' AND substr({identifier}, -1) <= '9',
-        try_cast(regexp_extract({identifier}, {digits}, 0) AS BIGINT),
-        NULL
-    )"""
+    # A match may start only at the first digit of a run, which keeps the search linear.
+    digits = literal(r"[0-9](?<![0-9]{2})[0-9]*+\z")
+    return f"try_cast(regexp_substr({identifier}, {digits}) AS BIGINT)"
 
 
 def is_missing(text: Sql) -> Sql:

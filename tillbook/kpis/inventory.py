@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
-from tillbook.functions.calendar import week_end, week_start
+from tillbook.functions.calendar import as_day, week_end, week_start
 from tillbook.functions.money import total
 from tillbook.kpis.sales import STORE_LABELS, with_labels
 from tillbook.schemas import TABLES
@@ -87,8 +87,8 @@ def turnover_whole_weeks(
     return turnover(weeks).withColumns(
         {
             "weeks_used": F.lit(used).cast("bigint"),
-            "period_start": F.lit(first).cast("date"),
-            "period_end": week_end(F.lit(last).cast("date")),
+            "period_start": as_day(first),
+            "period_end": week_end(as_day(last)),
         }
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
+from tillbook.functions.calendar import as_day
 from tillbook.functions.text import literal
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize, output_folder, save_all
@@ -58,7 +59,7 @@ def predict(model: dict[str, DataFrame], last_day: date, days: int = HORIZON_DAY
     return (
         model["store_levels"]
         .selectExpr("*", f"explode(sequence(1, {days})) AS ahead")
-        .withColumn("day", F.date_add(F.lit(last_day), "ahead"))
+        .withColumn("day", F.date_add(as_day(last_day), "ahead"))
         .join(F.broadcast(model["weekday_factors"]), F.expr("weekday(day) = weekday"), "left")
         .selectExpr(
             "store_id", "day", "baseline_units", "level * coalesce(factor, 1) AS forecast_units"

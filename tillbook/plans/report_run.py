@@ -114,8 +114,8 @@ def selected_report_run(
     report = run_report(Chain(spark, data_dir, settings), output_dir, writers).report
     counts = {
         "turnover_weeks": report.facts["reconcile"].select("week").distinct().count(),
-        "raw_rows": sum(table["raw"] for table in report.accounts.tables),
-        "rejected_rows": sum(table["rejected"] for table in report.accounts.tables),
+        "raw_rows": sum(table.raw for table in report.accounts.tables),
+        "rejected_rows": sum(table.rejected for table in report.accounts.tables),
     }
     return (
         report.kpis["sales_by_store"]

@@ -102,10 +102,10 @@ class RepairFutureDate(Rule):
 
     def _donors(self, population: DataFrame) -> DataFrame:
         """Every row's id, `day` and `number`. The number is null unless the row can donate."""
-        return population.selectExpr(
+        return population.withColumn("_number", F.expr(_NUMBER)).selectExpr(
             "transaction_id",
             "sale_date AS day",
-            f"IF({IN_PLAY} AND NOT {self.is_future}, {_NUMBER}, NULL) AS number",
+            f"IF({IN_PLAY} AND NOT {self.is_future}, _number, NULL) AS number",
         )
 
 

@@ -73,9 +73,13 @@ class Ledger:
     def issues(self) -> DataFrame:
         """One row per flag: the values at that moment, the reason and the rule.
 
-        A row that a later rule rejects keeps its flags.
+        A row that a later rule rejects keeps its flags. If several rules flag, the flagged rows are
+        computed now, so that validation does not run once for each of them.
         """
-        frames = [self._issues_at(position) for position in self._positions_with(flagged_at)]
+        positions, flagged = self._positions_with(flagged_at), self
+        if len(positions) > 1:
+            flagged = replace(self, rows=self.rows.where(self.flagged_by(Rule))).stored()
+        frames = [flagged._issues_at(position) for position in positions]
         return stack(frames) if frames else self.clean("'' AS reason", "'' AS rule_id").limit(0)
 
     def outcomes(self) -> DataFrame:
