@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_same_rows, by_definition, records
 from tillbook.catalog import JOBS
 from tillbook.chain import Chain
-from tillbook.operators import lookup
+from tillbook.operators import key_groups, lookup
 
 
 @pytest.fixture
@@ -46,14 +46,17 @@ def test_lookups_by_range_or_list_are_equi_joins(spark, awkward_dir, plan_of, na
     assert not re.search("NestedLoop|Cartesian", plan_of(JOBS[name](spark, awkward_dir)))
 
 
-def test_masters_beyond_the_size_limit_are_joined_with_salt(
+def test_masters_beyond_the_size_limit_are_salted_and_never_broadcast(
     spark, awkward_dir, plan_of, monkeypatch
 ):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookup, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(key_groups, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(key_groups, "CROWDED_ROWS", 80)
 
-    enriched = JOBS["enrich_sales"](session, awkward_dir)
+    enriched = JOBS["enrich_sales"](spark, awkward_dir)
 
     assert len(re.findall("SortMergeJoin.*_salt", plan_of(enriched))) == 2
     assert_same_rows(records(enriched), by_definition(awkward_dir, "enrich_sales"))
+    for name in ("quarantine_transactions", "review_issues", "stream_latest_stock"):
+        assert_same_rows(records(JOBS[name](spark, awkward_dir)), by_definition(awkward_dir, name))

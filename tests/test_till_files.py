@@ -21,7 +21,7 @@ STATUS_OF = {
     HEADER: "ok",
     f'{MARK}\n{HEADER}\r\n\r\nT1,short\n \n""\nback\\,"a\r\n""b""",lone\rreturn': "ok",
     as_csv([dict(reversed(sale(note="extra").items()))], quoting=csv.QUOTE_ALL): "ok",
-    as_csv([sale(weather_condition='say "x",\n' * 20_000)] + [sale()] * 3_000): "ok",
+    as_csv([sale(weather_condition='say "x",\n' * 20_000)] + [sale()] * 22_000): "ok",
     f'{HEADER}\nT1,"cut off': "malformed",
     f'{HEADER}\nT1,"closed"late': "malformed",
     f'{HEADER}\nT1,stray"quote"': "malformed",

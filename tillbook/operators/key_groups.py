@@ -36,7 +36,8 @@ _FAN_OUT = 10_000
 def gather_by_key(rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
     """Partition `rows` for `with_surplus_mark` and `with_key_total`, and add `LINES`."""
     hashed = rows.selectExpr("*", f"xxhash64({', '.join(key)}) AS {_GROUP}", f"1L AS {LINES}")
-    crowded = [] if stored_within(rows, _TOO_SMALL_TO_BE_SKEWED) else _crowded_groups(hashed)
+    is_tiny = stored_within(rows, _TOO_SMALL_TO_BE_SKEWED)
+    crowded = [] if is_tiny else [row[_GROUP] for row in crowded_values(hashed, _GROUP).collect()]
     if not crowded:
         return hashed.repartition(_GROUP)
 
@@ -54,10 +55,12 @@ def gather_by_key(rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
     return ordinary.unionByName(compressed).repartition(_GROUP)
 
 
-def _crowded_groups(hashed: DataFrame) -> list[int]:
-    sizes = hashed.select(_GROUP).sample(SAMPLE_FRACTION, seed=0).groupBy(_GROUP).count()
-    crowded = sizes.where(f"count >= {CROWDED_ROWS * SAMPLE_FRACTION}")
-    return [row[_GROUP] for row in crowded.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
+def crowded_values(rows: DataFrame, column: str) -> DataFrame:
+    """At most `MAX_CROWDED_KEYS` frequent values of `column`, with their `estimated_rows`."""
+    sample = rows.select(column).sample(SAMPLE_FRACTION, seed=0)
+    sizes = sample.groupBy(column).agg(F.expr(f"count(*) / {SAMPLE_FRACTION}D AS estimated_rows"))
+    crowded = sizes.where(f"estimated_rows >= {CROWDED_ROWS}")
+    return crowded.orderBy(F.desc("estimated_rows")).limit(MAX_CROWDED_KEYS)
 
 
 def with_surplus_mark(gathered: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Attach the records of a master table to a much larger table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import quoted
+from tillbook.operators.key_groups import crowded_values
 from tillbook.operators.sizing import MEBIBYTE, stored_within
+from tillbook.storage.workspace import materialize
 
 # Compressed size up to which a master is broadcast.
 BROADCAST_BYTES = 16 * MEBIBYTE
 
-# A larger master is joined by shuffle, with the rows of each key spread over this many tasks.
-SALTS = 64
+# A larger master is joined by shuffle, with each crowded key cut into slices of this many rows.
+ROWS_PER_SLICE = 2_500
+MAX_SLICES = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,30 @@ class Lookup:
         """For records that are a subset of the stored table `source`, whose size bounds theirs."""
         return cls(records, key, stored_within(source, BROADCAST_BYTES))
 
-    def attach(self, rows: DataFrame, prefix: str, salt_by: Sequence[str]) -> DataFrame:
+    def attach(self, rows: DataFrame, prefix: str, origin: DataFrame) -> DataFrame:
         """Add each row's record as columns named with `prefix`; null where there is none.
 
-        `salt_by` names columns that vary among the rows of a dominant key.
+        `origin` is the table that `rows` were computed from, which is cheaper to sample. A stream
+        cannot be sampled, but there the size of a batch bounds the largest key.
         """
         records = self.records.toDF(*[prefix + name for name in self.records.columns])
         same_key = F.expr(f"{self.key} = {prefix}{self.key}")
-        if self.is_small:
-            return rows.join(F.broadcast(records), same_key, "left")
-        copies = records.withColumn("_copy", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
-        joined = salted.join(copies, same_key & F.expr("_salt = _copy"), "left")
-        return joined.drop("_salt", "_copy")
+        if self.is_small or origin.isStreaming:
+            return rows.join(F.broadcast(records) if self.is_small else records, same_key, "left")
+
+        slices = f"least(ceil(estimated_rows / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices"
+        keys = origin.selectExpr(f"coalesce(string({self.key}), '') AS _key")
+        crowded = materialize(crowded_values(keys, "_key").selectExpr("_key", slices))
+        salt = F.pmod(F.xxhash64(*map(quoted, origin.columns)), "_slices")
+        salted = _with_slices(rows, self.key, crowded).withColumn("_salt", salt)
+        copies = _with_slices(records, prefix + self.key, crowded).selectExpr(
+            *records.columns, "explode(sequence(0, _slices - 1)) AS _copy"
+        )
+        # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
+        joined = salted.join(copies.hint("merge"), same_key & F.expr("_salt = _copy"), "left")
+        return joined.drop("_slices", "_salt", "_copy")
+
+
+def _with_slices(rows: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    matched = rows.join(F.broadcast(crowded), F.expr(f"{key} = _key"), "left")
+    return matched.drop("_key").withColumn("_slices", F.expr("coalesce(bigint(_slices), 1)"))

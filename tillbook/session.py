@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     # and with it the work of the JIT compiler.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

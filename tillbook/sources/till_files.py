@@ -1,16 +1,15 @@
 """CSV files from tills that were offline, delivered as rows of a table.
 
 Every file has its own header and quoting, and a broken file must be refused whole, which Spark's
-CSV reader cannot do. So each text is cut up by regular expressions, without a shuffle. All their
-repetitions are possessive: matching takes linear time and no stack, whatever a file holds.
+CSV reader cannot do. So each text is cut up by regular expressions. All their repetitions are
+possessive: matching takes linear time and no stack, whatever a file holds.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import has_shape
-from tillbook.functions.text import Sql, literal
-from tillbook.operators.sizing import spread
+from tillbook.functions.text import Sql, literal, message
+from tillbook.operators.sizing import MEBIBYTE, spread
 from tillbook.schemas import TRANSACTIONS
 from tillbook.sources.tables import read_feed
 from tillbook.storage import files
@@ -19,13 +18,18 @@ from tillbook.storage.workspace import materialize, output_folder, save_all
 TILL_FILES = "till_files"
 DELIVERY_COLUMNS = ("file_id", "file_name", "received_at", "csv_text")
 
+# The records of a larger file are dealt out to all cores before they are cut into fields.
+LARGE_FILE_BYTES = MEBIBYTE
+
 # RFC 4180, with LF as well as CRLF for a line end. A CR on its own is an ordinary character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-_FILE = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}|[^,]*+)"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# A whole sound file, once the most commas that a record may have are filled in.
+_SOUND_FILE = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z"
 
 
 def _fields_of(record: Sql) -> Sql:
@@ -39,48 +43,46 @@ def _fields_of(record: Sql) -> Sql:
 
 
 def inspect_files(deliveries: DataFrame) -> DataFrame:
-    """Add each file's `header`, its data `records` as arrays of fields, and its `status`.
+    """Add each file's `header`, the texts of its data `records` and its `status`.
 
     The status is `empty`, `malformed` (bad quoting, a repeated header name or an overlong record),
     `missing_column` or `ok`. Extra columns and short records are fine.
     """
     body = f"IF(startswith(csv_text, {literal(_BYTE_ORDER_MARK)}), substr(csv_text, 2), csv_text)"
-    written = f"regexp_extract_all(body, {literal(_RECORD)}, 0)"
-    lines = f"transform({written}, line -> {_fields_of('line')})"
     required = f"array({', '.join(map(literal, TRANSACTIONS.columns))})"
     status = f"""CASE
         WHEN header IS NULL THEN 'empty'
-        WHEN NOT {has_shape("body", _FILE)}
-            OR size(array_distinct(header)) < size(header)
-            OR exists(records, record -> size(record) > size(header)) THEN 'malformed'
+        WHEN NOT rlike(body, {message(_SOUND_FILE, "size(header) - 1")}) THEN 'malformed'
+        WHEN size(array_distinct(header)) < size(header) THEN 'malformed'
         WHEN size(array_except({required}, header)) > 0 THEN 'missing_column'
         ELSE 'ok'
     END"""
     return (
         deliveries.withColumn("body", F.expr(body))
-        .withColumn("lines", F.expr(lines))
-        .selectExpr("*", "get(lines, 0) AS header", "slice(lines, 2, size(lines)) AS records")
+        .withColumn("lines", F.expr(f"regexp_extract_all(body, {literal(_RECORD)}, 0)"))
+        .withColumn("header", F.expr(_fields_of("get(lines, 0)")))
+        .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
         # As a generator's output, the status keeps later filters from repeating the parse.
         .selectExpr(*deliveries.columns, "header", "records", f"explode(array({status})) AS status")
     )
 
 
-def records_of(inspected: DataFrame) -> DataFrame:
+def records_of(inspected: DataFrame, *file_columns: str) -> DataFrame:
     """The records of the sound files as raw transactions, with `file_id` and `record_number`."""
-    places = ", ".join(
-        f"int(array_position(header, '{name}')) - 1" for name in TRANSACTIONS.columns
-    )
-    values = [
-        f"coalesce(get(record, places[{place}]), '') AS {name}"
-        for place, name in enumerate(TRANSACTIONS.columns)
-    ]
-    return (
-        inspected.selectExpr("file_id", "status", "records", f"array({places}) AS places")
-        .selectExpr(
-            "file_id", "places", "posexplode(IF(status = 'ok', records, NULL)) AS (at, record)"
-        )
-        .selectExpr("file_id", "at + 1L AS record_number", *values)
-    )
+    origin, names = ["file_id", *file_columns], TRANSACTIONS.columns
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in names)
+
+    def texts(size_class: Column) -> DataFrame:
+        located = inspected.where(size_class).withColumn("places", F.expr(f"array({places})"))
+        each_record = "posexplode(IF(status = 'ok', records, NULL)) AS (at, record)"
+        return located.selectExpr(*origin, "places", each_record)
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    cores = inspected.sparkSession.sparkContext.defaultParallelism
+    records = texts(~is_large).union(texts(is_large).repartition(cores))
+    values = [f"coalesce(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(names)]
+    split = records.withColumn("fields", F.expr(_fields_of("record")))
+    return split.selectExpr(*origin, "at + 1L AS record_number", *values)
 
 
 def refused_files(inspected: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.parsing import parse_date
+from tillbook.operators.stacking import stack
 from tillbook.sources.till_files import TILL_FILES, inspect_files, records_of, refused_files
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
@@ -19,19 +20,16 @@ _DELIVERY_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz,
 
 def receipts(inspected: DataFrame) -> DataFrame:
     """One row per file: its status, and how many of its records there are, undated and late."""
-    texts = "transform(IF(status = 'ok', records, array()), record -> get(record, date_place))"
-    is_late = f"datediff(received_day, day) > {LATE_AFTER_DAYS}"
+    dated = inspected.withColumn("received_day", F.to_date("received_at"))
+    described = ["file_id", "received_day", "status"]
+    records = records_of(dated, *described[1:]).withColumn("day", F.expr(parse_date("sale_date")))
     return (
-        inspected.withColumn("date_place", F.expr("int(array_position(header, 'sale_date')) - 1"))
-        .withColumn("received_day", F.to_date("received_at"))
-        .withColumn("days", F.expr(f"transform({texts}, text -> {parse_date('text')})"))
-        .selectExpr(
-            "file_id",
-            "received_day",
-            "status",
-            "size(days) AS records",
-            "size(filter(days, day -> day IS NULL)) AS undated_records",
-            f"size(filter(days, day -> {is_late})) AS late_records",
+        stack([dated.select(*described), records])
+        .groupBy(*described)
+        .agg(
+            F.expr("count(record_number) AS records"),
+            F.expr("count(record_number) - count(day) AS undated_records"),
+            F.expr(f"count_if(datediff(received_day, day) > {LATE_AFTER_DAYS}) AS late_records"),
         )
     )
 

@@ -53,7 +53,7 @@ def validate(
         without_shuffle = [other for other in earlier if not isinstance(other, ExactCopy)]
         return _annotate(everything, table, without_shuffle, context)
 
-    context = Context(raw.columns, master, population)
+    context = Context(raw, master, population)
     return Ledger(table, own_rules, context, _annotate(raw, table, own_rules, context))
 
 

@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import Sql, literal, quoted
+from tillbook.functions.text import Sql, literal
 from tillbook.operators.lookup import Lookup
 from tillbook.schemas import Table
 
@@ -52,22 +52,26 @@ class Context:
     """What a rule may consult besides the row itself.
 
     Attributes:
-        columns: The columns of the raw table, extra ones included.
+        raw: The rows as delivered.
         master: Gives the clean rows of a master table.
         population: Gives the whole table as it reaches a rule. Rejected rows are present but not
             `IN_PLAY`; surplus copies may still be in play.
     """
 
-    columns: list[str]
+    raw: DataFrame
     master: Callable[[Table], Lookup]
     population: Callable[["Rule"], DataFrame]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the raw table, extra ones included."""
+        return self.raw.columns
+
     def with_master(self, rows: DataFrame, master: Table) -> DataFrame:
         """Attach each row's master record (see `from_master`). All callers share one join."""
         if from_master(master, master.key[0]) in rows.columns:
             return rows
-        whole_row = [quoted(column) for column in self.columns]
-        return self.master(master).attach(rows, from_master(master, ""), salt_by=whole_row)
+        return self.master(master).attach(rows, from_master(master, ""), origin=self.raw)
 
 
 @dataclass(frozen=True)
