@@ -180,6 +180,37 @@ def test_voiding_the_first_sale_of_a_day_moves_the_repairs_around_it(spark, tmp_
     assert_store_matches(spark, tmp_path / "out", without)
 
 
+def test_a_file_that_was_taken_in_does_not_undo_a_later_void(spark, tmp_path):
+    void = {"correction_id": 1, "reviewed_at": datetime(2024, 4, 1), "decision": "void"}
+    folder = data_folder(
+        tmp_path,
+        till_files=[till_file(1, [sale("T1"), sale("T2")])],
+        transaction_corrections=[void | {"transaction_id": "T2"}],
+    )
+    merge_late_sales(spark, folder, output_dir=tmp_path)
+    replay_corrections(spark, folder, output_dir=tmp_path)
+    assert column(merge_late_sales(spark, folder, output_dir=tmp_path), "transaction_id") == ["T1"]
+
+
+def test_a_merge_that_died_halfway_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    late = [till_file(1, [sale("T1", quantity="2"), sale("T2")])]
+    folder = data_folder(tmp_path, pos_transactions=[sale("T1")], till_files=late)
+    upsert, out = StoredTable.upsert, tmp_path / "out"
+
+    def die_before_the_clean_table(table, rows, cleared=None):
+        if table.path.endswith("clean/pos_transactions"):
+            raise OSError("lost the cluster")
+        upsert(table, rows, cleared)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoredTable, "upsert", die_before_the_clean_table)
+        refresh_facts_incrementally(spark, folder, output_dir=out)
+
+    facts = refresh_facts_incrementally(spark, folder, output_dir=out)
+    assert tuples(facts, "transactions", "units") == [(1, 1)]
+    assert_store_matches(spark, out, with_files_added(folder, tmp_path / "merged"))
+
+
 def test_a_store_follows_a_change_of_masters(spark, tmp_path):
     folder = data_folder(tmp_path, pos_transactions=[sale(store_id="S2")])
     SalesStore.open(Chain(spark, folder), f"{tmp_path}/out").save_facts()

@@ -59,7 +59,8 @@ def test_a_source_export_runs_as_it_is(spark, tmp_path, line_end):
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     assert tuples(sales_summary(spark, tmp_path)) == [(2, 3, 300, 180, 120, 0.4)]
     listed = [fields for _, fields in tuples(list_records(spark, tmp_path))]
-    assert sorted(listed) == sorted(list(row.values()) for rows in exports.values() for row in rows)
+    declared = (exports | {"stores.csv": [store()]}).values()
+    assert sorted(listed) == sorted(list(row.values()) for rows in declared for row in rows)
 
 
 def test_a_short_record_is_padded_and_a_long_one_stops_the_job(spark, tmp_path):

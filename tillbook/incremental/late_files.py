@@ -6,26 +6,40 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.incremental.sales_store import ID, Revision, SalesStore
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.till_files import TILL_FILES, inspect_folder, records_of, refused_files
+from tillbook.sources.till_files import (
+    TILL_FILES,
+    inspect_files,
+    read_deliveries,
+    records_of,
+    refused_files,
+)
 from tillbook.storage import files
 from tillbook.storage.stored_table import StoredTable
 from tillbook.storage.workspace import materialize, output_folder, side_by_side
 
 
-def take_in_files(store: SalesStore, inspected: DataFrame) -> Revision:
-    """Add the records of sound files to the store, and quarantine the broken files.
+def take_in_files(store: SalesStore, deliveries: DataFrame) -> Revision:
+    """Add the records of new, sound files to the store, and quarantine the new, broken files.
 
-    A file that was taken in before replaces its own rows, so it is never counted twice.
+    A file that was taken in before is skipped, so it cannot undo a later correction. One whose
+    intake died halfway replaces its own rows.
     """
-    path = files.join(store.folder, "quarantine", TILL_FILES)
+    spark = store.spark
+    taken = StoredTable(spark, files.join(store.folder, "taken_in", TILL_FILES), ["file_id"])
+    refused = StoredTable(spark, files.join(store.folder, "quarantine", TILL_FILES), ["file_id"])
+    if taken.exists():
+        deliveries = deliveries.join(taken.read(), "file_id", "left_anti")
+    inspected = inspect_files(deliveries)
     late, _ = side_by_side(
-        store.spark,
+        spark,
         lambda: materialize(records_of(inspected).drop("record_number")),
-        lambda: StoredTable(store.spark, path, ["file_id"]).upsert(refused_files(inspected)),
+        lambda: refused.upsert(refused_files(inspected)),
     )
-    ids, file_ids = late.select(ID).distinct(), late.select("file_id").distinct()
+    ids, file_ids = late.select(ID).distinct(), deliveries.select("file_id")
     others = store.raw.read().join(ids, ID, "left_semi").join(file_ids, "file_id", "left_anti")
-    return store.revise(ids, others.unionByName(late))
+    revision = store.revise(ids, others.unionByName(late))
+    taken.upsert(file_ids)
+    return revision
 
 
 def merge_late_sales(
@@ -38,7 +52,7 @@ def merge_late_sales(
     """
     folder = output_folder(spark, "sales", output_dir)
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
-    changes = take_in_files(store, inspect_folder(spark, data_dir)).changes
+    changes = take_in_files(store, read_deliveries(spark, data_dir)).changes
 
     present = store.clean.read().join(changes.select(ID, "change"), ID, "left")
     removed = changes.where("after IS NULL").select("before.*", "change")
@@ -58,7 +72,7 @@ def refresh_facts_incrementally(
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     if not store.facts.exists():
         store.save_facts()
-    store_days = take_in_files(store, inspect_folder(spark, data_dir)).store_days
+    store_days = take_in_files(store, read_deliveries(spark, data_dir)).store_days
 
     facts = store.facts.read()
     marked = facts.join(store_days.withColumn("refreshed", F.lit(True)), store_days.columns, "left")

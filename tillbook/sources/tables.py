@@ -98,5 +98,5 @@ def as_fields(rows: DataFrame, table: Table, *others: str) -> DataFrame:
 
 
 def list_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the four input tables as text, exactly as written."""
+    """The declared columns of every record of the four input tables, exactly as written."""
     return stack(as_fields(read_text(spark, data_dir, table), table) for table in TABLES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import Sql, literal, message
 from tillbook.operators.sizing import MEBIBYTE, spread
 from tillbook.schemas import TRANSACTIONS
-from tillbook.sources.tables import read_feed
+from tillbook.sources.tables import read_feed, require_columns
 from tillbook.storage import files
 from tillbook.storage.workspace import materialize, output_folder, save_all
 
@@ -90,9 +90,11 @@ def refused_files(inspected: DataFrame) -> DataFrame:
     return inspected.where("status != 'ok'").select(*DELIVERY_COLUMNS, "status")
 
 
-def inspect_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`inspect_files` over the deliveries of a data folder."""
-    return inspect_files(spread(read_feed(spark, data_dir, TILL_FILES).select(*DELIVERY_COLUMNS)))
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files of a data folder."""
+    deliveries = read_feed(spark, data_dir, TILL_FILES)
+    require_columns(deliveries, DELIVERY_COLUMNS, TILL_FILES)
+    return spread(deliveries.select(*DELIVERY_COLUMNS))
 
 
 def till_file_manifest(
@@ -103,7 +105,7 @@ def till_file_manifest(
     `duplicate_of` is the first file with the same bytes.
     """
     described = materialize(
-        inspect_folder(spark, data_dir).selectExpr(
+        inspect_files(read_deliveries(spark, data_dir)).selectExpr(
             "file_id",
             "file_name",
             "bigint(octet_length(csv_text)) AS size_bytes",
@@ -122,6 +124,6 @@ def till_file_manifest(
 
 def read_till_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the records of all sound files to a raw table and return it; quarantine the others."""
-    inspected = inspect_folder(spark, data_dir)
+    inspected = inspect_files(read_deliveries(spark, data_dir))
     outputs = {"raw": records_of(inspected), f"quarantine/{TILL_FILES}": refused_files(inspected)}
     return save_all(outputs, output_folder(spark, TILL_FILES, output_dir))["raw"]

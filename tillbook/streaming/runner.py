@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,9 @@ STATE_DEFAULTS = {
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The defaults are set on the shared session only while a stream starts and takes its own copy.
+_ONE_START_AT_A_TIME = Lock()
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """The Parquet files of a table as they arrive, read with a declared schema."""
@@ -55,7 +59,7 @@ def catch_up(folder: str, streams: Mapping[str, tuple[DataFrame, BatchHandler]])
         for name, (rows, handle) in streams.items():
             writer = rows.writeStream.outputMode("update").trigger(availableNow=True)
             writer = writer.option("checkpointLocation", files.join(folder, "checkpoints", name))
-            with _state_defaults(rows.sparkSession):
+            with _ONE_START_AT_A_TIME, _state_defaults(rows.sparkSession):
                 queries.append(writer.foreachBatch(handle).start())
         for query in queries:
             query.awaitTermination()
