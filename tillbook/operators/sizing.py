@@ -1,15 +1,11 @@
 """Choices that depend on how large a table is on storage. None of them runs a Spark job."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tillbook.storage import files
-
 MEBIBYTE = 1 << 20
 
-_MAX_FILES_TO_MEASURE = 256
 _SPLIT_BYTES_PER_CORE = 2 * MEBIBYTE
 
 
@@ -18,21 +14,27 @@ def scanned_files(table: DataFrame) -> Sequence[str]:
     return table._jdf.inputFiles()
 
 
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of the files that `table` scans, as Spark listed them; None if it scans none."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    indexes = {scan.relation().location() for scan in scans if scan.nodeName() == "LogicalRelation"}
+    return sum(index.sizeInBytes() for index in indexes) if indexes else None
+
+
 def stored_within(table: DataFrame, limit: int) -> bool:
     """Whether the files that `table` scans are known to hold at most `limit` bytes."""
-    paths = scanned_files(table)
-    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return sum(files.size(table.sparkSession, unquote(path)) for path in paths) <= limit
+    size = stored_bytes(table)
+    return size is not None and size <= limit
 
 
-def spread(table: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+def spread(table: DataFrame, size: int | None = None) -> DataFrame:
     """Give every core a share of a table that is too small for its scan to be split that far.
 
     Meant to precede heavy per-row work. A large table is returned as it is. A stream cannot be
-    measured, so its caller states `stored_bytes`.
+    measured, so its caller states its `size` in bytes.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     limit = cores * _SPLIT_BYTES_PER_CORE
-    is_small = stored_within(table, limit) if stored_bytes is None else stored_bytes <= limit
+    is_small = stored_within(table, limit) if size is None else size <= limit
     return table.repartition(cores) if is_small else table

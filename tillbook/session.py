@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process, as in tests."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package without its being installed."""
+    root, variables = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    known = [path for path in variables.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if runs_locally(spark) and root not in known:
+        variables["PYTHONPATH"] = os.pathsep.join([*known, root])

@@ -101,10 +101,15 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return system.mkdirs(destination.getParent()) and system.rename(origin, destination)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under `parent` that lasts as long as the application."""
-    path = join(parent, uuid.uuid4().hex)
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under `parent` that lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, uuid.uuid4().hex)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -1,18 +1,20 @@
 """The shared work folder, named by `spark.checkpoint.dir`.
 
 Intermediate results are written there as Parquet. They survive the loss of any executor, and each
-later step reads only the columns that it needs.
+later step reads only the columns that it needs. They are removed once no plan refers to them.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import SettingsError
@@ -66,15 +68,59 @@ def _saved(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
 
+def _scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, files.join(shared_folder(spark), "tillbook", "scratch"))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    scratch = files.join(shared_folder(spark), "tillbook", "scratch")
-    return files.join(files.create_temporary_folder(spark, scratch), "rows")
+    return files.join(_scratch_folder(spark).path, "rows")
+
+
+class _Intermediates:
+    """The folders that `materialize` has made in this application.
+
+    Every plan that reads such a table holds its file index. So a folder is no longer needed when
+    the JVM has collected that index, which is also how Spark finds unused shuffle files.
+    """
+
+    def __init__(self, context: SparkContext):
+        self._references = context._jvm.java.lang.ref
+        self._collected = self._references.ReferenceQueue()
+        self._by_index: dict[Any, files.TemporaryFolder] = {}
+        self._lock = threading.Lock()
+        self.by_table: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
+    def track(self, table: DataFrame, folder: files.TemporaryFolder) -> None:
+        index = table._jdf.queryExecution().analyzed().relation().location()
+        with self._lock:
+            self._by_index[self._references.WeakReference(index, self._collected)] = folder
+            self.by_table[table] = folder
+
+    def remove_unused(self) -> None:
+        with self._lock:
+            while (reference := self._collected.poll()) is not None:
+                self._by_index.pop(reference).remove()
+
+
+_intermediates = cache(_Intermediates)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once for several readers, and cut their lineage."""
-    return save(rows, scratch_path(rows.sparkSession))
+    intermediates = _intermediates(rows.sparkSession.sparkContext)
+    intermediates.remove_unused()
+    folder = _scratch_folder(rows.sparkSession)
+    path = files.join(folder.path, "rows")
+    rows.write.parquet(path)
+    table = _saved(rows, path)
+    intermediates.track(table, folder)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the storage of a large result of `materialize` at once. Nothing may read it later."""
+    _intermediates(table.sparkSession.sparkContext).by_table.pop(table).remove()
 
 
 @contextmanager
