@@ -46,6 +46,11 @@ SCHEMAS = {
         ("min_units_for_margin_pct", pa.int64()),
     ],
 }
+SCHEMAS |= {
+    "stores_reissued": SCHEMAS["stores"],
+    "articles_reissued": SCHEMAS["articles"],
+    "recent_till_files": SCHEMAS["till_files"],
+}
 
 
 def store(store_id="S1", **changes):

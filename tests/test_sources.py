@@ -1,5 +1,6 @@
 """Reading tables and fingerprinting their files. The odd values are made up for the tests."""
 
+import codecs
 import hashlib
 from pathlib import Path
 
@@ -11,7 +12,6 @@ from tillbook.chain import Chain
 from tillbook.errors import InputError
 from tillbook.kpis.sales import sales_summary
 from tillbook.schemas import STORES
-from tillbook.sources import csv_files
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.fingerprints import fingerprint, input_fingerprints
 from tillbook.sources.tables import list_records, read_raw
@@ -77,31 +77,39 @@ def test_a_short_record_is_padded_and_a_long_one_stops_the_job(spark, tmp_path):
         [as_csv([store()]) + ",,,,,,,surplus\n"],
         [as_csv([store()]), as_csv([dict(reversed(store().items()))])],
         [as_csv([store()]), as_csv([store(extra="x")])],
+        [as_csv([store()]) + '"never closed\n'],
         [""],
     ],
-    ids=["long record", "other order", "other width", "no header"],
+    ids=["long record", "other order", "other width", "open quote", "no header"],
 )
 def test_broken_csv_stops_validation_with_a_message(spark, tmp_path, parts):
     (tmp_path / "stores.csv").mkdir()
     for number, text in enumerate(parts):
         (tmp_path / f"stores.csv/{number}.csv").write_text(text)
-    with pytest.raises(InputError, match="stores is not valid CSV|stores.csv is empty"):
+    with pytest.raises(InputError, match="stores.csv is not valid CSV|stores.csv is empty"):
         Chain(spark, tmp_path).ledger(STORES)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('"Quoted", name', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_span_lines(
-    spark, tmp_path, monkeypatch, name, is_split
-):
-    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
+@pytest.mark.parametrize("block_bytes", [700, 2**27], ids=["many tasks", "one task"])
+def test_the_grammar_is_the_same_however_a_file_is_split(spark, tmp_path, block_bytes):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    (tmp_path / "stores.csv").write_text(as_csv([store(store_name=name)] * 300))
-
-    loaded = read_raw(session, tmp_path, STORES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    texts = [*ODD_TEXTS[:-1], '"\n",\n""', "\n\na,b\n", "many\r\nlines," * 300] * 3
+    quoted = [(text, str(at)) for at, text in enumerate(texts)] + [("a", "b")]
+    contents = {
+        "quoted.csv": as_csv([dict(zip("ab", row)) for row in quoted], lineterminator="\r\n"),
+        "plain.csv": "a,b\n" + '1,x\r\n2,p\rq\n3,5" nail\n' * 50,
+        "stray.csv": '\n"a","b"\n5" nail,"x\ny"\n7" nail,',
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    plain = [("1", "x"), ("2", "p\rq"), ("3", '5" nail')] * 50
+    stray = [('5" nail', "x\ny"), ('7" nail', "")]
 
-    assert column(loaded, "store_name") == [name] * 300
-    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+    assert tuples(read_csv(session, str(tmp_path))) == sorted(quoted + plain + stray)
+    alone = read_csv(session, f"{tmp_path}/plain.csv")
+    assert tuples(alone) == sorted(plain)
+    assert (alone.rdd.getNumPartitions() > 1) == (block_bytes == 700)
 
 
 def test_files_of_one_table_with_different_headers_stop_the_job(spark, tmp_path):
@@ -135,11 +143,22 @@ def test_every_input_file_is_fingerprinted(spark, tmp_path):
     assert tuples(found, "table_name", "size_bytes", "sha256") == expected
 
 
-def test_large_files_are_hashed_in_blocks(spark, tmp_path):
-    contents = {"small.csv": b"tiny", "large one.csv.gz": bytes(range(256)) * 40_000}
+def test_large_files_are_hashed_through_a_file_system_that_only_the_session_knows(spark, tmp_path):
+    noise = bytes(range(256)) * 4000
+    contents = {
+        "small.csv": b"tiny",
+        "large one.csv.gz": noise,
+        "binary.parquet": noise + b"\n\n",
+        "marked.csv": codecs.BOM_UTF8 + noise,
+        "marked and ended.csv": codecs.BOM_UTF8 + noise + b"\r\n",
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    found = tuples(fingerprint(spark, str(tmp_path), in_memory_bytes=100), "size_bytes", "sha256")
-    assert found == [
-        (len(content), hashlib.sha256(content).hexdigest()) for content in contents.values()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", tmp_path.as_uri())
+
+    expected = [
+        (f"viewfs://lake/in/{name}", len(content), hashlib.sha256(content).hexdigest())
+        for name, content in sorted(contents.items())
     ]
+    for in_memory_bytes in (100, 2**30):
+        assert tuples(fingerprint(spark, "viewfs://lake/in", in_memory_bytes)) == expected

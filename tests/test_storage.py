@@ -1,6 +1,8 @@
 """Stored tables and the shared work folder."""
 
+import gc
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,8 +10,9 @@ import pytest
 
 from tests.comparing import tuples
 from tillbook.errors import InputError, SettingsError
+from tillbook.operators.sizing import stored_within
 from tillbook.storage import stored_table
-from tillbook.storage.stored_table import StoredTable
+from tillbook.storage.stored_table import Partitioning, StoredTable
 from tillbook.storage.workspace import materialize, shared_folder
 
 
@@ -41,6 +44,40 @@ def test_upserts_behave_like_a_dictionary_across_rewrites(spark, tmp_path, monke
     assert table.superseded_folders()
 
 
+def test_twenty_small_upserts_rewrite_no_untouched_partition(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/a [b]", ["key"], Partitioning("initial", "left(key, 1)"))
+    table.replace(pairs(spark, [("a1", 0), ("a2", 0), ("b1", 0)]))
+    first, untouched = table.live_folders()["data"]
+    for value in range(20):
+        table.upsert(pairs(spark, [("a1", value)]))
+
+    live = table.live_folders()
+    assert untouched in live["data"] and first in table.superseded_folders()
+    assert len(live["changes"]) == 4
+    assert tuples(table.read()) == [("a1", 19), ("a2", 0), ("b1", 0)]
+    assert tuples(table.read(near=pairs(spark, [("b7", 0)]))) == [("b1", 0)]
+
+
+def test_an_intermediate_result_lasts_as_long_as_a_plan_needs_it(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    derived = materialize(spark.range(3)).where("id > 0")
+    unused = folder_of(materialize(spark.range(3)))
+    for _ in range(10):
+        gc.collect()
+        spark._jvm.System.gc()
+        materialize(spark.range(1))
+        if not unused.exists():
+            break
+    assert not unused.exists() and tuples(derived) == [(1,), (2,)]
+
+
+def test_a_small_table_in_many_files_is_still_small(spark, tmp_path):
+    spark.range(300).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/rows")
+    assert stored_within(spark.read.parquet(f"{tmp_path}/rows"), 2**20)
+
+
 def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     first = table.replace(pairs(spark, [("a", 1)]))

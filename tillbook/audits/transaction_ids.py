@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.chain import Chain
 from tillbook.functions.parsing import id_number, parse_date
 from tillbook.functions.text import literal
 from tillbook.operators.key_groups import with_key_total
@@ -15,7 +16,7 @@ from tillbook.operators.sizing import spread
 from tillbook.operators.stacking import stack
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.tables import land, read_text
+from tillbook.sources.tables import read_text
 from tillbook.storage.workspace import materialize, side_by_side
 from tillbook.validation.engine import validate
 from tillbook.validation.future_dates import DONOR_ID, INFERRED_DATE, UNORDERED, RepairFutureDate
@@ -36,7 +37,7 @@ def repair_future_dates(
 
     The outcome is `repaired`, `no_earlier_id`, or `unordered` if ids are not in date order.
     """
-    raw = land(spark, data_dir, TRANSACTIONS)
+    raw = Chain(spark, data_dir).raw(TRANSACTIONS)
     rules = rules_through(DateFormat, TRANSACTIONS, standard_rules(STANDARD))
     row_rules = [rule for rule in rules if not rule.compares_rows]
     ever_future = raw.where(f"{parse_date('string(sale_date)')} > {literal(min(run_dates))}")
@@ -109,7 +110,7 @@ def repeated_id_diagnosis(
     An id survives validation if exactly one of its `valid_versions` remains.
     """
     rules = rules_through(KeyConflict, TRANSACTIONS, standard_rules(settings))
-    ledger = validate(land(spark, data_dir, TRANSACTIONS), TRANSACTIONS, rules)
+    ledger = validate(Chain(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS, rules)
     repeated = with_key_total(ledger.rows, TRANSACTIONS.key, "true", "lines").where("lines > 1")
     varying = ", ".join(
         f"IF(min({ledger.raw_text(name)}) < max({ledger.raw_text(name)}), '{name}', NULL)"

@@ -1,10 +1,10 @@
 """A store chain's data folder, validated on demand: the starting point of every batch job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import in_range, month_label, week_start, whole_week_in_range
@@ -15,7 +15,7 @@ from tillbook.operators.lookup import Lookup
 from tillbook.schemas import ARTICLES, INVENTORY, MASTERS, STORES, TABLES, TRANSACTIONS, Table
 from tillbook.selection import at_selected_stores, check_selection
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.tables import land
+from tillbook.sources.tables import conform, land, locate
 from tillbook.storage.workspace import side_by_side
 from tillbook.validation.engine import validate
 from tillbook.validation.ledger import Ledger
@@ -24,6 +24,9 @@ from tillbook.validation.rulebook import rules_through, standard_rules
 from tillbook.validation.structure_rules import KnownIn
 from tillbook.validation.trade_rules import QuantityNotPositive
 
+# The tables in which a later, complete export of the masters arrives.
+REISSUED_MASTERS = {STORES: "stores_reissued", ARTICLES: "articles_reissued"}
+
 
 class Chain:
     """The four input tables of a data folder and their validated views.
@@ -31,6 +34,8 @@ class Chain:
     A table is opened when it is first needed, and the views are lazy. Validation always covers the
     whole input; the selection in `settings` applies afterwards, to `stores`, `sales`, `returns` and
     `snapshots`. Call `keep` before computing many results from one chain.
+
+    `substitutes` names other tables of the folder, or gives rows, to stand in for input tables.
     """
 
     def __init__(
@@ -39,25 +44,65 @@ class Chain:
         data_dir: str,
         settings: Settings = STANDARD,
         rules: Sequence[Rule] | None = None,
+        substitutes: Mapping[Table, str | DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
         self.rules = standard_rules(settings) if rules is None else list(rules)
         self.has_standard_rules = self.rules == standard_rules(settings)
+        self.substitutes = dict(substitutes or {})
         self._raw: dict[Table, DataFrame] = {}
+        self._raw_counts: dict[Table, int] = {}
         self._ledgers: dict[Table, Ledger] = {}
         self._locks = {table: RLock() for table in TABLES}
-        if settings.stores or settings.regions:
-            check_selection(self.ledger(STORES).clean(), settings)
+        self._selection_is_unchecked = bool(settings.stores or settings.regions)
+
+    def substituting(self, substitutes: Mapping[Table, str | DataFrame]) -> "Chain":
+        """A chain like this one in which other rows stand in for some tables."""
+        return Chain(
+            self.spark, self.data_dir, self.settings, self.rules, self.substitutes | substitutes
+        )
+
+    def check_selection(self) -> None:
+        """Stop if the settings name a store or region that no clean store has."""
+        with self._locks[STORES]:
+            if self._selection_is_unchecked:
+                self._plan(STORES)
+                check_selection(self._ledgers[STORES].clean(), self.settings)
+                self._selection_is_unchecked = False
+
+    @property
+    def at_selected_stores(self) -> Column:
+        """Whether a row's store and region are selected."""
+        self.check_selection()
+        return at_selected_stores(self.settings)
+
+    def input_paths(self) -> dict[str, str]:
+        """Where each table that comes from the data folder lies."""
+        return {
+            table.name: self._path(table)
+            for table in TABLES
+            if not isinstance(self.substitutes.get(table), DataFrame)
+        }
 
     def raw(self, table: Table) -> DataFrame:
         """A table as delivered."""
         with self._locks[table]:
             if table not in self._raw:
-                self._raw[table] = land(self.spark, self.data_dir, table)
+                given = self.substitutes.get(table)
+                if isinstance(given, DataFrame):
+                    self._raw[table] = conform(given, table)
+                else:
+                    self._raw[table] = land(self.spark, self._path(table), table)
             return self._raw[table]
 
+    def raw_count(self, table: Table) -> int:
+        """How many rows were delivered."""
+        if table not in self._raw_counts:
+            self._raw_counts[table] = self.raw(table).count()
+        return self._raw_counts[table]
+
     def ledger(self, table: Table) -> Ledger:
         """The outcome of every row of a table."""
         return self.open(table)._ledgers[table]
@@ -86,7 +131,7 @@ class Chain:
     def stores(self) -> DataFrame:
         """The selected clean stores."""
         clean = self.ledger(STORES).clean().select(*STORES.columns)
-        return clean.where(at_selected_stores(self.settings))
+        return clean.where(self.at_selected_stores)
 
     @property
     def articles(self) -> DataFrame:
@@ -112,7 +157,7 @@ class Chain:
     def snapshots_of_all_dates(self) -> DataFrame:
         """The clean snapshots of the selected stores with their store and article columns."""
         snapshots = with_masters(self.ledger(INVENTORY), IN_PLAY, *MASTERS)
-        return snapshots.where(at_selected_stores(self.settings))
+        return snapshots.where(self.at_selected_stores)
 
     @property
     def snapshots(self) -> DataFrame:
@@ -122,13 +167,17 @@ class Chain:
     def select_lines(self, lines: DataFrame) -> DataFrame:
         """Those till lines, given with their `region`, that lie inside the selection."""
         inside = in_range("sale_date", self.settings.date_from, self.settings.date_to)
-        return lines.where(inside & at_selected_stores(self.settings))
+        return lines.where(inside & self.at_selected_stores)
 
     def select_snapshots(self, snapshots: DataFrame) -> DataFrame:
         """Likewise for snapshots, all seven of whose days must lie inside the dates."""
         settings = self.settings
         inside = whole_week_in_range("snapshot_date", settings.date_from, settings.date_to)
-        return snapshots.where(inside & at_selected_stores(settings))
+        return snapshots.where(inside & self.at_selected_stores)
+
+    def _path(self, table: Table) -> str:
+        names = [self.substitutes[table]] if table in self.substitutes else [table.name, table.label]
+        return locate(self.spark, self.data_dir, *names)
 
     def _plan(self, table: Table) -> None:
         with self._locks[table]:

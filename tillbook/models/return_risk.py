@@ -13,6 +13,7 @@ from tillbook.operators.stacking import stack
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
+from tillbook.storage.attempts import begin_attempt
 from tillbook.storage.workspace import materialize, output_folder
 
 # What the model sees of a sale. Every trait is a label with few values.
@@ -68,5 +69,6 @@ def return_likelihood(
     chain = Chain(spark, data_dir, settings).keep(TRANSACTIONS)
     labelled = materialize(labelled_sales(chain.sales, chain.returns))
     model = fit_return_model(labelled.where("NOT held_out"))
-    model.save(files.join(output_folder(spark, "models", output_dir), "return_model"))
+    _, folder = begin_attempt(spark, output_folder(spark, "models", output_dir))
+    model.save(files.join(folder, "return_model"))
     return score_sales(model, labelled)

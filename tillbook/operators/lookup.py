@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import quoted
 from tillbook.operators.key_groups import crowded_values
 from tillbook.operators.sizing import MEBIBYTE, stored_within
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import materialize, measure
 
 # Compressed size up to which a master is broadcast.
 BROADCAST_BYTES = 16 * MEBIBYTE
 
+# Derived tables compress far better than masters, so their rows are bounded too.
+BROADCAST_ROWS = 500_000
+
 # A larger master is joined by shuffle, with each crowded key cut into slices of this many rows.
 ROWS_PER_SLICE = 2_500
 MAX_SLICES = 20_000
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder, ready to be joined to a larger table.
+
+    They are broadcast if they prove small. Otherwise both sides of the join are plain shuffles,
+    which is the shape in which adaptive execution splits a hot key over many tasks.
+    """
+    table, figures = measure(rows, rows_written=F.count("*"))
+    is_small = figures["rows_written"] <= BROADCAST_ROWS and stored_within(table, BROADCAST_BYTES)
+    return F.broadcast(table) if is_small else table.hint("merge")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """`records` with one row per `key`, and whether they are known to be small."""
@@ -34,13 +48,13 @@ class Lookup:
     def attach(self, rows: DataFrame, prefix: str, origin: DataFrame) -> DataFrame:
         """Add each row's record as columns named with `prefix`; null where there is none.
 
-        `origin` is the table that `rows` were computed from, which is cheaper to sample. A stream
-        cannot be sampled, but there the size of a batch bounds the largest key.
+        `origin` is the table that `rows` were computed from, which is cheaper to sample. For a
+        stream, it is the files that had arrived when the stream started.
         """
         records = self.records.toDF(*[prefix + name for name in self.records.columns])
         same_key = F.expr(f"{self.key} = {prefix}{self.key}")
-        if self.is_small or origin.isStreaming:
-            return rows.join(F.broadcast(records) if self.is_small else records, same_key, "left")
+        if self.is_small:
+            return rows.join(F.broadcast(records), same_key, "left")
 
         slices = f"least(ceil(estimated_rows / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices"
         keys = origin.selectExpr(f"coalesce(string({self.key}), '') AS _key")

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import MEBIBYTE, stored_within
 from tillbook.storage.workspace import materialize
 
-# A table up to this size is ranked by one task; a larger one by ranges.
+# A table up to this size is put in order by one task; a larger one by ranges.
 SINGLE_TASK_BYTES = 2 * MEBIBYTE
 
 _RANGE = "_range"
@@ -28,14 +28,16 @@ def with_greatest_before(rows: DataFrame, number: str, value: str, name: str) ->
     block is the same question, asked of the blocks' maxima.
     """
     numbered = materialize(rows).where(F.isnotnull(number))
+    if stored_within(numbered, SINGLE_TASK_BYTES):
+        one_range = numbered.coalesce(1).withColumn(_RANGE, F.spark_partition_id())
+        return one_range.withColumn(name, F.max(value).over(_earlier(_RANGE, number))).drop(_RANGE)
     return _greatest_before(numbered, number, value, name, _NUMBER_BITS)
 
 
 def _greatest_before(rows: DataFrame, number: str, value: str, name: str, bits: int) -> DataFrame:
     block, carried = f"_block_{bits}", f"_carried_{bits}"
     blocked = rows.withColumn(block, F.shiftright(number, _BLOCK_BITS))
-    earlier = Window.partitionBy(block).orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumn(name, F.max(value).over(earlier))
+    within = blocked.withColumn(name, F.max(value).over(_earlier(block, number)))
     if bits <= _BLOCK_BITS:
         return within.drop(block)
     maxima = blocked.groupBy(block).agg(F.max(value).alias(value))
@@ -47,6 +49,19 @@ def _greatest_before(rows: DataFrame, number: str, value: str, name: str, bits:
     )
 
 
+def _earlier(block: str, number: str) -> WindowSpec:
+    return Window.partitionBy(block).orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def unshuffled_if_small(rows: DataFrame) -> DataFrame:
+    """Give a view of small stored tables to one task, which groups and sorts without shuffles."""
+    return rows.coalesce(1) if stored_within(rows, SINGLE_TASK_BYTES) else rows
+
+
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return unshuffled_if_small(rows).orderBy(*order)
+
+
 def with_positions(rows: DataFrame, orders: Mapping[str, Sequence[Column | str]]) -> DataFrame:
     """Add one column per entry of `orders` that numbers all rows from 1 in that total order."""
     rows = materialize(rows)

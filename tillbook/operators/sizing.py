@@ -1,7 +1,5 @@
 """Choices that depend on how large a table is on storage. None of them runs a Spark job."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 MEBIBYTE = 1 << 20
@@ -9,11 +7,6 @@ MEBIBYTE = 1 << 20
 _SPLIT_BYTES_PER_CORE = 2 * MEBIBYTE
 
 
-def scanned_files(table: DataFrame) -> Sequence[str]:
-    """The files behind `table`. The list can be very long, so it stays in the JVM."""
-    return table._jdf.inputFiles()
-
-
 def stored_bytes(table: DataFrame) -> int | None:
     """The size of the files that `table` scans, as Spark listed them; None if it scans none."""
     leaves = table._jdf.queryExecution().analyzed().collectLeaves()

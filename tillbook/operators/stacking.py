@@ -1,11 +1,21 @@
-"""Union of many DataFrames."""
+"""Put DataFrames together, from other DataFrames or from a few parameters."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A small table of parameters. It is handed over as Arrow, so reading it starts no Python."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

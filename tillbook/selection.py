@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import SettingsError
 from tillbook.settings import Settings
+from tillbook.sources.csv_files import write_csv
+from tillbook.storage.workspace import output_folder
 
-# An error message lists at most this many of the valid values.
+# An error message spells out this many of the valid values, and points to all of them.
 _NAMED_IN_MESSAGE = 500
 
 
@@ -36,6 +38,9 @@ def check_selection(stores: DataFrame, settings: Settings) -> None:
 
 
 def _listing(values: DataFrame) -> str:
-    names = [row[0] for row in values.orderBy(*values.columns).take(_NAMED_IN_MESSAGE + 1)]
-    more = " and more" if len(names) > _NAMED_IN_MESSAGE else ""
-    return ", ".join(names[:_NAMED_IN_MESSAGE]) + more
+    """The valid values for a message. It ends with the place of the full list, however long."""
+    spark, ordered = values.sparkSession, values.orderBy(*values.columns)
+    path = output_folder(spark, f"valid_{values.columns[0]}s")
+    write_csv(ordered, path)
+    names = ", ".join(row[0] for row in ordered.take(_NAMED_IN_MESSAGE))
+    return f"{names} (all {values.count()} are listed in {path})"

@@ -1,69 +1,179 @@
-"""RFC 4180 CSV in and out, with every value kept exactly as written."""
+"""RFC 4180 CSV in and out, with every value kept exactly as written.
+
+Spark's own reader either cannot split a file or changes its line breaks, so files are read as
+lines that end in LF, by many tasks each. A record ends at the first LF outside quotes, and a CR
+just before that LF belongs to the line end. Any other CR, and a quote that does not open a field,
+are ordinary characters. Empty lines are skipped. The grammar is the same at every size.
+"""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.text import literal, quoted
-from tillbook.operators.sizing import MEBIBYTE, scanned_files
+from tillbook.errors import InputError
+from tillbook.functions.text import Sql, literal, quoted
+from tillbook.operators.lookup import join_side
 from tillbook.storage import files
+from tillbook.storage.workspace import materialize, measure
 
-# Files of this mean size are worth a look ahead, to see whether several tasks can share each.
-SPLIT_BYTES = 32 * MEBIBYTE
-
-_DIALECT = {
+# How Spark's CSV source must be set up to write, and to count, records of this grammar.
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNEVEN = "_uneven_record"
-_COMPLAINT = re.compile("(A record in|CSV header does not|Number of column in CSV header) .*")
+
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?>"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+)'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_COMPLAINT = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?)(?: SQLSTATE|$)", re.MULTILINE)
+_IS_BLANK = r"text IN ('', '\r')"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty field."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder as text. No value is null, and short records are padded.
 
-    The job fails on a file whose header is not `header`, which by default is that of the first
-    file, and on a record with more fields than that, whose values have probably slipped.
+    The job fails on files with different headers, on a quote that is never closed, and on a record
+    with more fields than the header, whose values have probably slipped.
     """
-    pattern = files.literal_pattern(path)
-    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord=_UNEVEN)
-    header = header or reader.csv(pattern).columns
-    schema = StructType([StructField(name, StringType()) for name in [*header, _UNEVEN]])
-    records = reader.csv(pattern, schema, enforceSchema=False)
-    if _can_be_split(spark, path, len(scanned_files(records))):
-        records = reader.csv(pattern, multiLine=False)
-
-    names = [quoted(name) for name in header]
-    commas = f"""length(regexp_replace({_UNEVEN}, '"[^"]*+"|[^,]', ''))"""
-    complaint = literal(f"A record in {path} has more fields than the header:")
-    fits = f"assert_true({commas} < {len(header)}, concat_ws(' ', {complaint}, {', '.join(names)}))"
-    checked = records.where(f"{_UNEVEN} IS NULL OR {fits} IS NULL")
-    return checked.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in names])
+    lines = spark.read.text(files.literal_pattern(path), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text"
+    )
+    filled = lines.where(f"NOT {_IS_BLANK}")
+    first = _with_fields(filled.where("block = 0")).first()
+    if first is None or len(set(first.fields)) < len(first.fields):
+        raise InputError(f"{path} is not valid CSV: it needs a header of distinct names")
+
+    records = _with_fields(_data_records(lines, first.text, first.fields, path))
+    complaint = "'A record has more fields than the header: ' || text"
+    fits = f"assert_true(size(fields) <= {len(first.fields)}, {complaint}) IS NULL"
+    values = [f"coalesce(get(fields, {at}), '') AS {quoted(name)}" for at, name in enumerate(first.fields)]
+    return records.where(fits).selectExpr(*values)
 
 
 def csv_fault(error: Exception) -> str | None:
     """What a failure of `read_csv` says about the files; None if they are not to blame."""
     found = _COMPLAINT.search(str(error))
-    return found and found.group()
+    return found and found[1]
+
 
+def fields_of(record: Sql) -> Sql:
+    """The values of a record that is given without its line end."""
+    written = f"regexp_extract_all(',' || {record}, {literal(f',({_FIELD}|[^,]*+)')}, 1)"
+    inner = literal(rf'\A"({_IN_QUOTES})"')
+    unquoted = f"""replace(regexp_replace(field, {inner}, '$1'), '""', '"')"""
+    return f"""IF(
+        contains({record}, '"'),
+        transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field)),
+        split({record}, ',')
+    )"""
 
-def _can_be_split(spark: SparkSession, path: str, file_count: int) -> bool:
-    """Whether the files are large and every line is a whole record.
 
-    Only a line break inside quotes forces one task to read a file from its start, and it leaves a
-    line with an odd number of quotes.
+def _with_fields(records: DataFrame) -> DataFrame:
+    bare = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    # As a generator's output, the fields are not cut again by each filter that looks at them.
+    fields = F.expr(f"explode(array({fields_of('bare')}))")
+    return records.withColumn("bare", bare).withColumn("fields", fields)
+
+
+def _data_records(lines: DataFrame, header_line: str, header: list[str], path: str) -> DataFrame:
+    """The `text` of all records but the headers.
+
+    A first pass finds the files in which every line is a record and only the first one looks like
+    the header. They need no shuffle. In the others, lines are joined up in their order.
+    """
+    is_header = F.col("text") == header_line
+    numbered = lines.where(f"NOT {_IS_BLANK}").withColumn("line", F.monotonically_increasing_id())
+    blocks = numbered.groupBy("file", "block").agg(
+        F.min_by(is_header, "line").alias("has_header"),
+        (F.count_if(is_header) + F.count_if(_ends_in_quotes("text"))).alias("special"),
+    )
+    is_plain = F.expr("min_by(has_header, block) AND sum(special) = 1").alias("is_plain")
+    others, figures = measure(blocks.groupBy("file").agg(is_plain).where("NOT is_plain"), files=F.count("*"))
+    plain = lines.where(~is_header).where(f"NOT {_IS_BLANK}")
+    if not figures["files"]:
+        return plain.select("text")
+
+    others = join_side(others.select("file"))
+    joined = _joined_lines(lines.join(others, "file", "left_semi")).where(f"NOT {_IS_BLANK}")
+    starts = joined.groupBy("file").agg(F.min(F.struct("block", "line", "text")).alias("first"))
+    heads = join_side(_with_fields(starts.select("file", "first.*")).drop("text", "bare"))
+    if stray := heads.where(F.col("fields") != F.lit(header)).first():
+        raise InputError(f"{path} is not valid CSV: the header differs in {stray.file}")
+    data = joined.join(heads, ["file", "block", "line"], "left_anti")
+    return plain.join(others, "file", "left_anti").select("text").union(data.select("text"))
+
+
+def _ends_in_quotes(text: Sql) -> Column:
+    return F.expr(f"""contains({text}, '"') AND rlike({text}, {literal(_ENDS_IN_QUOTES)})""")
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records that `lines` make up, each with the file, block and line at which it starts.
+
+    A task cannot know whether its block starts within quotes, so it first follows both cases. The
+    outcomes of a file's blocks then say which is true. No window spans more than one block's lines
+    or one row per block.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    in_file = Window.partitionBy("file").orderBy("block")
+    steps = lines.select(
+        "*",
+        F.monotonically_increasing_id().alias("line"),
+        _ends_in_quotes("text").alias("from_outside"),
+        _ends_in_quotes("""('"' || text)""").alias("from_inside"),
+    )
+    followed = materialize(_composed(steps, in_block))
+    outcomes = followed.groupBy("file", "block").agg(
+        *[F.max_by(case, "line").alias(case) for case in ("from_outside", "from_inside")]
+    )
+    entries = _composed(outcomes, in_file).select(
+        "file", "block", F.lag("from_outside", 1, False).over(in_file).alias("entered_open")
+    )
+    known = followed.join(join_side(entries), ["file", "block"]).withColumn(
+        "ends_open", F.expr("IF(entered_open, from_inside, from_outside)")
+    )
+    continues = F.coalesce(F.lag("ends_open").over(in_block), "entered_open")
+    pieces = materialize(_glued(known.withColumn("continues", continues), in_block, "block"))
+    is_cut = F.col("continues") | F.col("ends_open")
+    mended = _glued(pieces.where(is_cut), Window.partitionBy("file").orderBy("block", "line"))
+    closed = "assert_true(NOT ends_open, 'A quote is never closed in ' || file) IS NULL"
+    return pieces.where(~is_cut).union(mended.where(closed))
+
+
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's effect on being within quotes into that of all steps up to it.
+
+    A step either forces the state, flips it or leaves it. So the state is the one last forced, or
+    else the initial one, flipped as often as has happened since.
     """
-    if files.size(spark, path) <= SPLIT_BYTES * file_count:
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(files.literal_pattern(path)).where(quotes % 2 == 1).isEmpty()
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(order) % 2 == 1
+    forced = F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)")
+    counted = steps.withColumn("flipped", flips)
+    states = {
+        "from_outside": F.expr("coalesce(forced, false) != flipped"),
+        "from_inside": F.expr("coalesce(forced, true) != flipped"),
+    }
+    anchored = counted.withColumn("forced", F.last(forced, ignorenulls=True).over(order))
+    return anchored.withColumns(states).drop("flipped", "forced")
+
+
+def _glued(pieces: DataFrame, order: WindowSpec, *within: str) -> DataFrame:
+    """Join each piece that `continues` a record to the piece before it."""
+    record = F.count_if(~F.col("continues")).over(order)
+    piece = F.struct("block", "line", "continues", "ends_open", "text")
+    records = pieces.withColumn("record", record).groupBy("file", *within, "record")
+    return records.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).selectExpr(
+        "file",
+        *[f"pieces[0].{name} AS {name}" for name in ("block", "line", "continues")],
+        "element_at(pieces, -1).ends_open AS ends_open",
+        r"array_join(pieces.text, '\n') AS text",
+    )

@@ -1,23 +1,40 @@
-"""Size and SHA-256 of every input file, so that a result can be traced to the exact bytes."""
+"""Size and SHA-256 of every input file, so that a result can be traced to the exact bytes.
 
+Executors read every file through Spark's own sources, and so with the session's file systems and
+credentials.
+"""
+
+import codecs
 import hashlib
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.chain import Chain
+from tillbook.errors import InputError
 from tillbook.operators.sizing import MEBIBYTE
 from tillbook.operators.stacking import stack
-from tillbook.schemas import TABLES
-from tillbook.sources.tables import locate
+from tillbook.session import expose_library
 from tillbook.storage import files
+from tillbook.storage.workspace import scratch_path
 
-# Spark hashes a file as a single value in memory. Larger files are streamed in blocks instead.
+# Spark hashes a file as a single value in memory. Larger files are streamed line by line instead.
 IN_MEMORY_BYTES = 256 * MEBIBYTE
 
+# The text source would unpack files with these endings, so they are always read whole.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(1 << 44),
+    "spark.sql.files.openCostInBytes": str(1 << 44),
+}
+_COLUMNS = "path string, size_bytes bigint, sha256 string"
+
 
 def fingerprint(
     spark: SparkSession, path: str, in_memory_bytes: int = IN_MEMORY_BYTES
@@ -25,35 +42,70 @@ def fingerprint(
     """`path`, `size_bytes` and `sha256` of a file or of each data file in a folder."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.load(files.literal_pattern(path)).withColumnRenamed("length", "size_bytes")
-    fits = F.col("size_bytes") <= in_memory_bytes
-    hashed = listed.where(fits).select("path", "size_bytes", F.sha2("content", 256).alias("sha256"))
+    is_whole = F.col("_metadata.file_size") <= in_memory_bytes
+    is_whole |= F.col("_metadata.file_name").rlike(_COMPRESSED)
+    hashed = listed.where(is_whole).selectExpr("path", "size_bytes", "sha2(content, 256) AS sha256")
     if files.size(spark, path) <= in_memory_bytes:
         return hashed
-    return hashed.union(_hash_in_blocks(listed.where(~fits).select("path", "size_bytes")))
 
+    expose_library(spark)
+    text = _unsplitting(spark).read.text(
+        files.literal_pattern(path), lineSep="\n", recursiveFileLookup=True
+    )
+    lines = text.where(~is_whole).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_size AS size", "binary(value) AS line"
+    )
+    streamed = scratch_path(spark)
+    lines.mapInArrow(_hash_files, _COLUMNS).write.parquet(streamed)
+    return hashed.union(spark.read.schema(_COLUMNS).parquet(streamed))
 
-def _hash_in_blocks(listed: DataFrame) -> DataFrame:
-    def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = []
-            for path in batch["path"].to_pylist():
-                uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
-                system, name = pyarrow.fs.FileSystem.from_uri(uri)
-                digest = hashlib.sha256()
-                with system.open_input_stream(name, compression=None) as stream:
-                    while block := stream.read(8 * MEBIBYTE):
-                        digest.update(block)
-                digests.append(digest.hexdigest())
-            yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
-    return listed.mapInArrow(add_digests, "path string, size_bytes bigint, sha256 string")
+def _unsplitting(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which a file is read from start to end by one task."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in (spark.conf.getAll | _ONE_TASK_PER_FILE).items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
-def input_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file of the four input tables, hashed where the executors read it."""
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        batch.filter(pc.equal(batch["path"], path))
+        for batch in batches
+        for path in batch["path"].unique()
+    )
+    for (path, size), own in groupby(pieces, lambda piece: (piece["path"][0], piece["size"][0])):
+        digest = _hash_lines((piece["line"].to_pylist() for piece in own), size.as_py())
+        row = {"path": unquote(path.as_py()), "size_bytes": size.as_py(), "sha256": digest}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _hash_lines(pieces: Iterator[list[bytes]], size: int) -> str:
+    """The text source hides a byte-order mark and a last line feed; the size tells of both."""
+    digests = {start: hashlib.sha256(start) for start in (b"", codecs.BOM_UTF8)}
+    seen, separator = 0, b""
+    for lines in pieces:
+        content = separator + b"\n".join(lines)
+        seen, separator = seen + len(content), b"\n"
+        for digest in digests.values():
+            digest.update(content)
+    for start, digest in digests.items():
+        if (missing := size - seen - len(start)) in (0, 1):
+            digest.update(b"\n" * missing)
+            return digest.hexdigest()
+    raise InputError(f"A file of {size} bytes changed while it was read")
+
+
+def fingerprints_of(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """One row per file of the named tables."""
     return stack(
-        fingerprint(spark, locate(spark, data_dir, table.name, table.label)).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in TABLES
+        fingerprint(spark, path).select(F.lit(name).alias("table_name"), "*")
+        for name, path in paths.items()
     )
+
+
+def input_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per file of the four input tables, hashed where the executors read it."""
+    return fingerprints_of(spark, Chain(spark, data_dir).input_paths())

@@ -31,7 +31,10 @@ def locate(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """A table of the data folder with the columns and types that it was stored with."""
-    path = locate(spark, data_dir, *names)
+    return _read(spark, locate(spark, data_dir, *names))
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     if not files.size(spark, path):
         raise InputError(f"{path} is empty, so it has none of the columns that are needed")
     if path.endswith(".csv"):
@@ -44,16 +47,15 @@ def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return conform(read_feed(spark, data_dir, table.name, table.label), table)
 
 
-def land(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """As `read_raw`, for callers that scan the table several times: CSV is parsed only once."""
-    rows = read_raw(spark, data_dir, table)
-    if not locate(spark, data_dir, table.name, table.label).endswith(".csv"):
-        return rows
+def land(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The input table at `path`, for callers that scan it several times: CSV is parsed once."""
+    if not path.endswith(".csv"):
+        return conform(_read(spark, path), table)
     try:
-        return materialize(rows)
+        return materialize(conform(_read(spark, path), table))
     except (PySparkException, Py4JJavaError) as error:
         if fault := csv_fault(error):
-            raise InputError(f"Table {table.name} is not valid CSV: {fault}") from error
+            raise InputError(f"{path} is not valid CSV: {fault}") from error
         raise
 
 

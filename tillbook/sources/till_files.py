@@ -8,11 +8,13 @@ possessive: matching takes linear time and no stack, whatever a file holds.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import Sql, literal, message
+from tillbook.functions.text import literal, message
 from tillbook.operators.sizing import MEBIBYTE, spread
 from tillbook.schemas import TRANSACTIONS
+from tillbook.sources.csv_files import fields_of
 from tillbook.sources.tables import read_feed, require_columns
 from tillbook.storage import files
+from tillbook.storage.attempts import begin_attempt
 from tillbook.storage.workspace import materialize, output_folder, save_all
 
 TILL_FILES = "till_files"
@@ -25,23 +27,12 @@ LARGE_FILE_BYTES = MEBIBYTE
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}|[^,]*+)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A whole sound file, once the most commas that a record may have are filled in.
 _SOUND_FILE = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z"
 
 
-def _fields_of(record: Sql) -> Sql:
-    written = f"regexp_extract_all(',' || {record}, {literal(_FIELD_AFTER_COMMA)}, 1)"
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""IF(
-        contains({record}, '"'),
-        transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({record}, ',')
-    )"""
-
-
 def inspect_files(deliveries: DataFrame) -> DataFrame:
     """Add each file's `header`, the texts of its data `records` and its `status`.
 
@@ -60,7 +51,7 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.withColumn("body", F.expr(body))
         .withColumn("lines", F.expr(f"regexp_extract_all(body, {literal(_RECORD)}, 0)"))
-        .withColumn("header", F.expr(_fields_of("get(lines, 0)")))
+        .withColumn("header", F.expr(fields_of("get(lines, 0)")))
         .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
         # As a generator's output, the status keeps later filters from repeating the parse.
         .selectExpr(*deliveries.columns, "header", "records", f"explode(array({status})) AS status")
@@ -81,19 +72,19 @@ def records_of(inspected: DataFrame, *file_columns: str) -> DataFrame:
     cores = inspected.sparkSession.sparkContext.defaultParallelism
     records = texts(~is_large).union(texts(is_large).repartition(cores))
     values = [f"coalesce(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(names)]
-    split = records.withColumn("fields", F.expr(_fields_of("record")))
+    split = records.withColumn("fields", F.expr(fields_of("record")))
     return split.selectExpr(*origin, "at + 1L AS record_number", *values)
 
 
-def refused_files(inspected: DataFrame) -> DataFrame:
+def refused_files(inspected: DataFrame, *file_columns: str) -> DataFrame:
     """The files that give no rows, whole and with their status."""
-    return inspected.where("status != 'ok'").select(*DELIVERY_COLUMNS, "status")
+    return inspected.where("status != 'ok'").select(*DELIVERY_COLUMNS, *file_columns, "status")
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files of a data folder."""
-    deliveries = read_feed(spark, data_dir, TILL_FILES)
-    require_columns(deliveries, DELIVERY_COLUMNS, TILL_FILES)
+def read_deliveries(spark: SparkSession, data_dir: str, feed: str = TILL_FILES) -> DataFrame:
+    """The files that one feed of a data folder has delivered."""
+    deliveries = read_feed(spark, data_dir, feed)
+    require_columns(deliveries, DELIVERY_COLUMNS, feed)
     return spread(deliveries.select(*DELIVERY_COLUMNS))
 
 
@@ -102,7 +93,7 @@ def till_file_manifest(
 ) -> DataFrame:
     """Fingerprint and check every delivered file, and write that as JSON with the file names.
 
-    `duplicate_of` is the first file with the same bytes.
+    `duplicate_of` is the first file with the same bytes. Each run writes a numbered attempt.
     """
     described = materialize(
         inspect_files(read_deliveries(spark, data_dir)).selectExpr(
@@ -118,7 +109,8 @@ def till_file_manifest(
     manifest = described.join(originals, "sha256").selectExpr(
         *described.columns, "nullif(original, file_id) AS duplicate_of"
     )
-    manifest.write.json(files.join(output_folder(spark, TILL_FILES, output_dir), "manifest"))
+    _, folder = begin_attempt(spark, output_folder(spark, TILL_FILES, output_dir))
+    manifest.write.json(files.join(folder, "manifest"))
     return manifest.drop("file_name")
 
 

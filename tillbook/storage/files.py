@@ -60,7 +60,8 @@ def _new_file(spark: SparkSession, path: str) -> Iterator[Any]:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    # Spark's readers skip names that start with an underscore.
+    _, draft = _locate(spark, join(location.getParent().toString(), f"_{uuid.uuid4().hex}.draft"))
     with closing(system.create(draft, False)) as stream:
         yield stream
     if not system.rename(draft, location):

@@ -15,9 +15,12 @@ class Journal:
     spark: SparkSession
     folder: str
 
+    def __len__(self) -> int:
+        return len(self._names())
+
     def add(self, entry: Any) -> int:
         """Write an entry and return its number, counted from 1."""
-        number = len(self._names()) + 1
+        number = len(self) + 1
         files.write_json(self.spark, files.join(self.folder, f"{number:06d}.json"), entry)
         return number
 

@@ -3,10 +3,14 @@
 A write goes to a new subfolder, and then one small commit file makes it visible. So a reader never
 sees half a write, a job that dies leaves the table as it was, and nothing is ever overwritten or
 removed. A table takes one writer at a time.
+
+The last file in `_commits` lists the live folders, also for other tools. The table is the rows of
+`data`, except that the latest of the `changes` to mention a key decides what that key holds.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,13 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import InputError
+from tillbook.functions.text import Sql, quoted
 from tillbook.storage import files
+from tillbook.storage.journal import Journal
 
-# After this many upserts a table is written afresh, which keeps reading it cheap.
+# After this many upserts a partition is written afresh, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 16
 
 _COMMITS = "_commits"
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_WRITE = "write_id"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Subfolders named `column`. Their `value` is plain text that depends on the key alone."""
+
+    column: str
+    value: Sql
+
+    @classmethod
+    def by_month(cls, day: str) -> "Partitioning":
+        return cls("month", f"substr(string({day}), 1, 7)")
 
 
 @dataclass(frozen=True)
@@ -32,39 +50,37 @@ class StoredTable:
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self._commits.latest() is not None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not change the DataFrame that is returned.
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the DataFrame that is returned."""
-        live = self._live_writes()
-        if not live:
+        With `near`, only the partitions to which its keys belong are read.
+        """
+        commit = self._commits.latest()
+        if commit is None:
             raise InputError(f"No table has been saved at {self.path}")
-        schema = self._commit_of(live[-1])["schema"]
-        upserts = [name for name in live if _kind(name) == _UPSERT]
-        base = self._scan([name for name in live if name not in upserts], schema)
-        if not upserts:
-            return base
-        changes = self._scan(upserts, schema, _version="long", _cleared="boolean")
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        if len(upserts) > 1:
-            changes = _filter_by(changes, newest, "left_semi")
-        untouched = _filter_by(base, newest.drop("_version"), "left_anti")
-        return untouched.unionByName(changes.where("NOT _cleared").drop("_version", "_cleared"))
+        if near is not None and self.partitioning:
+            values = near.selectExpr(self.partitioning.value).distinct().collect()
+            commit = _within(commit, {f"{self.partitioning.column}={value}" for (value,) in values})
+        return self._rows_of(commit)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return the table."""
-        self._write(_FULL, rows, rows.schema)
+        self._commits.add({**_empty(rows), "data": self._write(rows)})
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch. A batch that is delivered again is skipped."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends")
-        writes = self._writes()
-        if not writes or self._commit_of(writes[-1])["batch_id"] != batch_id:
-            self._write(_APPEND, rows, rows.schema, batch_id)
+        commit = self._commits.latest() or _empty(rows)
+        if commit.get("batch_id") != batch_id:
+            data = commit["data"] + self._write(rows)
+            self._commits.add(commit | {"data": data, "batch_id": batch_id})
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let `rows` take the place of all rows with their keys or with the keys in `cleared`.
@@ -73,57 +89,95 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError("A table needs a key to take upserts")
-        if not self.exists():
-            self._write(_FULL, rows, rows.schema)
+        commit = self._commits.latest()
+        if commit is None:
+            self._commits.add({**_empty(rows), "data": self._write(rows)})
             return
         change = rows.withColumn("_cleared", F.lit(False))
         if cleared is not None:
             removals = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        version = F.lit(len(self._writes())).cast("long")
-        self._write(_UPSERT, change.withColumn("_version", version), rows.schema)
-        if len(self._live_writes()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        commit["changes"] += self._write(change)
+        self._commits.add(commit)
+        pending = Counter(map(_partition, commit["changes"]))
+        if crowded := {name for name, count in pending.items() if count >= MAX_PENDING_UPSERTS}:
+            self._compact(commit, crowded)
+
+    def live_folders(self) -> dict[str, list[str]]:
+        """The folders of `data` and of `changes` that make up the table now."""
+        commit = self._commits.latest() or {}
+        return {
+            kind: [files.join(self.path, folder) for folder in commit.get(kind, [])]
+            for kind in ("data", "changes")
+        }
 
     def superseded_folders(self) -> list[str]:
         """Subfolders that the current table does not use, for a retention policy to dispose of."""
-        needed = {_COMMITS, *self._live_writes()}
-        names = files.children(self.spark, self.path)
-        return [files.join(self.path, name) for name in names if name not in needed]
-
-    def _write(
-        self, kind: str, rows: DataFrame, schema: StructType, batch_id: int | None = None
-    ) -> None:
-        name = f"{len(self._writes()):09d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(files.join(self.path, name))
-        commit = {"schema": schema.jsonValue(), "batch_id": batch_id}
-        files.write_json(self.spark, self._commit_path(name), commit)
-
-    def _writes(self) -> list[str]:
-        names = files.children(self.spark, files.join(self.path, _COMMITS))
-        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
-
-    def _live_writes(self) -> list[str]:
-        writes = self._writes()
-        starts = [place for place, name in enumerate(writes) if _kind(name) == _FULL]
-        return writes[max(starts, default=0) :]
-
-    def _commit_path(self, name: str) -> str:
-        return files.join(self.path, _COMMITS, f"{name}.json")
-
-    def _commit_of(self, name: str) -> dict:
-        return files.read_json(self.spark, self._commit_path(name))
-
-    def _scan(self, names: list[str], schema: dict, **extra_columns: str) -> DataFrame:
+        live = {path for paths in self.live_folders().values() for path in paths}
+        writes = [name for name in files.children(self.spark, self.path) if name != _COMMITS]
+        paths = [files.join(self.path, one) for write in writes for one in self._folders_of(write)]
+        return [path for path in paths if path not in live]
+
+    @property
+    def _commits(self) -> Journal:
+        return Journal(self.spark, files.join(self.path, _COMMITS))
+
+    def _compact(self, commit: dict, partitions: Collection[str]) -> None:
+        others = set(map(_partition, commit["data"] + commit["changes"])).difference(partitions)
+        compacted = _within(commit, others)
+        compacted["data"] += self._write(self._rows_of(_within(commit, partitions)))
+        self._commits.add(compacted)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write to a new subfolder, and name the folders that hold the rows."""
+        write = f"{_WRITE}={len(self._commits):09d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if self.partitioning:
+            column, value = self.partitioning.column, F.expr(self.partitioning.value)
+            writer = rows.withColumn(column, value).hint("rebalance", column).write.partitionBy(column)
+        writer.parquet(files.join(self.path, write))
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partitioning:
+            return [write]
+        names = files.children(self.spark, files.join(self.path, write))
+        return [f"{write}/{name}" for name in names if "=" in name]
+
+    def _rows_of(self, commit: dict) -> DataFrame:
+        base = self._scan(commit["data"], commit["schema"]).drop(_WRITE)
+        if not commit["changes"]:
+            return base
+        changes = self._scan(commit["changes"], commit["schema"], _cleared="boolean")
+        newest = changes.groupBy(*self.key).agg(F.max(_WRITE).alias(_WRITE))
+        if len(commit["changes"]) > len(set(map(_partition, commit["changes"]))):
+            changes = _filter_by(changes, newest, "left_semi")
+        untouched = _filter_by(base, newest.drop(_WRITE), "left_anti")
+        return untouched.unionByName(changes.where("NOT _cleared").drop(_WRITE, "_cleared"))
+
+    def _scan(self, folders: list[str], schema: dict, **extra_columns: str) -> DataFrame:
         columns = StructType.fromJson(schema)
-        for name, kind in extra_columns.items():
+        for name, kind in {**extra_columns, _WRITE: "string"}.items():
             columns.add(name, kind)
-        paths = [files.literal_pattern(files.join(self.path, name)) for name in names]
-        return self.spark.read.schema(columns).parquet(*paths)
+        paths = [files.literal_pattern(files.join(self.path, folder)) for folder in folders]
+        scanned = self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths)
+        return scanned.select(*map(quoted, columns.names))
+
+
+def _empty(rows: DataFrame) -> dict:
+    return {"data": [], "changes": [], "schema": rows.schema.jsonValue()}
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
-def _kind(write: str) -> str:
-    return write.split("-")[1]
+def _within(commit: dict, partitions: Collection[str]) -> dict:
+    """The commit as if the table had only these partitions."""
+    return commit | {
+        kind: [folder for folder in commit[kind] if _partition(folder) in partitions]
+        for kind in ("data", "changes")
+    }
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

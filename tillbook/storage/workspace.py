@@ -15,7 +15,7 @@ from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.errors import SettingsError
 from tillbook.session import runs_locally
@@ -118,6 +118,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and also return aggregates that are taken on the way."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def discard(table: DataFrame) -> None:
     """Free the storage of a large result of `materialize` at once. Nothing may read it later."""
     _intermediates(table.sparkSession.sparkContext).by_table.pop(table).remove()
