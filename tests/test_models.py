@@ -206,6 +206,21 @@ def test_degenerate_discount_lines(spark, tmp_path):
     assert tuples(discount_response(spark, folder)) == expected
 
 
+@pytest.mark.parametrize("dates", [4, 400])
+def test_a_long_injected_run_is_found_over_any_number_of_dates(spark, tmp_path, dates):
+    # A made-up forgery among varied lines.
+    dice = random.Random(9)
+
+    def line(number):
+        if 1000 <= number < 1400:
+            return sale(f"T{number}", str(date(2027, 1, 1) + timedelta(number % dates)))
+        return sale(f"T{number}", discount_pct=dice.choice("12345"))
+
+    folder = data_folder(tmp_path, pos_transactions=map(line, range(3000)))
+    found = injected_batch_detection(spark, folder)
+    assert tuples(found, "first_number", "last_number", "dates") == [(1000, 1399, dates)]
+
+
 def test_injected_runs_are_found_but_a_dull_day_is_not(spark, tmp_path):
     # Made-up forgeries: one run dated in the future, and one hidden in a real day.
     dice = random.Random(8)

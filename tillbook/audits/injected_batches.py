@@ -18,7 +18,9 @@ from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize
 
 MIN_RUN_IDS = 4
-MAX_RUN_DATES = 3
+
+# A line that opens a further date is this much less evidence than one on a date already seen.
+FURTHER_DATE_DISCOUNT = 0.5
 
 # How many runs chance alone may be expected to bring into the report, over the whole table.
 EXPECTED_FALSE_ALARMS = 0.01
@@ -30,8 +32,10 @@ _PRIOR_LINES = 20
 def suspicious_runs(lines: DataFrame, as_of: date) -> DataFrame:
     """The uniform runs among `numbered_lines` that chance does not explain.
 
-    `surprise` is minus the decimal logarithm of the probability that a run gets this long.
+    `surprise` is minus the decimal logarithm of the probability that a run gets this long,
+    reduced the more dates the run is spread over.
     """
+    uniformity = f"(1 - {literal(FURTHER_DATE_DISCOUNT)} * (count(*) - 1) / sum(repeats))"
     run_days = materialize(_runs_by_day(lines, as_of))
     overall = run_days.selectExpr(
         "coalesce(sum(ids), 1) AS ids",
@@ -47,9 +51,8 @@ def suspicious_runs(lines: DataFrame, as_of: date) -> DataFrame:
             F.expr("count(*) AS dates"),
             F.expr("min(day) AS first_date"),
             F.expr("max(day) AS last_date"),
-            F.expr("-sum(repeats * log10(chance)) AS surprise"),
+            F.expr(f"-sum(repeats * log10(chance)) * {uniformity} AS surprise"),
         )
-        .where(F.col("dates") <= MAX_RUN_DATES)
         .where(F.col("surprise") > math.log10(overall.ids / EXPECTED_FALSE_ALARMS))
     )
 
