@@ -1,13 +1,22 @@
 """The physical plans keep the shapes that let the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from tests.builders import data_folder, sale, store
 from tests.comparing import assert_same_rows, by_definition, records
 from tillbook.catalog import JOBS
 from tillbook.chain import Chain
+from tillbook.kpis.sales import summarise
 from tillbook.operators import key_groups, lookup
+from tillbook.schemas import STORES, TRANSACTIONS
+from tillbook.settings import STANDARD
+from tillbook.streaming.checks import arriving
+from tillbook.streaming.runner import catch_up
+from tillbook.validation.rulebook import standard_rules
+from tillbook.validation.structure_rules import KnownIn
 
 
 @pytest.fixture
@@ -60,3 +69,34 @@ def test_masters_beyond_the_size_limit_are_salted_and_never_broadcast(
     assert_same_rows(records(enriched), by_definition(awkward_dir, "enrich_sales"))
     for name in ("quarantine_transactions", "review_issues", "stream_latest_stock"):
         assert_same_rows(records(JOBS[name](spark, awkward_dir)), by_definition(awkward_dir, name))
+
+
+def test_a_crowded_blank_id_costs_no_second_scan_of_all_columns(spark, tmp_path, plan_of):
+    rows = [
+        sale("" if at % 3 else f"T{at}", f"2024-03-{at // 2000 + 1:02d}", customer_id=f"C{at}")
+        for at in range(60_000)
+    ]
+    totals = summarise(Chain(spark, data_folder(tmp_path, pos_transactions=rows)).sales)
+
+    assert totals.collect()[0].transactions == 20_000
+    executed = plan_of(totals).rpartition("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[(transaction_id.*?)\]", executed)
+    assert "_crowded" in executed and [len(scan.split(",")) for scan in scans].count(10) == 1
+
+
+def test_a_stream_spreads_its_busiest_store_over_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [sale(f"T{at}", store_id=f"S{at % 2 * at % 100}") for at in range(40_000)]
+    stores = [store(f"S{at}") for at in range(100)]
+    folder = data_folder(tmp_path, stores=stores, pos_transactions=rows)
+    rules = [rule for rule in standard_rules(STANDARD) if rule.table is not TRANSACTIONS]
+    chain = Chain(session, folder, rules=[*rules, KnownIn(TRANSACTIONS, STORES)])
+    accepted = arriving(chain, TRANSACTIONS).clean("spark_partition_id() AS task")
+    seen = []
+
+    catch_up(tmp_path, {"tasks": (accepted, lambda batch, _: seen.extend(records(batch)))})
+
+    tasks = Counter(row["task"] for row in seen if row["store_id"] == "S0")
+    assert (len(seen), tasks.total()) == (40_000, 20_000) and max(tasks.values()) < 10_000

@@ -103,7 +103,7 @@ def test_future_dates_take_the_date_of_the_closest_smaller_number(spark, tmp_pat
         ("V11", date(2024, 3, 2), date(2031, 1, 1), "TRY"),
     ]
     assert column(issues, "reason")[0] == (
-        "future date 2027-01-15 replaced with 2024-03-02, the date of the preceding transaction"
+        "future date 2027-01-15 replaced with 2024-03-02, the date of the preceding transaction T9"
     )
     repairs = repair_future_dates(
         spark, data_folder(tmp_path, pos_transactions=rows), [STANDARD.as_of]

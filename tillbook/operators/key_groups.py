@@ -3,24 +3,26 @@
 `gather_by_key` shuffles a table once. Copies and conflicting versions are then found by windows
 that reuse this partitioning.
 
-A key can be crowded: a till that sends the same line, or a blank id, a billion times. Such keys are
-spotted in a sample and take another route. Their copies are counted before the shuffle, their
-distinct rows are spread over all partitions, and their totals come from an aggregate. The sample
-only chooses the route; the result is the same on both.
+A key can be crowded: a till that sends a blank id, or the very same line, a billion times. Such keys
+are spotted in a sample. Their rows are spread over all partitions by content, and their totals come
+from an aggregate. Only if single rows seem to flood the table are those read a second time, to count
+their copies before the shuffle. The sample only chooses the route; the result is always the same.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import Sql, quoted
 from tillbook.operators.sizing import MEBIBYTE, stored_within
 
-# How many input rows a row stands for. It exceeds 1 only for the copies of a crowded key.
+# How many input rows a row stands for. It exceeds 1 only for the copies of a flooding row.
 LINES = "_lines"
 
+# A key is crowded from this many rows on, if that is also this share of an average partition.
 CROWDED_ROWS = 5_000
+CROWDED_SHARE = 0.5
 SAMPLE_FRACTION = 0.01
 
 # Only the largest keys take the crowded route, which bounds what is collected and broadcast.
@@ -31,36 +33,66 @@ _GROUP = "_group"
 _CROWDED = "_crowded"
 _TOO_SMALL_TO_BE_SKEWED = MEBIBYTE // 4
 _FAN_OUT = 10_000
+_WITNESS_COLUMNS = 4
 
 
 def gather_by_key(rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
     """Partition `rows` for `with_surplus_mark` and `with_key_total`, and add `LINES`."""
     hashed = rows.selectExpr("*", f"xxhash64({', '.join(key)}) AS {_GROUP}", f"1L AS {LINES}")
     is_tiny = stored_within(rows, _TOO_SMALL_TO_BE_SKEWED)
-    crowded = [] if is_tiny else [row[_GROUP] for row in crowded_values(hashed, _GROUP).collect()]
+    witnesses = [quoted(name) for name in rows.columns[:_WITNESS_COLUMNS]]
+    crowded = [] if is_tiny else crowded_values(hashed, _GROUP, witnesses).collect()
     if not crowded:
         return hashed.repartition(_GROUP)
 
-    is_crowded = F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in crowded)})")
-    first_then_copies = f"explode(array(1L, count - 1)) AS {LINES}"
-    compressed = (
-        hashed.where(is_crowded)
-        .groupBy(F.struct(*map(quoted, rows.columns)).alias("content"))
-        .count()
-        .selectExpr("content.*", f"xxhash64(content) AS {_GROUP}", first_then_copies)
-        .where(f"{LINES} > 0")
-        .withColumn(_CROWDED, F.lit(True))
+    content = F.struct(*map(quoted, rows.columns))
+    flooded = [group for group in crowded if group.is_flooded]
+    placement = F.when(_among(crowded), F.xxhash64(content)).otherwise(F.col(_GROUP))
+    placed = hashed.where(~_among(flooded)).withColumns({_CROWDED: _among(crowded), _GROUP: placement})
+    if flooded:
+        first_then_copies = f"explode(array(1L, count - 1)) AS {LINES}"
+        placed = placed.unionByName(
+            hashed.where(_among(flooded))
+            .groupBy(content.alias("content"))
+            .count()
+            .selectExpr("content.*", f"xxhash64(content) AS {_GROUP}", first_then_copies)
+            .where(f"{LINES} > 0")
+            .withColumn(_CROWDED, F.lit(True))
+        )
+    # Filters on a mark that depends on the partition stay above the shuffle. So the totals of the
+    # crowded keys reuse that shuffle and do not scan the table again.
+    after_shuffle = F.col(_CROWDED) & (F.spark_partition_id() >= 0)
+    return placed.repartition(_GROUP).withColumn(_CROWDED, after_shuffle)
+
+
+def _among(groups: Sequence[Row]) -> Column:
+    listed = ", ".join(f"{group[_GROUP]}L" for group in groups)
+    return F.expr(f"{_GROUP} IN ({listed})" if groups else "false")
+
+
+def crowded_values(rows: DataFrame, column: str, witnesses: Sequence[Sql] = ()) -> DataFrame:
+    """At most `MAX_CROWDED_KEYS` values of `column` that would overfill a shuffle partition.
+
+    Each comes with its `estimated_rows`, and `is_flooded` if it would do so even when split up by
+    the values of `witnesses`.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variant = f"xxhash64({', '.join([column, *witnesses])}) AS variant"
+    sample = rows.selectExpr(column, variant).sample(SAMPLE_FRACTION, seed=0)
+    sizes = sample.groupBy(column, "variant").count().rollup(column).agg(
+        F.expr(f"sum(count) / {SAMPLE_FRACTION}D AS estimated_rows"),
+        F.expr(f"max(count) / {SAMPLE_FRACTION}D AS largest_variant"),
+        F.grouping(column).alias("is_total"),
+    )
+    largest = sizes.where(f"estimated_rows >= {CROWDED_ROWS}").orderBy(F.desc("estimated_rows"))
+    total = "max(estimated_rows) OVER (PARTITION BY spark_partition_id())"
+    limit = F.expr(f"greatest({CROWDED_ROWS}, {total} * {CROWDED_SHARE} / {partitions})")
+    return (
+        largest.limit(MAX_CROWDED_KEYS + 1)
+        .withColumn("too_many", limit)
+        .where("is_total = 0 AND estimated_rows >= too_many")
+        .selectExpr(column, "estimated_rows", "largest_variant >= too_many AS is_flooded")
     )
-    ordinary = hashed.where(~is_crowded).withColumn(_CROWDED, F.lit(False))
-    return ordinary.unionByName(compressed).repartition(_GROUP)
-
-
-def crowded_values(rows: DataFrame, column: str) -> DataFrame:
-    """At most `MAX_CROWDED_KEYS` frequent values of `column`, with their `estimated_rows`."""
-    sample = rows.select(column).sample(SAMPLE_FRACTION, seed=0)
-    sizes = sample.groupBy(column).agg(F.expr(f"count(*) / {SAMPLE_FRACTION}D AS estimated_rows"))
-    crowded = sizes.where(f"estimated_rows >= {CROWDED_ROWS}")
-    return crowded.orderBy(F.desc("estimated_rows")).limit(MAX_CROWDED_KEYS)
 
 
 def with_surplus_mark(gathered: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

@@ -49,6 +49,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTyp
     return spread(reader.parquet(pattern), stored_bytes)
 
 
+def arrived_so_far(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The files that a stream of the table would find now, as an ordinary DataFrame."""
+    return spark.read.schema(schema).parquet(files.literal_pattern(locate(spark, data_dir, name)))
+
+
 def catch_up(folder: str, streams: Mapping[str, tuple[DataFrame, BatchHandler]]) -> None:
     """Run named streams until they have handled all files that are there.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -70,7 +71,7 @@ class Accounts:
     @classmethod
     def of(cls, chain: Chain, tables: Sequence[Table] = TABLES) -> "Accounts":
         """Count the outcomes in the ledgers and, separately, the rows in the raw tables."""
-        count_raw = [chain.raw(table).count for table in tables]
+        count_raw = [partial(chain.raw_count, table) for table in tables]
         outcomes, *raw = side_by_side(chain.spark, outcomes_of(chain, tables).collect, *count_raw)
         rules = sorted(map(RuleCounts._make, outcomes), key=lambda rule: rule.position)
         return cls(rules, [_row_counts(table, rows, rules) for table, rows in zip(tables, raw)])

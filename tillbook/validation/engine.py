@@ -39,8 +39,8 @@ def validate(
         table: The declared columns and key. A missing column raises `InputError`.
         rules: The rules in order. The first that rejects a row owns it.
         master: Gives the clean rows of a master table, for the rules that look records up.
-        whole_table: If `raw` is only a part of the table, all of it. Rules that draw evidence from
-            the whole input then still see everything.
+        whole_table: If `raw` is a stream or a part of the table, all of it. Rules that draw
+            evidence from the whole input then still see everything.
     """
     raw = conform(raw, table)
     everything = raw if whole_table is None else conform(whole_table, table)
@@ -53,7 +53,7 @@ def validate(
         without_shuffle = [other for other in earlier if not isinstance(other, ExactCopy)]
         return _annotate(everything, table, without_shuffle, context)
 
-    context = Context(raw, master, population)
+    context = Context(raw, master, population, everything if raw.isStreaming else raw)
     return Ledger(table, own_rules, context, _annotate(raw, table, own_rules, context))
 
 

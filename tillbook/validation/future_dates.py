@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import id_number, parse_date
 from tillbook.functions.text import Sql, literal, message
+from tillbook.operators.lookup import join_side
 from tillbook.operators.ordering import with_greatest_before
+from tillbook.storage.workspace import materialize
 from tillbook.validation.rule import FIX, IN_PLAY, Context, Rule, Verdict, as_delivered
 
 # Evidence about a future row: the date that it can be given, whether ids are out of date order so
@@ -27,6 +29,7 @@ DONOR_ID = "_donor_id"
 
 _LARGEST_NUMBER = 2**63 - 1
 _CELLS_PER_DOUBLING = 256
+_STRETCH_BITS = 10
 _NUMBER = id_number("transaction_id")
 
 
@@ -66,10 +69,11 @@ class RepairFutureDate(Rule):
         )
 
     def explain_flags(self, flagged: DataFrame, context: Context) -> DataFrame:
-        template = "future date %s replaced with %s, the date of the preceding transaction"
-        reason = message(template, "string(original_date)", "string(sale_date)")
+        template = "future date %s replaced with %s, the date of the preceding transaction %s"
+        reason = message(template, "string(original_date)", "string(sale_date)", DONOR_ID)
         original = F.expr(parse_date(as_delivered("sale_date")))
-        return flagged.withColumn("original_date", original).withColumn("reason", F.expr(reason))
+        traced = self.with_donor_id(flagged, context.population(self))
+        return traced.withColumn("original_date", original).withColumn("reason", F.expr(reason))
 
     def with_inferred_date(self, rows: DataFrame, population: DataFrame) -> DataFrame:
         """Add `INFERRED_DATE` and `UNORDERED` to future rows, from the donors in `population`."""
@@ -83,20 +87,27 @@ class RepairFutureDate(Rule):
         )
 
     def with_donor_id(self, rows: DataFrame, population: DataFrame) -> DataFrame:
-        """Add `DONOR_ID`: the closest smaller number's id; on ties, latest day and greatest id."""
-        asking = rows.withColumn("_number", F.expr(_NUMBER))
-        offers = self._donors(population).selectExpr(
-            "number AS _number", "struct(number, day, transaction_id) AS donor"
+        """Add `DONOR_ID`: the closest smaller number's id; on ties, latest day and greatest id.
+
+        Within a stretch of numbers, only the last donor before each asking row and the last of all
+        can matter. The others are dropped before any shuffle.
+        """
+        asking = materialize(rows.withColumn("_number", F.expr(_NUMBER)))
+        stretch = F.shiftright("_number", _STRETCH_BITS).alias("stretch")
+        asked = join_side(asking.groupBy(stretch).agg(F.collect_set("_number").alias("asked")))
+        offers = (
+            self._donors(population)
+            .selectExpr("number AS _number", "struct(number, day, transaction_id) AS donor")
+            .withColumn("stretch", stretch)
+            .join(asked, "stretch", "left")
+            .groupBy("stretch", F.expr("array_min(filter(asked, one -> one > _number))"))
+            .agg(F.max("donor").alias("donor"))
+            .selectExpr("donor.number AS _number", "donor")
         )
-        per_number = (
-            offers.unionByName(asking.select("_number"), allowMissingColumns=True)
-            .groupBy("_number")
-            .agg(F.max("donor").alias("donor"), F.expr("any(donor IS NULL) AS asked"))
-        )
-        donor_ids = (
-            with_greatest_before(per_number, "_number", "donor", "before")
-            .where("asked")
-            .selectExpr("_number", f"before.transaction_id AS {DONOR_ID}")
+        numbers = offers.unionByName(asking.select("_number"), allowMissingColumns=True)
+        per_number = numbers.groupBy("_number").agg(F.max("donor").alias("donor"))
+        donor_ids = with_greatest_before(per_number, "_number", "donor", "before").selectExpr(
+            "_number", f"before.transaction_id AS {DONOR_ID}"
         )
         return asking.join(donor_ids, "_number", "left").drop("_number")
 

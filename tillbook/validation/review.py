@@ -36,6 +36,14 @@ def review_tables(
     return outputs
 
 
+def rejected_transactions(ledger: Ledger) -> DataFrame:
+    """The quarantine of the transactions, with the date and the price that were known by then."""
+    return ledger.quarantine(
+        f"IF({ledger.passed(DateFormat)}, sale_date, NULL) AS known_date",
+        f"IF({ledger.passed(KurusToLira)}, selling_price, NULL) AS price_try",
+    )
+
+
 def quarantine_transactions(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,11 +51,7 @@ def quarantine_transactions(
 
     `known_date` and `price_try` show what validation had worked out by then, if it got that far.
     """
-    ledger = Chain(spark, data_dir, settings).ledger(TRANSACTIONS)
-    rejected = ledger.quarantine(
-        f"IF({ledger.passed(DateFormat)}, sale_date, NULL) AS known_date",
-        f"IF({ledger.passed(KurusToLira)}, selling_price, NULL) AS price_try",
-    )
+    rejected = rejected_transactions(Chain(spark, data_dir, settings).ledger(TRANSACTIONS))
     return _publish(spark, "quarantine", {TRANSACTIONS: rejected}, output_dir)[TRANSACTIONS]
 
 

@@ -56,11 +56,13 @@ class Context:
         master: Gives the clean rows of a master table.
         population: Gives the whole table as it reaches a rule. Rejected rows are present but not
             `IN_PLAY`; surplus copies may still be in play.
+        at_rest: The raw rows in a form that can be sampled, which a stream cannot.
     """
 
     raw: DataFrame
     master: Callable[[Table], Lookup]
     population: Callable[["Rule"], DataFrame]
+    at_rest: DataFrame
 
     @property
     def columns(self) -> list[str]:
@@ -71,7 +73,7 @@ class Context:
         """Attach each row's master record (see `from_master`). All callers share one join."""
         if from_master(master, master.key[0]) in rows.columns:
             return rows
-        return self.master(master).attach(rows, from_master(master, ""), origin=self.raw)
+        return self.master(master).attach(rows, from_master(master, ""), origin=self.at_rest)
 
 
 @dataclass(frozen=True)
