@@ -6,10 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import data_folder, sale, store
+from tests.comparing import column
 from tillbook.catalog import JOBS
+from tillbook.chain import Chain
 from tillbook.cli import main
 from tillbook.errors import SettingsError
 from tillbook.settings import Settings
+from tillbook.sources.csv_files import read_csv
 
 
 @pytest.fixture
@@ -53,6 +56,7 @@ def test_flags_override_the_settings_file(folder, tmp_path, capsys):
 
     assert main(["run", "--config", str(config), "--output-dir", str(out), "--store", "S2"]) == 0
 
+    out /= "attempt-000001"
     used = json.loads((out / "run_manifest.json").read_text())["settings"]
     assert (used["stores"], used["top_n"], used["date_from"]) == (["S2"], 3, "2024-01-01")
     assert (out / "report.html").is_file() and (out / "kpis/summary.csv").is_dir()
@@ -71,7 +75,15 @@ def test_flags_override_the_settings_file(folder, tmp_path, capsys):
 def test_a_mistake_stops_the_run_with_a_message(folder, tmp_path, capsys, flags, message):
     assert main(["run", "--data-dir", folder, "--output-dir", f"{tmp_path}/out", *flags]) == 1
     assert message in capsys.readouterr().err
-    assert not (tmp_path / "out").exists()
+    assert not list(tmp_path.glob("out/attempt-*"))
+
+
+def test_every_valid_store_is_listed_however_many_there_are(spark, tmp_path):
+    ids = [f"S{number:03d}" for number in range(600)]
+    chain = Chain(spark, data_folder(tmp_path, stores=map(store, ids)), Settings(stores=["typo"]))
+    with pytest.raises(SettingsError, match="all 600 are listed in") as stop:
+        chain.check_selection()
+    assert column(read_csv(spark, str(stop.value).split()[-1].rstrip(")")), "store_id") == ids
 
 
 def test_any_job_can_be_run_by_name(spark, folder, tmp_path):

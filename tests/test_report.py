@@ -1,30 +1,26 @@
-"""The report folder, its manifest and log, and the page that filters itself."""
+"""The report folder with its manifest and log, written again and compared."""
 
 import csv
 import hashlib
 import json
-import shutil
-import subprocess
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.builders import data_folder, sale
-from tests.comparing import assert_same_rows, by_definition, records, tuples
+from tests.builders import article, data_folder, sale, snapshot, store
+from tests.comparing import assert_same_rows, by_definition, column, records, run_sql, tuples
 from tillbook.chain import Chain
-from tillbook.errors import SettingsError
-from tillbook.facts.coarsening import fit_into
+from tillbook.errors import InputError
 from tillbook.facts.cube import fact_cube_build, load_cube
 from tillbook.facts.encoding import encode
-from tillbook.kpis.sales import summarise
-from tillbook.plans.report_run import run_report, stakeholder_report_page
-from tillbook.report.page import write_page
+from tillbook.plans.comparison import compare_report_runs
+from tillbook.plans.report_run import full_report_run, rerun_report_in_place, run_report
+from tillbook.report.published import PublishedReport
+from tillbook.report.run_log import read_log
 from tillbook.report.writers import WRITERS
 from tillbook.settings import STANDARD, WINTER_REVIEW, Settings
 
-needs_node = pytest.mark.skipif(not shutil.which("node"), reason="the page's script needs Node.js")
-
 
 @pytest.fixture(scope="module")
 def full_run(spark, awkward_dir, tmp_path_factory):
@@ -37,14 +33,6 @@ def regional_run(spark, awkward_dir):
     return run_report(Chain(spark, awkward_dir, WINTER_REVIEW), writers=[])
 
 
-def ask_page(folder, measure="revenue"):
-    """What the page computes when a reader picks the regional selection."""
-    wanted = WINTER_REVIEW.to_mapping()
-    choice = {**wanted, "from": wanted["date_from"], "to": wanted["date_to"], "measure": measure}
-    command = ["node", Path(__file__).with_name("page_harness.js"), f"{folder}/report.html"]
-    return json.loads(subprocess.check_output([*command, json.dumps(choice)], timeout=60))
-
-
 def test_csv_tables_can_be_read_by_other_tools(full_run, awkward_dir):
     written = []
     for part in Path(full_run.folder, "quarantine/pos_transactions.csv").glob("part-*"):
@@ -98,8 +86,8 @@ def test_the_manifest_is_enough_to_repeat_the_run(full_run, awkward_dir):
 
 
 def test_the_log_has_one_flat_json_object_per_event(full_run):
-    lines = Path(full_run.folder, "run.log.jsonl").read_text().splitlines()
-    events = [json.loads(line) for line in lines]
+    parts = Path(full_run.folder).parent.glob("run.log.jsonl/part-*")
+    events = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert all({"timestamp", "level", "message"} <= set(event) for event in events)
     rules = [event for event in events if event["stage"] == "validate"]
     assert len(rules) == 38
@@ -110,19 +98,65 @@ def test_a_selection_does_not_change_the_quality_figures(full_run, regional_run)
     assert regional_run.report.accounts == full_run.report.accounts
 
 
-def test_a_folder_with_an_earlier_run_is_refused(spark, full_run, awkward_dir):
-    with pytest.raises(SettingsError, match="already holds a run"):
-        run_report(Chain(spark, awkward_dir), full_run.folder)
+def test_other_tools_find_each_fact_row_once_through_the_manifest(spark, full_run, awkward_dir):
+    folders = PublishedReport(spark, full_run.folder).manifest["facts"]["sales"]["data"]
+    found = run_sql(awkward_dir, f"FROM read_parquet({[f'{path}/*.parquet' for path in folders]})")
+    assert_same_rows(found, by_definition(awkward_dir, "facts_sales"))
+
 
+def test_a_failed_run_leaves_its_log_and_can_be_retried_in_place(spark, tmp_path):
+    folder, out = data_folder(tmp_path, pos_transactions=[sale()]), f"{tmp_path}/out"
 
-def test_a_failing_writer_leaves_a_log_but_no_manifest(spark, tmp_path):
     def broken_writer(report, folder):
-        raise OSError("disk full")
+        raise OSError(f"disk full after {read_log(spark, out).count()} events")
 
     with pytest.raises(OSError):
-        run_report(Chain(spark, data_folder(tmp_path)), str(tmp_path), [broken_writer])
-    assert "disk full" in (tmp_path / "run.log.jsonl").read_text().splitlines()[-1]
-    assert not (tmp_path / "run_manifest.json").exists()
+        run_report(Chain(spark, folder), out, [broken_writer])
+    errors = read_log(spark, out).where("level = 'ERROR'")
+    assert column(errors, "message") == ["The run stopped: disk full after 43 events"]
+    with pytest.raises(InputError, match="no finished report"):
+        PublishedReport.current(spark, out)
+
+    full_report_run(spark, folder, output_dir=out)
+    assert column(PublishedReport.current(spark, out).table("kpis/summary"), "units") == ["1"]
+
+
+def test_only_a_completed_attempt_replaces_the_report(spark, tmp_path):
+    sales = [sale("T1"), sale("T2", "2024-04-01", quantity="2")]
+    folder = data_folder(tmp_path, pos_transactions=sales, inventory=[snapshot()])
+    attempts = [STANDARD, replace(STANDARD, stores=["S9"]), replace(STANDARD, date_from="2024-04-01")]
+
+    seen = rerun_report_in_place(spark, folder, attempts=attempts)
+
+    assert tuples(seen.where("output_name IN ('kpis/sales_by_month', 'kpis/sales_vs_inventory')")) == [
+        (1, "completed", "kpis/sales_by_month", 2, 300, 43),
+        (1, "completed", "kpis/sales_vs_inventory", 1, None, 43),
+        (2, "failed", "kpis/sales_by_month", 2, 300, 85),
+        (2, "failed", "kpis/sales_vs_inventory", 1, None, 85),
+        (3, "completed", "kpis/sales_by_month", 1, 200, 128),
+    ]
+
+
+def test_a_comparison_shows_what_reissued_masters_restate(spark, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        pos_transactions=[sale()],
+        stores_reissued=[store()],
+        articles_reissued=[article(category="", purchase_price="70")],
+    )
+    figures = compare_report_runs(spark, folder, output_dir=tmp_path / "out")
+
+    shown = "output_name LIKE '%ry' AND measure IN ('cost', 'revenue') AND period IS NULL"
+    assert tuples(figures.where(shown).drop("period")) == [
+        ("kpis/sales_by_category", "", "cost", None, 70, "added"),
+        ("kpis/sales_by_category", "", "revenue", None, 100, "added"),
+        ("kpis/sales_by_category", "Drinks", "cost", 60, None, "dropped"),
+        ("kpis/sales_by_category", "Drinks", "revenue", 100, None, "dropped"),
+        ("kpis/summary", None, "cost", 60, 70, "changed"),
+        ("kpis/summary", None, "revenue", 100, 100, "unchanged"),
+    ]
+    (written,) = tmp_path.glob("out/comparison/*/manifest_differences.json")
+    assert list(json.loads(written.read_text())["inputs"]) == ["articles"]
 
 
 def test_a_second_cube_replaces_the_first(spark, tmp_path):
@@ -149,71 +183,3 @@ def test_encoded_facts_decode_to_the_facts(full_run, name, date_column):
     if name == "sales":
         decoded = decoded.join(encoded["articles"], "article_index")
     assert tuples(decoded, *facts[name].columns) == tuples(facts[name])
-
-
-def test_the_coarsest_cube_still_holds_every_sale(full_run):
-    coarse, detail = fit_into(full_run.report.facts, max_rows=0)
-    assert detail == "day"
-    assert coarse["sales"].count() == coarse["periods_by_day"].count()
-    assert tuples(summarise(coarse["sales"])) == tuples(full_run.report.kpis["summary"])
-
-
-def test_the_page_is_self_contained_and_no_value_can_close_a_script(full_run):
-    page = Path(full_run.folder, "report.html").read_text(encoding="utf-8")
-    assert "http" not in page
-    assert page.count("</script>") == page.count("<script") == 3
-    assert "TRANSACTIONS_KEY_CONFLICT" in page
-
-
-@needs_node
-def test_a_filtered_page_agrees_with_a_run_of_that_selection(full_run, regional_run):
-    shown, kpis = ask_page(full_run.folder, "margin_pct"), regional_run.report.kpis
-
-    def agrees(rows, table, key=None):
-        expected = records(kpis[table].drop("revenue_rank", "margin_rank"))
-        assert expected
-        assert_same_rows([row | {key: row.get("key")} for row in rows], expected)
-
-    agrees([shown["total"]], "summary")
-    agrees(shown["stores"], "sales_by_store")
-    agrees(shown["categories"], "sales_by_category", "category")
-    for grain in ("day", "week", "month"):
-        agrees(shown[f"{grain}s"], f"sales_by_{grain}", grain)
-    agrees(shown["top"], "top_by_margin_pct")
-    agrees(shown["bottom"], "bottom_by_margin_pct")
-    agrees(shown["turnover"], "inventory_turnover_by_store")
-    assert_same_rows(shown["reconcile"], records(kpis["sales_vs_inventory"].drop("week")))
-    assert shown["returned"] == pytest.approx(kpis["possible_returns"].first().value)
-
-
-@needs_node
-def test_the_script_renders_the_same_headline_as_the_static_page(full_run):
-    rendered = ask_page(full_run.folder)["rendered"]
-    assert rendered["tiles"] in Path(full_run.folder, "report.html").read_text(encoding="utf-8")
-    assert not any(stray in rendered["sections"] for stray in ("</script>", "undefined", "NaN"))
-
-
-@needs_node
-def test_a_page_over_budget_loses_detail_but_no_revenue(full_run, regional_run, tmp_path):
-    write_page(
-        full_run.report,
-        str(tmp_path),
-        max_rows=sum(rows.count() for rows in full_run.report.facts.values()) - 1,
-    )
-    shown = ask_page(tmp_path)
-    assert_same_rows([shown["total"]], records(regional_run.report.kpis["summary"]))
-    assert_same_rows(shown["top"], records(full_run.report.kpis["top_by_revenue"]))
-    assert "not filtered" in shown["rendered"]["sections"]
-
-
-def test_a_selection_without_sales_still_gets_a_page(spark, tmp_path):
-    folder = data_folder(tmp_path, pos_transactions=[sale()])
-    embedded = stakeholder_report_page(
-        spark, folder, replace(STANDARD, date_to="2020-01-01"), tmp_path
-    )
-    assert tuples(embedded, "embedded_table", "row_count") == [
-        ("articles", 1),
-        ("bounds", 1),
-        ("stores", 1),
-    ]
-    assert '<dl id="tiles"><p>There are no sales' in (tmp_path / "report.html").read_text()

@@ -20,7 +20,7 @@ from tillbook.operators.stacking import stack
 from tillbook.schemas import TABLES
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage import files
-from tillbook.storage.stored_table import StoredTable
+from tillbook.storage.stored_table import Partitioning, StoredTable
 from tillbook.storage.workspace import output_folder, side_by_side
 
 # Fact tables by name.
@@ -38,7 +38,8 @@ REFRESH_KEYS = {
 }
 FACT_NAMES = tuple(REFRESH_KEYS)
 
-_CONTROL_MEASURES = {
+# The measure whose total shows whether a fact table is complete.
+CONTROL_MEASURES = {
     "sales": "revenue",
     "inventory": "cogs",
     "reconcile": "inventory_sold_qty",
@@ -47,9 +48,9 @@ _CONTROL_MEASURES = {
 
 
 def sales_facts(sales: DataFrame) -> DataFrame:
-    """Sales per store, article and day."""
-    grain = ["store_id", "article_id", "day"]
-    return add_up(sales, *grain).select(*grain, "units", "revenue", "cost", "transactions")
+    """Sales per store, article and day, with the `month` by which they are partitioned."""
+    grain, month = ["store_id", "article_id", "day"], month_label("day").alias("month")
+    return add_up(sales, *grain).select(*grain, "units", "revenue", "cost", "transactions", month)
 
 
 def periods_by_day(sales: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def returns_facts(returns: DataFrame) -> DataFrame:
 
 # How each table is built from the chain and from the tables that are saved before it.
 _RECIPES: dict[str, Callable[[Chain, Cube], DataFrame]] = {
-    # Sorted so that a reader of a few days can skip most row groups.
-    "sales": lambda chain, _: sales_facts(chain.sales).sortWithinPartitions("day"),
+    "sales": lambda chain, _: sales_facts(chain.sales),
     "periods_by_day": lambda _, saved: periods_by_day(saved["sales"]),
     "inventory": lambda chain, _: inventory_weeks(chain.snapshots_of_all_dates),
     "reconcile": lambda chain, saved: reconcile(chain.snapshots, saved["sales"]),
@@ -78,7 +78,8 @@ _BUILT_ON_SALES = {"periods_by_day", "reconcile"}
 
 
 def fact_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
-    return StoredTable(spark, files.join(folder, "facts", name), REFRESH_KEYS[name])
+    partitioning = Partitioning.by_month("day") if name == "sales" else None
+    return StoredTable(spark, files.join(folder, "facts", name), REFRESH_KEYS[name], partitioning)
 
 
 def build_cube(chain: Chain, folder: str | None = None, names: Sequence[str] = FACT_NAMES) -> Cube:
@@ -86,12 +87,15 @@ def build_cube(chain: Chain, folder: str | None = None, names: Sequence[str] = F
     folder = output_folder(chain.spark, "cube", folder)
     saved: dict[str, DataFrame] = {}
 
-    def build(name: str) -> DataFrame:
-        return fact_table(chain.spark, folder, name).replace(_RECIPES[name](chain, saved))
+    def build(name: str) -> None:
+        saved[name] = fact_table(chain.spark, folder, name).replace(_RECIPES[name](chain, saved))
+        if name == "sales":
+            build_all(_BUILT_ON_SALES.intersection(names))
 
-    first = {"sales" if name in _BUILT_ON_SALES else name for name in names}
-    for wave in (sorted(first), sorted(_BUILT_ON_SALES.intersection(names))):
-        saved.update(zip(wave, side_by_side(chain.spark, *[partial(build, name) for name in wave])))
+    def build_all(wave: set[str]) -> None:
+        side_by_side(chain.spark, *[partial(build, name) for name in sorted(wave)])
+
+    build_all({"sales" if name in _BUILT_ON_SALES else name for name in names})
     return saved
 
 
@@ -128,7 +132,7 @@ def fact_cube_build(
     """Save all seven fact tables; return the row count and a control total of what was saved."""
 
     def control(name: str, rows: DataFrame) -> DataFrame:
-        measure = _CONTROL_MEASURES.get(name)
+        measure = CONTROL_MEASURES.get(name)
         return rows.agg(
             F.lit(name).alias("fact_table"),
             F.expr("count(*) AS row_count"),
@@ -143,7 +147,8 @@ def facts_sales(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Save and return the clean sales per store, article and day."""
-    return build_cube(Chain(spark, data_dir, settings), output_dir, ["sales"])["sales"]
+    cube = build_cube(Chain(spark, data_dir, settings), output_dir, ["sales"])
+    return cube["sales"].drop("month")
 
 
 def facts_inventory_weeks(

@@ -32,7 +32,7 @@ def week_is_selected() -> Column:
 def headlines(cube: Cube, selections: Selections) -> DataFrame:
     """One row of sales and return totals per request, even if it selects nothing."""
     sales = (
-        selections.with_rows(add_up(cube["sales"], "store_id", "day"))
+        selections.with_rows(add_up(selections.within_reach(cube["sales"]), "store_id", "day"))
         .where(day_is_selected())
         .groupBy("request_id")
         .agg(F.count_distinct("store_id").alias("stores"), *measures())
@@ -49,7 +49,7 @@ def headlines(cube: Cube, selections: Selections) -> DataFrame:
 
 def breakdowns(cube: Cube, selections: Selections) -> DataFrame:
     """The measures per request and `member` of each `dimension`: store, category and period."""
-    categorised = cube["sales"].join(cube["articles"], "article_id")
+    categorised = selections.within_reach(cube["sales"]).join(cube["articles"], "article_id")
     facts = materialize(add_up(categorised, "store_id", "category", "day"))
     store_days = selections.with_rows(add_up(facts, "store_id", "day")).where(day_is_selected())
     category_days = selections.with_totals(facts, ["category", "day"], additive_measures()).where(
@@ -65,7 +65,8 @@ def breakdowns(cube: Cube, selections: Selections) -> DataFrame:
 
 def rankings(cube: Cube, selections: Selections) -> DataFrame:
     """The six article lists per request, with its own length and unit threshold."""
-    article_days = selections.with_totals(cube["sales"], ["article_id", "day"], additive_measures())
+    sales = selections.within_reach(cube["sales"])
+    article_days = selections.with_totals(sales, ["article_id", "day"], additive_measures())
     options = ["top_n", "min_units_for_margin_pct"]
     totals = summarise(article_days.where(day_is_selected()), "request_id", *options, "article_id")
     ranked = rank_articles(totals, *map(F.col, options), per=["request_id"])

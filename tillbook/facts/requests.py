@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
+from tillbook.functions.calendar import month_label
 from tillbook.functions.parsing import parse_iso_date
+from tillbook.operators.lookup import join_side
 from tillbook.operators.stacking import stack
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_feed
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import materialize, measure
 
 _CHAIN_SCOPE = "'chain'"
 _REGION_SCOPE = "'region:' || region"
 _STORE_SCOPE = "'store:' || store_id"
+_SCOPE_SLICES = 64
 _OPTIONS = ("request_id", "first_day", "last_day", "top_n", "min_units_for_margin_pct")
 
 
@@ -79,22 +82,42 @@ class Selections:
         self, requests: DataFrame, stores: DataFrame, defaults: Settings = STANDARD
     ) -> None:
         self._regions = stores.select("store_id", "region")
-        valid = materialize(check_requests(requests, stores, defaults).where("status = 'ok'"))
+        valid, self._span = measure(
+            check_requests(requests, stores, defaults).where("status = 'ok'"),
+            first=F.expr("min(coalesce(string(first_day), '0001-01-01'))"),
+            last=F.expr("max(coalesce(string(last_day), '9999-12-31'))"),
+        )
         self.ids = valid.select("request_id")
         self._scopes = materialize(_scopes_of(valid, self._regions))
 
+    def within_reach(self, sales: DataFrame) -> DataFrame:
+        """The sales facts between the earliest and the latest requested day; only those are read."""
+        first, last = (F.lit(self._span[end]).cast("date") for end in ("first", "last"))
+        in_months = F.col("month").between(month_label(first), month_label(last))
+        return sales.where(in_months & F.col("day").between(first, last))
+
     def with_rows(self, facts: DataFrame) -> DataFrame:
         """Each fact row once for every request that selects its store, whatever its date.
 
-        The request's id, `first_day`, `last_day` and ranking options come along as columns.
+        The request's id, `first_day`, `last_day` and ranking options come along as columns. Every
+        row lies in the chain's scope, so scopes of many stores are joined in slices.
         """
-        return _in_scopes(facts.join(self._regions, "store_id")).join(self._scopes, "scope")
+        slices = f"IF(startswith(scope, 'store:'), 1, {_SCOPE_SLICES})"
+        scoped = _in_scopes(facts.join(self._regions, "store_id"))
+        sliced = scoped.withColumn("slice", F.pmod(F.xxhash64(*facts.columns), F.expr(slices)))
+        copies = self._scopes.withColumn("slice", F.expr(f"explode(sequence(0L, {slices} - 1))"))
+        return sliced.join(copies, ["scope", "slice"])
 
     def with_totals(self, facts: DataFrame, by: list[str], measures: list[Column]) -> DataFrame:
         """As `with_rows`, but the stores of each scope are first summed up per `by`."""
-        scoped = _in_scopes(facts.join(self._regions, "store_id"))
-        wanted = scoped.join(self._scopes, "scope", "left_semi")
-        return wanted.groupBy("scope", *by).agg(*measures).join(self._scopes, "scope")
+        own_scopes = self._scopes.select(F.expr("substr(scope, 7) AS store_id"), "scope").where(
+            f"scope = {_STORE_SCOPE}"
+        )
+        stores = self._regions.join(own_scopes.distinct(), "store_id", "left").selectExpr(
+            "store_id", f"array_compact(array({_CHAIN_SCOPE}, {_REGION_SCOPE}, scope)) AS scopes"
+        )
+        scoped = facts.join(join_side(stores), "store_id").withColumn("scope", F.explode("scopes"))
+        return scoped.groupBy("scope", *by).agg(*measures).join(self._scopes, "scope")
 
 
 def saved_selections(chain: Chain) -> Selections:

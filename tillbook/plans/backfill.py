@@ -5,6 +5,7 @@ Under the backfill's folder:
     attempts/<n>.json            the months that attempt n set out to write
     figures/<digest>/            the validated figures of all months, for one input and settings
     <month>/attempt-<n>/         a month's report; it counts once `_manifest.json` is in it
+    published/<n>.json           after each attempt that ends well, the live folder of each month
 
 A restart on the same input finds the figures and does not validate again. On changed input it
 does, and then writes only the months whose figures moved.
@@ -22,8 +23,9 @@ from tillbook.functions.checksums import checksum
 from tillbook.kpis.inventory import inventory_weeks, turnover
 from tillbook.kpis.sales import summarise
 from tillbook.settings import STANDARD, Settings
-from tillbook.sources.fingerprints import input_fingerprints
+from tillbook.sources.fingerprints import fingerprints_of
 from tillbook.storage import files
+from tillbook.storage.attempts import attempt_folder, last_finished
 from tillbook.storage.journal import Journal
 from tillbook.storage.stored_table import StoredTable
 from tillbook.storage.workspace import output_folder
@@ -67,11 +69,13 @@ def backfill_months(chain: Chain, folder: str, max_months: int | None = None) ->
 
     due = [month for month in checksums if not is_current(month)][:max_months]
     for month in due:
-        path = files.join(folder, month, f"attempt-{attempt:06d}")
+        path = attempt_folder(files.join(folder, month), attempt)
         report = figures.where(F.col("month") == month).withColumn("attempt", F.lit(attempt))
         report.write.parquet(path)
         manifest = {"inputs": digest, "settings": settings, "checksum": checksums[month]}
         files.write_json(spark, files.join(path, MONTH_MANIFEST), {"month": month, **manifest})
+    live = {month: _finished_report(spark, folder, month) for month in checksums}
+    Journal(spark, files.join(folder, "published")).add(live)
     return due
 
 
@@ -87,15 +91,12 @@ def _attempts(spark: SparkSession, folder: str) -> Journal:
 
 
 def _finished_report(spark: SparkSession, folder: str, month: str) -> str | None:
-    for name in reversed(files.children(spark, files.join(folder, month))):
-        if files.exists(spark, files.join(folder, month, name, MONTH_MANIFEST)):
-            return files.join(folder, month, name)
-    return None
+    return last_finished(spark, files.join(folder, month), MONTH_MANIFEST)
 
 
 def _input_digest(chain: Chain) -> str:
     """Identifies the bytes of all input files together with the settings."""
-    fingerprints = input_fingerprints(chain.spark, chain.data_dir)
+    fingerprints = fingerprints_of(chain.spark, chain.input_paths())
     (combined,) = fingerprints.agg(checksum("table_name", "sha256")).first()
     described = json.dumps([combined, chain.settings.to_mapping(), repr(chain.rules)])
     return hashlib.sha256(described.encode()).hexdigest()

@@ -1,7 +1,7 @@
 """The whole job: load, validate, select, build facts and KPIs, and write a report folder."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -9,29 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
-from tillbook.errors import SettingsError
+from tillbook.errors import TillbookError
 from tillbook.facts.cube import Cube, build_cube
 from tillbook.kpis.sales import MEASURES, measures
 from tillbook.operators.stacking import stack
-from tillbook.report.contents import Report, kpi_tables
+from tillbook.report.contents import Kpis, Report, kpi_tables
 from tillbook.report.manifest import write_manifest
-from tillbook.report.page import PAGE_FILE, write_page
-from tillbook.report.run_log import LOG_FILE, RunLog, read_log
+from tillbook.report.page import write_page
+from tillbook.report.published import PublishedReport
+from tillbook.report.run_log import RunLog, read_log
 from tillbook.report.writers import Writer, write_csv_tables
 from tillbook.schemas import TABLES, TRANSACTIONS
 from tillbook.settings import STANDARD, WINTER_REVIEW, Settings
-from tillbook.sources.csv_files import read_csv
-from tillbook.sources.fingerprints import input_fingerprints
-from tillbook.storage import files
-from tillbook.storage.workspace import materialize, output_folder, side_by_side
+from tillbook.sources.fingerprints import fingerprints_of
+from tillbook.storage.attempts import begin_attempt
+from tillbook.storage.workspace import output_folder, side_by_side
 from tillbook.validation.accounts import Accounts
 from tillbook.validation.review import review_tables
 
+# A full report, a run that stops on a mistyped store, and the regional review in its place.
+RECOVERY_DRILL = (STANDARD, replace(STANDARD, stores=("no such store",)), WINTER_REVIEW)
+
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run: its folder, its report and the paths that the writers made in the folder."""
+    """A finished attempt: its number, its subfolder, its report and what the writers put there."""
 
+    attempt: int
     folder: str
     report: Report
     outputs: list[str]
@@ -44,42 +48,52 @@ def run_report(
 ) -> Run:
     """Report on a chain's selection: the writers' outputs, the fact tables, a manifest and a log.
 
-    Each table is validated once and in full. A selection without sales is not an error. A folder
-    that holds an earlier run is refused, so that old and new tables are never mixed.
+    Each table is validated once and in full. A selection without sales is not an error. The folder
+    may hold earlier attempts; the last finished one stays current until this one has its manifest.
     """
     spark, started_at = chain.spark, datetime.now(timezone.utc)
-    folder = output_folder(spark, "report", output_dir)
-    if {LOG_FILE, "facts"} & set(files.children(spark, folder)):
-        raise SettingsError(f"{folder} already holds a run; choose another output folder")
-    chain.open(*TABLES)
+    input_paths, root = chain.input_paths(), output_folder(spark, "report", output_dir)
+    attempt, folder = begin_attempt(spark, root)
 
-    with RunLog(spark, folder) as log:
-        chain.keep(*TABLES)
-        quality, figures, inputs = side_by_side(
+    with RunLog(spark, root, attempt) as log:
+        *_, inputs = side_by_side(
             spark,
-            lambda: _quality(chain),
-            lambda: _figures(chain, folder),
-            lambda: materialize(input_fingerprints(spark, chain.data_dir)),
+            partial(_load, chain, log),
+            partial(chain.keep, *TABLES),
+            lambda: fingerprints_of(spark, input_paths).collect(),
+        )
+        quality, figures = side_by_side(
+            spark, partial(_quality, chain, log), partial(_figures, chain, folder)
         )
         report = Report(spark, chain.settings, started_at, *quality, *figures)
-
-        log.count_validation(report.accounts)
-        selected = report.facts["sales"].agg(F.sum("transactions")).first()[0] or 0
-        log.count("filter", TRANSACTIONS.name, report.accounts.rows(TRANSACTIONS).clean, selected)
+        clean = report.accounts.rows(TRANSACTIONS).clean
+        log.count("filter", TRANSACTIONS.name, clean, report.kpis.sale_lines)
+        log.flush()
 
         written = side_by_side(spark, *[partial(write, report, folder) for write in writers])
         outputs = [path for paths in written for path in paths]
-        write_manifest(report, folder, chain.data_dir, inputs, outputs)
+        row_counts = [counts._asdict() for counts in report.accounts.tables]
+        write_manifest(chain, folder, started_at, inputs, outputs, folder, row_counts=row_counts)
         log.note("write", f"Wrote {len(outputs)} outputs to {folder}", outputs=outputs)
-    return Run(folder, report, outputs)
+    return Run(attempt, folder, report, outputs)
+
 
+def _load(chain: Chain, log: RunLog) -> None:
+    counts = side_by_side(chain.spark, *[partial(chain.raw_count, table) for table in TABLES])
+    for table, rows in zip(TABLES, counts):
+        log.count("load", table.name, rows, rows)
+    log.flush()
 
-def _quality(chain: Chain) -> tuple[Accounts, dict[str, DataFrame]]:
+
+def _quality(chain: Chain, log: RunLog) -> tuple[Accounts, dict[str, DataFrame]]:
     accounts = Accounts.of(chain)
+    log.count_validation(accounts)
+    log.flush()
     return accounts, review_tables(chain, accounts, TABLES)
 
 
-def _figures(chain: Chain, folder: str) -> tuple[dict[str, DataFrame], Cube]:
+def _figures(chain: Chain, folder: str) -> tuple[Kpis, Cube]:
+    chain.check_selection()
     facts = build_cube(chain, folder)
     return kpi_tables(facts, chain.settings), facts
 
@@ -89,15 +103,7 @@ def full_report_run(
 ) -> DataFrame:
     """Write the report folder as CSV, and count the records read back from each table."""
     run = run_report(Chain(spark, data_dir, settings), output_dir, [write_csv_tables])
-    tables = run.report.tables()
-
-    def read_back(path: str) -> DataFrame:
-        name = path.removesuffix(".csv")
-        written = read_csv(spark, files.join(run.folder, path), tables[name].columns)
-        return written.select(F.lit(name).alias("output_name"))
-
-    records = stack(side_by_side(spark, *[partial(read_back, path) for path in run.outputs]))
-    return records.groupBy("output_name").agg(F.expr("count(*) AS row_count"))
+    return PublishedReport(spark, run.folder).record_counts()
 
 
 def selected_report_run(
@@ -137,21 +143,35 @@ def run_event_log(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run a report, and read back from its log how many rows entered and left each step."""
-    run = run_report(Chain(spark, data_dir, settings), output_dir, [write_csv_tables])
-    events = read_log(spark, run.folder).where("position IS NOT NULL")
+    folder = output_folder(spark, "report", output_dir)
+    run = run_report(Chain(spark, data_dir, settings), folder, [write_csv_tables])
+    events = read_log(spark, folder).where(f"position IS NOT NULL AND attempt = {run.attempt}")
     return events.select("position", "stage", "subject", "rows_in", "rows_out", "message")
 
 
-def stakeholder_report_page(
-    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
+def rerun_report_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    attempts: Sequence[Settings] = RECOVERY_DRILL,
 ) -> DataFrame:
-    """Publish the report as one offline page, and return what was embedded in it, per table."""
-    run = run_report(Chain(spark, data_dir, settings), output_dir, [write_page])
-    page = files.join(run.folder, PAGE_FILE)
-    table = F.regexp_extract("value", r'\A\["(\w+)",', 1).alias("embedded_table")
-    return (
-        spark.read.text(files.literal_pattern(page))
-        .groupBy(F.lit(PAGE_FILE).alias("page"), table)
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(octet_length(value) + 1) AS size_bytes"))
-        .where("embedded_table != ''")
-    )
+    """Run several reports into one folder, and list what its current report holds after each.
+
+    An attempt that stops with a message is `failed`, and leaves the report as it was.
+    """
+    folder, seen = output_folder(spark, "report", output_dir), []
+    for number, settings in enumerate(attempts, 1):
+        try:
+            run_report(Chain(spark, data_dir, settings), folder, [write_csv_tables])
+            status = "completed"
+        except TillbookError:
+            status = "failed"
+        current = PublishedReport.current(spark, folder)
+        events = read_log(spark, folder).where("position IS NOT NULL").count()
+        tables = current.record_counts().join(current.revenues(), "output_name", "left")
+        seen.append(
+            tables.selectExpr(
+                f"{number} AS attempt", f"'{status}' AS status", "*", f"{events}L AS logged_events"
+            )
+        )
+    return stack(seen)

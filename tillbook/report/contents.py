@@ -13,11 +13,29 @@ from tillbook.functions.money import total
 from tillbook.kpis import sales as sales_kpis
 from tillbook.kpis.inventory import turnover
 from tillbook.kpis.rankings import LISTS, ranking_lists
+from tillbook.kpis.sales import additive_measures
+from tillbook.operators.ordering import in_order, unshuffled_if_small
 from tillbook.settings import Settings
-from tillbook.storage.workspace import materialize, side_by_side
+from tillbook.storage.workspace import measure, side_by_side
 from tillbook.validation.accounts import Accounts
 
 
+@dataclass(frozen=True)
+class Kpis:
+    """The 15 KPI `tables` of a selection in reading order, and the names of the `empty` ones."""
+
+    tables: Mapping[str, DataFrame]
+    empty: frozenset[str]
+    sale_lines: int
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def with_rows(self) -> dict[str, DataFrame]:
+        """The tables that have rows, by their relative names in a report folder."""
+        return {f"kpis/{name}": rows for name, rows in self.tables.items() if name not in self.empty}
+
+
 @dataclass(frozen=True)
 class Report:
     """Everything that a writer can publish.
@@ -34,58 +52,68 @@ class Report:
     started_at: datetime
     accounts: Accounts
     review: Mapping[str, DataFrame]
-    kpis: Mapping[str, DataFrame]
+    kpis: Kpis
     facts: Cube
 
     def tables(self) -> dict[str, DataFrame]:
-        """All tables by their relative names in a report folder."""
+        """All tables that have rows, by their relative names in a report folder."""
         return {
             **self.review,
-            **{f"kpis/{name}": rows for name, rows in self.kpis.items()},
+            **self.kpis.with_rows(),
             "data_quality": self.accounts.rule_table(self.spark),
             "row_counts": self.accounts.row_table(self.spark),
         }
 
 
-def kpi_tables(facts: Cube, settings: Settings) -> dict[str, DataFrame]:
-    """The 15 KPI tables in reading order, summed from the facts and not from the sale lines."""
-    sales, stores = facts["sales"], facts["stores"]
-    by_store, article_tables, periods = side_by_side(
-        sales.sparkSession,
-        lambda: sales_kpis.by_store(sales, stores),
-        lambda: _article_tables(sales, facts["articles"], settings),
-        lambda: materialize(sales_kpis.by_period(sales)),
+def kpi_tables(facts: Cube, settings: Settings) -> Kpis:
+    """The KPIs of a cube. One pass over the sales facts sums them by store, article and day."""
+    grains = ["store_id", "article_id", "day"]
+    sets = facts["sales"].groupingSets([[grain] for grain in grains], *grains)
+    lines = F.expr("coalesce(sum(IF(day IS NULL, 0, transactions)), 0)")
+    totals, sold = measure(sets.agg(*additive_measures()), lines=lines)
+    totals = unshuffled_if_small(totals)
+    stores, articles, days = (totals.where(F.isnotnull(grain)) for grain in grains)
+
+    by_article = sales_kpis.by_article(articles, facts["articles"])
+    lengths = {name: F.count_if(F.col("list_name") == name) for name in LISTS}
+    by_store, by_category, (ranked, lengths), no_stock = side_by_side(
+        totals.sparkSession,
+        lambda: sales_kpis.by_store(stores, facts["stores"]),
+        lambda: sales_kpis.by_category(by_article),
+        lambda: measure(ranking_lists(by_article, settings), **lengths),
+        facts["reconcile"].isEmpty,
     )
-    inside = whole_week_in_range("week", settings.date_from, settings.date_to)
-    weeks = facts["inventory"].where(inside)
-    turnovers = sales_kpis.with_labels(turnover(weeks), stores, sales_kpis.STORE_LABELS)
-    return {
+    periods = sales_kpis.by_period(days)
+    of_sales = {
         "summary": sales_kpis.summarise(periods.where("grain = 'day'")),
-        "sales_by_store": by_store.orderBy("revenue_rank"),
+        "sales_by_store": in_order(by_store, "revenue_rank"),
         **{f"sales_by_{grain}": _trend(periods, grain) for grain in ("month", "week", "day")},
-        **article_tables,
-        "inventory_turnover_by_store": turnovers.orderBy(F.desc("turnover"), "store_id"),
-        "sales_vs_inventory": facts["reconcile"].orderBy("store_id", "week"),
-        "possible_returns": facts["returns"].agg(
-            F.expr("coalesce(sum(transactions), 0) AS transactions"),
-            F.expr("coalesce(sum(units), 0) AS units"),
-            total("value").alias("value"),
-        ),
+        "sales_by_category": in_order(by_category, "revenue_rank"),
+        **{name: _entries(ranked, name) for name in LISTS},
+    }
+    inside = whole_week_in_range("week", settings.date_from, settings.date_to)
+    turnovers = sales_kpis.with_labels(
+        turnover(facts["inventory"].where(inside)), facts["stores"], sales_kpis.STORE_LABELS
+    )
+    of_stock = {
+        "inventory_turnover_by_store": in_order(turnovers, F.desc("turnover"), "store_id"),
+        "sales_vs_inventory": in_order(facts["reconcile"], "store_id", "week"),
     }
+    returns = facts["returns"].agg(
+        F.expr("coalesce(sum(transactions), 0) AS transactions"),
+        F.expr("coalesce(sum(units), 0) AS units"),
+        total("value").alias("value"),
+    )
+    empty = {name for name in LISTS if not lengths[name]}
+    empty.update(() if sold["lines"] else of_sales, of_stock if no_stock else ())
+    tables = {**of_sales, **of_stock, "possible_returns": returns}
+    return Kpis(tables, frozenset(empty), sold["lines"])
 
 
-def _article_tables(
-    sales: DataFrame, articles: DataFrame, settings: Settings
-) -> dict[str, DataFrame]:
-    totals = materialize(sales_kpis.by_article(sales, articles))
-    ranked = materialize(ranking_lists(totals, settings))
-    lists = {name: ranked.where(F.col("list_name") == name).drop("list_name") for name in LISTS}
-    return {
-        "sales_by_category": sales_kpis.by_category(totals).orderBy("revenue_rank"),
-        **{name: entries.orderBy("rank") for name, entries in lists.items()},
-    }
+def _entries(ranked: DataFrame, name: str) -> DataFrame:
+    return in_order(ranked.where(F.col("list_name") == name).drop("list_name"), "rank")
 
 
 def _trend(periods: DataFrame, grain: str) -> DataFrame:
     rows = periods.where(F.col("grain") == grain).drop("grain")
-    return rows.withColumnRenamed("period", grain).orderBy(grain)
+    return in_order(rows.withColumnRenamed("period", grain), grain)

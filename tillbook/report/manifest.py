@@ -1,35 +1,38 @@
 """The manifest of a run: what it read, with which settings, and what it wrote."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 
-from tillbook.report.contents import Report
+from tillbook.chain import Chain
+from tillbook.facts.cube import FACT_NAMES, fact_table
 from tillbook.storage import files
 
 MANIFEST_FILE = "run_manifest.json"
 
-# With more input files than this, the manifest points to a JSON table of them.
-MAX_LISTED_FILES = 1_000
-
-_FILE_TABLE = "input_files.json"
-
 
 def write_manifest(
-    report: Report, folder: str, data_dir: str, fingerprints: DataFrame, outputs: Sequence[str]
+    chain: Chain,
+    folder: str,
+    started_at: datetime,
+    fingerprints: Sequence[Row],
+    outputs: Sequence[str],
+    cube_folder: str,
+    **details: Any,
 ) -> None:
-    """Write the manifest. It comes after all tables, so its presence marks a finished report."""
-    first_files = fingerprints.orderBy("path").take(MAX_LISTED_FILES + 1)
-    if len(first_files) > MAX_LISTED_FILES:
-        fingerprints.write.json(files.join(folder, _FILE_TABLE))
-        inputs = {"input_file_table": _FILE_TABLE}
-    else:
-        inputs = {"input_files": [row.asDict() for row in first_files]}
+    """Write the manifest. It comes after all tables, so its presence marks a finished report.
+
+    `outputs` are relative to `folder`. Under `facts` it names the live folders of each fact table.
+    """
+    facts = {name: fact_table(chain.spark, cube_folder, name).live_folders() for name in FACT_NAMES}
     manifest = {
-        "started_at": report.started_at.isoformat(timespec="seconds"),
-        "settings": {"data_dir": data_dir, "output_dir": folder, **report.settings.to_mapping()},
-        **inputs,
-        "row_counts": [counts._asdict() for counts in report.accounts.tables],
+        "started_at": started_at.isoformat(timespec="seconds"),
+        "settings": {"data_dir": chain.data_dir, "output_dir": folder, **chain.settings.to_mapping()},
+        "input_files": [row.asDict() for row in sorted(fingerprints)],
+        **details,
         "outputs": sorted(outputs),
+        "facts": facts,
     }
-    files.write_json(report.spark, files.join(folder, MANIFEST_FILE), manifest)
+    files.write_json(chain.spark, files.join(folder, MANIFEST_FILE), manifest)

@@ -1,8 +1,7 @@
-"""The report as one offline HTML page that readers filter by store, region and date.
+"""The report as an offline HTML page that readers filter by store, region and date.
 
-A browser can hold only so many facts. The page embeds them at the finest level that fits a budget:
-articles are merged into categories, and then stores into regions, but no sale is ever left out.
-Spark renders the embedded rows, and the page's script only adds them up.
+All tables are in the page itself and need no script. The facts from which its script computes
+filtered figures lie in a folder beside it, at the same grain however large the chain is.
 """
 
 import json
@@ -11,66 +10,51 @@ from html import escape
 from importlib.resources import files as package_files
 from string import Template
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillbook.facts.coarsening import FULL_DETAIL, fit_into
-from tillbook.facts.encoding import encode
-from tillbook.kpis.rankings import LISTS
-from tillbook.operators.stacking import stack
+from tillbook.report import page_facts
 from tillbook.report.contents import Report
+from tillbook.report.page_tables import FIELDS, NO_SALES, SECTIONS, table_lines
 from tillbook.settings import Settings
 from tillbook.storage import files
-from tillbook.storage.workspace import scratch_path
-from tillbook.validation.accounts import RowCounts, RuleCounts
+from tillbook.storage.workspace import scratch_path, side_by_side
+from tillbook.validation.accounts import Accounts, RowCounts, RuleCounts
 
 PAGE_FILE = "report.html"
 
-# About 12 MB of page, which a browser filters without a noticeable pause.
-MAX_EMBEDDED_ROWS = 250_000
-
-# JSON for "<", so that no value can close the script tag that holds it.
-_ESCAPED_BRACKET = r"\u003c"
-
 
-def write_page(report: Report, folder: str, max_rows: int = MAX_EMBEDDED_ROWS) -> list[str]:
-    """Write `report.html`. Its headline and data-quality figures also show without scripts."""
-    cube, detail = fit_into(report.facts, max_rows)
-    tables = dict(encode(cube))
-    tables["sales"] = tables["sales"].drop("week_offset", "month")
-    if detail != FULL_DETAIL:
-        lists = [report.kpis[name].withColumn("list_name", F.lit(name)) for name in LISTS]
-        tables["rankings"] = stack(lists)
-
-    rendered = scratch_path(report.spark)
-    stack(_json_lines(name, rows) for name, rows in tables.items()).write.text(rendered)
-    columns = {name: rows.columns for name, rows in tables.items()}
-    before, after = _frame(report, detail, columns)
+def write_page(report: Report, folder: str) -> list[str]:
+    """Write `report.html` and, if there are sales, the folder of its facts."""
+    has_sales, rendered = report.kpis.sale_lines > 0, scratch_path(report.spark)
+    scripts, tiles, _ = side_by_side(
+        report.spark,
+        lambda: page_facts.write_fact_scripts(report.facts, folder) if has_sales else [],
+        lambda: _tiles(report) if has_sales else f"<p>{NO_SALES}</p>",
+        lambda: table_lines(report.kpis).write.text(rendered),
+    )
+    before, after = _frame(report, tiles, scripts)
     files.write_around(report.spark, files.join(folder, PAGE_FILE), before, rendered, after)
-    return [PAGE_FILE]
-
+    return [PAGE_FILE, page_facts.FACT_FOLDER] if has_sales else [PAGE_FILE]
 
-def _json_lines(name: str, rows: DataFrame) -> DataFrame:
-    """Each row as a JSON array that starts with the table's name."""
-    values = [
-        F.regexp_replace(F.to_json(F.array(column)), r"\A\[|\]\z", "") for column in rows.columns
-    ]
-    line = F.concat(F.lit(f'["{name}",'), F.concat_ws(",", *values), F.lit("]"))
-    return rows.select(F.replace(line, F.lit("<"), F.lit(_ESCAPED_BRACKET)).alias("line"))
 
-
-def _frame(report: Report, detail: str, columns: dict[str, list[str]]) -> list[str]:
-    """The page's text before and after the embedded rows."""
+def _frame(report: Report, tiles: str, scripts: list[str]) -> list[str]:
+    """The page's text before and after the KPI tables."""
     assets = package_files("tillbook.report")
-    options = {"columns": columns, **report.settings.to_mapping()}
+    options = {
+        **report.settings.to_mapping(),
+        "columns": page_facts.COLUMNS,
+        "stores_per_block": page_facts.STORES_PER_BLOCK,
+        "scripts": scripts,
+        "fields": FIELDS,
+        "sections": [section._asdict() for section in SECTIONS],
+    }
     values = {
         "selection": escape(_describe(report.settings)),
         "started_at": f"{report.started_at:%Y-%m-%d %H:%M} UTC",
-        "detail": detail,
-        "tiles": _tiles(report),
+        "tiles": tiles,
+        "quality": _quality_totals(report.accounts),
         "row_counts": _table(report.accounts.tables, RowCounts._fields),
         **_findings(report.accounts.rules),
-        "options": json.dumps(options).replace("<", _ESCAPED_BRACKET),
+        # With "<" escaped, no value can close the script tag that holds it.
+        "options": json.dumps(options).replace("<", r"\u003c"),
         "script": assets.joinpath("page.js").read_text(encoding="utf-8"),
     }
     halves = assets.joinpath("page.html").read_text(encoding="utf-8").split("$rows\n")
@@ -86,13 +70,11 @@ def _describe(settings: Settings) -> str:
 
 def _tiles(report: Report) -> str:
     summary, returns = report.kpis["summary"].first(), report.kpis["possible_returns"].first()
-    if summary is None:
-        return "<p>There are no sales in this selection.</p>"
     share = summary.gross_margin_pct
     figures = {
         "Revenue, TRY": f"{summary.revenue:,.0f}",
         "Gross margin, TRY": f"{summary.gross_margin:,.0f}",
-        "Margin share": "n/a" if share is None else f"{share:.1%}",
+        "Margin share": "n/a" if share is None else f"{share:,.2%}",
         "Sale lines": f"{summary.transactions:,}",
         "Units": f"{summary.units:,}",
         "Possible returns, TRY": f"{returns.value:,.0f}",
@@ -100,6 +82,18 @@ def _tiles(report: Report) -> str:
     return "".join(f"<div><dt>{label}</dt><dd>{text}</dd></div>" for label, text in figures.items())
 
 
+def _quality_totals(accounts: Accounts) -> str:
+    counted_in = dict.fromkeys(["raw", "clean"], accounts.tables)
+    counted_in |= dict.fromkeys(["fixed", "rejected", "flagged"], accounts.rules)
+    rows = [
+        f'\n<tr class="quality"><td class="text member">{name}</td>'
+        f'<td class="count value">{sum(getattr(record, name) for record in records):,}</td></tr>'
+        for name, records in counted_in.items()
+    ]
+    head = '<thead><tr><th>Rows</th><th class="count">Total</th></tr></thead>'
+    return f"<table>{head}<tbody>{''.join(rows)}\n</tbody></table>"
+
+
 def _findings(rules: Sequence[RuleCounts]) -> dict[str, str]:
     found = [rule for rule in rules if rule.fixed or rule.rejected or rule.flagged]
     return {
@@ -109,11 +103,16 @@ def _findings(rules: Sequence[RuleCounts]) -> dict[str, str]:
 
 
 def _table(records: Iterable[RuleCounts | RowCounts], columns: Sequence[str]) -> str:
-    head = "".join(f"<th>{name.replace('_', ' ').capitalize()}</th>" for name in columns)
+    """A table whose last three columns are counts."""
+    kinds = ["text"] * (len(columns) - 3) + ["count"] * 3
+    titles = [name.replace("_", " ").capitalize() for name in columns]
+    head = "".join(f'<th class="{kind}">{title}</th>' for kind, title in zip(kinds, titles))
     rows = ["".join(_cell(getattr(record, name)) for name in columns) for record in records]
     body = "".join(f"<tr>{cells}</tr>" for cells in rows)
-    return f'<table class="counts"><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>'
+    return f"<table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"
 
 
 def _cell(value: int | str) -> str:
-    return f"<td>{value:,}</td>" if isinstance(value, int) else f"<td>{escape(value)}</td>"
+    if isinstance(value, int):
+        return f'<td class="count">{value:,}</td>'
+    return f"<td>{escape(value)}</td>"

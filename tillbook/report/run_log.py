@@ -1,4 +1,7 @@
-"""The log of a run: readable lines for people, and one JSON object per line for tools."""
+"""The log of a report folder: readable lines for people, and one JSON object per line for tools.
+
+Few file systems can append, so the log is a folder that gains a part whenever a stage ends.
+"""
 
 import json
 import logging
@@ -13,20 +16,22 @@ from tillbook.validation.accounts import Accounts
 
 LOG_FILE = "run.log.jsonl"
 EVENT_SCHEMA = """
-    timestamp timestamp, level string, message string, stage string, position int, subject string,
-    rows_in bigint, rows_out bigint, fixed bigint, rejected bigint, flagged bigint
+    timestamp timestamp, level string, message string, attempt int, stage string, position int,
+    subject string, rows_in bigint, rows_out bigint, fixed bigint, rejected bigint, flagged bigint
 """
 
 _logger = logging.getLogger("tillbook")
 
 
 class RunLog:
-    """Collects events, and writes them to the run's folder when the block ends, even in failure."""
+    """The events of one attempt. A block that ends in an error logs that error."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, attempt: int) -> None:
         self._spark = spark
         self._path = files.join(folder, LOG_FILE)
+        self._attempt = attempt
         self._events: list[dict[str, Any]] = []
+        self._written = 0
 
     def __enter__(self) -> "RunLog":
         return self
@@ -36,8 +41,14 @@ class RunLog:
     ) -> None:
         if error is not None:
             self.note("run", f"The run stopped: {error}", level=logging.ERROR)
-        lines = "".join(json.dumps(event) + "\n" for event in self._events)
-        files.write_text(self._spark, self._path, lines)
+        self.flush()
+
+    def flush(self) -> None:
+        """Add the events that are not yet on storage to the log."""
+        if lines := "".join(json.dumps(event) + "\n" for event in self._events[self._written :]):
+            part = f"part-{self._attempt:06d}-{self._written:04d}.jsonl"
+            files.write_text(self._spark, files.join(self._path, part), lines)
+            self._written = len(self._events)
 
     def note(self, stage: str, message: str, level: int = logging.INFO, **fields: Any) -> None:
         """Record an event. `fields` become top-level keys."""
@@ -45,6 +56,7 @@ class RunLog:
         stamp = {
             "timestamp": datetime.now(timezone.utc).isoformat(),
             "level": logging.getLevelName(level),
+            "attempt": self._attempt,
         }
         self._events.append({**stamp, "message": message, "stage": stage, **fields})
 
@@ -62,14 +74,12 @@ class RunLog:
         )
 
     def count_validation(self, accounts: Accounts) -> None:
-        """Record the loading of each table, and then the work of each rule."""
-        for table in accounts.tables:
-            self.count("load", table.table_name, table.raw, table.raw)
+        """Record the work of each rule."""
         for rule in accounts.rules:
             details = {"fixed": rule.fixed, "rejected": rule.rejected, "flagged": rule.flagged}
             self.count("validate", rule.rule_id, rule.rows_in, rule.rows_out, **details)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of the run that wrote `folder`."""
+    """The events of all attempts in `folder`."""
     return spark.read.schema(EVENT_SCHEMA).json(files.literal_pattern(files.join(folder, LOG_FILE)))

@@ -3,7 +3,7 @@
 It returns the paths that it wrote, relative to that folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,24 +18,23 @@ Writer = Callable[[Report, str], Sequence[str]]
 
 def write_csv_tables(report: Report, folder: str) -> list[str]:
     """One folder of CSV files with headers for each table that has rows."""
-    return _write_tables(report, folder, "csv", write_csv)
+    return write_tables(report.tables(), folder, "csv", write_csv)
 
 
 def write_parquet_tables(report: Report, folder: str) -> list[str]:
     """One Parquet table for each table that has rows."""
-    return _write_tables(report, folder, "parquet", lambda rows, path: rows.write.parquet(path))
+    return write_tables(report.tables(), folder, "parquet", lambda rows, path: rows.write.parquet(path))
 
 
-def _write_tables(
-    report: Report, folder: str, extension: str, write: Callable[[DataFrame, str], None]
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    extension: str,
+    write: Callable[[DataFrame, str], None],
 ) -> list[str]:
-    def write_unless_empty(name: str, rows: DataFrame) -> str | None:
-        if name.startswith("kpis/") and rows.isEmpty():
-            return None
-        write(rows, files.join(folder, f"{name}.{extension}"))
-        return f"{name}.{extension}"
-
-    return [path for path in for_each(report.tables(), write_unless_empty).values() if path]
+    """Write all tables side by side, and return their relative paths."""
+    by_path = {f"{name}.{extension}": rows for name, rows in tables.items()}
+    return list(for_each(by_path, lambda path, rows: write(rows, files.join(folder, path))))
 
 
 WRITERS: dict[str, Writer] = {
