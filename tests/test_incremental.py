@@ -219,7 +219,7 @@ def test_a_store_follows_a_change_of_masters(spark, tmp_path):
     reopened = SalesStore.open(Chain(spark, folder), f"{tmp_path}/out")
 
     assert_store_matches(spark, tmp_path / "out", folder)
-    assert column(reopened.facts.read(), "store_id") == ["S2"]
+    assert column(reopened.facts["sales"].read(), "store_id") == ["S2"]
 
 
 def test_repairs_follow_the_run_date_in_both_directions(spark, tmp_path):

@@ -63,7 +63,12 @@ from tillbook.facts.requery import (
 from tillbook.facts.requests import check_report_requests
 from tillbook.incremental.article_updates import margin_at_historical_cost, upsert_article_master
 from tillbook.incremental.corrections import replay_corrections
-from tillbook.incremental.late_files import merge_late_sales, refresh_facts_incrementally
+from tillbook.incremental.late_files import (
+    merge_late_sales,
+    refresh_all_facts,
+    refresh_facts_incrementally,
+)
+from tillbook.incremental.master_changes import revalidate_after_master_change
 from tillbook.kpis.inventory import (
     inventory_turnover_by_store,
     sales_vs_inventory,
@@ -85,6 +90,7 @@ from tillbook.kpis.sales import (
     weekly_store_trend,
 )
 from tillbook.kpis.scorecard import store_scorecard
+from tillbook.kpis.weather import weather_effect
 from tillbook.models.categories import fill_missing_category
 from tillbook.models.discounts import discount_response
 from tillbook.models.forecast import daily_units_forecast
@@ -92,11 +98,18 @@ from tillbook.models.return_risk import return_likelihood
 from tillbook.models.segments import store_segments
 from tillbook.models.store_days import expected_store_days
 from tillbook.plans.backfill import resumable_monthly_backfill
+from tillbook.plans.closing import close_with_all_feeds
+from tillbook.plans.comparison import compare_report_runs
+from tillbook.plans.publishing import (
+    published_page_facts,
+    published_page_tables,
+    stakeholder_report_page,
+)
 from tillbook.plans.report_run import (
     full_report_run,
+    rerun_report_in_place,
     run_event_log,
     selected_report_run,
-    stakeholder_report_page,
 )
 from tillbook.sources.fingerprints import input_fingerprints
 from tillbook.sources.till_files import read_till_files, till_file_manifest
@@ -133,7 +146,14 @@ _JOBS = (
     full_report_run,
     selected_report_run,
     run_event_log,
+    rerun_report_in_place,
+    compare_report_runs,
     stakeholder_report_page,
+    published_page_facts,
+    published_page_tables,
+    close_with_all_feeds,
+    refresh_all_facts,
+    revalidate_after_master_change,
     input_fingerprints,
     till_file_manifest,
     read_till_files,
@@ -228,6 +248,7 @@ _JOBS = (
     return_likelihood,
     store_segments,
     expected_store_days,
+    weather_effect,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}

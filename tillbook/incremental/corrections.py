@@ -1,5 +1,7 @@
 """Apply the back office's decisions on faulty transactions, and restate the figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +12,39 @@ from tillbook.incremental.sales_store import ID, SalesStore, as_raw_rows
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_feed
-from tillbook.storage import files
-from tillbook.storage.stored_table import StoredTable
-from tillbook.storage.workspace import materialize, output_folder
+from tillbook.storage.workspace import materialize, output_folder, side_by_side
 
 CORRECTIONS = "transaction_corrections"
 
+_ORDER = ("reviewed_at", "correction_id")
 _WHY_IGNORED = """CASE
     WHEN (decision IN ('replace', 'void')) IS NOT TRUE THEN 'decision is neither replace nor void'
     WHEN coalesce(transaction_id, '') = '' THEN 'transaction_id is missing'
 END"""
 
 
-def apply_corrections(store: SalesStore, corrections: DataFrame) -> DataFrame:
-    """Replay a log of corrections on the store, and return the deciding one of each id.
+def record_decisions(store: SalesStore, corrections: DataFrame) -> DataFrame:
+    """Apply corrections to the store's raw rows, and return the deciding one of each of their ids.
 
     The latest decision on an id removes all its raw rows, and a `replace` puts its own row in their
-    place. Corrections that cannot be acted on are set aside with a reason. Pass the whole log each
-    time: a decision is only compared with the others in `corrections`.
+    place. Decisions are kept, so an older one that arrives in a later feed loses. Corrections that
+    cannot be acted on are set aside with a reason. The store must then settle the returned ids.
     """
     judged = corrections.withColumn("reason", F.expr(_WHY_IGNORED))
-    path = files.join(store.folder, "quarantine", CORRECTIONS)
     ignored = judged.where("reason IS NOT NULL").distinct()
-    StoredTable(corrections.sparkSession, path, ["correction_id"]).upsert(ignored)
-
-    content = F.struct("decision", *TRANSACTIONS.columns)
-    latest = F.max_by(content, F.struct("reviewed_at", "correction_id")).alias("latest")
-    counting = judged.where("reason IS NULL")
+    counting = judged.where("reason IS NULL").select(*_ORDER, "decision", *TRANSACTIONS.columns)
+    if store.decisions.exists():
+        earlier = store.decisions.read(near=counting).join(counting, ID, "left_semi")
+        counting = counting.unionByName(earlier)
+    latest = F.max_by(F.struct(*counting.columns), F.struct(*_ORDER)).alias("latest")
     decisions = materialize(counting.groupBy(ID).agg(latest).select("latest.*"))
-    store.revise(decisions, as_raw_rows(decisions.where("decision = 'replace'")))
+    replacements = as_raw_rows(decisions.where("decision = 'replace'"))
+    side_by_side(
+        store.spark,
+        partial(store.table(f"quarantine/{CORRECTIONS}", "correction_id").upsert, ignored),
+        partial(store.decisions.upsert, decisions),
+        partial(store.raw.upsert, replacements, cleared=decisions),
+    )
     return decisions
 
 
@@ -70,5 +76,6 @@ def replay_corrections(
     folder = output_folder(spark, "sales", output_dir)
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     before = store.clean.read()
-    decisions = apply_corrections(store, read_feed(spark, data_dir, CORRECTIONS))
+    decisions = record_decisions(store, read_feed(spark, data_dir, CORRECTIONS))
+    store.settle(decisions)
     return restatement(before, store.clean.read(), decisions)

@@ -1,10 +1,14 @@
 """Merge the files of tills that were offline into stored sales and facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.incremental.sales_store import ID, Revision, SalesStore
+from tillbook.operators.lookup import join_side
+from tillbook.operators.stacking import stack
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.till_files import (
     TILL_FILES,
@@ -13,32 +17,54 @@ from tillbook.sources.till_files import (
     records_of,
     refused_files,
 )
-from tillbook.storage import files
-from tillbook.storage.stored_table import StoredTable
 from tillbook.storage.workspace import materialize, output_folder, side_by_side
 
+ALL_TILL_FEEDS = (TILL_FILES, "recent_till_files")
+
+# A file's id is unique only within its feed.
+_FILE = ["feed", "file_id"]
+
+# The fact tables that till files can change, with the columns that identify a row.
+_FACT_KEYS = {
+    "sales": ["store_id", "article_id", "day"],
+    "returns": ["store_id", "day"],
+    "reconcile": ["store_id", "week"],
+    "periods_by_day": ["day"],
+}
+_FACT_COLUMNS = """
+    fact_table store_id article_id day week month transactions units revenue cost value articles
+    inventory_sold_qty transaction_units difference change
+""".split()
+
 
-def take_in_files(store: SalesStore, deliveries: DataFrame) -> Revision:
-    """Add the records of new, sound files to the store, and quarantine the new, broken files.
+def take_in_files(store: SalesStore, feeds: Sequence[str], *also_touched: DataFrame) -> Revision:
+    """Add the records of the feeds' new, sound files to the store; quarantine the broken ones.
 
-    A file that was taken in before is skipped, so it cannot undo a later correction. One whose
-    intake died halfway replaces its own rows.
+    A file that was taken in before is skipped, and one whose intake died halfway replaces its own
+    rows. Records of an id on which a reviewer has decided are overruled. The ids `also_touched`
+    by another feed are settled in the same pass.
     """
-    spark = store.spark
-    taken = StoredTable(spark, files.join(store.folder, "taken_in", TILL_FILES), ["file_id"])
-    refused = StoredTable(spark, files.join(store.folder, "quarantine", TILL_FILES), ["file_id"])
+    deliveries = stack(
+        read_deliveries(store.spark, store.chain.data_dir, feed).withColumn("feed", F.lit(feed))
+        for feed in feeds
+    )
+    taken = store.table(f"taken_in/{TILL_FILES}", *_FILE)
+    refused = store.table(f"quarantine/{TILL_FILES}", *_FILE)
     if taken.exists():
-        deliveries = deliveries.join(taken.read(), "file_id", "left_anti")
-    inspected = inspect_files(deliveries)
+        deliveries = deliveries.join(taken.read(), _FILE, "left_anti")
+    inspected, new_files = inspect_files(deliveries), deliveries.select(*_FILE)
     late, _ = side_by_side(
-        spark,
-        lambda: materialize(records_of(inspected).drop("record_number")),
-        lambda: refused.upsert(refused_files(inspected)),
+        store.spark,
+        lambda: materialize(records_of(inspected, "feed").drop("record_number")),
+        lambda: refused.upsert(refused_files(inspected, "feed")),
     )
-    ids, file_ids = late.select(ID).distinct(), deliveries.select("file_id")
-    others = store.raw.read().join(ids, ID, "left_semi").join(file_ids, "file_id", "left_anti")
-    revision = store.revise(ids, others.unionByName(late))
-    taken.upsert(file_ids)
+    if store.decisions.exists():
+        late = materialize(late.join(store.decisions.read(near=late), ID, "left_anti"))
+    ids = join_side(late.select(ID).distinct())
+    others = store.raw.read(near=ids).join(ids, ID, "left_semi").join(new_files, _FILE, "left_anti")
+    store.raw.upsert(others.unionByName(late))
+    revision = store.settle(ids, *also_touched)
+    taken.upsert(new_files)
     return revision
 
 
@@ -52,7 +78,7 @@ def merge_late_sales(
     """
     folder = output_folder(spark, "sales", output_dir)
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
-    changes = take_in_files(store, read_deliveries(spark, data_dir)).changes
+    changes = take_in_files(store, [TILL_FILES]).changes
 
     present = store.clean.read().join(changes.select(ID, "change"), ID, "left")
     removed = changes.where("after IS NULL").select("before.*", "change")
@@ -70,10 +96,37 @@ def refresh_facts_incrementally(
     """
     folder = output_folder(spark, "sales", output_dir)
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
-    if not store.facts.exists():
-        store.save_facts()
-    store_days = take_in_files(store, read_deliveries(spark, data_dir)).store_days
+    store.save_facts("sales")
+    store_days = take_in_files(store, [TILL_FILES]).store_days
 
-    facts = store.facts.read()
+    facts = store.facts["sales"].read().drop("month")
     marked = facts.join(store_days.withColumn("refreshed", F.lit(True)), store_days.columns, "left")
     return marked.select(*facts.columns, "refreshed").fillna({"refreshed": False})
+
+
+def refresh_all_facts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = STANDARD,
+    output_dir: str | None = None,
+    feeds: Sequence[str] = ALL_TILL_FEEDS,
+) -> DataFrame:
+    """Bring the saved sales, returns, reconcile and period facts up to date with all till files.
+
+    Returns every row that they hold afterwards, as `inserted`, `updated` or `unchanged`.
+    """
+    folder = output_folder(spark, "sales", output_dir)
+    store = SalesStore.open(Chain(spark, data_dir, settings), folder)
+    store.save_facts()
+    before = {name: store.facts[name].read() for name in _FACT_KEYS}
+    take_in_files(store, feeds)
+
+    def with_change(name: str) -> DataFrame:
+        key, after = _FACT_KEYS[name], store.facts[name].read()
+        earlier = before[name].select(*key, F.struct("*").alias("earlier"))
+        same = F.col("earlier") == F.struct(*after.columns)
+        change = F.when(same, "unchanged").when(~same, "updated").otherwise("inserted")
+        marked = after.join(earlier, key, "left").withColumn("change", change)
+        return (marked.drop("month") if name == "sales" else marked).withColumn("fact_table", F.lit(name))
+
+    return stack(with_change(name).drop("earlier") for name in _FACT_KEYS).select(*_FACT_COLUMNS)
