@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.errors import SettingsError
-from tillbook.llm.frames import attach, join_side
+from tillbook.llm.frames import attach
 from tillbook.llm.template_compiler import Template, as_text
+from tillbook.operators.lookup import join_side
 
 CHATML = """\
 {%- for message in messages -%}

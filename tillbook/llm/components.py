@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import join_side, measure
+from tillbook.operators.lookup import join_side
+from tillbook.storage.workspace import measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -1,52 +1,18 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillbook.operators.sizing import MEBIBYTE, stored_within
-from tillbook.storage.workspace import materialize
-
-# A table is broadcast only if it was measured to be within both bounds.
-BROADCAST_ROWS = 500_000
-BROADCAST_BYTES = 16 * MEBIBYTE
+from tillbook.operators.lookup import join_side
 
 # A sample is drawn from about this many times as many rows as it may hold.
 _SAMPLE_HEADROOM = 1.5
 
 
-def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write `rows` to the shared folder, and return the table with aggregates taken on the way."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def join_side(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, ready to be joined to a larger table.
-
-    They are broadcast if they prove small. Otherwise both sides of the join are plain shuffles,
-    which is the shape in which adaptive execution splits a hot key over many tasks.
-    """
-    table, figures = measure(rows, rows_written=F.count("*"))
-    is_small = figures["rows_written"] <= BROADCAST_ROWS and stored_within(table, BROADCAST_BYTES)
-    return F.broadcast(table) if is_small else table.hint("merge")
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A small table of parameters. It is handed over as Arrow, so reading it starts no Python."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}
@@ -82,13 +48,15 @@ def bounded_sample(rows: DataFrame, size: int, by: str, per: str | None = None)
     The rows with the smallest hashes are taken, so reruns agree and a group of copies counts
     once. All but a few more than `size` are dropped before they are shuffled.
     """
-    group = F.col(per) if per else F.lit("all")
-    keyed = rows.select(
-        group.alias("stratum"), unit_hash(by).alias("draw"), F.struct("*").alias("row")
-    )
-    share = _SAMPLE_HEADROOM * (size + 10) / F.approx_count_distinct("draw")
-    shares = join_side(keyed.groupBy("stratum").agg(share.alias("share")))
-    drawn = attach(keyed, shares, "quota", {"stratum": F.col("stratum")})
-    distinct = drawn.where("draw < quota.share").dropDuplicates(["stratum", "draw"])
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    return distinct.withColumn("place", place).where(F.col("place") <= size).select("row.*")
+    keyed = rows.select(unit_hash(by).alias("draw"), F.struct("*").alias("row"))
+    share = (_SAMPLE_HEADROOM * (size + 10) / (F.approx_count_distinct("draw") + 1)).alias("share")
+    if per is None:
+        drawn = keyed.where(F.col("draw") < keyed.agg(share).first().share)
+        return drawn.dropDuplicates(["draw"]).orderBy("draw").limit(size).select("row.*")
+
+    stratum = F.col("row")[per]
+    shares = join_side(keyed.groupBy(stratum.alias("stratum")).agg(share))
+    drawn = attach(keyed, shares, "quota", {"stratum": stratum}).where("draw < quota.share")
+    place = F.row_number().over(Window.partitionBy("quota").orderBy("draw"))
+    placed = drawn.dropDuplicates(["quota", "draw"]).withColumn("place", place)
+    return placed.where(F.col("place") <= size).select("row.*")

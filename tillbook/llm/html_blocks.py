@@ -11,7 +11,7 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt"
     " ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr input link meta param track".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio canvas iframe math noscript object script select style svg template textarea title"
     " video".split()
@@ -97,32 +97,31 @@ class _BlockParser(HTMLParser):
         self.linked_chars = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in INLINE_TAGS:
-            self.in_link = self.in_link or tag == "a"
-            return
-        self.end_block()
-        if tag in VOID_TAGS or tag in _PAGE_TAGS:
+        self.in_link = self.in_link or tag == "a"
+        is_hidden = tag in UNSEEN_TAGS or any(map(_hides, attrs))
+        is_inline = tag in INLINE_TAGS or tag in UNSEEN_TAGS
+        if not (is_inline or self.element.unseen):
+            self.end_block()
+        if tag in VOID_TAGS or tag in _PAGE_TAGS or (is_inline and not is_hidden):
             return
-        while tag in _ENDED_BY.get(self.element.tag, ()) or (
-            self.element.tag == "p" and tag not in UNSEEN_TAGS
-        ):
+        while not is_inline and (self.element.tag == "p" or tag in _ENDED_BY.get(self.element.tag, ())):
             self._leave()
         parent = self.element
-        names, declared, hidden = _describe(tag, tuple(attrs), parent.in_article)
+        names, declared = _describe(tag, tuple(attrs), parent.in_article)
         # An article may sit in a wrapper that is named after its sidebar, but not in a comment.
         part = Part.CONTENT if tag == "main" else max(declared, parent.part)
         in_article = parent.in_article or tag == "article"
-        self.element = Element(tag, names, parent, part, in_article, hidden or parent.unseen)
+        self.element = Element(tag, names, parent, part, in_article, is_hidden or parent.unseen)
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
-        if tag in INLINE_TAGS:
-            self.in_link = self.in_link and tag != "a"
-        elif self.open_tags.get(tag):
-            self.end_block()
-            self.in_link = False
-            while self._leave() != tag:
-                pass
+        self.in_link = self.in_link and tag != "a" and (tag in INLINE_TAGS or tag in UNSEEN_TAGS)
+        if self.open_tags.get(tag):
+            closed = None
+            while closed != tag:
+                if not self.element.unseen:
+                    self.end_block()
+                closed = self._leave()
 
     def handle_data(self, data):
         if not self.element.unseen:
@@ -154,14 +153,17 @@ class _BlockParser(HTMLParser):
         return tag
 
 
+def _hides(attribute: tuple[str, str | None]) -> bool:
+    name, value = attribute
+    return name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple, in_article: bool) -> tuple[tuple[str, ...], Part, bool]:
-    """The words that name an element, the part that they declare, and whether it is hidden."""
-    values = {name: value or "" for name, value in attrs}
-    naming = " ".join(value for name, value in values.items() if name in _NAMING_ATTRIBUTES)
+def _describe(tag: str, attrs: tuple, in_article: bool) -> tuple[tuple[str, ...], Part]:
+    """The words that name an element, and the part that they declare."""
+    naming = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
     names = tuple(word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", naming)))
     # The header of an article holds its headline.
     words = {tag, *names} - ({"header"} if in_article else set())
     part = Part.CONTENT if words & CONTENT_NAMES else Part.UNDECLARED
-    hidden = tag in UNSEEN_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return names, Part.BOILERPLATE if words & BOILERPLATE_NAMES else part, bool(hidden)
+    return names, Part.BOILERPLATE if words & BOILERPLATE_NAMES else part

@@ -36,7 +36,10 @@ _PATH_DEPTH = 4
 
 # Where the kinds of features lie in a block's vector.
 _DECLARED, _PATH, _WORDS, _SHAPE = slice(0, 3), slice(3, 67), slice(67, 99), slice(99, 105)
+_SURROUNDINGS = slice(_SHAPE.stop - 2, _SHAPE.stop)
 _FEATURES = _SHAPE.stop
+_LABEL, _TRUST = _FEATURES, _FEATURES + 1
+_ONE_HOT = np.eye(len(Part))
 
 # How much a label counts that rests on the density of text and not on a declaration.
 _GUESS_TRUST = 0.5
@@ -198,16 +201,18 @@ def _is_content(block: Block) -> bool:
 def _varied(lesson: np.ndarray, chance: np.random.Generator) -> Example:
     """A page as another site might present it, so that no single cue is learnt by heart."""
     rows = lesson.copy()
-    if chance.random() < 0.3 and rows[:, -2].any():
-        rows = rows[(rows[:, -2] == 1) | (chance.random(len(rows)) < chance.random())]
+    if chance.random() < 0.3 and rows[:, _LABEL].any():
+        rows = rows[(rows[:, _LABEL] == 1) | (chance.random(len(rows)) < chance.random())]
     if chance.random() < 0.3:
-        rows[:, _DECLARED] = np.eye(len(Part))[Part.UNDECLARED]
-    elif chance.random() < 0.5:
-        # Comments and notices read like the article; only their markup tells them apart.
-        aside = rows[chance.integers(len(rows)) :][: chance.integers(1, 6)].copy()
-        aside[:, _DECLARED] = np.eye(len(Part))[Part.BOILERPLATE]
-        aside[:, _FEATURES - 2 :] = chance.random(), 0, 0, 1
-        rows = np.insert(rows, chance.integers(len(rows) + 1), aside, axis=0)
+        rows[:, _DECLARED] = _ONE_HOT[Part.UNDECLARED]
+    else:
+        # Comments and notices can read like the article and outweigh it; their markup still tells.
+        for _ in range(chance.integers(4)):
+            aside = rows[chance.integers(len(rows)) :][: chance.integers(1, 6)].copy()
+            aside[:, _DECLARED], aside[:, _LABEL] = _ONE_HOT[Part.BOILERPLATE], 0
+            rows = np.insert(rows, chance.integers(len(rows) + 1), aside, axis=0)
+        moved = (rows[:, Part.UNDECLARED] == 0) & (chance.random(len(rows)) < 0.3)
+        rows[moved, _SURROUNDINGS] = chance.integers(2, size=(moved.sum(), 2))
     if chance.random() < 0.5:
         rows[:, _PATH] = chance.permutation(rows[:, _PATH], axis=1)
-    return rows[:, :_FEATURES], rows[:, -2], rows[:, -1]
+    return rows[:, :_FEATURES], rows[:, _LABEL], rows[:, _TRUST]

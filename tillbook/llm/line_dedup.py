@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.cuckoo import CuckooFilter
-from tillbook.llm.frames import attach, join_side, measure, spare_name
+from tillbook.llm.frames import attach, spare_name
 from tillbook.llm.ragged import ranges, runs
+from tillbook.operators.lookup import join_side
 from tillbook.operators.sizing import MEBIBYTE
 from tillbook.storage import files
-from tillbook.storage.workspace import materialize, save_all
+from tillbook.storage.workspace import materialize, measure, save_all
 
 # Filters up to this total size go to the lines. Beyond it, the lines' keys go to their shards.
 BROADCAST_FILTER_BYTES = 32 * MEBIBYTE

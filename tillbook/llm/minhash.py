@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import SettingsError
-from tillbook.llm.frames import join_side, with_fields
+from tillbook.llm.frames import with_fields
 from tillbook.llm.neighbourhoods import (
     Neighbourhoods,
     Similarity,
@@ -25,6 +25,7 @@ from tillbook.llm.neighbourhoods import (
 )
 from tillbook.llm.ragged import Ragged, runs
 from tillbook.llm.words import scramble, shingle_hashes
+from tillbook.operators.lookup import join_side
 from tillbook.storage.workspace import discard, materialize
 
 PERMUTATIONS = 128

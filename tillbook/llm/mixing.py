@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import SettingsError
-from tillbook.llm.frames import attach, join_side, measure, spare_name
+from tillbook.llm.frames import attach, spare_name
 from tillbook.llm.words import WORD_PATTERN
+from tillbook.operators.lookup import join_side
 from tillbook.operators.ordering import with_positions
 from tillbook.operators.stacking import stack
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import materialize, measure
 
 _HASH_BITS = 60
 _BUCKET_BITS = 10

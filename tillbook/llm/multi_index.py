@@ -20,10 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import bounded_sample, join_side, local_table
+from tillbook.llm.frames import bounded_sample
 from tillbook.llm.quantiser import Quantiser
 from tillbook.llm.ragged import Ragged, ranges, running_total
 from tillbook.llm.words import scramble
+from tillbook.operators.lookup import join_side
+from tillbook.operators.stacking import local_table
 from tillbook.storage.workspace import materialize
 
 # The codebooks are fitted on at most this many vectors; every vector is indexed.
@@ -39,7 +41,7 @@ SHARD_ENTRIES = 8192
 CALIBRATION_QUERIES = 200
 RECALL = 0.95
 
-_QUERIES_PER_TASK = 4096
+QUERIES_PER_TASK = 4096
 _QUERIES_PER_STEP = 512
 _HIT_COLUMNS = "query_id long, vec_id long, score double, cell long"
 
@@ -122,7 +124,7 @@ class MultiIndex:
             return _rerank(asked, stored, k)
 
         # A shard that many queries visit is copied into several lanes, which share them out.
-        lane_count = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("lanes")
+        lane_count = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes")
         lanes = join_side(visits.groupBy("shard").agg(lane_count))
         lane = F.pmod(F.xxhash64("vec_id"), "lanes")
         asking = visits.join(lanes, "shard").withColumn("lane", lane).drop("lanes")

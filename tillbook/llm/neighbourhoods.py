@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tillbook.errors import SettingsError
 from tillbook.llm.components import connected_components
 from tillbook.llm.count_tree import CountTree
-from tillbook.llm.frames import attach, join_side, measure, spare_name
+from tillbook.llm.frames import attach, spare_name
 from tillbook.llm.ragged import Ragged, runs
 from tillbook.llm.words import shingle_sets
-from tillbook.storage.workspace import materialize
+from tillbook.operators.lookup import join_side
+from tillbook.storage.workspace import materialize, measure
 
 # A set loads its slice with at least this many shingles, which bounds the sets in a slice too.
 _LEAST_LOAD = 2048

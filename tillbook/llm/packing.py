@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import InputError
-from tillbook.llm.frames import join_side, local_table, unit_hash
+from tillbook.llm.frames import unit_hash
 from tillbook.llm.ragged import Ragged, ranges, runs
 from tillbook.llm.tokenizing import encoder_for
+from tillbook.operators.lookup import join_side
+from tillbook.operators.stacking import local_table
 from tillbook.storage.workspace import materialize
 
 SEQUENCE_TOKENS = 2048

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import SettingsError
-from tillbook.llm.frames import attach, join_side, local_table, measure, spare_name, with_fields
-from tillbook.storage.workspace import materialize
+from tillbook.llm.frames import attach, spare_name, with_fields
+from tillbook.operators.lookup import join_side
+from tillbook.operators.stacking import local_table
+from tillbook.storage.workspace import materialize, measure
 
 ALLOW, BLOCK = "allow", "block"
 
