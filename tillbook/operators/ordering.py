@@ -62,15 +62,17 @@ def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return unshuffled_if_small(rows).orderBy(*order)
 
 
-def with_positions(rows: DataFrame, orders: Mapping[str, Sequence[Column | str]]) -> DataFrame:
-    """Add one column per entry of `orders` that numbers all rows from 1 in that total order."""
+def with_positions(
+    rows: DataFrame, orders: Mapping[str, Sequence[Column | str]], kind: str = "int"
+) -> DataFrame:
+    """Add one column of type `kind` per total order in `orders` that numbers all rows from 1."""
     rows = materialize(rows)
     if stored_within(rows, SINGLE_TASK_BYTES):
         one_range = rows.coalesce(1).withColumn(_RANGE, F.spark_partition_id())
-        places = {name: _place_in_range(order) for name, order in orders.items()}
+        places = {name: _place_in_range(order).cast(kind) for name, order in orders.items()}
         return one_range.withColumns(places).drop(_RANGE)
     for name, order in orders.items():
-        rows = _number_by_ranges(rows, order, name)
+        rows = _number_by_ranges(rows, order, name).withColumn(name, F.col(name).cast(kind))
     return rows
 
 
@@ -81,7 +83,7 @@ def _number_by_ranges(rows: DataFrame, order: Sequence[Column | str], name: str)
     one_row_per_range = ranged.groupBy(_RANGE).count().select(_RANGE, rows_before.alias(name))
     return (
         ranged.join(F.broadcast(one_row_per_range), _RANGE)
-        .withColumn(name, (F.col(name) + _place_in_range(order)).cast("int"))
+        .withColumn(name, F.col(name) + _place_in_range(order))
         .drop(_RANGE)
     )
 
