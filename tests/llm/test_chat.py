@@ -92,6 +92,7 @@ def test_a_conversation_is_rendered_in_order_with_its_mask(spark):
 def test_odd_and_long_conversations_read_back_as_they_were(spark, tmp_path):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS + HOSTILE_PIECES)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, "last")]
+    rows += [(4, 7, "assistant", "the same again")] * 500
     rows += [(None, -3, "line\nbreak", "x")]
     rows += [(3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(3000)]
     turns(spark, rows).write.parquet(f"{tmp_path}/conversations.parquet")
@@ -100,4 +101,6 @@ def test_odd_and_long_conversations_read_back_as_they_were(spark, tmp_path):
     found = audit_formatting(clashing, turns_per_part=50)
 
     assert_same_rows(records(found), run_sql(tmp_path, CONVERSATION_DIGESTS_SQL))
+    parts = format_conversations(clashing, turns_per_part=50).groupBy("conv_id").count()
+    assert tuples(parts) == [(None, 1), (1, 1), (2, 1), (3, 60), (4, 10)]
     assert records(audit_formatting(turns(spark, []))) == []

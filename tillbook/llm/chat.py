@@ -17,6 +17,8 @@ from tillbook.errors import SettingsError
 from tillbook.llm.frames import attach
 from tillbook.llm.template_compiler import Template, as_text
 from tillbook.operators.lookup import join_side
+from tillbook.operators.ordering import with_positions
+from tillbook.operators.stacking import stack
 
 CHATML = """\
 {%- for message in messages -%}
@@ -31,7 +33,7 @@ CHATML = """\
 {%- if add_generation_prompt %}{{ turn_start ~ 'assistant\\n' }}{% endif -%}
 """
 
-# A conversation is rendered in parts of this many turn numbers, which bounds a task's memory.
+# A conversation is rendered in parts of this many turns, which bounds a task's memory.
 TURNS_PER_PART = 4096
 
 _ROWS_PER_STEP = 256
@@ -108,32 +110,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render `turns` (conv_id, turn, role, text) as conv_id, part, text and loss_spans.
 
-    Spans count code points from 0 and exclude their end. Turns from number `turns_per_part` on go
-    into further parts. A null role or text is empty, and a null id is a conversation of its own.
-    Turns are ordered by number, role and text, those without a number last in part 0. Repeated
-    rows are all rendered, and other columns are ignored.
+    Spans count code points from 0 and exclude their end. A conversation of more than
+    `turns_per_part` rows continues in further parts. A null role or text is empty, and a null id
+    is a conversation of its own. Turns are ordered by number, role and text, those without a number
+    last. Repeated rows are all rendered, and other columns are ignored.
     """
-    chat_format.compile()
-
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = chat_format.compile()
-        for step in _steps(batches):
-            done = [template.render(**row) for row in step.drop_columns("conv_id").to_pylist()]
-            yield (
-                step.drop_columns("messages")
-                .append_column("text", pa.array([one.text for one in done], pa.string()))
-                .append_column("loss_spans", pa.array([one.spans for one in done], _SPANS))
-            )
-
-    messages = turns.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        f"greatest(bigint(turn), 0) DIV {turns_per_part} AS part",
-        "struct(turn IS NULL AS unnumbered, bigint(turn) AS turn,"
-        " coalesce(string(role), '') AS role, coalesce(string(text), '') AS text) AS message",
-    )
-    ordered = F.sort_array(F.collect_list("message")).alias("messages")
-    parts = messages.repartition("conv_id", "part").groupBy("conv_id", "part").agg(ordered)
-    return parts.mapInArrow(render, _FORMATTED)
+    return _rendered(stack(_in_parts(turns, turns_per_part)), chat_format)
 
 
 def audit_formatting(
@@ -145,13 +127,6 @@ def audit_formatting(
     loss_chars and loss_sha256 (of the unescaped text under the mask) and formatted_chars. Only
     conversations of several parts are shuffled again; their parts stream through the digests.
     """
-    long_ids = turns.where(F.col("turn") >= turns_per_part).select("conv_id").distinct()
-    known = turns.select("conv_id", "turn", "role", "text")
-    marked = attach(known, join_side(long_ids), "long", {"conv_id": F.col("conv_id")})
-    short, long = (
-        format_conversations(marked.where(test), chat_format, turns_per_part)
-        for test in (F.isnull("long"), F.isnotnull("long"))
-    )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (row for step in _steps(batches) for row in step.to_pylist())
@@ -160,9 +135,48 @@ def audit_formatting(
         for some in batched(rows, _ROWS_PER_STEP):
             yield pa.record_batch(list(zip(*some)), _DIGESTS)
 
-    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    columns = from_arrow_schema(_DIGESTS)
-    return short.mapInArrow(digest, columns).union(in_order.mapInArrow(digest, columns))
+    whole, *split = (_rendered(rows, chat_format) for rows in _in_parts(turns, turns_per_part))
+    gathered = [rows.repartition("conv_id").sortWithinPartitions("conv_id", "part") for rows in split]
+    return stack(rows.mapInArrow(digest, from_arrow_schema(_DIGESTS)) for rows in [whole, *gathered])
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> Iterator[DataFrame]:
+    """conv_id, part and message: of the conversations that fit one part, then of any others."""
+    messages = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "struct(turn IS NULL AS unnumbered, turn,"
+        " coalesce(string(role), '') AS role, coalesce(string(text), '') AS text) AS message",
+    )
+    too_long = join_side(messages.groupBy("conv_id").count().where(f"count > {turns_per_part}"))
+    same_id = {"conv_id": F.col("conv_id")}
+    marked = attach(messages, too_long, "long", same_id)
+    yield marked.where("long IS NULL").selectExpr("conv_id", "0L AS part", "message")
+    if too_long.isEmpty():
+        return
+
+    # The ticket lets even equal rows be ranked by several tasks.
+    long = marked.where("long IS NOT NULL").withColumn("ticket", F.monotonically_increasing_id())
+    placed = with_positions(long, {"place": ["conv_id", "message", "ticket"]}, "long")
+    starts = join_side(placed.groupBy("conv_id").agg(F.min("place").alias("place")))
+    part = f"(place - start.place) DIV {turns_per_part} AS part"
+    yield attach(placed, starts, "start", same_id).selectExpr("conv_id", part, "message")
+
+
+def _rendered(messages: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    template = chat_format.compile()
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _steps(batches):
+            done = [template.render(**row) for row in step.drop_columns("conv_id").to_pylist()]
+            yield (
+                step.drop_columns("messages")
+                .append_column("text", pa.array([one.text for one in done], pa.string()))
+                .append_column("loss_spans", pa.array([one.spans for one in done], _SPANS))
+            )
+
+    ordered = F.sort_array(F.collect_list("message")).alias("messages")
+    parts = messages.repartition("conv_id", "part").groupBy("conv_id", "part").agg(ordered)
+    return parts.mapInArrow(render, _FORMATTED)
 
 
 def _digests(conv_id: int | None, parts: Iterator[dict], chat_format: ChatFormat) -> tuple:
