@@ -22,9 +22,10 @@ from tillbook.storage.workspace import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and those that are null or have no letter.
 
-    The languages are learnt from the labels of `docs`. If they teach none, nothing is recognised.
+    The languages are learnt from the labels of `docs`. If they teach none, all documents stay.
     """
-    return fit_language_model(docs.where(~is_held_out())).keep_identified(spread(docs))
+    model = fit_language_model(docs.where(~is_held_out()))
+    return model.keep_identified(spread(docs)) if model.dictionaries else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
