@@ -72,7 +72,9 @@ def test_every_refreshed_fact_says_how_it_changed(spark, tmp_path):
 
     def refresh():
         facts = refresh_all_facts(spark, folder, output_dir=tmp_path / "out")
-        return tuples(facts.selectExpr("fact_table", "string(day)", "coalesce(units, difference)", "change"))
+        return tuples(
+            facts.selectExpr("fact_table", "string(day)", "coalesce(units, difference)", "change")
+        )
 
     expected = [
         ("periods_by_day", "2024-03-20", None, "unchanged"),
@@ -88,7 +90,11 @@ def test_every_refreshed_fact_says_how_it_changed(spark, tmp_path):
 
 def test_new_masters_release_withdraw_and_recost_sales(spark, tmp_path):
     stores = [store("S1"), store("S3")]
-    articles = [article("A1", purchase_price="70", recommended_selling_price="300"), article("A2", brand="X"), article("A2")]
+    articles = [
+        article("A1", purchase_price="70", recommended_selling_price="300"),
+        article("A2", brand="X"),
+        article("A2"),
+    ]
     places = [("S1", "A1"), ("S2", "A1"), ("S3", "A1"), ("S1", "A2"), ("S3", "A9")]
     at = [{"store_id": store_id, "article_id": article_id} for store_id, article_id in places]
     sales = [sale(f"T{number}", **place) for number, place in enumerate(at)]
@@ -124,20 +130,30 @@ def test_new_masters_release_withdraw_and_recost_sales(spark, tmp_path):
 
 def test_the_order_of_deliveries_over_several_closes_does_not_matter(spark, tmp_path):
     def decision(correction_id, day, kind, row):
-        return row | {"correction_id": correction_id, "reviewed_at": datetime(2024, 4, day), "decision": kind}
+        return row | {
+            "correction_id": correction_id,
+            "reviewed_at": datetime(2024, 4, day),
+            "decision": kind,
+        }
 
     def update(update_id, day, row):
         return row | {"update_id": update_id, "changed_at": datetime(2024, 3, day)}
 
     export = [sale("T1"), sale("T2", article_id="A2")]
     first = {
-        "transaction_corrections": [decision(1, 9, "replace", sale("T1", quantity="5")), decision(2, 9, "void", sale("T3"))],
+        "transaction_corrections": [
+            decision(1, 9, "replace", sale("T1", quantity="5")),
+            decision(2, 9, "void", sale("T3")),
+        ],
         "article_updates": [update(1, 9, article("A1", purchase_price="80"))],
     }
     second = {
         "till_files": [till_file(1, [sale("T3"), sale("T4", "2024-04-02")])],
         "transaction_corrections": [decision(3, 1, "replace", sale("T1", quantity="2"))],
-        "article_updates": [update(2, 1, article("A1", purchase_price="1")), update(3, 1, article("A2", category=None))],
+        "article_updates": [
+            update(2, 1, article("A1", purchase_price="1")),
+            update(3, 1, article("A2", category=None)),
+        ],
     }
     out = tmp_path / "out"
     for name, feeds in (("first", first), ("second", second)):

@@ -85,10 +85,17 @@ def test_regions_narrow_the_figures_and_the_list_of_stores(spark, published, awk
 
 
 @needs_node
-def test_one_store_and_two_weeks_get_their_own_rankings_from_few_files(spark, published, awkward_dir):
-    busiest = max(by_definition(awkward_dir, "sales_vs_inventory"), key=lambda row: (bool(row["store_id"]), row["transaction_units"]))
+def test_one_store_and_two_weeks_get_their_own_rankings_from_few_files(
+    spark, published, awkward_dir
+):
+    busiest = max(
+        by_definition(awkward_dir, "sales_vs_inventory"),
+        key=lambda row: (bool(row["store_id"]), row["transaction_units"]),
+    )
     first = busiest["week"]
-    settings = replace(STANDARD, stores=[busiest["store_id"]], date_from=first, date_to=first + timedelta(13))
+    settings = replace(
+        STANDARD, stores=[busiest["store_id"]], date_from=first, date_to=first + timedelta(13)
+    )
 
     shown = choose(published, settings)
 
@@ -108,7 +115,9 @@ def test_tables_worked_by_hand_can_be_read_without_scripts(spark, tmp_path):
             sale("T2", "01-04-2024", store_id=odd, article_id="A2"),
             sale("T3", quantity="x"),
         ],
-        inventory=[snapshot(), snapshot("2024-03-18", store_id=odd, opening_stock="0", closing_stock="0")],
+        inventory=[
+            snapshot(), snapshot("2024-03-18", store_id=odd, opening_stock="0", closing_stock="0")
+        ],
     )
     sections = {}
     for row in records(published_page_tables(spark, folder).orderBy("position")):
@@ -138,4 +147,6 @@ def test_a_selection_without_sales_still_gets_a_page(spark, tmp_path):
     settings = replace(STANDARD, date_to="2020-01-01")
     assert tuples(stakeholder_report_page(spark, folder, settings, tmp_path)) == []
     page = text_of(tmp_path / "attempt-000001").split("<script")[0]
-    assert all(text in page for text in ("There are no sales", "No counted week", 'class="quality"'))
+    assert all(
+        text in page for text in ("There are no sales", "No counted week", 'class="quality"')
+    )

@@ -124,11 +124,16 @@ def test_a_failed_run_leaves_its_log_and_can_be_retried_in_place(spark, tmp_path
 def test_only_a_completed_attempt_replaces_the_report(spark, tmp_path):
     sales = [sale("T1"), sale("T2", "2024-04-01", quantity="2")]
     folder = data_folder(tmp_path, pos_transactions=sales, inventory=[snapshot()])
-    attempts = [STANDARD, replace(STANDARD, stores=["S9"]), replace(STANDARD, date_from="2024-04-01")]
+    attempts = [
+        STANDARD,
+        replace(STANDARD, stores=["S9"]),
+        replace(STANDARD, date_from="2024-04-01"),
+    ]
 
     seen = rerun_report_in_place(spark, folder, attempts=attempts)
 
-    assert tuples(seen.where("output_name IN ('kpis/sales_by_month', 'kpis/sales_vs_inventory')")) == [
+    shown = "output_name IN ('kpis/sales_by_month', 'kpis/sales_vs_inventory')"
+    assert tuples(seen.where(shown)) == [
         (1, "completed", "kpis/sales_by_month", 2, 300, 43),
         (1, "completed", "kpis/sales_vs_inventory", 1, None, 43),
         (2, "failed", "kpis/sales_by_month", 2, 300, 85),

@@ -34,7 +34,9 @@ def selections(spark, cube):
 
 
 def requests(spark, *rows):
-    return frame(spark, "report_requests", [{"request_id": at, **row} for at, row in enumerate(rows)])
+    return frame(
+        spark, "report_requests", [{"request_id": at, **row} for at, row in enumerate(rows)]
+    )
 
 
 def assert_agree(answer, run):
@@ -46,7 +48,9 @@ def test_headlines(cube, selections, chain):
     answer = requery.headlines(cube, selections)
     assert_agree(answer, summarise(chain.sales))
     returns = summarise_returns(chain.returns)
-    assert_agree(answer, returns.selectExpr("transactions AS return_lines", "value AS return_value"))
+    assert_agree(
+        answer, returns.selectExpr("transactions AS return_lines", "value AS return_value")
+    )
 
 
 def test_breakdowns(cube, selections, chain):

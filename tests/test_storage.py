@@ -45,7 +45,9 @@ def test_upserts_behave_like_a_dictionary_across_rewrites(spark, tmp_path, monke
 
 
 def test_twenty_small_upserts_rewrite_no_untouched_partition(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/a [b]", ["key"], Partitioning("initial", "left(key, 1)"))
+    table = StoredTable(
+        spark, f"{tmp_path}/a [b]", ["key"], Partitioning("initial", "left(key, 1)")
+    )
     table.replace(pairs(spark, [("a1", 0), ("a2", 0), ("b1", 0)]))
     first, untouched = table.live_folders()["data"]
     for value in range(20):

@@ -176,7 +176,9 @@ class Chain:
         return snapshots.where(inside & self.at_selected_stores)
 
     def _path(self, table: Table) -> str:
-        names = [self.substitutes[table]] if table in self.substitutes else [table.name, table.label]
+        names = (
+            [self.substitutes[table]] if table in self.substitutes else [table.name, table.label]
+        )
         return locate(self.spark, self.data_dir, *names)
 
     def _plan(self, table: Table) -> None:

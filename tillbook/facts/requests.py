@@ -91,7 +91,7 @@ class Selections:
         self._scopes = materialize(_scopes_of(valid, self._regions))
 
     def within_reach(self, sales: DataFrame) -> DataFrame:
-        """The sales facts between the earliest and the latest requested day; only those are read."""
+        """The sales facts from the first to the last requested day; only those are read."""
         first, last = (F.lit(self._span[end]).cast("date") for end in ("first", "last"))
         in_months = F.col("month").between(month_label(first), month_label(last))
         return sales.where(in_months & F.col("day").between(first, last))

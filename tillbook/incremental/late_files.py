@@ -126,7 +126,8 @@ def refresh_all_facts(
         earlier = before[name].select(*key, F.struct("*").alias("earlier"))
         same = F.col("earlier") == F.struct(*after.columns)
         change = F.when(same, "unchanged").when(~same, "updated").otherwise("inserted")
-        marked = after.join(earlier, key, "left").withColumn("change", change)
-        return (marked.drop("month") if name == "sales" else marked).withColumn("fact_table", F.lit(name))
+        marks = {"fact_table": F.lit(name), "change": change}
+        marked = after.join(earlier, key, "left").withColumns(marks).drop("earlier")
+        return marked.drop("month") if name == "sales" else marked
 
-    return stack(with_change(name).drop("earlier") for name in _FACT_KEYS).select(*_FACT_COLUMNS)
+    return stack(map(with_change, _FACT_KEYS)).select(*_FACT_COLUMNS)

@@ -30,7 +30,9 @@ def weather_effect(spark: SparkSession, data_dir: str, settings: Settings = STAN
     busier than usual.
     """
     same_weekday = Window.partitionBy("store_id", F.weekday("day"))
-    usual = {f"usual_{name}": F.avg(name).over(same_weekday) for name in ("transactions", "revenue")}
+    usual = {
+        f"usual_{name}": F.avg(name).over(same_weekday) for name in ("transactions", "revenue")
+    }
     return (
         store_days_with_weather(Chain(spark, data_dir, settings).sales)
         .withColumns(usual)

@@ -3,9 +3,9 @@
 `gather_by_key` shuffles a table once. Copies and conflicting versions are then found by windows
 that reuse this partitioning.
 
-A key can be crowded: a till that sends a blank id, or the very same line, a billion times. Such keys
-are spotted in a sample. Their rows are spread over all partitions by content, and their totals come
-from an aggregate. Only if single rows seem to flood the table are those read a second time, to count
+A key can be crowded: a till that sends a blank id, or the very same line, a billion times. Such
+keys are spotted in a sample. Their rows are spread over all partitions by content, and their totals
+come from an aggregate. Only rows that seem to flood the table are read a second time, to count
 their copies before the shuffle. The sample only chooses the route; the result is always the same.
 """
 
@@ -48,7 +48,9 @@ def gather_by_key(rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
     content = F.struct(*map(quoted, rows.columns))
     flooded = [group for group in crowded if group.is_flooded]
     placement = F.when(_among(crowded), F.xxhash64(content)).otherwise(F.col(_GROUP))
-    placed = hashed.where(~_among(flooded)).withColumns({_CROWDED: _among(crowded), _GROUP: placement})
+    placed = hashed.where(~_among(flooded)).withColumns(
+        {_CROWDED: _among(crowded), _GROUP: placement}
+    )
     if flooded:
         first_then_copies = f"explode(array(1L, count - 1)) AS {LINES}"
         placed = placed.unionByName(

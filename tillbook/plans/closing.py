@@ -54,11 +54,12 @@ def close_with_all_feeds(
     )
     closing = chain.substituting({ARTICLES: materialize(articles.select(*ARTICLES.columns))})
     store = SalesStore(closing, folder)
-    take_in_files(store, [TILL_FILES], record_decisions(store, read_feed(spark, data_dir, CORRECTIONS)))
+    decided = record_decisions(store, read_feed(spark, data_dir, CORRECTIONS))
+    take_in_files(store, [TILL_FILES], decided)
 
     facts = load_cube(spark, folder)
     _, report = begin_attempt(spark, files.join(folder, "closings"))
     outputs = write_tables(kpi_tables(facts, settings).with_rows(), report, "csv", write_csv)
     write_manifest(closing, report, started_at, inputs, outputs, folder, feeds=FEEDS)
-    sold = add_up(facts["sales"], "store_id", "month", "article_id").join(facts["articles"], "article_id")
-    return summarise(sold, "store_id", "month", "category")
+    sold = add_up(facts["sales"], "store_id", "month", "article_id")
+    return summarise(sold.join(facts["articles"], "article_id"), "store_id", "month", "category")

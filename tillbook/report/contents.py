@@ -33,7 +33,9 @@ class Kpis:
 
     def with_rows(self) -> dict[str, DataFrame]:
         """The tables that have rows, by their relative names in a report folder."""
-        return {f"kpis/{name}": rows for name, rows in self.tables.items() if name not in self.empty}
+        return {
+            f"kpis/{name}": rows for name, rows in self.tables.items() if name not in self.empty
+        }
 
 
 @dataclass(frozen=True)

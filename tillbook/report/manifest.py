@@ -29,7 +29,11 @@ def write_manifest(
     facts = {name: fact_table(chain.spark, cube_folder, name).live_folders() for name in FACT_NAMES}
     manifest = {
         "started_at": started_at.isoformat(timespec="seconds"),
-        "settings": {"data_dir": chain.data_dir, "output_dir": folder, **chain.settings.to_mapping()},
+        "settings": {
+            "data_dir": chain.data_dir,
+            "output_dir": folder,
+            **chain.settings.to_mapping(),
+        },
         "input_files": [row.asDict() for row in sorted(fingerprints)],
         **details,
         "outputs": sorted(outputs),

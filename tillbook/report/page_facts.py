@@ -26,7 +26,15 @@ COLUMNS = {
     "stores": ["store_index", "store_id", "store_name", "region"],
     "articles": ["article_index", "article_id", "article_name", "category"],
     "periods_by_day": ["day_offset", "week_offset", "month"],
-    "sales": ["store_index", "day_offset", "article_index", "units", "revenue", "cost", "transactions"],
+    "sales": [
+        "store_index",
+        "day_offset",
+        "article_index",
+        "units",
+        "revenue",
+        "cost",
+        "transactions",
+    ],
     "returns": ["store_index", "day_offset", "transactions", "units", "value"],
     "inventory": ["store_index", "week_offset", "cogs", "inventory_value"],
     "reconcile": [
@@ -44,7 +52,9 @@ def write_fact_scripts(cube: Cube, folder: str) -> list[str]:
     origin = as_day(encoded["bounds"].first().origin)
 
     def calls(name: str) -> DataFrame:
-        values = [F.regexp_replace(F.to_json(F.array(one)), r"\A\[|\]\z", "") for one in COLUMNS[name]]
+        values = [
+            F.regexp_replace(F.to_json(F.array(one)), r"\A\[|\]\z", "") for one in COLUMNS[name]
+        ]
         month = block = F.lit(_SHARED)
         if name in DATED_BY:
             month = month_label(F.date_add(origin, f"{DATED_BY[name]}_offset"))
@@ -64,8 +74,12 @@ def read_fact_scripts(spark: SparkSession, folder: str, scripts: list[str]) -> d
     values = F.from_json(F.expr("substr(value, 6, length(value) - 7)"), "array<string>")
 
     def table(name: str) -> DataFrame:
-        rows = lines.where(F.col("value").startswith(f'fact(["{name}",')).select(values.alias("row"))
-        return rows.select(*[F.col("row")[at].alias(one) for at, one in enumerate(COLUMNS[name], 1)])
+        rows = lines.where(F.col("value").startswith(f'fact(["{name}",')).select(
+            values.alias("row")
+        )
+        return rows.select(
+            *[F.col("row")[at].alias(one) for at, one in enumerate(COLUMNS[name], 1)]
+        )
 
     bounds = table("bounds").first()
     origin = F.lit(bounds and bounds.origin).cast("date")

@@ -70,8 +70,9 @@ class Section(NamedTuple):
 _STORE = ("store_id", "store_name", "region")
 _SALES = ("units", "revenue", "gross_margin", "gross_margin_pct")
 _STOCK = ("weeks", "cogs", "avg_inventory_value", "turnover")
-_AGREEMENT = ("store_id", "week", "articles", "inventory_sold_qty", "transaction_units", "difference")
-_RANKED_BY = {"revenue": "revenue", "gross_margin": "gross margin", "gross_margin_pct": "margin share"}
+_AGREEMENT = ("articles", "inventory_sold_qty", "transaction_units", "difference")
+_RANKED_BY = {"revenue": "revenue", "gross_margin": "margin", "gross_margin_pct": "margin share"}
+_DIMENSIONS = (("store", "Stores", _STORE), ("category", "Categories", ("category",)))
 
 SECTIONS = (
     *(
@@ -84,7 +85,7 @@ SECTIONS = (
             value,
             f"{order}_rank",
         )
-        for noun, plural, labels in (("store", "Stores", _STORE), ("category", "Categories", ["category"]))
+        for noun, plural, labels in _DIMENSIONS
         for order, value in (("revenue", "revenue"), ("margin", "gross_margin_pct"))
     ),
     *(
@@ -128,7 +129,7 @@ SECTIONS = (
         "reconcile",
         "Stock counts against tills",
         "sales_vs_inventory",
-        _AGREEMENT,
+        ("store_id", "week", *_AGREEMENT),
         "store_id",
         "difference",
         if_empty=NO_WEEKS,

@@ -23,7 +23,9 @@ def write_csv_tables(report: Report, folder: str) -> list[str]:
 
 def write_parquet_tables(report: Report, folder: str) -> list[str]:
     """One Parquet table for each table that has rows."""
-    return write_tables(report.tables(), folder, "parquet", lambda rows, path: rows.write.parquet(path))
+    return write_tables(
+        report.tables(), folder, "parquet", lambda rows, path: rows.write.parquet(path)
+    )
 
 
 def write_tables(

@@ -55,7 +55,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     records = _with_fields(_data_records(lines, first.text, first.fields, path))
     complaint = "'A record has more fields than the header: ' || text"
     fits = f"assert_true(size(fields) <= {len(first.fields)}, {complaint}) IS NULL"
-    values = [f"coalesce(get(fields, {at}), '') AS {quoted(name)}" for at, name in enumerate(first.fields)]
+    values = [
+        f"coalesce(get(fields, {at}), '') AS {quoted(name)}" for at, name in enumerate(first.fields)
+    ]
     return records.where(fits).selectExpr(*values)
 
 
@@ -97,7 +99,9 @@ def _data_records(lines: DataFrame, header_line: str, header: list[str], path: s
         (F.count_if(is_header) + F.count_if(_ends_in_quotes("text"))).alias("special"),
     )
     is_plain = F.expr("min_by(has_header, block) AND sum(special) = 1").alias("is_plain")
-    others, figures = measure(blocks.groupBy("file").agg(is_plain).where("NOT is_plain"), files=F.count("*"))
+    others, figures = measure(
+        blocks.groupBy("file").agg(is_plain).where("NOT is_plain"), files=F.count("*")
+    )
     plain = lines.where(~is_header).where(f"NOT {_IS_BLANK}")
     if not figures["files"]:
         return plain.select("text")

@@ -134,7 +134,8 @@ class StoredTable:
         writer = rows.write
         if self.partitioning:
             column, value = self.partitioning.column, F.expr(self.partitioning.value)
-            writer = rows.withColumn(column, value).hint("rebalance", column).write.partitionBy(column)
+            gathered = rows.withColumn(column, value).hint("rebalance", column)
+            writer = gathered.write.partitionBy(column)
         writer.parquet(files.join(self.path, write))
         return self._folders_of(write)
 
