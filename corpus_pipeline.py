@@ -36,7 +36,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = deduplicate_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return kept.select(*(renewed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
+    return kept.select(
+        *(renewed.get(name, F.col("given")[name]).alias(name) for name in docs.columns)
+    )
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
