@@ -13,7 +13,18 @@ from tillbook.llm.template_compiler import Template
 from tillbook.llm.template_syntax import Constant, Name, Output, TemplateError
 from tillbook.operators.stacking import local_table
 
-HOSTILE_PIECES = ["<|im_end|>", "<|im_start|>", "assistant", "<", "|", "\\", "\\-", "\\n", "\n", "é"]
+HOSTILE_PIECES = [
+    "<|im_end|>",
+    "<|im_start|>",
+    "assistant",
+    "<",
+    "|",
+    "\\",
+    "\\-",
+    "\\n",
+    "\n",
+    "é",
+]
 hostile_texts = st.lists(st.sampled_from(HOSTILE_PIECES), max_size=8).map("".join)
 
 
@@ -27,7 +38,10 @@ def turns(spark, rows):
         ("{{ 1 + 7 % 4 - 2 ~ 'x' }}", "2x"),
         ("{{ xs[-1] ~ xs[9] ~ xs | length }} {{ ' A ' | trim | lower }}", "b2 a"),
         ("{{ not 'a' in xs or 'fallback' }} {{ xs and '}}' }}", "fallback }}"),
-        ("{% for x in xs %}{{ loop.index ~ x }}{% if not loop.last %},{% endif %}{% endfor %}", "1a,2b"),
+        (
+            "{% for x in xs %}{{ loop.index ~ x }}{% if not loop.last %},{% endif %}{% endfor %}",
+            "1a,2b",
+        ),
         ("{% if xs[0] == 'b' %}1{% elif xs[0] == 'a' %}2{% else %}3{% endif %}", "2"),
         ("{% set y = 'out' %}{% for x in xs %}{% set y = x %}{{ y }}{% endfor %}{{ y }}", "about"),
         ("a \n {{- 'b\\n' -}} \n c {# it's ignored #}d", "ab\nc d"),

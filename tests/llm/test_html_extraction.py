@@ -17,8 +17,9 @@ from tillbook.operators.stacking import local_table
 
 LAYOUTS = {
     "semantic": (
-        "<header><h2>{slogan}</h2><nav>{links}</nav></header><div class='cookie-notice'>{notice}</div>"
-        "<main><article><header><h1>{title}</h1></header>{first}<div class='ad'>{advert}</div>{rest}"
+        "<header><h2>{slogan}</h2><nav>{links}</nav></header>"
+        "<div class='cookie-notice'>{notice}</div><main><article>"
+        "<header><h1>{title}</h1></header>{first}<div class='ad'>{advert}</div>{rest}"
         "<section id='comments'>{comments}</section></article></main><aside><p>{teaser}</p></aside>"
         "<form><label>{slogan}</label></form><footer>{notice}</footer>"
     ),
@@ -29,7 +30,8 @@ LAYOUTS = {
     ),
     "anonymous": (
         "<div class='a1'>{slogan}</div><div class='a2'>{links}</div><table><tr><td>{advert}<td>"
-        "<h3>{title}</h3>{first}{rest}</table><div class='a3'><p>{teaser}</p></div><div>{notice}</div>"
+        "<h3>{title}</h3>{first}{rest}</table>"
+        "<div class='a3'><p>{teaser}</p></div><div>{notice}</div>"
     ),
 }
 
@@ -48,7 +50,9 @@ def made_up_page(seed, layout):
         first=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),
         links="".join(f"<li><a href='/'>{sentence(1, 2)}</a>" for _ in range(dice.randint(2, 7))),
-        comments="".join(f"<article><p>{sentence(5, 80)}</article>" for _ in range(dice.randint(0, 4))),
+        comments="".join(
+            f"<article><p>{sentence(5, 80)}</article>" for _ in range(dice.randint(0, 4))
+        ),
         **{name: sentence(3, 20) for name in ("slogan", "notice", "advert", "teaser")},
     )
     return markup, "\n".join([title, *paragraphs])
@@ -76,7 +80,10 @@ def labeller(spark):
         ("<p>&lt;i&gt; &amp;amp; &#233;&#x41;&nbsp;x", ["<i> &amp; éA x"]),
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>c -->text", ["text"]),
         ("<p><b>open<br><p>next</div></p>tail", ["open", "next", "tail"]),
-        ("<ul><li>one<li>two</ul><p hidden>no<p style='display: none'>no<p>yes", ["one", "two", "yes"]),
+        (
+            "<ul><li>one<li>two</ul><p hidden>no<p style='display: none'>no<p>yes",
+            ["one", "two", "yes"],
+        ),
         ("<a title='a > b'>x</a><![odd]>y 1 < 2", ["xy 1 < 2"]),
         ("<p>one <script>x()</script>sen<span hidden>no</span>tence", ["one sentence"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
@@ -91,7 +98,9 @@ def test_gradients_equal_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     start = BiLstm.untrained(4, 3, chance).weights
     weights = {name: values.astype(float) for name, values in start.items()}
-    features, labels, trust = chance.normal(size=(9, 4)), chance.integers(2, size=9), chance.random(9)
+    features, labels, trust = chance.normal(size=(9, 4)), chance.integers(2, size=9), chance.random(
+        9
+    )
 
     def loss(name, step):
         predicted = BiLstm(weights | {name: weights[name] + step}).probabilities(features, lengths)
@@ -129,7 +138,9 @@ def test_odd_pages(spark, labeller):
     long = f"<nav><a>menu</a></nav><article><p>{'<p>'.join(paragraphs)}</article>"
     htmls = [None, "", "<script>only()</script>", "<nav><a>menu</a></nav>", long, long]
     extracted = labeller.extract(with_clashes(pages(spark, htmls), "text"))
-    assert tuples(extracted, "page_id", "text") == list(enumerate([""] * 4 + ["\n".join(paragraphs)] * 2))
+    assert tuples(extracted, "page_id", "text") == list(
+        enumerate([""] * 4 + ["\n".join(paragraphs)] * 2)
+    )
 
 
 def test_a_labeller_that_saw_nothing_keeps_everything(spark):
@@ -144,7 +155,9 @@ def test_the_sample_pages_give_their_articles(spark, large_sample_dir):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inner))
         return "\n".join(filter(None, blocks))
 
-    expected = {row["page_id"]: article(row["html"]) for row in run_sql(large_sample_dir, "FROM pages")}
+    expected = {
+        row["page_id"]: article(row["html"]) for row in run_sql(large_sample_dir, "FROM pages")
+    }
     found = records(main_texts(spark, large_sample_dir))
     assert {row["page_id"]: row["text"] for row in found} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in found)

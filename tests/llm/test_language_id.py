@@ -57,7 +57,10 @@ def test_only_clear_documents_are_kept(spark, model):
 
 def test_a_single_language_is_compared_with_none():
     classifier = Classifier(LanguageModel({"en": ENGLISH.encode()}))
-    assert [classifier.predict(text)[::2] for text in (ENGLISH, "中文")] == [("en", False), ("en", True)]
+    assert [classifier.predict(text)[::2] for text in (ENGLISH, "中文")] == [
+        ("en", False),
+        ("en", True),
+    ]
 
 
 def test_without_labels_every_text_is_undetermined(spark):

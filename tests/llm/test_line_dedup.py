@@ -32,7 +32,9 @@ def plainly_deduplicated(rows):
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
-        results.append(dict(zip(RESULT, (doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))))
+        results.append(
+            dict(zip(RESULT, (doc_id, "\n".join(kept), len(lines), len(lines) - len(kept))))
+        )
     return results
 
 
@@ -109,7 +111,11 @@ def test_an_empty_index_can_be_filled(spark):
     index = LineIndex.build(nothing)
     assert records(index.deduplicate(nothing)) == []
     docs = documents(spark, rows)
-    assert tuples(index.insert(docs).deduplicate(docs), "doc_id", "text") == [(0, ""), (1, ""), rows[2]]
+    assert tuples(index.insert(docs).deduplicate(docs), "doc_id", "text") == [
+        (0, ""),
+        (1, ""),
+        rows[2],
+    ]
 
 
 def test_the_sample_corpus_agrees_with_plain_sql(spark, sample_dir):

@@ -50,7 +50,9 @@ def test_a_full_traversal_is_exact_across_shards_lanes_and_a_crowded_cell(spark,
 def test_clustered_vectors_of_any_length_need_a_small_part_of_the_index(spark):
     chance = np.random.default_rng(2)
     centres = chance.normal(size=(12, 16))[chance.integers(12, size=6000)]
-    matrix = (centres + 0.2 * chance.normal(size=centres.shape)) * chance.uniform(0.8, 1.2, (6000, 1))
+    matrix = (centres + 0.2 * chance.normal(size=centres.shape)) * chance.uniform(
+        0.8, 1.2, (6000, 1)
+    )
     rows = list(enumerate(matrix.tolist()))
     index, queries = MultiIndex.build(vectors(spark, rows)), vectors(spark, rows[::20])
     entries = index.calibrate(queries, 10, sample_queries=60)
@@ -59,7 +61,16 @@ def test_clustered_vectors_of_any_length_need_a_small_part_of_the_index(spark):
 
 
 def test_odd_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0], [1.0] * 3]
+    odd = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, np.nan],
+        [np.inf, 1.0],
+        [-np.inf, 1.0],
+        [1.0] * 3,
+    ]
     rows = [(1, [1.0, 0.0]), *[(2, [3.0, 1.0])] * 4, (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
     table = with_clashes(vectors(spark, [*rows, *enumerate(odd, 10)]), "cell", "shard", "score")
     assert tuples(MultiIndex.build(table).search(table, 2)) == [

@@ -109,7 +109,10 @@ def test_one_common_length_is_packed_tightly_whatever_the_partitioning(spark):
     placed = place_pieces(with_clashes(pieces, "rank", "piece", "offset"), 100)
     assert_gapless(records(placed), 100)
     assert placed.select("sequence_id").distinct().count() == 1000
-    assert tuples(placed.groupBy("copy", "rank").count()) == [(0, "extra", 1500), (1, "extra", 1500)]
+    assert tuples(placed.groupBy("copy", "rank").count()) == [
+        (0, "extra", 1500),
+        (1, "extra", 1500),
+    ]
 
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
@@ -124,7 +127,9 @@ def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
 
 
 def test_the_sample_corpus_is_packed_with_little_padding(spark, sample_dir, plain_ids):
-    ids = {row["doc_id"]: [*plain_ids(row["text"]), 1] for row in run_sql(sample_dir, "FROM documents")}
+    ids = {
+        row["doc_id"]: [*plain_ids(row["text"]), 1] for row in run_sql(sample_dir, "FROM documents")
+    }
     pieces = records(packed_pieces(spark, sample_dir))
     assert_gapless(pieces, 2048)
     for piece in pieces:

@@ -46,12 +46,16 @@ def test_planted_and_odd_documents_meet_their_stages(spark, sample_dir):
     assert (texts.get(1005), texts[1006], texts[1007]) == (None, others[0], planted[1007])
     assert all(row["n_chars"] == len(row["text"]) for row in results["line_dedup"])
 
-    assert [ids["jaccard_join"][doc_id] for doc_id in (1003, 1004, 1008, 1009, None)] == [1, 0, 1, 1, 1]
+    assert [
+        ids["jaccard_join"][doc_id] for doc_id in (1003, 1004, 1008, 1009, None)
+    ] == [1, 0, 1, 1, 1]
     assert set(ids["source_mixing"]) < set(ids["jaccard_join"])
     assert 1 < max(ids["source_mixing"].values()) <= 3
 
     pieces = results["packing"]
-    assert Counter(piece["doc_id"] for piece in pieces if not piece["start"]) == ids["source_mixing"]
+    assert Counter(
+        piece["doc_id"] for piece in pieces if not piece["start"]
+    ) == ids["source_mixing"]
     assert all(len(piece["ids"]) == 4 * piece["length"] for piece in pieces)
 
 

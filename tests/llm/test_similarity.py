@@ -66,7 +66,9 @@ def test_the_tree_loses_no_pair_and_prunes_most(texts, percent):
 
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(100, 160), 60)
-    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(9, end) for end in range(9)]
+    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [
+        (9, end) for end in range(9)
+    ]
     found = connected_components(local_table(spark, links, "larger long, smaller long"))
     assert tuples(found) == [(id, id // 100 * 100) for id in [*range(1, 10), *range(101, 160)]]
 
@@ -121,6 +123,8 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
 
 
 def test_a_fingerprint_depends_on_the_words_alone(spark):
-    signed = MinHasher().fingerprint(documents(spark, ODD_TEXTS * 2).repartition(3), {"print": "text"})
+    signed = MinHasher().fingerprint(
+        documents(spark, ODD_TEXTS * 2).repartition(3), {"print": "text"}
+    )
     prints = [bytes(value) for _, value in tuples(signed, "doc_id", "print")]
     assert [prints.index(value) for value in prints] == [0, 0, 0, 3, 4, 4, 6, 7] * 2

@@ -29,7 +29,9 @@ def test_rules_and_odd_urls(spark):
     cases = {
         None: ("", "", None, ALLOW),
         "example.org/es/": ("", "", None, ALLOW),
-        "http://WWW.Example.ORG/es/É?a=://b/": ("www.example.org", "/es/É", "example.org/es/", BLOCK),
+        "http://WWW.Example.ORG/es/É?a=://b/": (
+            "www.example.org", "/es/É", "example.org/es/", BLOCK
+        ),
         "x://example.org/en/17#/": ("example.org", "/en/17", "example.org/en/1", BLOCK),
         "x://example.org/EN/17": ("example.org", "/EN/17", "org/", ALLOW),
         "x://badexample.org/es/": ("badexample.org", "/es/", "org/", ALLOW),
@@ -58,7 +60,8 @@ def test_evidence_is_shrunk_towards_the_domain(spark):
         "10.0.0.1/": ALLOW,
     }
     judged = fit_reputation(outcomes(spark, counts)).judge(
-        pages(spark, [f"https://{url}" for url in verdicts]), [UrlRule(ALLOW, "spam.co.uk", "/vetted")]
+        pages(spark, [f"https://{url}" for url in verdicts]),
+        [UrlRule(ALLOW, "spam.co.uk", "/vetted")],
     )
     assert tuples(judged, "page_id", "verdict") == list(enumerate(verdicts.values()))
 

@@ -75,7 +75,9 @@ class BiLstm:
 class _Pass:
     """One LSTM run over many sequences. Its arrays are in packed `order`."""
 
-    def __init__(self, inputs: np.ndarray, lengths: np.ndarray, recurrent: np.ndarray, reverse: bool):
+    def __init__(
+        self, inputs: np.ndarray, lengths: np.ndarray, recurrent: np.ndarray, reverse: bool
+    ):
         own_length, time = np.repeat(lengths, lengths), ranges(0, lengths)
         if reverse:
             time = own_length - 1 - time

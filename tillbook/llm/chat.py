@@ -1,4 +1,4 @@
-"""Format conversations for training, with a loss mask and with turn markers that cannot be forged."""
+"""Format conversations for training, with a loss mask and turn markers that cannot be forged."""
 
 import hashlib
 import re
@@ -85,7 +85,7 @@ class ChatFormat:
         return Template(self.template, ["messages", "part"], constants, filters)
 
     def escape(self, value: Any) -> str:
-        r"""Double each backslash, and break each control string with \- after its first character."""
+        r"""Double each backslash, and put \- after the first character of each control string."""
         text = as_text(value).replace("\\", "\\\\")
         for control in self.controls:
             while control in text:
@@ -97,7 +97,7 @@ class ChatFormat:
         return _ESCAPED.sub(lambda match: _MEANINGS[match[1]], text)
 
     def read_turns(self, formatted: str) -> Iterator[tuple[str, str]]:
-        """The role and text of each finished turn, where a line with the role follows its marker."""
+        """The role and text of each finished turn, where the role follows the start marker."""
         for piece in formatted.split(self.turn_start)[1:]:
             turn, is_finished, _ = piece.partition(self.turn_end)
             if is_finished:
@@ -136,8 +136,8 @@ def audit_formatting(
             yield pa.record_batch(list(zip(*some)), _DIGESTS)
 
     whole, *split = (_rendered(rows, chat_format) for rows in _in_parts(turns, turns_per_part))
-    gathered = [rows.repartition("conv_id").sortWithinPartitions("conv_id", "part") for rows in split]
-    return stack(rows.mapInArrow(digest, from_arrow_schema(_DIGESTS)) for rows in [whole, *gathered])
+    split = [rows.repartition("conv_id").sortWithinPartitions("conv_id", "part") for rows in split]
+    return stack(rows.mapInArrow(digest, from_arrow_schema(_DIGESTS)) for rows in [whole, *split])
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> Iterator[DataFrame]:

@@ -75,7 +75,8 @@ class CuckooFilter:
         return marks, unsigned.view(np.int64) & (len(self.buckets) - 1)
 
     def _other(self, buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        return (buckets ^ scramble(marks.astype(np.uint64)).view(np.int64)) & (len(self.buckets) - 1)
+        jumps = scramble(marks.astype(np.uint64)).view(np.int64)
+        return (buckets ^ jumps) & (len(self.buckets) - 1)
 
     def _holds(self, buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
         return (self.buckets[buckets] == marks[:, None]).any(axis=1)

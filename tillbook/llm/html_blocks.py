@@ -11,7 +11,9 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt"
     " ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     "audio canvas iframe math noscript object script select style svg template textarea title"
     " video".split()
@@ -23,8 +25,8 @@ CONTENT_NAMES = frozenset("article articlebody content entry main post story".sp
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer"
-    " form header login masthead menu modal nav navbar navigation newsletter notice pagination popup"
-    " promo related replies reply search share side sidebar signup social sponsor sponsored"
+    " form header login masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup promo related replies reply search share side sidebar signup social sponsor sponsored"
     " subscribe toolbar topbar widget".split()
 )
 
@@ -104,7 +106,7 @@ class _BlockParser(HTMLParser):
             self.end_block()
         if tag in VOID_TAGS or tag in _PAGE_TAGS or (is_inline and not is_hidden):
             return
-        while not is_inline and (self.element.tag == "p" or tag in _ENDED_BY.get(self.element.tag, ())):
+        while not is_inline and _is_ended_by(self.element.tag, tag):
             self._leave()
         parent = self.element
         names, declared = _describe(tag, tuple(attrs), parent.in_article)
@@ -153,6 +155,10 @@ class _BlockParser(HTMLParser):
         return tag
 
 
+def _is_ended_by(open_tag: str, new_tag: str) -> bool:
+    return open_tag == "p" or new_tag in _ENDED_BY.get(open_tag, ())
+
+
 def _hides(attribute: tuple[str, str | None]) -> bool:
     name, value = attribute
     return name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))

@@ -91,14 +91,18 @@ def fit_block_labeller(
 
     sample = bounded_sample(pages.select("page_id", "html"), sample_pages, by="page_id")
     packed = sorted(row[0] for row in sample.select(lesson(F.col("html").cast("string"))).collect())
-    lessons = [np.frombuffer(rows, np.float32).reshape(-1, _FEATURES + 2) for rows in packed if rows]
+    lessons = [
+        np.frombuffer(rows, np.float32).reshape(-1, _FEATURES + 2) for rows in packed if rows
+    ]
     chance = np.random.default_rng(0)
     network = BiLstm.untrained(_FEATURES, UNITS, chance)
     if not lessons:
         return BlockLabeller(BiLstm({name: 0 * values for name, values in network.weights.items()}))
 
     def next_batch() -> list[Example]:
-        return [_varied(lessons[page], chance) for page in chance.choice(len(lessons), _PAGES_PER_STEP)]
+        return [
+            _varied(lessons[page], chance) for page in chance.choice(len(lessons), _PAGES_PER_STEP)
+        ]
 
     return BlockLabeller(train(network, next_batch, steps))
 

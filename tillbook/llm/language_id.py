@@ -121,7 +121,9 @@ def fit_language_model(
 
     samples = bounded_sample(known, sample_documents, by="doc_id", per="lang").groupBy("lang")
     compiled = samples.applyInArrow(compile_dictionary, "lang string, content binary").collect()
-    return LanguageModel({lang: bytes(content) for lang, content in compiled if content}, min_margin)
+    return LanguageModel(
+        {lang: bytes(content) for lang, content in compiled if content}, min_margin
+    )
 
 
 def _dictionary(texts: list[str | None], size: int) -> bytes:

@@ -46,7 +46,7 @@ class MinHasher:
     seed: int = 0
 
     def fingerprint(self, rows: DataFrame, texts: Mapping[str, Column | str]) -> DataFrame:
-        """Add the binary signature of each of `texts` under its name. Equal texts get equal ones."""
+        """Add the binary signature of each of `texts` under its name, to every row."""
         names = list(texts)
 
         @F.arrow_udf(", ".join(f"`{name}` binary" for name in names))

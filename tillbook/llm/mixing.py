@@ -159,7 +159,11 @@ def _thresholds(drawn: DataFrame, targets: DataFrame) -> DataFrame:
         threshold = "IF(low = high, low + int(aim.wanted - below >= tokens / 2), NULL) AS threshold"
         boundaries, figures = measure(
             crossed.selectExpr(
-                "source", "aim.budget", "bucket AS parent", "aim.wanted - below AS wanted", threshold
+                "source",
+                "aim.budget",
+                "bucket AS parent",
+                "aim.wanted - below AS wanted",
+                threshold,
             ),
             unsettled=F.count_if(F.isnull("threshold")),
         )

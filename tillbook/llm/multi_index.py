@@ -129,7 +129,7 @@ class MultiIndex:
         lane = F.pmod(F.xxhash64("vec_id"), "lanes")
         asking = visits.join(lanes, "shard").withColumn("lane", lane).drop("lanes")
         sharded = self.entries.withColumn("shard", shard_of("cell", "vec_id")).join(lanes, "shard")
-        copies = sharded.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes")
+        copies = sharded.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").drop("lanes")
         tasks = asking.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
         return _best(tasks.applyInArrow(rerank, _HIT_COLUMNS), k).drop("cell")
 
@@ -145,7 +145,8 @@ class MultiIndex:
         At most `sample_queries` queries are compared with all entries. For each true neighbour,
         this counts the entries in the cells that are at least as near as its own.
         """
-        sample = bounded_sample(_usable(queries, self.dimension), sample_queries, "vec_id").toArrow()
+        usable = _usable(queries, self.dimension)
+        sample = bounded_sample(usable, sample_queries, "vec_id").toArrow()
         if not len(sample):
             return k
         shared = queries.sparkSession.sparkContext.broadcast(sample)
@@ -203,7 +204,9 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _steps(rows: pa.Table | pa.RecordBatch) -> Iterator:
-    return (rows.slice(start, _QUERIES_PER_STEP) for start in range(0, len(rows), _QUERIES_PER_STEP))
+    return (
+        rows.slice(start, _QUERIES_PER_STEP) for start in range(0, len(rows), _QUERIES_PER_STEP)
+    )
 
 
 def _cells_holding(cells: Iterator[int], sizes: list[int], entries: int) -> np.ndarray:

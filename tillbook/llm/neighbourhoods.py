@@ -139,7 +139,9 @@ class Neighbourhoods:
         """doc_id, n_shingles and component_id for each row of `copies`."""
         members = self.members.withColumn("label", F.col("doc_id"))
         slices = materialize(members.groupBy("home").agg(self._slices().alias("slices")))
-        copy_links = self.copies.where("doc_id <> representative").select("doc_id", "representative")
+        copy_links = self.copies.where("doc_id <> representative").select(
+            "doc_id", "representative"
+        )
         found = connected_components(
             self._search(self._adjacent_tiles(members, slices), spanning=True).union(copy_links)
         )
@@ -155,7 +157,9 @@ class Neighbourhoods:
 
     def _slices(self, counted: str = "true") -> Column:
         load = f"sum(IF({counted}, greatest(size, {_LEAST_LOAD}), 0))"
-        return F.expr(f"least(ceil({load} / {self.similarity.slice_shingles}), count_if({counted}))")
+        return F.expr(
+            f"least(ceil({load} / {self.similarity.slice_shingles}), count_if({counted}))"
+        )
 
     def _adjacent_tiles(self, members: DataFrame, slices: DataFrame) -> DataFrame:
         """Tile `n` holds the slices `n` and `n + 1`, which is all that two slices need."""
@@ -173,7 +177,8 @@ class Neighbourhoods:
             self._slices("NOT settled").alias("open"), self._slices("settled").alias("closed")
         )
         sliced = members.join(join_side(slices.where("open > 0")), "home").selectExpr(
-            "*", "IF(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) own"
+            "*",
+            "IF(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) own",
         )
         partners = F.expr("explode(sequence(0, IF(settled, open, open + closed) - 1))")
         tile = F.xxhash64("home", F.least("own", "partner"), F.greatest("own", "partner"))
@@ -182,7 +187,9 @@ class Neighbourhoods:
     def _search(self, tiled: DataFrame, spanning: bool) -> DataFrame:
         """Store the links within each tile. Small tiles are searched many at a time."""
         placed, figures = measure(
-            tiled.select("tile", "node", "label", F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")),
+            tiled.select(
+                "tile", "node", "label", F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
+            ),
             load=F.sum("load"),
         )
         if not figures["load"]:
@@ -191,7 +198,9 @@ class Neighbourhoods:
         loaded = self.sets.select("node", "shingles").join(join_side(placed.drop("load")), "node")
         grouped = loaded.withColumn("batch", F.pmod("tile", F.lit(batches))).groupBy("batch")
         search = partial(_links_within_tiles, threshold=self.similarity.ratio, spanning=spanning)
-        return materialize(grouped.applyInArrow(lambda rows: search(rows), "larger long, smaller long"))
+        return materialize(
+            grouped.applyInArrow(lambda rows: search(rows), "larger long, smaller long")
+        )
 
 
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def cut_pieces(
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
+    )
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:

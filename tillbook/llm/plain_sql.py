@@ -15,7 +15,9 @@ repeated AS (
     SELECT key, max(doc_id) AS keeper FROM keyed
     WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ),
-judged AS (SELECT *, coalesce(keeper = doc_id, true) AS kept FROM keyed LEFT JOIN repeated USING (key))
+judged AS (
+    SELECT *, coalesce(keeper = doc_id, true) AS kept FROM keyed LEFT JOIN repeated USING (key)
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT kept) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (kept), '')) AS kept_sha256
 FROM judged GROUP BY doc_id

@@ -41,7 +41,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to line deduplication, and a digest of the rest."""
     cleaned = deduplicate_lines(open_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = open_table(spark, data_dir, "pages")
     extracted = fit_block_labeller(pages).extract(spread(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +73,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that has not seen those that are held out."""
     docs = open_table(spark, data_dir, "documents")
     judged = fit_language_model(docs.where(~is_held_out())).identify(spread(docs))
-    return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    return judged.select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ class Template:
                 return [Loop(name, self._fold(items), self._fold_body(body))]
             case Generation(body):
                 return [Generation(self._fold_body(body))]
-        test, then, otherwise = self._fold(node.test), *map(self._fold_body, (node.then, node.otherwise))
+        test = self._fold(node.test)
+        then, otherwise = self._fold_body(node.then), self._fold_body(node.otherwise)
         if isinstance(test, Constant):
             return then if test.value else otherwise
         return [Branch(test, then, otherwise)]
@@ -199,7 +200,8 @@ class Template:
         return lambda scope, rendering: scope.update({node.name: value(scope)})
 
     def _branch(self, node: Branch):
-        test, then, otherwise = self._value(node.test), self._body(node.then), self._body(node.otherwise)
+        test = self._value(node.test)
+        then, otherwise = self._body(node.then), self._body(node.otherwise)
         return lambda scope, rendering: (then if test(scope) else otherwise)(scope, rendering)
 
     def _loop(self, node: Loop):

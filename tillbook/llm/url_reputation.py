@@ -6,6 +6,7 @@ the next is estimated from how much its members differ (empirical Bayes). So a f
 condemn a host, and a new host of a bad domain is judged by that domain.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -29,6 +30,8 @@ SECOND_LEVEL_LABELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or",
 PRIOR_PAGES = (2.0, 1000.0)
 
 _LEVELS = ("suffix", "domain", "site")
+_RULE = "struct<length int, verdict string, rule string, path string>"
+_RULES_OF_A_HOST = f"host string, rules array<{_RULE}>"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -75,7 +78,9 @@ class HostReputation:
         """
         address, found = spare_name(pages, "address"), spare_name(pages, "found")
         belief = spare_name(pages, "belief")
-        rows = _with_address(pages, address).withColumn(belief, _prior(F.lit(self.corpus_rate), 1.0))
+        rows = _with_address(pages, address).withColumn(
+            belief, _prior(F.lit(self.corpus_rate), 1.0)
+        )
         for level in _LEVELS:
             rows = attach(rows, self.posteriors[level], found, {"name": F.col(address)[level]})
             inherited = _prior(_mean(F.col(belief)), self.prior_pages[level])
@@ -99,7 +104,9 @@ class HostReputation:
 def fit_reputation(outcomes: DataFrame) -> HostReputation:
     """Learn from all `outcomes` (url, bad). Each row counts, but not without a host or outcome."""
     labelled = _with_address(outcomes.select("url", F.col("bad").cast("boolean")), "address")
-    known = with_fields(labelled, F.col("address"), *_LEVELS).where("bad IS NOT NULL AND site <> ''")
+    known = with_fields(labelled, F.col("address"), *_LEVELS).where(
+        "bad IS NOT NULL AND site <> ''"
+    )
     sites, totals = measure(
         known.groupBy(*_LEVELS).agg(F.count_if("bad").alias("bad"), F.count("*").alias("pages")),
         bad=F.sum("bad"),
@@ -134,13 +141,13 @@ def _prior_weight(members: DataFrame) -> float:
     """The beta-binomial concentration, by the method of moments.
 
     With a correlation r among its n pages, a member's squared standard score averages
-    1 + (n - 1) r. Each member's estimate of r counts less if it rests on few pages.
+    1 + (n - 1) r. Each member's estimate of r counts less if it rests on few pages, and is
+    capped so that one outlier cannot decide.
     """
     score = "pow(bad - pages * expected, 2) / (pages * expected * (1 - expected))"
     weight = "pow((pages - 1) / (pages + 10), 2)"
-    correlation = members.where("pages > 1").selectExpr(
-        f"sum({weight} * least(({score} - 1) / (pages - 1), 10)) / sum({weight})"
-    ).first()[0]
+    estimate = f"sum({weight} * least(({score} - 1) / (pages - 1), 10)) / sum({weight})"
+    (correlation,) = members.where("pages > 1").selectExpr(estimate).first()
     least, most = PRIOR_PAGES
     if correlation is None:
         return least
@@ -167,15 +174,17 @@ def _lower_bound(belief: Column, confidence: float) -> Column:
 
 def _with_address(pages: DataFrame, name: str) -> DataFrame:
     """Add a struct of host, path, site (the host without user and port), domain and suffix."""
-    site = F.rtrim(F.regexp_replace(F.substring_index(host_of("url"), "@", -1), r":\d*$", ""), F.lit("."))
-    parts = F.struct(host_of("url").alias("host"), path_of("url").alias("path"), site.alias("site"))
+    host = host_of("url")
+    bare = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?$", "")
+    parts = F.struct(host.alias("host"), path_of("url").alias("path"), bare.alias("site"))
+
     site = F.col(name)["site"]
     is_number = site.rlike(r"^([\d.]+|\[.*)$")
     has_long_suffix = site.rlike(rf"\.({'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}$")
 
     def last_labels(count: int) -> Column:
-        labels = F.when(is_number, site).when(has_long_suffix, F.substring_index(site, ".", -count - 1))
-        return labels.otherwise(F.substring_index(site, ".", -count))
+        usual, longer = (F.substring_index(site, ".", -labels) for labels in (count, count + 1))
+        return F.when(is_number, site).when(has_long_suffix, longer).otherwise(usual)
 
     levels = F.col(name).withField("domain", last_labels(2)).withField("suffix", last_labels(1))
     return pages.withColumn(name, parts).withColumn(name, levels)
@@ -185,23 +194,22 @@ def _with_longest_rule(
     rows: DataFrame, address: Column, rules: Sequence[UrlRule], name: str
 ) -> DataFrame:
     """Add the deciding rule. Rules whose hosts have equally many labels share one join."""
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise SettingsError(f"The verdict of a rule is {ALLOW} or {BLOCK}")
-    kind = "struct<length int, verdict string, rule string, path string>"
-    rows = rows.withColumn(name, F.lit(None).cast(kind))
+    by_labels: dict[int, dict[str, list]] = defaultdict(lambda: defaultdict(list))
+    for verdict, host, path in rules:
+        if verdict not in (ALLOW, BLOCK):
+            raise SettingsError(f"The verdict of a rule is {ALLOW} or {BLOCK}, not {verdict}")
+        entry = (len(host + path), verdict, host.lower() + path, path)
+        by_labels[host.count(".") + 1][host.lower()].append(entry)
+
+    def fits(rule: Column) -> Column:
+        return address["path"].startswith(rule["path"])
+
+    rows = rows.withColumn(name, F.lit(None).cast(_RULE))
     listed = spare_name(rows, "listed")
-    for dots in sorted({rule.host.count(".") for rule in rules}):
-        entries = [
-            (host.lower(), len(host + path), verdict, host.lower() + path, path)
-            for verdict, host, path in rules
-            if host.count(".") == dots
-        ]
-        table = local_table(
-            rows.sparkSession, entries, "host string, length int, verdict string, rule string, path string"
-        )
-        by_host = table.groupBy("host").agg(F.collect_list(F.struct(*table.columns[1:])).alias("rules"))
-        ending = F.substring_index(address["host"], ".", -dots - 1)
-        fitting = F.filter(F.col(listed)["rules"], lambda rule: address["path"].startswith(rule["path"]))
-        rows = attach(rows, join_side(by_host), listed, {"host": ending})
-        rows = rows.withColumn(name, F.greatest(name, F.array_max(fitting))).drop(listed)
+    for labels, by_host in by_labels.items():
+        table = local_table(rows.sparkSession, by_host.items(), _RULES_OF_A_HOST)
+        ending = F.substring_index(address["host"], ".", -labels)
+        longest = F.array_max(F.filter(F.col(listed)["rules"], fits))
+        rows = attach(rows, join_side(table), listed, {"host": ending})
+        rows = rows.withColumn(name, F.greatest(name, longest)).drop(listed)
     return rows
