@@ -80,9 +80,9 @@ def _neighbourhoods(docs: DataFrame, similarity: Similarity) -> Neighbourhoods:
     return Neighbourhoods(copies, sets, _members(sets, similarity), similarity)
 
 
-def _enough(shared: str, size: str, similarity: Similarity) -> str:
-    """Whether a set of `size` shingles could link through `shared` of them."""
-    return f"({shared}) * {similarity.ratio.denominator} >= {size} * {similarity.ratio.numerator}"
+def _enough(shared: str, union: str, similarity: Similarity) -> str:
+    """Whether `shared` shingles out of a `union` of so many make a link."""
+    return f"({shared}) * {similarity.ratio.denominator} >= {union} * {similarity.ratio.numerator}"
 
 
 def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
@@ -138,7 +138,8 @@ def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each set to the homes of its rarest shingles.
 
     Shingles are ordered by their number of holders and then by home. The first one that two
-    similar sets share is followed, in both, by enough others to make the link.
+    similar sets share is followed, in both, by enough others to make the link; so a set that
+    cannot `reach` that many even with the smallest set of a home need not go there.
     """
     postings = sets.select("node", "doc_id", "size", F.explode("shingles").alias("shingle"))
     shingles = postings.groupBy("shingle").agg(
@@ -150,6 +151,13 @@ def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     front = classes.withColumn("from_here_on", F.sum("count").over(commonest_first)).where(
         _enough("from_here_on", "size", similarity)
     )
-    members = materialize(front.select("home", "node", "doc_id", "size").distinct())
-    homes = members.groupBy("home").count().where("count > 1").select("home")
-    return members.join(join_side(homes), "home", "left_semi")
+    members = materialize(
+        front.groupBy("home", "node", "doc_id", "size").agg(F.max("from_here_on").alias("reach"))
+    )
+    homes = members.groupBy("home").agg(F.count("*").alias("sets"), F.min("size").alias("smallest"))
+    least_union = "(size + greatest(smallest - reach, 0))"
+    return (
+        members.join(join_side(homes.where("sets > 1")), "home")
+        .where(_enough("reach", least_union, similarity))
+        .selectExpr("home", "node", "doc_id", "size", "reach / size AS centrality")
+    )

@@ -117,7 +117,7 @@ def near_duplicate_groups(
     )
     homes = banded.groupBy("bucket").agg(F.min("doc_id").alias("home"), F.count("*").alias("texts"))
     shared = banded.join(join_side(homes.where("texts > 1")), "bucket")
-    members = materialize(shared.select("home", "doc_id").distinct())
+    members = materialize(shared.groupBy("home", "doc_id").agg(F.sum("texts").alias("centrality")))
     discard(sketches)
     sets = stored_sets(docs, members.select("doc_id").distinct(), similarity.width)
     nodes = materialize(members.join(sets.select("doc_id", "node", "size"), "doc_id"))

@@ -2,16 +2,15 @@
 
 A neighbourhood is a group of shingle sets that may be similar, named by its `home`. A large one is
 cut into slices, and a tile of two slices is searched by one `CountTree`. To find components, a
-tile reports only the links that join something new. Adjacent slices are searched first; after
-that, only the members outside a neighbourhood's main component still have to meet all the others.
-So a huge group of near copies costs linear time, and yet no link that matters is lost.
+tile reports only the links that join something new. Adjacent slices are searched first, each with
+the most central member; after that, only the members outside a neighbourhood's main component still
+have to meet all the others. So a huge group of near copies costs linear time, and no link is lost.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,8 @@ from tillbook.llm.words import shingle_sets
 from tillbook.operators.lookup import join_side
 from tillbook.storage.workspace import materialize, measure
 
-# A set loads its slice with at least this many shingles, which bounds the sets in a slice too.
-_LEAST_LOAD = 2048
+# How much of a slice a set takes up. The minimum bounds the number of sets in a slice too.
+_LOAD = "greatest(size, 2048)"
 
 
 @dataclass(frozen=True)
@@ -120,7 +119,7 @@ def stored_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """The `members` (home, node, doc_id, size) of neighbourhoods and their stored `sets`.
+    """The `members` (home, node, doc_id, size, centrality) of neighbourhoods, and their `sets`.
 
     `copies` comes from `with_representatives`; only representatives need to be members.
     """
@@ -138,17 +137,16 @@ class Neighbourhoods:
     def components(self) -> DataFrame:
         """doc_id, n_shingles and component_id for each row of `copies`."""
         members = self.members.withColumn("label", F.col("doc_id"))
-        slices = materialize(members.groupBy("home").agg(self._slices().alias("slices")))
-        copy_links = self.copies.where("doc_id <> representative").select(
-            "doc_id", "representative"
-        )
-        found = connected_components(
-            self._search(self._adjacent_tiles(members, slices), spanning=True).union(copy_links)
-        )
-        large = slices.where("slices > 2")
+        hub = F.max_by("node", F.struct("centrality", "node")).alias("hub")
+        homes = members.groupBy("home").agg(self._slices().alias("slices"), hub)
+        large = join_side(homes.where("slices > 2"))
+
+        copied = self.copies.where("doc_id <> representative").select("doc_id", "representative")
+        links = self._search(self._adjacent_tiles(members, large), spanning=True)
+        found = connected_components(links.union(copied))
         if not large.isEmpty():
-            unfinished = members.join(join_side(large), "home", "left_semi")
-            more = self._search(self._all_tiles(_labelled(unfinished, found)), spanning=True)
+            unfinished = _labelled(members.join(large, "home", "left_semi"), found)
+            more = self._search(self._all_tiles(unfinished), spanning=True)
             if not more.isEmpty():
                 found = connected_components(more.union(found))
         return self.copies.join(join_side(found), "doc_id", "left").selectExpr(
@@ -156,51 +154,51 @@ class Neighbourhoods:
         )
 
     def _slices(self, counted: str = "true") -> Column:
-        load = f"sum(IF({counted}, greatest(size, {_LEAST_LOAD}), 0))"
-        return F.expr(
-            f"least(ceil({load} / {self.similarity.slice_shingles}), count_if({counted}))"
-        )
+        """An aggregate: how many slices the `counted` members of a home need."""
+        by_load = f"ceil(sum(IF({counted}, {_LOAD}, 0)) / {self.similarity.slice_shingles})"
+        return F.expr(f"least({by_load}, count_if({counted}))")
 
-    def _adjacent_tiles(self, members: DataFrame, slices: DataFrame) -> DataFrame:
-        """Tile `n` holds the slices `n` and `n + 1`, which is all that two slices need."""
-        sliced = members.join(join_side(slices.where("slices > 2")), "home", "left").selectExpr(
-            "*", "coalesce(pmod(xxhash64(doc_id), slices), 0) AS slice"
-        )
-        tiles = "sequence(greatest(slice - 1, 0), least(slice, slices - 2))"
-        return sliced.withColumn("place", F.explode(F.expr(tiles))).withColumn(
-            "tile", F.xxhash64("home", "place")
+    def _adjacent_tiles(self, members: DataFrame, large: DataFrame) -> DataFrame:
+        """Tile `n` of a `large` home holds its hub and the slices `n` and `n + 1`.
+
+        Any other home is a single tile.
+        """
+        sliced = members.join(large, "home", "left").selectExpr(
+            "*", "IF(node = hub, NULL, pmod(xxhash64(doc_id), slices)) AS slice"
         )
+        places = "sequence(greatest(slice - 1, 0), coalesce(least(slice, slices - 2), 0))"
+        placed = sliced.withColumn("place", F.explode(F.expr(places)))
+        return placed.withColumn("tile", F.xxhash64("home", "place"))
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which every member that is not `settled` meets every other member."""
         slices = members.groupBy("home").agg(
             self._slices("NOT settled").alias("open"), self._slices("settled").alias("closed")
         )
-        sliced = members.join(join_side(slices.where("open > 0")), "home").selectExpr(
-            "*",
-            "IF(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) own",
+        own = "IF(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
+        partners = "explode(sequence(0, IF(settled, open, open + closed) - 1))"
+        paired = members.join(join_side(slices.where("open > 0")), "home").selectExpr(
+            "*", f"{own} AS own", f"{partners} AS partner"
         )
-        partners = F.expr("explode(sequence(0, IF(settled, open, open + closed) - 1))")
         tile = F.xxhash64("home", F.least("own", "partner"), F.greatest("own", "partner"))
-        return sliced.withColumn("partner", partners).withColumn("tile", tile)
+        return paired.withColumn("tile", tile)
 
     def _search(self, tiled: DataFrame, spanning: bool) -> DataFrame:
         """Store the links within each tile. Small tiles are searched many at a time."""
+        threshold = self.similarity.ratio
+
+        def search(rows: pa.Table) -> pa.Table:
+            return _links_within_tiles(rows, threshold, spanning)
+
         placed, figures = measure(
-            tiled.select(
-                "tile", "node", "label", F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
-            ),
-            load=F.sum("load"),
+            tiled.select("tile", "node", "label", "size"), load=F.expr(f"sum({_LOAD})")
         )
         if not figures["load"]:
             return placed.selectExpr("label AS larger", "label AS smaller")
         batches = math.ceil(figures["load"] / self.similarity.slice_shingles)
-        loaded = self.sets.select("node", "shingles").join(join_side(placed.drop("load")), "node")
+        loaded = self.sets.select("node", "shingles").join(join_side(placed), "node")
         grouped = loaded.withColumn("batch", F.pmod("tile", F.lit(batches))).groupBy("batch")
-        search = partial(_links_within_tiles, threshold=self.similarity.ratio, spanning=spanning)
-        return materialize(
-            grouped.applyInArrow(lambda rows: search(rows), "larger long, smaller long")
-        )
+        return materialize(grouped.applyInArrow(search, "larger long, smaller long"))
 
 
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
