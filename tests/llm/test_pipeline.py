@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.comparing import records, run_sql
 from tests.llm.rows import edited, with_clashes
+from tillbook.llm.__main__ import main
 from tillbook.operators.stacking import local_table
 from tillbook.storage.workspace import materialize
 
@@ -62,3 +63,15 @@ def test_planted_and_odd_documents_meet_their_stages(spark, sample_dir):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     local_table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_without_labels_no_document_is_dropped_for_its_language(spark, sample_dir):
+    docs = local_table(spark, [(1, "some words", None, None, None)], COLUMNS)
+    assert records(corpus_pipeline.identify_languages(spark, docs, sample_dir)) == records(docs)
+
+
+def test_a_job_can_be_run_from_the_command_line(spark, sample_dir, tmp_path, capsys):
+    arguments = ["formatted_conversations", sample_dir, f"{tmp_path}/out"]
+    assert (main(arguments), main(arguments)) == (0, 1)
+    assert "already exists" in capsys.readouterr().err
+    assert spark.read.parquet(arguments[-1]).first().text.startswith("<|im_start|>")

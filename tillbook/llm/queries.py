@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.chat import format_conversations
 from tillbook.llm.html_extraction import fit_block_labeller
 from tillbook.llm.jaccard_join import similar_groups
 from tillbook.llm.language_id import fit_language_model
@@ -60,6 +61,11 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as ChatML training text, with the spans that count towards the loss."""
+    return format_conversations(open_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix takes that weighs the sources 5, 2, 1 in turn."""
     sized = document_sizes(open_table(spark, data_dir, "documents"))
@@ -119,3 +125,20 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def is_held_out() -> Column:
     """True for the quarter of the documents that the language model must not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        packed_pieces,
+        deduplicated_lines,
+        minhash_groups,
+        main_texts,
+        formatted_conversations,
+        source_mix,
+        predicted_languages,
+        nearest_neighbours,
+        url_verdicts,
+        close_copy_groups,
+    )
+}
