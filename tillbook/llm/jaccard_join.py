@@ -32,15 +32,17 @@ from tillbook.llm.neighbourhoods import (
     with_representatives,
 )
 from tillbook.llm.ragged import Ragged, runs
+from tillbook.llm.words import scramble
 from tillbook.operators.lookup import join_side
 from tillbook.operators.sizing import MEBIBYTE
 from tillbook.storage.workspace import discard, materialize
 
 # Step 2 looks at this many times the share of shingles that a partner may lack.
 _PROBE_FACTOR = 2
-_PROBES_PER_SHARD = 1_500_000
+_PROBES_PER_SHARD = 1_000_000
 _RUN_BYTES = 16 * MEBIBYTE
 _SEVERAL = -1
+_PACK_COLUMNS = "shard long, rows binary, numbers binary"
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,8 +90,9 @@ def _enough(shared: str, union: str, similarity: Similarity) -> str:
 def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
     """Per `row`, the number of `lonely` probes: those that no other row has.
 
-    Probes travel packed, as a shard and 32 further bits. Two that are confused only look less
-    lonely than they are. One that is frequent is sent once per run of texts.
+    Probes travel packed, as a shard and 32 further bits, and so do the counts that come back. Two
+    probes that are confused only look less lonely than they are. One that is frequent is sent once
+    per run of texts.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,29 +101,38 @@ def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
                 probes = Ragged.from_binary(batch["sketch"][run], np.int64)
                 firsts, is_alone = _first_occurrences(probes.values)
                 rows = np.where(is_alone, batch["row"][run].to_numpy()[probes.owners], _SEVERAL)
-                places = (probes.values[firsts] >> 32) % shards
-                order = firsts[np.argsort(places.astype(np.min_scalar_type(shards)), kind="stable")]
-                used, sizes = np.unique(places, return_counts=True)
-                marks = probes.values[order].astype(np.uint32)
-                yield pa.record_batch(
-                    {
-                        "shard": used,
-                        "marks": Ragged.of_sizes(marks, sizes).to_binary(),
-                        "rows": Ragged.of_sizes(rows[order], sizes).to_binary(),
-                    }
-                )
+                distinct = probes.values[firsts]
+                yield _packed((distinct >> 32) % shards, rows[firsts], distinct)
 
     def count(packs: pa.Table) -> pa.Table:
-        _, is_alone = _first_occurrences(Ragged.from_binary(packs["marks"], np.uint32).values)
-        rows = Ragged.from_binary(packs["rows"], np.int64).values
-        owners, lonely = np.unique(rows[is_alone & (rows != _SEVERAL)], return_counts=True)
-        return pa.table({"row": owners, "lonely": lonely})
-
-    packed = sketches.select("row", "sketch").mapInArrow(
-        scatter, "shard long, marks binary, rows binary"
-    )
-    counted = packed.groupBy("shard").applyInArrow(count, "row long, lonely long")
-    return counted.groupBy("row").agg(F.sum("lonely").alias("lonely"))
+        rows, marks = _unpacked(packs)
+        is_lonely = _first_occurrences(marks)[1] & (rows != _SEVERAL)
+        owners, counts = np.unique(rows[is_lonely], return_counts=True)
+        homes = (scramble(owners.view(np.uint64)) % np.uint64(shards)).view(np.int64)
+        return pa.table(_packed(homes, owners, counts))
+
+    def add_up(packs: pa.Table) -> pa.Table:
+        rows, counts = _unpacked(packs)
+        owners, places = np.unique(rows, return_inverse=True)
+        return pa.table({"row": owners, "lonely": np.bincount(places, counts).astype(np.int64)})
+
+    probes = sketches.select("row", "sketch").mapInArrow(scatter, _PACK_COLUMNS)
+    counts = probes.groupBy("shard").applyInArrow(count, _PACK_COLUMNS)
+    return counts.groupBy("shard").applyInArrow(add_up, "row long, lonely long")
+
+
+def _packed(shards: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One pack per shard, with its `rows` and the low 32 bits of their `numbers`."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    used, sizes = np.unique(shards, return_counts=True)
+    contents = (rows[order], numbers[order].astype(np.uint32))
+    cells = [Ragged.of_sizes(values, sizes).to_binary() for values in contents]
+    return pa.record_batch([used, *cells], ["shard", "rows", "numbers"])
+
+
+def _unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = Ragged.from_binary(packs["rows"], np.int64)
+    return rows.values, Ragged.from_binary(packs["numbers"], np.uint32).values
 
 
 def _first_occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
