@@ -101,7 +101,8 @@ class MultiIndex:
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(quantiser.cells, np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-        layout = Layout(quantiser, running_total(sizes), shard_entries)
+        shards = math.ceil(count / shard_entries)
+        layout = Layout(quantiser, running_total(sizes), math.ceil(count / shards))
         return cls(entries, dimension, vectors.sparkSession.sparkContext.broadcast(layout))
 
     def search(self, queries: DataFrame, k: int, entries: int | None = None) -> DataFrame:
