@@ -41,7 +41,7 @@ def take_in_files(store: SalesStore, feeds: Sequence[str], *also_touched: DataFr
     """Add the records of the feeds' new, sound files to the store; quarantine the broken ones.
 
     A file that was taken in before is skipped, and one whose intake died halfway replaces its own
-    rows. Records of an id on which a reviewer has decided are overruled. The ids `also_touched`
+    rows. Records of an id that a correction has decided are overruled. The ids `also_touched`
     by another feed are settled in the same pass.
     """
     deliveries = stack(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.functions.money import line_value, total
+from tillbook.operators.lookup import join_side
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 
@@ -26,10 +27,13 @@ def summarise_returns(returns: DataFrame, *dimensions: Column | str) -> DataFram
 def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """Link each negative line to its customer's latest purchase of that article at that store.
 
-    Purchases and returns are reduced to one row per day before they are put in order. So even a
-    house card that is on a third of all lines fills a window with no more rows than there are days.
+    Only purchases that some return could match are looked at, and they are reduced to one row per
+    day before they are put in order. So even a house card that is on a third of all lines fills a
+    window with no more rows than there are days.
     """
     returns = returns.where("quantity < 0")
+    wanted = join_side(returns.where("customer_id IS NOT NULL").select(*_PURCHASE).distinct())
+    sales = sales.join(wanted, _PURCHASE, "left_semi")
     on_day = [*_PURCHASE, "sale_date"]
     events = sales.select(*on_day, "transaction_id").union(returns.select(*on_day, F.lit(None)))
     days = (

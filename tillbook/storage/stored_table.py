@@ -23,6 +23,7 @@ from tillbook.errors import InputError
 from tillbook.functions.text import Sql, quoted
 from tillbook.storage import files
 from tillbook.storage.journal import Journal
+from tillbook.storage.workspace import WITHOUT_MARKER
 
 # After this many upserts a partition is written afresh, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 16
@@ -136,7 +137,7 @@ class StoredTable:
             column, value = self.partitioning.column, F.expr(self.partitioning.value)
             gathered = rows.withColumn(column, value).hint("rebalance", column)
             writer = gathered.write.partitionBy(column)
-        writer.parquet(files.join(self.path, write))
+        writer.options(**WITHOUT_MARKER).parquet(files.join(self.path, write))
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:

@@ -26,6 +26,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# For writes whose success is recorded elsewhere, which saves creating a file each time.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -107,12 +110,15 @@ _intermediates = cache(_Intermediates)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for several readers, and cut their lineage."""
+    """Compute `rows` once for several readers, and cut their lineage.
+
+    The files last as long as any DataFrame that is built on the result. An RDD does not count.
+    """
     intermediates = _intermediates(rows.sparkSession.sparkContext)
     intermediates.remove_unused()
     folder = _scratch_folder(rows.sparkSession)
     path = files.join(folder.path, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     table = _saved(rows, path)
     intermediates.track(table, folder)
     return table

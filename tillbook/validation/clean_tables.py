@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.chain import Chain
 from tillbook.schemas import ARTICLES, INVENTORY, STORES, TRANSACTIONS, Table
 from tillbook.settings import STANDARD, Settings
-from tillbook.storage.workspace import output_folder, save_all
+from tillbook.storage.workspace import output_folder
 from tillbook.validation.accounts import Accounts
 from tillbook.validation.review import review_tables
 from tillbook.validation.rule import Rule
@@ -23,7 +23,7 @@ def clean_table(
     """Validate `table` and return its clean rows, with a boolean column per entry of `flags`."""
     accounts = Accounts.of(chain.keep(table), [table])
     folder = output_folder(chain.spark, f"validate_{table.label}", output_dir)
-    save_all(review_tables(chain, accounts, [table]), folder)
+    review_tables(chain, accounts, [table], folder)
     ledger = chain.ledger(table)
     marks = [f"{ledger.flagged_by(kind)} AS {name}" for name, kind in flags.items()]
     return ledger.clean(*marks).select(*table.columns, *flags)

@@ -1,6 +1,7 @@
 """The rejected, flagged and repaired rows, laid out for the people who must look at them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,14 @@ from tillbook.schemas import ARTICLES, DATE, INVENTORY, STORES, TABLES, TRANSACT
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import as_fields
 from tillbook.storage import files
-from tillbook.storage.workspace import for_each, materialize, output_folder, save, save_unless_empty
+from tillbook.storage.workspace import (
+    for_each,
+    materialize,
+    output_folder,
+    save,
+    save_unless_empty,
+    side_by_side,
+)
 from tillbook.validation.accounts import Accounts
 from tillbook.validation.ledger import Ledger, fixed_at
 from tillbook.validation.rule import IN_PLAY
@@ -24,16 +32,23 @@ SAMPLE_SIZE = 50
 
 
 def review_tables(
-    chain: Chain, accounts: Accounts, tables: Sequence[Table]
+    chain: Chain, accounts: Accounts, tables: Sequence[Table], folder: str | None = None
 ) -> dict[str, DataFrame]:
-    """`quarantine/<table>` and `issues/<table>` for each of `tables`, except the empty ones."""
-    outputs = {}
+    """`quarantine/<table>` and `issues/<table>` for each of `tables`, except the empty ones.
+
+    Given a `folder`, they are also saved there.
+    """
+    views = {}
     for table in tables:
         if accounts.rows(table).rejected:
-            outputs[f"quarantine/{table.name}"] = chain.ledger(table).quarantine()
+            views[f"quarantine/{table.name}"] = chain.ledger(table).quarantine
         if accounts.flags(table):
-            outputs[f"issues/{table.name}"] = chain.ledger(table).issues()
-    return outputs
+            views[f"issues/{table.name}"] = chain.ledger(table).issues
+
+    def make(name: str) -> DataFrame:
+        return save(views[name](), files.join(folder, name)) if folder else views[name]()
+
+    return dict(zip(views, side_by_side(chain.spark, *[partial(make, name) for name in views])))
 
 
 def rejected_transactions(ledger: Ledger) -> DataFrame:
