@@ -143,6 +143,12 @@ def test_odd_pages(spark, labeller):
     )
 
 
+def test_an_article_is_found_inside_a_misleading_wrapper(labeller):
+    story = f"<article class='comments-open'><header><h1>Title</h1></header><p>{prose(0, 60)}."
+    markup = f"<form><div class='page-sidebar'>{story}</article><p>{prose(1, 20)}.</div></form>"
+    assert labeller.texts([markup]) == [f"Title\n{prose(0, 60)}."]
+
+
 def test_a_labeller_that_saw_nothing_keeps_everything(spark):
     untaught = fit_block_labeller(pages(spark, []))
     assert column(untaught.extract(pages(spark, [])), "text") == []

@@ -56,11 +56,16 @@ class Part(IntEnum):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. `prose` counts the unlinked characters of it and its children."""
+    """A block-level element.
+
+    Its `part` is what it has `declared` itself or inherits. `prose` counts the unlinked characters
+    in it and in its children.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     parent: "Element | None" = field(default=None, repr=False)
+    declared: Part = Part.UNDECLARED
     part: Part = Part.UNDECLARED
     in_article: bool = False
     unseen: bool = False
@@ -109,11 +114,12 @@ class _BlockParser(HTMLParser):
         while not is_inline and _is_ended_by(self.element.tag, tag):
             self._leave()
         parent = self.element
+        if tag == "h1":
+            _reclaim_article(parent)
         names, declared = _describe(tag, tuple(attrs), parent.in_article)
-        # An article may sit in a wrapper that is named after its sidebar, but not in a comment.
         part = Part.CONTENT if tag == "main" else max(declared, parent.part)
-        in_article = parent.in_article or tag == "article"
-        self.element = Element(tag, names, parent, part, in_article, is_hidden or parent.unseen)
+        in_article, unseen = parent.in_article or tag == "article", parent.unseen or is_hidden
+        self.element = Element(tag, names, parent, declared, part, in_article, unseen)
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
@@ -155,6 +161,20 @@ class _BlockParser(HTMLParser):
         return tag
 
 
+def _reclaim_article(element: Element) -> None:
+    """An article with a top headline is content, even in a form or a "sidebar" wrapper."""
+    trail = []
+    while element.in_article and element.part == Part.BOILERPLATE:
+        trail.append(element)
+        if element.tag == "article":
+            for inner in trail:
+                inner.part = Part.CONTENT
+        elif element.declared == Part.BOILERPLATE:
+            return
+        else:
+            element = element.parent
+
+
 def _is_ended_by(open_tag: str, new_tag: str) -> bool:
     return open_tag == "p" or new_tag in _ENDED_BY.get(open_tag, ())
 
