@@ -21,7 +21,12 @@ from tests.llm.rows import (
 )
 from tillbook.llm.components import connected_components
 from tillbook.llm.count_tree import CountTree
-from tillbook.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from tillbook.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_groups,
+    similar_pairs,
+)
 from tillbook.llm.minhash import MinHasher, near_duplicate_groups
 from tillbook.llm.neighbourhoods import Similarity
 from tillbook.llm.queries import close_copy_groups
@@ -82,8 +87,13 @@ def test_groups_are_exact_across_slices_and_without_broadcasts(spark, texts, mon
 def test_pairs_and_representatives_hold_every_link(spark, texts):
     links, members = similar_pairs(documents(spark, texts), Similarity(slice_shingles=40_000))
     representative = dict(tuples(members))
-    ends = [sorted(map(representative.get, pair)) for pair in links_by_brute_force(texts, 5, 80)]
+    pairs = links_by_brute_force(texts, 5, 80)
+    ends = [sorted(map(representative.get, pair)) for pair in pairs]
     assert tuples(links) == sorted({(high, low) for low, high in ends if low != high})
+    assert tuples(link_counts(links, members)) == [
+        (doc_id, label, sum(doc_id in pair for pair in pairs))
+        for doc_id, label in enumerate(components_by_brute_force(len(texts), pairs))
+    ]
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.components import connected_components
 from tillbook.llm.neighbourhoods import (
     Neighbourhoods,
     Similarity,
@@ -58,6 +59,21 @@ def similar_pairs(
     return neighbourhoods.links(), neighbourhoods.copies.select("doc_id", "representative")
 
 
+def link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id, component_id and n_links from `similar_pairs`, without listing pairs of copies."""
+    classes = materialize(members.distinct().groupBy("representative").count())
+    ends = links.union(links.select("smaller", "larger")).toDF("own", "representative")
+    partners = ends.join(classes, "representative").select("own", "count")
+    fellows = classes.selectExpr("representative", "count - 1 AS links").union(partners)
+    totals = join_side(fellows.groupBy("representative").agg(F.sum("links").alias("n_links")))
+    found = connected_components(links.union(members.where("doc_id <> representative")))
+    return (
+        members.join(totals, "representative")
+        .join(join_side(found), "doc_id", "left")
+        .selectExpr("doc_id", "coalesce(component_id, doc_id) AS component_id", "n_links")
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, and all rows without an id."""
     return one_per_component(docs, similar_groups(docs, similarity))
