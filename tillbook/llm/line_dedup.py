@@ -101,18 +101,23 @@ class LineIndex:
         without an id is nobody's keeper. Each row is cleaned, also if it is repeated.
         """
         identity = {"doc_id": F.col("doc_id").cast("long"), "text_hash": _text_hash()}
-        lines, found = spare_name(docs, "lines"), spare_name(docs, "found")
+        found = spare_name(docs, "found")
         joined = attach(docs, join_side(self._lines_to_drop(docs)), found, identity)
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))
         dropped = F.col(found)["positions"]
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-        rebuilt = F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+        def rest_of(lines: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+            return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+        # As an argument, the lines are split once per text however the optimiser inlines this.
+        rebuilt = F.transform(F.array(F.split(text, "\n")), rest_of)[0]
         results = {
             "text": F.when(dropped.isNull(), text).otherwise(rebuilt),
-            "n_lines": F.size(lines).cast("long"),
+            "n_lines": F.size(F.split(text, "\n")).cast("long"),
             "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
         }
-        return joined.withColumn(lines, F.split(text, "\n")).withColumns(results).drop(lines, found)
+        return joined.withColumns(results).drop(found)
 
     def _lines_to_drop(self, docs: DataFrame) -> DataFrame:
         repeated = _repeated(self.counts, self.rules)
