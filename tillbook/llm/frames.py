@@ -8,11 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import join_side
+from tillbook.operators.sizing import MEBIBYTE
+from tillbook.session import expose_library
+
+ARROW_BATCH_BYTES = 4 * MEBIBYTE
+
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A sample is drawn from about this many times as many rows as it may hold.
 _SAMPLE_HEADROOM = 1.5
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Return `rows`, after readying their session to pass whole texts to Python.
+
+    Unless the session sets a size for Arrow batches, it gets one that keeps workers small.
+    """
+    spark = rows.sparkSession
+    expose_library(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, str(ARROW_BATCH_BYTES))
+    return rows
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bilstm import BiLstm, Example, train
-from tillbook.llm.frames import bounded_sample
+from tillbook.llm.frames import bounded_sample, for_python
 from tillbook.llm.html_blocks import HEADING_TAGS, Block, Element, Part, leaf_blocks
 from tillbook.llm.ragged import running_total, runs
 from tillbook.llm.words import word_hashes
@@ -62,7 +62,7 @@ class BlockLabeller:
             texts = [text for run in runs(htmls) for text in self.texts(htmls[run].to_pylist())]
             return pa.array(texts, pa.string())
 
-        return pages.withColumn("text", main_text(F.col("html").cast("string")))
+        return for_python(pages).withColumn("text", main_text(F.col("html").cast("string")))
 
     def texts(self, htmls: Sequence[str | None]) -> list[str]:
         pages = [leaf_blocks(html) for html in htmls]

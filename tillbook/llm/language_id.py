@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import InputError
-from tillbook.llm.frames import bounded_sample, spare_name, with_fields
+from tillbook.llm.frames import bounded_sample, for_python, spare_name, with_fields
 
 UNDETERMINED = "und"
 
@@ -64,7 +64,7 @@ class LanguageModel:
         return judged.where(~F.col(name)["rejected"]).drop(name)
 
     def _prediction(self, docs: DataFrame):
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = for_python(docs).sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

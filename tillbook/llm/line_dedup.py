@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.cuckoo import CuckooFilter
-from tillbook.llm.frames import attach, spare_name
+from tillbook.llm.frames import attach, for_python, spare_name
 from tillbook.llm.ragged import ranges, runs
 from tillbook.operators.lookup import join_side
 from tillbook.operators.sizing import MEBIBYTE
@@ -181,7 +181,7 @@ def _lines(docs: DataFrame, rules: LineRules, filters: Broadcast | None = None)
                 lines = _keyed_lines(batch[run], rules.min_chars)
                 yield lines.filter(_passes(lines, filters.value)) if filters else lines
 
-    texts = docs.select(
+    texts = for_python(docs).select(
         F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), F.col("text").cast("string")
     )
     return texts.mapInArrow(keys, "doc_id long, text_hash long, position int, high long, low long")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import SettingsError
-from tillbook.llm.frames import with_fields
+from tillbook.llm.frames import for_python, with_fields
 from tillbook.llm.neighbourhoods import (
     Neighbourhoods,
     Similarity,
@@ -54,7 +54,7 @@ class MinHasher:
             return pa.StructArray.from_arrays([self._sign(column) for column in columns], names)
 
         signatures = sign(*(F.coalesce(text, F.lit("")) for text in texts.values()))
-        return with_fields(rows, signatures, *names)
+        return with_fields(for_python(rows), signatures, *names)
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The share of places in which two signatures agree, from 0 to 1."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import SettingsError
 from tillbook.llm.components import connected_components
 from tillbook.llm.count_tree import CountTree
-from tillbook.llm.frames import attach, spare_name
+from tillbook.llm.frames import attach, for_python, spare_name
 from tillbook.llm.ragged import Ragged, runs
 from tillbook.llm.words import shingle_sets
 from tillbook.operators.lookup import join_side
@@ -53,7 +53,7 @@ class Similarity:
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """doc_id and text of the rows that have an id."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = for_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.where(F.isnotnull("doc_id"))
 
 

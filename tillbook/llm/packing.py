@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import InputError
-from tillbook.llm.frames import unit_hash
+from tillbook.llm.frames import for_python, unit_hash
 from tillbook.llm.ragged import Ragged, ranges, runs
 from tillbook.llm.tokenizing import encoder_for
 from tillbook.operators.lookup import join_side
@@ -64,8 +64,9 @@ def cut_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
         for batch in batches:
-            encoder = encoder_for(definition.value)
+            encoder = encoder or encoder_for(definition.value)
             for run in runs(batch["text"]):
                 encoded = encoder.encode(batch["text"][run])
                 ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
@@ -84,7 +85,7 @@ def cut_pieces(
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = for_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )

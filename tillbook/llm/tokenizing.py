@@ -2,11 +2,10 @@
 
 A byte-level BPE never merges across the pieces that its pattern cuts, and a corpus repeats the
 same words endlessly. So texts are cut where that pattern is sure to cut, and only the words that a
-worker does not remember reach the tokenizer. The ids equal those of encoding each text whole.
+task does not remember reach the tokenizer. The ids equal those of encoding each text whole.
 """
 
 import json
-from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -16,8 +15,8 @@ from tokenizers import Tokenizer
 from tillbook.llm.ragged import Ragged, ranges, running_total
 from tillbook.llm.words import byte_windows, leading_bytes, scramble
 
-# What a worker remembers: about 80 MB.
-MEMORY_SLOTS = 1 << 21
+# What an encoder remembers: less than 60 MB.
+MEMORY_SLOTS = 1 << 20
 MEMORY_TOKENS = 1 << 23
 
 _LONGEST_REMEMBERED_WORD = 15
@@ -128,9 +127,8 @@ def _sure_cuts(text: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
-    """This process's encoder for the JSON `definition` of a tokenizer."""
+    """A new encoder for the JSON `definition` of a tokenizer."""
     parts = json.loads(definition)
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     is_plain_byte_level = (
