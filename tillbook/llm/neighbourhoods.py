@@ -167,7 +167,7 @@ class Neighbourhoods:
             "*", "IF(node = hub, NULL, pmod(xxhash64(doc_id), slices)) AS slice"
         )
         places = "sequence(greatest(slice - 1, 0), coalesce(least(slice, slices - 2), 0))"
-        placed = sliced.withColumn("place", F.explode(F.expr(places)))
+        placed = sliced.selectExpr("*", f"explode({places}) AS place", "slices > 1 AS is_sliced")
         return placed.withColumn("tile", F.xxhash64("home", "place"))
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
@@ -178,26 +178,27 @@ class Neighbourhoods:
         own = "IF(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
         partners = "explode(sequence(0, IF(settled, open, open + closed) - 1))"
         paired = members.join(join_side(slices.where("open > 0")), "home").selectExpr(
-            "*", f"{own} AS own", f"{partners} AS partner"
+            "*", f"{own} AS own", f"{partners} AS partner", "open + closed > 1 AS is_sliced"
         )
         tile = F.xxhash64("home", F.least("own", "partner"), F.greatest("own", "partner"))
         return paired.withColumn("tile", tile)
 
     def _search(self, tiled: DataFrame, spanning: bool) -> DataFrame:
-        """Store the links within each tile. Small tiles are searched many at a time."""
+        """Store the links within each tile. Homes that are not sliced are searched in batches."""
         threshold = self.similarity.ratio
 
         def search(rows: pa.Table) -> pa.Table:
             return _links_within_tiles(rows, threshold, spanning)
 
         placed, figures = measure(
-            tiled.select("tile", "node", "label", "size"), load=F.expr(f"sum({_LOAD})")
+            tiled.select("tile", "node", "label", "size", "is_sliced"), load=F.expr(f"sum({_LOAD})")
         )
         if not figures["load"]:
             return placed.selectExpr("label AS larger", "label AS smaller")
         batches = math.ceil(figures["load"] / self.similarity.slice_shingles)
         loaded = self.sets.select("node", "shingles").join(join_side(placed), "node")
-        grouped = loaded.withColumn("batch", F.pmod("tile", F.lit(batches))).groupBy("batch")
+        batch = F.expr(f"IF(is_sliced, tile, pmod(tile, {batches}))")
+        grouped = loaded.withColumn("batch", batch).groupBy("batch")
         return materialize(grouped.applyInArrow(search, "larger long, smaller long"))
 
 
