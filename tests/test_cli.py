@@ -75,14 +75,13 @@ def test_flags_override_the_settings_file(folder, tmp_path, capsys):
 def test_a_mistake_stops_the_run_with_a_message(folder, tmp_path, capsys, flags, message):
     assert main(["run", "--data-dir", folder, "--output-dir", f"{tmp_path}/out", *flags]) == 1
     assert message in capsys.readouterr().err
-    assert not list(tmp_path.glob("out/attempt-*"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_every_valid_store_is_listed_however_many_there_are(spark, tmp_path):
     ids = [f"S{number:03d}" for number in range(600)]
-    chain = Chain(spark, data_folder(tmp_path, stores=map(store, ids)), Settings(stores=["typo"]))
     with pytest.raises(SettingsError, match="all 600 are listed in") as stop:
-        chain.check_selection()
+        Chain(spark, data_folder(tmp_path, stores=map(store, ids)), Settings(stores=["typo"]))
     assert column(read_csv(spark, str(stop.value).split()[-1].rstrip(")")), "store_id") == ids
 
 

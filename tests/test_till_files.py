@@ -67,7 +67,7 @@ def test_manifest(spark, request, tmp_path, tables):
         first_with.setdefault(content, delivery["file_id"])
 
     assert_same_rows(records(till_file_manifest(spark, folder, tmp_path)), expected)
-    written = spark.read.schema("file_name string").json(f"{tmp_path}/manifest")
+    written = spark.read.schema("file_name string").json(f"{tmp_path}/attempt-000001/manifest")
     assert written.dropna().count() == len(expected)
 
 
@@ -83,3 +83,9 @@ def test_records_and_quarantine(spark, request, tmp_path, tables):
     assert_same_rows(records(read_till_files(spark, folder, tmp_path)), expected)
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/till_files")
     assert column(quarantine, "csv_text") == sorted(refused)
+
+
+def test_a_manifest_can_be_written_again_into_the_same_folder(spark, empty_dir, tmp_path):
+    for _ in range(2):
+        till_file_manifest(spark, empty_dir, tmp_path)
+    assert len(list(tmp_path.glob("attempt-*/manifest"))) == 2

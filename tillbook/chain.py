@@ -36,6 +36,7 @@ class Chain:
     `snapshots`. Call `keep` before computing many results from one chain.
 
     `substitutes` names other tables of the folder, or gives rows, to stand in for input tables.
+    An unknown store or region stops at once, or without `fail_early` when it is first applied.
     """
 
     def __init__(
@@ -45,6 +46,7 @@ class Chain:
         settings: Settings = STANDARD,
         rules: Sequence[Rule] | None = None,
         substitutes: Mapping[Table, str | DataFrame] | None = None,
+        fail_early: bool = True,
     ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
@@ -57,6 +59,8 @@ class Chain:
         self._ledgers: dict[Table, Ledger] = {}
         self._locks = {table: RLock() for table in TABLES}
         self._selection_is_unchecked = bool(settings.stores or settings.regions)
+        if fail_early:
+            self.check_selection()
 
     def substituting(self, substitutes: Mapping[Table, str | DataFrame]) -> "Chain":
         """A chain like this one in which other rows stand in for some tables."""

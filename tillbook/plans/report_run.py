@@ -162,7 +162,8 @@ def rerun_report_in_place(
     folder, seen = output_folder(spark, "report", output_dir), []
     for number, settings in enumerate(attempts, 1):
         try:
-            run_report(Chain(spark, data_dir, settings), folder, [write_csv_tables])
+            chain = Chain(spark, data_dir, settings, fail_early=False)
+            run_report(chain, folder, [write_csv_tables])
             status = "completed"
         except TillbookError:
             status = "failed"
