@@ -15,9 +15,10 @@ from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.errors import SettingsError
+from tillbook.operators.sizing import MEBIBYTE, stored_within
 from tillbook.session import runs_locally
 from tillbook.storage import files
 
@@ -29,6 +30,8 @@ MAX_CONCURRENT_ACTIONS = 8
 # For writes whose success is recorded elsewhere, which saves creating a file each time.
 WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_ONE_TASK_BYTES = 2 * MEBIBYTE
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -125,10 +128,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize` the rows, and also return aggregates that are taken on the way."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """`materialize` the rows, and also return some aggregates of them.
+
+    They are read back and not observed on the way: once a session has used an `Observation`, Spark
+    can no longer send the models that are fitted in it to the executors.
+    """
+    table = materialize(rows)
+    source = table.coalesce(1) if stored_within(table, _ONE_TASK_BYTES) else table
+    (found,) = source.agg(*[figure.alias(name) for name, figure in figures.items()]).collect()
+    return table, found.asDict()
 
 
 def discard(table: DataFrame) -> None:
