@@ -142,7 +142,7 @@ def test_return_model_ranks_held_out_sales_and_is_calibrated(spark, large_sample
     area_under_curve = (mean_rank - (held_out.returned.sum() + 1) / 2) / (~held_out.returned).sum()
     assert area_under_curve >= 0.7
     assert training.probability.mean() == pytest.approx(training.returned.mean(), rel=0.1)
-    assert PipelineModel.load(f"{tmp_path}/return_model").stages
+    assert PipelineModel.load(f"{tmp_path}/attempt-000001/return_model").stages
 
 
 def test_return_model_does_not_see_held_out_labels(spark, tmp_path):
