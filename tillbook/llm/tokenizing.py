@@ -2,10 +2,11 @@
 
 A byte-level BPE never merges across the pieces that its pattern cuts, and a corpus repeats the
 same words endlessly. So texts are cut where that pattern is sure to cut, and only the words that a
-task does not remember reach the tokenizer. The ids equal those of encoding each text whole.
+worker does not remember reach the tokenizer. The ids equal those of encoding each text whole.
 """
 
 import json
+from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 from tillbook.llm.ragged import Ragged, ranges, running_total
 from tillbook.llm.words import byte_windows, leading_bytes, scramble
 
-# What an encoder remembers: less than 60 MB.
-MEMORY_SLOTS = 1 << 20
+# What a worker remembers: about 70 MB.
+MEMORY_SLOTS = 1 << 21
 MEMORY_TOKENS = 1 << 23
 
 _LONGEST_REMEMBERED_WORD = 15
@@ -54,7 +55,7 @@ class WordEncoder(TextEncoder):
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         # Per slot: the word in two halves, and the start and number of its ids in the pool.
         self.table = np.zeros((slots, 3), np.uint64)
-        self.pool = np.zeros(tokens, np.uint32)
+        self.pool = np.zeros(tokens, np.min_scalar_type(len(self.token_bytes)))
         self.pool_used = 0
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -78,13 +79,13 @@ class WordEncoder(TextEncoder):
             self.table[slots[short]] = np.column_stack(learnt)
 
         counts = places & 0xFFFFFFFF
-        ids = self.pool[ranges(places >> 32, counts)]
+        ids = self.pool[ranges(places >> 32, counts)].astype(np.uint32)
         return Ragged(ids, running_total(counts)[np.searchsorted(starts, text.bounds)])
 
     def _make_room(self, most_tokens: int) -> None:
         if self.pool_used + most_tokens > len(self.pool):
             self.table[:] = 0
-            self.pool = np.zeros(max(len(self.pool), most_tokens), np.uint32)
+            self.pool = np.zeros(max(len(self.pool), most_tokens), self.pool.dtype)
             self.pool_used = 0
 
     def _learn(self, words: pa.Array) -> np.ndarray:
@@ -127,8 +128,9 @@ def _sure_cuts(text: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
-    """A new encoder for the JSON `definition` of a tokenizer."""
+    """This process's encoder for the JSON `definition` of a tokenizer."""
     parts = json.loads(definition)
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     is_plain_byte_level = (
