@@ -175,7 +175,7 @@ def _rendered(messages: DataFrame, chat_format: ChatFormat) -> DataFrame:
             )
 
     ordered = F.sort_array(F.collect_list("message")).alias("messages")
-    parts = messages.repartition("conv_id", "part").groupBy("conv_id", "part").agg(ordered)
+    parts = messages.groupBy("conv_id", "part").agg(ordered)
     return parts.mapInArrow(render, _FORMATTED)
 
 
