@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import InputError
 from tillbook.llm.frames import for_python, unit_hash
 from tillbook.llm.ragged import Ragged, ranges, runs
-from tillbook.llm.tokenizing import encoder_for
+from tillbook.llm.tokenizing import encoder_for, lasting_encoder_for
 from tillbook.operators.lookup import join_side
 from tillbook.operators.stacking import local_table
 from tillbook.storage.workspace import materialize
@@ -52,6 +52,7 @@ def cut_pieces(
     capacity: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
+    keep_encoder: bool = True,
 ) -> DataFrame:
     """Tokenise each `text`, append `end_id`, and cut after every `capacity` ids.
 
@@ -59,13 +60,15 @@ def cut_pieces(
     A null or empty text is just `end_id`. Every row is cut, whether its id is null or repeated,
     and other columns are ignored. The tokenizer file is read here and sent to the executors; by
     default it is `TOKENIZER_FILE` in the folder that the variable TOKENIZER_DIR names.
+
+    `keep_encoder` is faster, but holds about 200 MB in each Python worker after the job.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = (lasting_encoder_for if keep_encoder else encoder_for)(definition.value)
         for batch in batches:
-            encoder = encoder_for(definition.value)
             for run in runs(batch["text"]):
                 encoded = encoder.encode(batch["text"][run])
                 ids = np.insert(encoded.values, encoded.bounds[1:], end_id)

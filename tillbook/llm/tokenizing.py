@@ -128,9 +128,8 @@ def _sure_cuts(text: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
-    """This process's encoder for the JSON `definition` of a tokenizer."""
+    """A new encoder for the JSON `definition` of a tokenizer."""
     parts = json.loads(definition)
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     is_plain_byte_level = (
@@ -142,3 +141,9 @@ def encoder_for(definition: str) -> TextEncoder:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
     return WordEncoder(definition) if is_plain_byte_level else TextEncoder(definition)
+
+
+@lru_cache(maxsize=1)
+def lasting_encoder_for(definition: str) -> TextEncoder:
+    """An encoder that is kept, with its words, for the later tasks of this process."""
+    return encoder_for(definition)
