@@ -63,7 +63,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each repeat of a document is packed, and a null text is just the end token.
     """
-    return place_pieces(cut_pieces(spread(docs))).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_pieces(spread(docs), keep_encoder=False)
+    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
