@@ -120,7 +120,7 @@ def compare_report_runs(
     reports = side_by_side(
         spark,
         partial(publish, "before", chain),
-        partial(publish, "after", chain.substituting(substitutes)),
+        partial(publish, "after", chain.keep_beside(substitutes)),
     )
     _, attempt = begin_attempt(spark, files.join(folder, "comparison"))
     figures = save(compare_reports(*reports), files.join(attempt, "figures.parquet"))
