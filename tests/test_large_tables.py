@@ -8,6 +8,7 @@ from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.schemas import MASTERS, TRANSACTIONS
+from tillbook.storage.stored_table import Partitioning, StoredTable
 from tillbook.validation.review import rejected_transactions
 
 
@@ -81,3 +82,13 @@ def test_chains_with_other_masters_share_one_pass_over_the_transactions(spark, t
     assert tuples(first.sales, "quantity") == [(1,)]
     assert tuples(rejected, "quantity", "rule_id") == [(" 1", "TRANSACTIONS_STORE_ID_UNKNOWN")]
     assert not any(folder in path for path in first.sales.inputFiles() + rejected.inputFiles())
+
+
+def test_reading_after_an_upsert_shuffles_only_the_changed_keys(large, tmp_path):
+    table = StoredTable(large, str(tmp_path), ["id"], Partitioning("half", "id % 2"))
+    table.replace(large.range(5_000).selectExpr("id", "0 AS version"))
+    table.upsert(large.range(10).selectExpr("id", "1 AS version"), cleared=large.range(20))
+    wanted = table.read_matching(large.range(9, 30, 10), "id")
+
+    assert rows_shuffled(table.read()) < 100 and rows_shuffled(wanted) < 100
+    assert table.read().count() == 4_990 and tuples(wanted) == [(9, 1), (29, 0)]

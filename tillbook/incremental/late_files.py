@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.incremental.sales_store import ID, Revision, SalesStore
 from tillbook.operators.lookup import join_side
+from tillbook.operators.sieve import with_matches
 from tillbook.operators.stacking import stack
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.till_files import (
@@ -61,7 +62,7 @@ def take_in_files(store: SalesStore, feeds: Sequence[str], *also_touched: DataFr
     if store.decisions.exists():
         late = materialize(late.join(store.decisions.read(near=late), ID, "left_anti"))
     ids = join_side(late.select(ID).distinct())
-    others = store.raw.read(near=ids).join(ids, ID, "left_semi").join(new_files, _FILE, "left_anti")
+    others = store.raw.read_matching(ids, ID).join(new_files, _FILE, "left_anti")
     store.raw.upsert(others.unionByName(late))
     revision = store.settle(ids, *also_touched)
     taken.upsert(new_files)
@@ -97,10 +98,10 @@ def refresh_facts_incrementally(
     folder = output_folder(spark, "sales", output_dir)
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     store.save_facts("sales")
-    store_days = take_in_files(store, [TILL_FILES]).store_days
+    store_days = join_side(take_in_files(store, [TILL_FILES]).store_days)
 
     facts = store.facts["sales"].read().drop("month")
-    marked = facts.join(store_days.withColumn("refreshed", F.lit(True)), store_days.columns, "left")
+    marked = with_matches(facts, store_days.selectExpr("*", "true refreshed"), *store_days.columns)
     return marked.select(*facts.columns, "refreshed").fillna({"refreshed": False})
 
 
