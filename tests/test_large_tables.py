@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.builders import data_folder, sale, snapshot, store
+from tests.builders import article, data_folder, sale, snapshot, store
 from tests.comparing import assert_same_rows, by_definition, records, tuples
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
+from tillbook.incremental.sales_store import SalesStore
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.schemas import MASTERS, TRANSACTIONS
 from tillbook.storage.stored_table import Partitioning, StoredTable
@@ -92,3 +93,13 @@ def test_reading_after_an_upsert_shuffles_only_the_changed_keys(large, tmp_path)
 
     assert rows_shuffled(table.read()) < 100 and rows_shuffled(wanted) < 100
     assert table.read().count() == 4_990 and tuples(wanted) == [(9, 1), (29, 0)]
+
+
+def test_a_new_price_on_most_store_days_leaves_no_pending_upsert(spark, tmp_path):
+    reissued = {"stores_reissued": [store()], "articles_reissued": [article(purchase_price="70")]}
+    chain = Chain(spark, data_folder(tmp_path, pos_transactions=[sale()], **reissued))
+    SalesStore.open(chain, f"{tmp_path}/out").save_facts("sales")
+
+    facts = SalesStore.open(chain.substituting(REISSUED_MASTERS), f"{tmp_path}/out").facts["sales"]
+
+    assert tuples(facts.read(), "cost") == [(70,)] and not facts.live_folders()["changes"]
