@@ -1,8 +1,10 @@
 """The routes that large tables take give the same rows, and move few of them."""
 
+from collections import Counter
+
 import pytest
 
-from tests.builders import article, data_folder, sale, snapshot, store
+from tests.builders import article, data_folder, sale, snapshot, store, till_file
 from tests.comparing import assert_same_rows, by_definition, records, tuples
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
@@ -103,3 +105,23 @@ def test_a_new_price_on_most_store_days_leaves_no_pending_upsert(spark, tmp_path
     facts = SalesStore.open(chain.substituting(REISSUED_MASTERS), f"{tmp_path}/out").facts["sales"]
 
     assert tuples(facts.read(), "cost") == [(70,)] and not facts.live_folders()["changes"]
+
+
+def test_only_refreshed_store_days_are_compared_with_their_earlier_facts(sifting, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        articles=[article(f"A{at}") for at in range(500)],
+        pos_transactions=[sale(f"T{at}", article_id=f"A{at}") for at in range(500)],
+        inventory=[snapshot()],
+        till_files=[till_file(1, [sale("T900", "2024-03-05")])],
+    )
+    facts = JOBS["refresh_all_facts"](sifting, folder)
+
+    assert rows_shuffled(facts) < 100
+    assert Counter((row.fact_table, row.change) for row in facts.collect()) == {
+        ("sales", "unchanged"): 500,
+        ("sales", "inserted"): 1,
+        ("reconcile", "updated"): 1,
+        ("periods_by_day", "unchanged"): 1,
+        ("periods_by_day", "inserted"): 1,
+    }

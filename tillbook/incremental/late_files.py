@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.incremental.sales_store import ID, Revision, SalesStore
 from tillbook.operators.lookup import join_side
-from tillbook.operators.sieve import with_matches
+from tillbook.operators.sieve import matching, not_matching, with_matches
 from tillbook.operators.stacking import stack
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.till_files import (
@@ -120,15 +120,24 @@ def refresh_all_facts(
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     store.save_facts()
     before = {name: store.facts[name].read() for name in _FACT_KEYS}
-    take_in_files(store, feeds)
+    store_days = join_side(take_in_files(store, feeds).store_days)
 
     def with_change(name: str) -> DataFrame:
-        key, after = _FACT_KEYS[name], store.facts[name].read()
-        earlier = before[name].select(*key, F.struct("*").alias("earlier"))
-        same = F.col("earlier") == F.struct(*after.columns)
-        change = F.when(same, "unchanged").when(~same, "updated").otherwise("inserted")
-        marks = {"fact_table": F.lit(name), "change": change}
-        marked = after.join(earlier, key, "left").withColumns(marks).drop("earlier")
-        return marked.drop("month") if name == "sales" else marked
-
-    return stack(map(with_change, _FACT_KEYS)).select(*_FACT_COLUMNS)
+        key, earlier, after = _FACT_KEYS[name], before[name], store.facts[name].read()
+        if name != "sales":
+            return _compared(earlier, after, key)
+        # The sales of all other store-days were not written again.
+        refreshed = (store_days, *store_days.columns)
+        kept = not_matching(after, *refreshed).withColumn("change", F.lit("unchanged"))
+        compared = _compared(matching(earlier, *refreshed), matching(after, *refreshed), key)
+        return compared.unionByName(kept).drop("month")
+
+    tables = [with_change(name).withColumn("fact_table", F.lit(name)) for name in _FACT_KEYS]
+    return stack(tables).select(*_FACT_COLUMNS)
+
+
+def _compared(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    earlier = before.select(*key, F.struct(*after.columns).alias("earlier"))
+    same = F.col("earlier") == F.struct(*after.columns)
+    change = F.when(same, "unchanged").when(~same, "updated").otherwise("inserted")
+    return after.join(earlier, key, "left").withColumn("change", change).drop("earlier")
