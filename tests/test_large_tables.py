@@ -125,3 +125,13 @@ def test_only_refreshed_store_days_are_compared_with_their_earlier_facts(sifting
         ("periods_by_day", "unchanged"): 1,
         ("periods_by_day", "inserted"): 1,
     }
+
+
+def test_a_merge_lists_unchanged_sales_without_shuffling_them(sifting, tmp_path):
+    late = [till_file(1, [sale("T5", quantity="2"), sale("T9000")])]
+    folder = data_folder(tmp_path, pos_transactions=many_sales(), till_files=late)
+    merged = JOBS["merge_late_sales"](sifting, folder)
+
+    assert rows_shuffled(merged) < 100
+    changes = Counter(row.change for row in merged.collect())
+    assert changes == {"unchanged": 1_999, "removed": 1, "inserted": 1}

@@ -81,7 +81,7 @@ def merge_late_sales(
     store = SalesStore.open(Chain(spark, data_dir, settings), folder)
     changes = take_in_files(store, [TILL_FILES]).changes
 
-    present = store.clean.read().join(changes.select(ID, "change"), ID, "left")
+    present = with_matches(store.clean.read(), changes.select(ID, "change"), ID)
     removed = changes.where("after IS NULL").select("before.*", "change")
     values = ["sale_date", "store_id", "article_id", "quantity", "selling_price", "discount_pct"]
     both = present.fillna({"change": "unchanged"}).unionByName(removed)
