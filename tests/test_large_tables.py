@@ -135,3 +135,17 @@ def test_a_merge_lists_unchanged_sales_without_shuffling_them(sifting, tmp_path)
     assert rows_shuffled(merged) < 100
     changes = Counter(row.change for row in merged.collect())
     assert changes == {"unchanged": 1_999, "removed": 1, "inserted": 1}
+
+
+def test_new_masters_shuffle_only_the_lines_that_they_move(sifting, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        pos_transactions=[*many_sales(), sale("T9000", store_id="S2")],
+        stores_reissued=[store(), store("S2")],
+        articles_reissued=[article(purchase_price="70")],
+    )
+    lines = JOBS["revalidate_after_master_change"](sifting, folder)
+
+    assert rows_shuffled(lines) < 100
+    changes = Counter((row.change, row.cost_before, row.cost_after) for row in lines.collect())
+    assert changes == {("kept", 60, 70): 2_000, ("released", None, 70): 1}
