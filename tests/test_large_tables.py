@@ -1,6 +1,7 @@
 """The routes that large tables take give the same rows, and move few of them."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -11,6 +12,7 @@ from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.schemas import MASTERS, TRANSACTIONS
+from tillbook.settings import STANDARD
 from tillbook.storage.stored_table import Partitioning, StoredTable
 from tillbook.validation.review import rejected_transactions
 
@@ -149,3 +151,13 @@ def test_new_masters_shuffle_only_the_lines_that_they_move(sifting, tmp_path):
     assert rows_shuffled(lines) < 100
     changes = Counter((row.change, row.cost_before, row.cost_after) for row in lines.collect())
     assert changes == {("kept", 60, 70): 2_000, ("released", None, 70): 1}
+
+
+def test_another_selection_reuses_validation_but_other_rules_do_not(spark, tmp_path):
+    chain = Chain(spark, data_folder(tmp_path, pos_transactions=[sale()])).keep(TRANSACTIONS)
+    later = chain.with_settings(replace(STANDARD, date_from="2024-04-01"))
+    stricter = chain.with_settings(replace(STANDARD, price_tolerance=0.1))
+
+    assert later.ledger(TRANSACTIONS) is chain.ledger(TRANSACTIONS)
+    assert (chain.sales.count(), later.sales.count()) == (1, 0)
+    assert not stricter.ledger(TRANSACTIONS).is_stored
