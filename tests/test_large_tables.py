@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, by_definition, records, tuples
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.incremental.sales_store import SalesStore
+from tillbook.kpis.rollup import roll_up
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.schemas import MASTERS, TRANSACTIONS
 from tillbook.settings import STANDARD
@@ -161,3 +162,14 @@ def test_another_selection_reuses_validation_but_other_rules_do_not(spark, tmp_p
     assert later.ledger(TRANSACTIONS) is chain.ledger(TRANSACTIONS)
     assert (chain.sales.count(), later.sales.count()) == (1, 0)
     assert not stricter.ledger(TRANSACTIONS).is_stored
+
+
+def test_a_rollup_shuffles_each_customer_once(spark):
+    sales = spark.range(6_000, numPartitions=1).selectExpr(
+        *["string(id % 2) region", "string(id % 3) category", "string(id % 5) month"],
+        *["'S1' store_id", "string(id DIV 30) customer_id"],
+        *["1L transactions", "1L units", "2D revenue", "1D cost"],
+    )
+    cells = roll_up(sales)
+    assert rows_shuffled(cells) <= 200
+    assert Counter(row.customers for row in cells.collect()) == {200: 3 * 4 * 6}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.functions.text import Sql
 from tillbook.kpis.sales import ADDITIVE, MEASURES, add_up, measures
+from tillbook.operators.lookup import join_side
+from tillbook.operators.ordering import with_positions
 from tillbook.settings import STANDARD, Settings
 from tillbook.storage.workspace import materialize
 
@@ -18,22 +20,33 @@ def roll_up(sales: DataFrame) -> DataFrame:
     """The measures and the distinct `stores` and `customers` of each subset of `DIMENSIONS`.
 
     A plain CUBE with two distinct counts would shuffle every sale 24 times. Here the rows are first
-    reduced per store and per customer, and a customer's rows are multiplied only after they have
-    met in one partition. A customer has at most one row per region, category and month there.
+    reduced per store and per customer. A customer has at most one entry per region, category and
+    month, and counts once for each numbered cell that these entries name.
     """
     sales = materialize(sales.select(*DIMENSIONS, "store_id", "customer_id", *ADDITIVE))
-    totals = (
-        _in_every_cell(add_up(sales, *DIMENSIONS, "store_id"))
+    per_store = materialize(add_up(sales, *DIMENSIONS, "store_id"))
+    totals = with_positions(
+        _in_every_cell(per_store)
         .groupBy("cell")
-        .agg(*measures(), F.count_distinct("store_id").alias("stores"))
+        .agg(*measures(), F.count_distinct("store_id").alias("stores")),
+        {"number": ["cell"]},
+    )
+    numbers = join_side(
+        _in_every_cell(per_store.select(*DIMENSIONS).distinct())
+        .join(totals, "cell")
+        .groupBy(*[F.col(name).alias(f"_{name}") for name in DIMENSIONS])
+        .agg(F.collect_list("number").alias("numbers"))
     )
-    visits = sales.where("customer_id IS NOT NULL").select(*DIMENSIONS, "customer_id").distinct()
     customers = (
-        _in_every_cell(visits.repartition("customer_id"))
-        .groupBy("cell")
-        .agg(F.count_distinct("customer_id").alias("customers"))
+        sales.where("customer_id IS NOT NULL")
+        .join(numbers, F.expr(" AND ".join(f"{name} <=> _{name}" for name in DIMENSIONS)))
+        .groupBy("customer_id")
+        .agg(F.collect_set("numbers").alias("visits"))
+        .selectExpr("explode(array_distinct(flatten(visits))) AS number")
+        .groupBy("number")
+        .agg(F.count("*").alias("customers"))
     )
-    return totals.join(customers, "cell", "left").selectExpr(
+    return totals.join(customers, "number", "left").selectExpr(
         "cell.*", *MEASURES, "stores", "coalesce(customers, 0) AS customers"
     )
 
