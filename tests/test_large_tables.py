@@ -15,6 +15,8 @@ from tillbook.operators import key_groups, lookup, sieve
 from tillbook.schemas import MASTERS, TRANSACTIONS
 from tillbook.settings import STANDARD
 from tillbook.storage.stored_table import Partitioning, StoredTable
+from tillbook.storage.workspace import materialize
+from tillbook.streaming import stock
 from tillbook.validation.review import rejected_transactions
 
 
@@ -173,3 +175,20 @@ def test_a_rollup_shuffles_each_customer_once(spark):
     cells = roll_up(sales)
     assert rows_shuffled(cells) <= 200
     assert Counter(row.customers for row in cells.collect()) == {200: 3 * 4 * 6}
+
+
+def test_a_batch_judges_only_the_items_that_were_counted(spark, tmp_path, monkeypatch):
+    def noting_size(rows):
+        sizes.append(rows.count())
+        return materialize(rows)
+
+    sizes = []
+    monkeypatch.setattr(stock, "materialize", noting_size)
+    folder = data_folder(
+        tmp_path,
+        articles=[article(f"A{at}") for at in range(50)],
+        pos_transactions=[sale(f"T{at}", article_id=f"A{at}") for at in range(50)],
+        inventory=[snapshot()],
+    )
+    assert tuples(stock.stream_sales_vs_inventory(spark, folder), "difference") == [(-2,)]
+    assert sizes == [1]
