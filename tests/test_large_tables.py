@@ -1,5 +1,6 @@
 """The routes that large tables take give the same rows, and move few of them."""
 
+import json
 from collections import Counter
 from dataclasses import replace
 
@@ -12,6 +13,7 @@ from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
 from tillbook.operators import key_groups, lookup, sieve
+from tillbook.plans.publishing import page_fact_totals
 from tillbook.schemas import MASTERS, TRANSACTIONS
 from tillbook.settings import STANDARD
 from tillbook.storage.stored_table import Partitioning, StoredTable
@@ -192,3 +194,23 @@ def test_a_batch_judges_only_the_items_that_were_counted(spark, tmp_path, monkey
     )
     assert tuples(stock.stream_sales_vs_inventory(spark, folder), "difference") == [(-2,)]
     assert sizes == [1]
+
+
+def test_page_facts_are_totalled_before_they_are_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bounds = '"bounds","2024-03-01","2024-03-01","2024-03-31"'
+    scripts = {
+        "facts/month=all/one.txt": [bounds, '"stores",0,"S1","Shop","North"'],
+        "facts/month=2024-03/one.txt": [f'"sales",0,{day},0,1,2.0,1.0,1' for day in range(31)],
+    }
+    for path, rows in scripts.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text("".join(f"fact([{row}]);\n" for row in rows))
+    options = json.dumps({"scripts": list(scripts)})
+    (tmp_path / "report.html").write_text(f'<script id="options">{options}</script>')
+
+    totals = page_fact_totals(session, str(tmp_path))
+
+    assert rows_shuffled(totals) == 1
+    assert tuples(totals) == [("sales", "S1", "2024-03", "North", 31, 31, 1, 62)]
