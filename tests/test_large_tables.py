@@ -14,6 +14,7 @@ from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.plans.publishing import page_fact_totals
+from tillbook.report.page_facts import as_json
 from tillbook.schemas import MASTERS, TRANSACTIONS
 from tillbook.settings import STANDARD
 from tillbook.storage.stored_table import Partitioning, StoredTable
@@ -214,3 +215,12 @@ def test_page_facts_are_totalled_before_they_are_shuffled(spark, tmp_path):
 
     assert rows_shuffled(totals) == 1
     assert tuples(totals) == [("sales", "S1", "2024-03", "North", 31, 31, 1, 62)]
+
+
+def test_numbers_on_the_page_are_spelled_as_the_json_writer_would(spark):
+    texts = "'0.1', '-0.0', '1e300', '1e-12', '12345678.9', 'inf', '-inf', 'NaN', NULL"
+    numbers = spark.sql(f"SELECT double(col) AS number FROM explode(array({texts}))")
+    spelled = numbers.withColumn("ours", as_json("number", "double"))
+    assert tuples(spelled.selectExpr("'[' || ours || ']' AS text")) == tuples(
+        numbers.selectExpr("to_json(array(number)) AS text")
+    )
