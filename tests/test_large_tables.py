@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import article, data_folder, sale, snapshot, store, till_file
 from tests.comparing import assert_same_rows, by_definition, records, tuples
+from tillbook.audits import raw_values
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.incremental.sales_store import SalesStore
@@ -224,3 +225,9 @@ def test_numbers_on_the_page_are_spelled_as_the_json_writer_would(spark):
     assert tuples(spelled.selectExpr("'[' || ours || ']' AS text")) == tuples(
         numbers.selectExpr("to_json(array(number)) AS text")
     )
+
+
+def test_columns_of_many_values_are_profiled_alike(large, awkward_dir, monkeypatch):
+    monkeypatch.setattr(raw_values, "MANY_VALUES", 30)
+    profile = raw_values.column_profile(large, awkward_dir)
+    assert_same_rows(records(profile), by_definition(awkward_dir, "column_profile"))

@@ -15,6 +15,7 @@ from tillbook.functions.parsing import (
     parse_date,
 )
 from tillbook.functions.text import literal
+from tillbook.operators.key_groups import count_equal, is_large
 from tillbook.operators.sizing import spread
 from tillbook.operators.stacking import stack
 from tillbook.schemas import DATE, TABLES, TRANSACTIONS, Table
@@ -25,6 +26,9 @@ from tillbook.validation.rulebook import standard_rules
 from tillbook.validation.trade_rules import QuantityNotPositive
 from tillbook.validation.value_rules import InRange, NumberTypes, OneOf
 
+# A column with more distinct values than this is not counted before its shuffle.
+MANY_VALUES = 200_000
+
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row that was delivered more than once, with its number of surplus `copies`."""
@@ -122,16 +126,35 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _value_counts(raw: DataFrame, table: Table) -> DataFrame:
-    rows = spread(raw).selectExpr(*[f"string({name})" for name in table.columns], "1L")
+    varied = _varied_columns(raw, table)
+    apart = [
+        count_equal(raw.selectExpr(f"string({name}) AS value")).selectExpr(
+            f"{literal(name)} AS column_name", "value", "count AS lines"
+        )
+        for name in varied
+    ]
+    others = [name for name in table.columns if name not in varied]
+    together = [_counted_together(raw, others)] if others else []
+    return stack([*together, *apart]).withColumn("table_name", F.lit(table.name))
+
+
+def _varied_columns(raw: DataFrame, table: Table) -> list[str]:
+    if not is_large(raw):
+        return []
+    estimates = raw.agg(*[F.approx_count_distinct(name, 0.2) for name in table.columns]).first()
+    return [name for name, values in zip(table.columns, estimates) if values > MANY_VALUES]
+
+
+def _counted_together(raw: DataFrame, columns: list[str]) -> DataFrame:
+    rows = spread(raw).selectExpr(*[f"string({name})" for name in columns], "1L")
     # A weightless row of nulls gives the columns of an empty table a profile too.
     placeholder = raw.sparkSession.range(1, numPartitions=1).selectExpr(
-        *["NULL" for _ in table.columns], "0L"
+        *["NULL" for _ in columns], "0L"
     )
     return (
         rows.union(placeholder)
-        .toDF(*table.columns, "weight")
-        .unpivot("weight", table.columns, "column_name", "value")
+        .toDF(*columns, "weight")
+        .unpivot("weight", columns, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.sum("weight").alias("lines"))
-        .withColumn("table_name", F.lit(table.name))
     )
