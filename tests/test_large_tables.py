@@ -13,6 +13,7 @@ from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
+from tillbook.models.return_risk import labelled_sales
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.plans.publishing import page_fact_totals
 from tillbook.report.page_facts import as_json
@@ -231,3 +232,13 @@ def test_columns_of_many_values_are_profiled_alike(large, awkward_dir, monkeypat
     monkeypatch.setattr(raw_values, "MANY_VALUES", 30)
     profile = raw_values.column_profile(large, awkward_dir)
     assert_same_rows(records(profile), by_definition(awkward_dir, "column_profile"))
+
+
+def test_sales_that_no_return_names_are_labelled_without_a_shuffle(sifting, tmp_path):
+    undone = [sale("T8000", customer_id="C2"), sale("T9000", customer_id="C2", quantity="-1")]
+    folder = data_folder(tmp_path, pos_transactions=many_sales() + undone)
+    chain = Chain(sifting, folder).keep(*MASTERS).keep(TRANSACTIONS)
+    labelled = labelled_sales(chain.sales, chain.returns)
+
+    assert rows_shuffled(labelled) < 100
+    assert [row.transaction_id for row in labelled.collect() if row.returned] == ["T8000"]

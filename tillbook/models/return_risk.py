@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.chain import Chain
 from tillbook.kpis.returns import match_returns
+from tillbook.operators.sieve import with_matches
 from tillbook.operators.stacking import stack
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
@@ -31,7 +32,7 @@ def labelled_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Each sale's `TRAITS`, whether it was `returned`, and whether it is `held_out` of training."""
     matches = match_returns(returns, sales)
     ids = materialize(matches.selectExpr("sale_id AS transaction_id", "true AS matched").distinct())
-    return sales.join(ids, "transaction_id", "left").selectExpr(
+    return with_matches(sales, ids, "transaction_id").selectExpr(
         "transaction_id",
         "right(transaction_id, 1) IN ('0', '5') AS held_out",
         "matched IS NOT NULL AS returned",
