@@ -242,3 +242,10 @@ def test_sales_that_no_return_names_are_labelled_without_a_shuffle(sifting, tmp_
 
     assert rows_shuffled(labelled) < 100
     assert [row.transaction_id for row in labelled.collect() if row.returned] == ["T8000"]
+
+
+def test_copies_are_dropped_without_shuffling_the_other_rows(large, awkward_dir):
+    distinct = key_groups.without_copies(materialize(large.range(2_010).selectExpr("id % 2000 id")))
+    assert rows_shuffled(distinct) < 100 and len(distinct.collect()) == 2_000
+    name = "currency_unit_evidence"
+    assert_same_rows(records(JOBS[name](large, awkward_dir)), by_definition(awkward_dir, name))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.chain import Chain
 from tillbook.functions.money import KURUS, LIRA, Total
 from tillbook.functions.parsing import DAY_FIRST_SHAPE, has_shape, parse_decimal
+from tillbook.operators.key_groups import without_copies
 from tillbook.operators.medians import exact_medians
 from tillbook.schemas import TABLES, TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
@@ -35,7 +36,7 @@ def day_first_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_unit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article sold in both currencies, the ratio of its median prices: near 100 if sound."""
     rows = read_text(spark, data_dir, TRANSACTIONS).where(F.col("currency").isin(LIRA, KURUS))
-    priced = rows.distinct().withColumn("price", F.expr(parse_decimal("selling_price")))
+    priced = without_copies(rows).withColumn("price", F.expr(parse_decimal("selling_price")))
     medians = exact_medians(priced.where("price > 0"), ["article_id", "currency"], "price")
     per_currency = [
         F.expr(f"max({name}) FILTER (WHERE currency = '{currency}') AS {currency.lower()}_{name}")
