@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, by_definition, records, tuples
 from tillbook.audits import raw_values
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
+from tillbook.incremental.corrections import restatement
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
 from tillbook.models.return_risk import labelled_sales
@@ -249,3 +250,13 @@ def test_copies_are_dropped_without_shuffling_the_other_rows(large, awkward_dir)
     assert rows_shuffled(distinct) < 100 and len(distinct.collect()) == 2_000
     name = "currency_unit_evidence"
     assert_same_rows(records(JOBS[name](large, awkward_dir)), by_definition(awkward_dir, name))
+
+
+def test_a_restatement_shuffles_only_the_corrected_sales(large):
+    sales = large.range(2_000).selectExpr(
+        *["string(id) transaction_id", "'S1' store_id", "DATE '2024-03-04' sale_date"],
+        *["1L quantity", "2D selling_price", "0D discount_pct"],
+    )
+    months = restatement(sales, sales, large.sql("SELECT '7' transaction_id, 'replace' decision"))
+    assert rows_shuffled(months) < 100
+    assert tuples(months) == [("S1", "2024-03", 2_000, 2_000, 1, 4_000, 4_000)]

@@ -9,6 +9,7 @@ from tillbook.chain import Chain
 from tillbook.functions.calendar import month_label
 from tillbook.functions.money import line_value, total
 from tillbook.incremental.sales_store import ID, SalesStore, as_raw_rows
+from tillbook.operators.sieve import with_matches
 from tillbook.schemas import TRANSACTIONS
 from tillbook.settings import STANDARD, Settings
 from tillbook.sources.tables import read_feed
@@ -51,7 +52,7 @@ def record_decisions(store: SalesStore, corrections: DataFrame) -> DataFrame:
 def restatement(before: DataFrame, after: DataFrame, decisions: DataFrame) -> DataFrame:
     """Lines and revenue per store and month, before and after the corrections."""
     decided = decisions.select(ID, "decision")
-    marked = after.join(decided, ID, "left").withColumn("is_after", F.lit(True))
+    marked = with_matches(after, decided, ID).withColumn("is_after", F.lit(True))
     both = marked.unionByName(before.withColumn("is_after", F.lit(False)), allowMissingColumns=True)
     return (
         both.withColumn("revenue", F.expr(line_value()))
