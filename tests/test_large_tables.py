@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, by_definition, records, tuples
 from tillbook.audits import raw_values
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
+from tillbook.facts.cube import build_cube
 from tillbook.incremental.corrections import restatement
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
@@ -18,7 +19,7 @@ from tillbook.models.return_risk import labelled_sales
 from tillbook.operators import key_groups, lookup, sieve
 from tillbook.plans.publishing import page_fact_totals
 from tillbook.report.page_facts import as_json
-from tillbook.schemas import MASTERS, TRANSACTIONS
+from tillbook.schemas import INVENTORY, MASTERS, TRANSACTIONS
 from tillbook.settings import STANDARD
 from tillbook.storage.stored_table import Partitioning, StoredTable
 from tillbook.storage.workspace import materialize
@@ -260,3 +261,23 @@ def test_a_restatement_shuffles_only_the_corrected_sales(large):
     months = restatement(sales, sales, large.sql("SELECT '7' transaction_id, 'replace' decision"))
     assert rows_shuffled(months) < 100
     assert tuples(months) == [("S1", "2024-03", 2_000, 2_000, 1, 4_000, 4_000)]
+
+
+def test_a_cube_reconciles_without_shuffling_uncounted_articles(sifting, tmp_path, monkeypatch):
+    def noting_shuffles(table, rows):
+        shuffled[table.path.rpartition("/")[2]] = rows_shuffled(rows)
+        return write(table, rows)
+
+    shuffled, write = {}, StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", noting_shuffles)
+    folder = data_folder(
+        tmp_path,
+        articles=[article(f"A{at}") for at in range(500)],
+        pos_transactions=[sale(f"T{at}", article_id=f"A{at}") for at in range(500)],
+        inventory=[snapshot()],
+    )
+    chain = Chain(sifting, folder).keep(*MASTERS).keep(TRANSACTIONS, INVENTORY)
+    monkeypatch.setattr(key_groups, "LARGE_TABLE_BYTES", 0)
+    cube = build_cube(chain, names=["reconcile"])
+
+    assert tuples(cube["reconcile"], "difference") == [(-2,)] and shuffled["reconcile"] < 100
