@@ -281,3 +281,10 @@ def test_a_cube_reconciles_without_shuffling_uncounted_articles(sifting, tmp_pat
     cube = build_cube(chain, names=["reconcile"])
 
     assert tuples(cube["reconcile"], "difference") == [(-2,)] and shuffled["reconcile"] < 100
+
+
+def test_only_rows_that_may_be_copies_are_grouped(large, tmp_path):
+    folder = data_folder(tmp_path, pos_transactions=[*many_sales(), sale("T1"), sale("T1")])
+    groups = JOBS["exact_copy_groups"](large, folder)
+    assert rows_shuffled(groups) < 100
+    assert [(row.fields[0], row.copies) for row in groups.collect()] == [("T1", 2)]

@@ -15,7 +15,7 @@ from tillbook.functions.parsing import (
     parse_date,
 )
 from tillbook.functions.text import literal
-from tillbook.operators.key_groups import count_equal, is_large
+from tillbook.operators.key_groups import count_equal, is_large, split_repeats
 from tillbook.operators.sizing import spread
 from tillbook.operators.stacking import stack
 from tillbook.schemas import DATE, TABLES, TRANSACTIONS, Table
@@ -35,6 +35,8 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def repeated(table: Table) -> DataFrame:
         rows = read_text(spark, data_dir, table)
+        if is_large(rows):
+            rows, _ = split_repeats(rows, table.columns)
         counted = rows.groupBy(*table.columns).agg(F.expr("count(*) - 1 AS copies"))
         return as_fields(counted.where("copies > 0"), table, "copies")
 
