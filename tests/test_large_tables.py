@@ -12,6 +12,7 @@ from tillbook.audits import raw_values
 from tillbook.catalog import JOBS
 from tillbook.chain import REISSUED_MASTERS, Chain
 from tillbook.facts.cube import build_cube
+from tillbook.facts.encoding import encode
 from tillbook.incremental.corrections import restatement
 from tillbook.incremental.sales_store import SalesStore
 from tillbook.kpis.rollup import roll_up
@@ -288,3 +289,11 @@ def test_only_rows_that_may_be_copies_are_grouped(large, tmp_path):
     groups = JOBS["exact_copy_groups"](large, folder)
     assert rows_shuffled(groups) < 100
     assert [(row.fields[0], row.copies) for row in groups.collect()] == [("T1", 2)]
+
+
+def test_facts_are_encoded_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cube = build_cube(Chain(session, data_folder(tmp_path, pos_transactions=[sale()])))
+    sales = encode(cube)["sales"]
+    assert rows_shuffled(sales) == 0 and tuples(sales, "store_index", "units") == [(0, 1)]
