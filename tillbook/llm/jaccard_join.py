@@ -34,6 +34,7 @@ from tillbook.llm.neighbourhoods import (
 )
 from tillbook.llm.ragged import Ragged, runs
 from tillbook.llm.words import scramble
+from tillbook.llm.worker_memory import releasing, releasing_per_group
 from tillbook.operators.lookup import join_side
 from tillbook.operators.sizing import MEBIBYTE
 from tillbook.storage.workspace import discard, materialize
@@ -111,6 +112,7 @@ def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
     per run of texts.
     """
 
+    @releasing
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch["sketch"], _RUN_BYTES):
@@ -120,6 +122,7 @@ def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
                 distinct = probes.values[firsts]
                 yield _packed((distinct >> 32) % shards, rows[firsts], distinct)
 
+    @releasing_per_group
     def count(packs: pa.Table) -> pa.Table:
         rows, marks = _unpacked(packs)
         is_lonely = _first_occurrences(marks)[1] & (rows != _SEVERAL)
@@ -127,6 +130,7 @@ def _unique_probes(sketches: DataFrame, shards: int) -> DataFrame:
         homes = (scramble(owners.view(np.uint64)) % np.uint64(shards)).view(np.int64)
         return pa.table(_packed(homes, owners, counts))
 
+    @releasing_per_group
     def add_up(packs: pa.Table) -> pa.Table:
         rows, counts = _unpacked(packs)
         owners, places = np.unique(rows, return_inverse=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import InputError
 from tillbook.llm.frames import bounded_sample, for_python, spare_name, with_fields
+from tillbook.llm.worker_memory import releasing, releasing_per_group
 
 UNDETERMINED = "und"
 
@@ -67,6 +68,7 @@ class LanguageModel:
         model = for_python(docs).sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
+        @releasing
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             classifier = Classifier(model.value)
             for texts in batches:
@@ -115,6 +117,7 @@ def fit_language_model(
     if known.select("lang").distinct().count() > MAX_LANGUAGES:
         raise InputError(f"The labels name more than {MAX_LANGUAGES} languages")
 
+    @releasing_per_group
     def compile_dictionary(sample: pa.Table) -> pa.Table:
         content = _dictionary(sample["text"].to_pylist(), dictionary_bytes)
         return pa.table({"lang": sample["lang"][:1], "content": pa.array([content], pa.binary())})

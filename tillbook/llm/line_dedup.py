@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.cuckoo import CuckooFilter
 from tillbook.llm.frames import attach, for_python, spare_name
 from tillbook.llm.ragged import ranges, runs
+from tillbook.llm.worker_memory import releasing
 from tillbook.operators.lookup import join_side
 from tillbook.operators.sizing import MEBIBYTE
 from tillbook.storage import files
@@ -175,6 +176,7 @@ def _text_hash() -> Column:
 def _lines(docs: DataFrame, rules: LineRules, filters: Broadcast | None = None) -> DataFrame:
     """The key of every line that is long enough and, given `filters`, passes that of its shard."""
 
+    @releasing
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch["text"], _RUN_BYTES):

@@ -24,6 +24,7 @@ from tillbook.llm.count_tree import CountTree
 from tillbook.llm.frames import attach, for_python, spare_name
 from tillbook.llm.ragged import Ragged, runs
 from tillbook.llm.words import shingle_sets
+from tillbook.llm.worker_memory import releasing, releasing_per_group
 from tillbook.operators.lookup import join_side
 from tillbook.storage.workspace import materialize, measure
 
@@ -65,6 +66,7 @@ def sketch_sets(
     Also returns the bytes in all sketches together.
     """
 
+    @releasing
     def describe(batches):
         for batch in batches:
             for run in runs(batch["text"]):
@@ -105,6 +107,7 @@ def with_representatives(sketches: DataFrame) -> DataFrame:
 def stored_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """Store doc_id, size, `shingles` and a unique `node` for the texts of the given ids."""
 
+    @releasing
     def shingle(batches):
         for batch in batches:
             for run in runs(batch["text"]):
@@ -187,6 +190,7 @@ class Neighbourhoods:
         """Store the links within each tile. Homes that are not sliced are searched in batches."""
         threshold = self.similarity.ratio
 
+        @releasing_per_group
         def search(rows: pa.Table) -> pa.Table:
             return _links_within_tiles(rows, threshold, spanning)
 

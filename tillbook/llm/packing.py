@@ -22,6 +22,7 @@ from tillbook.errors import InputError
 from tillbook.llm.frames import for_python, unit_hash
 from tillbook.llm.ragged import Ragged, ranges, runs
 from tillbook.llm.tokenizing import encoder_for, lasting_encoder_for
+from tillbook.llm.worker_memory import releasing
 from tillbook.operators.lookup import join_side
 from tillbook.operators.stacking import local_table
 from tillbook.storage.workspace import materialize
@@ -66,6 +67,7 @@ def cut_pieces(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = (lasting_encoder_for if keep_encoder else encoder_for)(definition.value)
         for batch in batches:

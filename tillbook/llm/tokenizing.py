@@ -130,9 +130,13 @@ def _sure_cuts(text: Ragged) -> np.ndarray:
 
 def encoder_for(definition: str) -> TextEncoder:
     """A new encoder for the JSON `definition` of a tokenizer."""
+    return WordEncoder(definition) if _is_plain_byte_level(definition) else TextEncoder(definition)
+
+
+def _is_plain_byte_level(definition: str) -> bool:
     parts = json.loads(definition)
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
-    is_plain_byte_level = (
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -140,7 +144,6 @@ def encoder_for(definition: str) -> TextEncoder:
         and all(token["special"] for token in parts.get("added_tokens", []))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
-    return WordEncoder(definition) if is_plain_byte_level else TextEncoder(definition)
 
 
 @lru_cache(maxsize=1)
