@@ -32,7 +32,13 @@ def stream_key_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of the ids that have arrived in two or more accepted `versions`."""
-    sales = accepted_sales(Chain(spark, data_dir, settings))
+    sales = accepted_sales(Chain(spark, data_dir, settings), looks_back=True)
+    lines = sales.select("transaction_id", "version", "revenue")
+    folder = output_folder(spark, "key_conflicts", output_dir)
+    return keep_current(lines, folder, "key_conflicts", ["transaction_id"], _conflicts)
+
+
+def _conflicts(sales: DataFrame) -> DataFrame:
     new_versions = first_arrivals(sales, "transaction_id").withColumn("is_version", F.lit(True))
     lines = sales.select("transaction_id", "revenue", F.lit(False).alias("is_version"))
     per_id = (
@@ -45,8 +51,7 @@ def stream_key_conflicts(
             F.max("revenue").alias("max_revenue"),
         )
     )
-    folder = output_folder(spark, "key_conflicts", output_dir)
-    return keep_current(per_id.where("versions > 1"), folder, "key_conflicts", ["transaction_id"])
+    return per_id.where("versions > 1")
 
 
 def stream_price_alerts(
